@@ -1,21 +1,24 @@
 """The jobs that land what the ERP sent: raw JSON goes in, and typed, ordered tables come out."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedwright.functions.text import to_number
 from feedwright.jobs.job import job
-from feedwright.jobs.run import Run
+from feedwright.jobs.run import Options, Run
 from feedwright.plans import prices, snapshots
 from feedwright.sinks import tables
 from feedwright.sources import pages, responses
-from feedwright.sources.record_lists import RESPONSE_LISTS
+from feedwright.sources.inputs import Inputs
+from feedwright.sources.record_lists import ITEMS, PAGED_FEEDS, RESPONSE_LISTS
 
 
 @job
 def item_feed_file_ingest(run: Run) -> None:
     """Read the input folder as pages of JSON item envelopes into a typed feed table and a quarantine."""
-    landed = run.inputs.narrow(pages.read_item_pages(run.inputs.spark, run.inputs.folder))
-    records = run.share(pages.numbered_records(landed).withColumn("reason", prices.reject_reason()))
+    # The pages are parsed once per write. That costs no more than caching a whole feed would, and no memory.
+    records = pages.read_pages(run.inputs, ITEMS).withColumn("reason", prices.reject_reason())
     typed = {name: to_number(name) for name in snapshots.NUMERIC_FIELDS}
     accepted, rejected = records.where("reason IS NULL"), records.where("reason IS NOT NULL")
     run.insert_missing(tables.ITEM_RECORD, accepted.withColumns(typed), records_added="count(*)")
@@ -34,9 +37,16 @@ def response_ingest(run: Run) -> None:
 
     # Only a failure needs its raw bodies again, so the others are not kept in memory twice.
     raw_bodies = {name: F.expr(f"IF(outcome = 'ok', NULL, {name})") for name in ("request_body", "response_body")}
-    judged = run.share(responses.with_outcome(delivered).withColumns(raw_bodies))
-    run.insert(tables.RESPONSE_LOG, judged, responses_added="count(*)", records_added="sum(record_count)")
-    run.insert_missing(tables.RESPONSE_QUARANTINE, judged.where("outcome <> 'ok'"), rows_quarantined="count(*)")
+    checked = run.share(responses.with_outcome(delivered).withColumns(raw_bodies))
+    run.insert(tables.RESPONSE_LOG, checked, responses_added="count(*)", records_added="sum(record_count)")
+    run.insert_missing(tables.RESPONSE_QUARANTINE, checked.where("outcome <> 'ok'"), rows_quarantined="count(*)")
     for records in RESPONSE_LISTS:
-        envelopes = judged.selectExpr("response_id", "master_name", records.key)
+        envelopes = checked.selectExpr("response_id", "master_name", records.key)
         run.insert(tables.RESPONSE_RECORDS[records.name], records.unwrap(envelopes))
+
+
+def convert_pages(spark: SparkSession, feed: str, pages_dir: str, input_dir: str, options: Options = Options()) -> None:
+    """Turn the JSON pages of one of the ``PAGED_FEEDS`` into that table of an input folder, which must lack it."""
+    records = pages.read_pages(options.inputs(spark, pages_dir), PAGED_FEEDS[feed])
+    columns = StructType.fromDDL(Inputs.schema_of(feed)).names
+    records.select(*columns).write.parquet(Inputs(spark, input_dir).path_of(feed))

@@ -151,9 +151,10 @@ def write_conversions(run: Run, sources: DataFrame) -> None:
 
 def upsert_prices(run: Run, winners: DataFrame) -> None:
     """Merge the winning offers into the price table."""
+    table = tables.ITEM_PRICE
     run.upsert(
-        tables.ITEM_PRICE,
-        prices.price_changes(winners, run.read(tables.ITEM_PRICE)),
+        table,
+        prices.price_changes(winners, run.read(table), run.census(table, *prices.PAIR)),
         price_rows_added="count_if(change = 'insert')",
         item_price_update="count_if(change = 'update')",
     )

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.functions.time import as_utc
 from feedwright.jobs.run import Options, Run
+from feedwright.operators.totals import summarise, tagged_union
 from feedwright.session import scratch_folder
 from feedwright.sinks.run_log import LogEntry, RunLog, RunPendingError
 from feedwright.sinks.table import Table
+from feedwright.sinks.tables import BY_NAME
 from feedwright.sinks.target import Draft, Snapshot, Target
 
 Stage = Callable[[Run], None]
@@ -40,6 +42,12 @@ class RunReport:
         """The whole table after the run, with ``is_changed`` and notes on the rows that it wrote."""
         return self.snapshot.annotated(table)
 
+    def table_sizes(self) -> DataFrame:
+        """The number of rows in every table of the published version."""
+        published = (BY_NAME[name] for name in sorted(self.snapshot.tables))
+        sizes = {table.name: summarise(self.table(table), table_rows="count(*)") for table in published}
+        return tagged_union("table_name", sizes)
+
 
 @dataclass(frozen=True)
 class Job:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from feedwright.jobs import items as steps
 from feedwright.jobs.job import job
 from feedwright.jobs.run import Run
-from feedwright.operators.ordering import balanced_ranges
 from feedwright.plans import attributes, items, legacy_items, price_lists
 from feedwright.sinks import tables
 from feedwright.sources.responses import RECORD_ORDER
@@ -72,7 +71,7 @@ def _usable_records(run: Run) -> DataFrame:
 
 
 def _new_items(run: Run, records: DataFrame) -> DataFrame:
-    return items.new_item_sources(records, run.read(tables.ITEM), fields=(), order=RECORD_ORDER)
+    return items.new_item_positions(records, run.read(tables.ITEM), RECORD_ORDER)
 
 
 def _listings_and_defaults(run: Run, records: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +94,6 @@ def _add_groups_and_warehouses(run: Run, records: DataFrame) -> None:
 
 
 def _write_notes(run: Run, records: DataFrame, listed: DataFrame, defaults: DataFrame) -> None:
-    ranges = balanced_ranges(run.inputs.erp_responses.where("endpoint = 'legacy_items'"), "response_id")
-    counters = legacy_items.response_counters(listed, defaults, run.read(tables.ITEM_PRICE), ranges)
+    counters = legacy_items.response_counters(listed, defaults, run.read(tables.ITEM_PRICE))
     notes = legacy_items.run_notes(records, counters, run.read(tables.PRICE_LIST), run.run_at)
     run.insert_missing(tables.SYNC_NOTE, notes, responses_noted="count(*)")

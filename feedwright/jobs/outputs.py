@@ -15,7 +15,8 @@ def storefront_catalog(run: Run) -> None:
         run.read(tables.ITEM_PRICE),
         stock.latest_stock(run.inputs.erp_responses),
     )
-    run.replace(tables.CATALOG, sellable, catalog_rows="count(*)")
+    # Rebalancing gives each list few files of even size, and still splits a list that is large.
+    run.replace(tables.CATALOG, sellable.hint("rebalance", "list_folder"), catalog_rows="count(*)")
 
 
 @job
@@ -33,7 +34,7 @@ def item_snapshot_diff(run: Run) -> None:
 @job
 def item_price_history(run: Run) -> None:
     """Keep what the price sync overwrites: one version, with its dates, per item, list and change of rate."""
-    history = prices.price_history(prices.offers(run.inputs.item_feed, run.inputs.master_setups))
+    history = prices.price_history(prices.run_offers(run.inputs.item_feed, run.inputs.master_setups))
     run.replace(tables.PRICE_HISTORY, history, price_versions="count(*)")
 
 

@@ -84,6 +84,11 @@ class Run:
             self._tables[table] = self._settled.read(table, self.inputs)
         return self._tables[table]
 
+    def census(self, table: Table, *columns: str) -> DataFrame:
+        """Some columns of the table, read as cheaply as possible, for finding its hot keys."""
+        rows = self._settled.census(table) if self.has(table) else self.read(table)
+        return rows.select(*columns)
+
     def share(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once for all the writes of this stage that need them."""
         settings = rows.sparkSession.conf
@@ -96,17 +101,17 @@ class Run:
             settings.set(_COALESCE_CACHED_PLANS, before)
         return rows
 
-    def insert(self, table: Table, rows: DataFrame, **counters: str) -> None:
+    def insert(self, table: Table, rows: DataFrame, /, **counters: str) -> None:
         """Append rows whose keys the table lacks."""
         self._change(table, Mode.APPEND, self._stamped(table, rows), counters)
 
-    def insert_missing(self, table: Table, rows: DataFrame, **counters: str) -> None:
+    def insert_missing(self, table: Table, rows: DataFrame, /, **counters: str) -> None:
         """Append those of the rows whose keys the table lacks, so that a rerun adds nothing."""
         if self.has(table) or table.seed is not None:
             rows = rows.join(self.read(table), list(table.key), "left_anti")
         self.insert(table, rows, **counters)
 
-    def upsert(self, table: Table, rows: DataFrame, **counters: str) -> None:
+    def upsert(self, table: Table, rows: DataFrame, /, **counters: str) -> None:
         """Write the rows in place of any stored rows with the same keys."""
         self._change(table, Mode.UPSERT, self._stamped(table, rows), counters)
 
@@ -114,11 +119,11 @@ class Run:
         """Remove the stored rows that have the keys of these rows."""
         self._change(table, Mode.DELETE, rows, {})
 
-    def replace(self, table: Table, rows: DataFrame, **counters: str) -> None:
+    def replace(self, table: Table, rows: DataFrame, /, **counters: str) -> None:
         """Make the rows the whole table."""
         self._write(table, Mode.REPLACE, rows, counters)
 
-    def count(self, rows: DataFrame, **counters: str) -> None:
+    def count(self, rows: DataFrame, /, **counters: str) -> None:
         """Add SQL aggregates over rows that are not written to the run's counters."""
         totals = summarise(rows, **counters)
         self._start(lambda: totals.first().asDict())
@@ -156,10 +161,7 @@ class Run:
 
         def write() -> dict[str, int]:
             observation = Observation()
-            # Rebalancing gives each folder few files of even size, and still splits a folder that is large.
-            output = rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
-            if counters:
-                output = output.observe(observation, *named(counters))
+            output = rows.observe(observation, *named(counters)) if counters else rows
             output = output.select(*table.key) if mode == Mode.DELETE else table.conform(output)
             output.write.parquet(path, partitionBy=list(table.partition_by))
             return observation.get if counters else {}

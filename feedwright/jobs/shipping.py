@@ -50,7 +50,7 @@ def customer_shipping_sync(run: Run) -> None:
     """Replace each customer's shipping methods by their last unbroken stretch in the shipping feed."""
     sequenced = run.share(_sequenced_feed(run))
     _write_errors(run, sequenced)
-    replace_method_lists(run, run.share(shipping.method_rows(sequenced)))
+    replace_method_lists(run, sequenced)
     run.count(sequenced, shipping_total="count(*)", shipping_errors="count_if(NOT is_valid)")
 
 
@@ -60,8 +60,9 @@ def shipping_rejects(run: Run) -> None:
     _write_errors(run, _sequenced_feed(run))
 
 
-def replace_method_lists(run: Run, methods: DataFrame) -> None:
-    """Make these child rows the whole method lists of the customers that they belong to."""
+def replace_method_lists(run: Run, sequenced: DataFrame) -> None:
+    """Make the last streak of each customer among the sequenced rows their whole list of methods."""
+    methods = run.share(shipping.method_rows(sequenced))
     table = tables.CUSTOMER_SHIPPING_METHOD
     run.upsert(table, methods, list_replacements="sum(IF(idx = 1, streaks, 0))")
     run.delete(table, surplus_children(run.read(table), methods, "customer_number"))

@@ -9,20 +9,24 @@ from feedwright.operators.lookup import lookup
 from feedwright.operators.totals import union_all
 
 
-def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, *, spread_by: str) -> DataFrame:
+def as_of(
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, *, tie_break: str, spread_by: str
+) -> DataFrame:
     """Widen each row with its key's latest version on or before its ``day``; null where there is none.
 
-    ``versions`` has at most one row per key and day. Each distinct question is answered once, by a window
-    over at most two rows per key and day, so neither a hot key nor a long history multiplies rows.
+    Of the few versions that a key may have on one day, the one with the greatest ``tie_break`` counts. Each
+    distinct question is answered once, in a window whose length follows the calendar and not the number of
+    rows, so neither a hot key nor a long history multiplies rows.
     """
     moment = [*keys, day]
-    values = F.struct(*(name for name in versions.columns if name not in moment))
-    questions = rows.select(*moment).dropna().distinct().withColumn("_is_question", F.lit(True))
-    timeline = union_all([questions, versions.select(*moment, values.alias("_version"))])
-    so_far = Window.partitionBy(*keys).orderBy(day)
+    values = F.struct(*(name for name in versions.columns if name not in {*moment, tie_break}))
+    questions = rows.select(*moment).dropna().distinct()
+    timeline = union_all([questions, versions.select(*moment, tie_break, values.alias("_version"))])
+    in_time = Window.partitionBy(*keys).orderBy(day, F.expr("_version IS NULL"), tie_break)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     answers = (
-        timeline.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
-        .where("_is_question AND _version IS NOT NULL")
-        .select(*moment, "_version.*")
+        timeline.withColumn("_answer", F.last("_version", ignorenulls=True).over(so_far))
+        .where("_version IS NULL AND _answer IS NOT NULL")
+        .select(*moment, "_answer.*")
     )
     return lookup(rows, answers, moment, spread_by=spread_by)

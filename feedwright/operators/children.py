@@ -18,9 +18,10 @@ def child_rows(parents: DataFrame, keep: Sequence[str], entries: str, fields: st
 def child_lists(children: DataFrame, key: str, name: str, entry: str, **totals: str) -> DataFrame:
     """One row per parent, with the list ``name`` of the ``entry`` expression and further SQL aggregates.
 
-    A whole list becomes one value, so this is for presenting lists; tables keep them as child rows.
+    Children without an ``idx`` come last. A whole list becomes one value, so this is only for presenting
+    lists; the tables keep them as child rows.
     """
-    in_order = f"sort_array(collect_list(struct(idx, {entry} AS entry))).entry"
+    in_order = f"sort_array(collect_list(struct(idx IS NULL, idx, {entry} AS entry))).entry"
     return summarise(children, [key], **{name: in_order}, **totals)
 
 

@@ -6,23 +6,26 @@ Both operators are aggregations, so every task reduces its share of a hot key to
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from feedwright.operators.totals import summarise
 
 
 def first_wins(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
     """The whole first row of each key. ``totals`` adds SQL aggregates over all of the key's rows."""
-    return _one_row_per_key("min_by", rows, keys, order, totals)
+    return _one_row_per_key("min", rows, keys, order, totals)
 
 
 def last_wins(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
     """The whole last row of each key. ``totals`` adds SQL aggregates over all of the key's rows."""
-    return _one_row_per_key("max_by", rows, keys, order, totals)
+    return _one_row_per_key("max", rows, keys, order, totals)
 
 
 def _one_row_per_key(
     pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, str]
 ) -> DataFrame:
-    values = ", ".join(f"`{name}`" for name in rows.columns if name not in {*keys, *totals})
-    winner = F.expr(f"{pick}(struct({values}), struct({', '.join(order)})) AS _winner")
-    sums = (F.expr(f"{aggregate} AS {name}") for name, aggregate in totals.items())
-    return rows.groupBy(*keys).agg(winner, *sums).selectExpr(*keys, "_winner.*", *totals)
+    values = [name for name in rows.columns if name not in {*keys, *totals}]
+    if len(order) == 1 and values == list(order):
+        # A bare position needs no struct, and without one Spark can aggregate by hashing instead of sorting.
+        return summarise(rows, keys, **{order[0]: f"{pick}({order[0]})"}, **totals)
+    winner = f"{pick}_by(struct({', '.join(values)}), struct({', '.join(order)}))"
+    return summarise(rows, keys, _winner=winner, **totals).selectExpr(*keys, "_winner.*", *totals)

@@ -6,9 +6,12 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.session import shuffle_partitions, written_out
+from feedwright.operators.sizing import can_broadcast, has_small_sources
+from feedwright.operators.skew import hot_key_slices
+from feedwright.operators.totals import union_all
 
-SLICES_PER_PARTITION = 4
+# Salts fall on the tasks at random, so it takes many small ones to load the tasks evenly.
+SALTS_PER_SLICE = 8
 
 
 def lookup(
@@ -19,73 +22,29 @@ def lookup(
     spread_by: str,
     how: Literal["left", "inner", "left_anti", "right"] = "left",
     census: DataFrame | None = None,
-    measure_table: bool = False,
 ) -> DataFrame:
     """The result of ``rows.join(table, on, how)``, without sending a hot key of ``rows`` to one task.
 
-    If the table is within Spark's broadcast limit, or the rows are too few to matter, this is a plain join.
-    Otherwise hot keys are salted: their rows are spread by the hash of the ``spread_by`` column, which must
-    vary within a key, and only their table rows are copied. The salt is a function of the data, so a
-    retried task sends every row where it sent it before.
+    This is a plain join if the rows are too few to matter, if Spark can broadcast the table, or if no key is
+    hot. Otherwise the hot keys are salted: their rows are spread by the hash of the ``spread_by`` column,
+    which must vary within a key, and only their table rows are copied. The salt is a function of the data, so
+    a retried task sends every row where it sent it before.
 
     Hot keys are found by counting ``rows``. If those are costly to compute twice, pass a ``census``: some of
     the join columns, taken from an earlier frame in which they are distributed alike.
-
-    Spark takes a summary of a large table to be large too. Where it is likely to be small, set
-    ``measure_table``: it is then written out first, and broadcast if its files turn out to be within the limit.
-    """
-    if how == "right" and census is not None:
-        raise ValueError("A right join has to count its own rows.")
-    limit = _broadcast_limit(rows)
-    if _source_bytes(rows) <= limit:
-        return rows.join(table, list(on), how)
-    if measure_table and _estimated_bytes(table) > limit:
-        table = written_out(table, "lookup")
-    if how != "right" and _estimated_bytes(table) <= limit:
-        return rows.join(table, list(on), how)
-    return _salted_join(rows, table, on, how, spread_by, rows.select(*on) if census is None else census)
-
-
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: str, census: DataFrame
-) -> DataFrame:
-    key_hash = F.xxhash64(*census.columns)
-    hot_keys = F.broadcast(_hot_keys(census.select(key_hash.alias("_key_hash"))))
-
-    def with_slice_count(frame: DataFrame) -> DataFrame:
-        counted = frame.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
-        return counted.fillna({"_slices": 1}).drop("_key_hash")
-
-    spread = with_slice_count(rows).withColumn("_slice", F.expr(f"pmod(xxhash64({spread_by}), _slices)"))
-    copied = with_slice_count(table).withColumn("_slice", F.expr("explode(sequence(0L, _slices - 1))"))
-    joined = spread.withColumnRenamed("_slices", "_matched").join(copied, [*on, "_slice"], how)
-    if how == "right":
-        # A hot key has rows by definition, so a copy whose slice stayed empty is not an unmatched table row.
-        joined = joined.where("_matched IS NOT NULL OR _slices = 1")
-    return joined.drop("_slice", "_slices", "_matched")
-
-
-def _hot_keys(key_hashes: DataFrame) -> DataFrame:
-    """The keys that hold more than one slice of the rows, and how many slices each needs.
-
-    There are fewer such keys than slices, whatever the size of the data, which makes them safe to broadcast.
     """
-    slices = SLICES_PER_PARTITION * shuffle_partitions(key_hashes.sparkSession)
-    counts = key_hashes.groupBy("_key_hash").count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    return counts.select("_key_hash", F.ceil(share * slices).alias("_slices")).where("_slices > 1")
-
-
-def _broadcast_limit(frame: DataFrame) -> int:
-    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    """The size by which Spark's planner decides whether to broadcast the frame."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def _source_bytes(frame: DataFrame) -> int:
-    """The size of the largest source that the frame is computed from."""
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return max(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    on = list(on)
+    if has_small_sources(rows) or (how != "right" and can_broadcast(table)):
+        return rows.join(table, on, how)
+    hot_slices = hot_key_slices(rows.select(*on) if census is None else census)
+    if hot_slices is None:
+        return rows.join(table, on, how)
+
+    salts = F.coalesce(hot_slices * SALTS_PER_SLICE, F.lit(1)).cast("bigint")
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if how != "right":
+        return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    # A copy cannot tell whether the other copies found rows, so the unmatched table rows are found apart.
+    unmatched = table.join(rows.select(*on).distinct(), on, "left_anti")
+    return union_all([spread.join(copied, [*on, "_salt"]).drop("_salt"), unmatched])

@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.operators.lookup import lookup
+from feedwright.operators.sizing import has_small_sources
+from feedwright.operators.skew import hot_key_slices, slice_count
 from feedwright.operators.totals import summarise
-from feedwright.session import shuffle_partitions
-
-RANGES_PER_PARTITION = 4
-MAX_RANGES = 16_384
 
 
 def balanced_ranges(rows: DataFrame, order: str) -> Column:
@@ -19,7 +17,7 @@ def balanced_ranges(rows: DataFrame, order: str) -> Column:
     The cuts are quantiles of ``rows``, so gaps and clusters in the sequence do no harm. They are measured
     once and then fixed, and they serve any subset of ``rows`` too: measure the cheapest frame at hand.
     """
-    ranges = min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_RANGES)
+    ranges = slice_count(rows)
     quantiles = rows.approxQuantile(order, [step / ranges for step in range(1, ranges)], 0.5 / ranges)
     cuts = sorted(set(quantiles)) or [0.0]
     cut_array = ", ".join(f"{cut!r}D" for cut in cuts)
@@ -31,33 +29,47 @@ def balanced_ranges(rows: DataFrame, order: str) -> Column:
     )
 
 
+def hot_group_ranges(rows: DataFrame, within: Sequence[str], order: str) -> Column:
+    """``balanced_ranges`` for the rows of hot groups and null for all others: for groups that are mostly small."""
+    hot_slices = None if has_small_sources(rows) else hot_key_slices(rows.select(*within))
+    if hot_slices is None:
+        return F.expr("int(NULL)")
+    is_hot = hot_slices.isNotNull()
+    return F.when(is_hot, balanced_ranges(rows.where(is_hot), order))
+
+
 def in_order(
     rows: DataFrame, within: Sequence[str], order: str, ranges: Column, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's ``position`` from 1, its ``group_size``, and ``previous_<name>`` for each ``carry`` column.
 
-    This is ``row_number`` and ``lag`` for groups of any size. Rows are windowed per group and range (see
-    ``balanced_ranges``), and a second window, over one summary row per range, tells each range what precedes
-    it. ``order`` must be unique within a group, and the ``within`` columns must not be null.
+    This is ``row_number``, ``count`` and ``lag`` for groups of any size. Rows are windowed per group and
+    range, and a second window, over one summary row per range, tells each range what precedes it. A group
+    whose range is null is windowed whole. ``order`` must be unique in a group, and ``within`` never null.
     """
     range_keys = [*within, "_range"]
     ranged = rows.withColumn("_range", ranges)
     last_values = {name: f"max_by({name}, {order})" for name in carry}
+    summaries = summarise(ranged.where("_range IS NOT NULL"), range_keys, _rows="count(*)", **last_values)
     across = Window.partitionBy(*within).orderBy("_range")
-    preceding = summarise(ranged, range_keys, _rows="count(*)", **last_values).select(
+    preceding = summaries.select(
         *range_keys,
         (F.sum("_rows").over(across) - F.col("_rows")).alias("_rows_before"),
         F.sum("_rows").over(Window.partitionBy(*within)).alias("group_size"),
         *(F.lag(name).over(across).alias(f"previous_{name}") for name in carry),
     )
 
-    inside = Window.partitionBy(*range_keys).orderBy(order)
+    whole_range = Window.partitionBy(*range_keys)
+    inside = whole_range.orderBy(order)
     row_number = F.row_number().over(inside)
-    added = {"position": F.col("_rows_before") + row_number}
+    added = {
+        "position": F.expr("coalesce(_rows_before, 0)") + row_number,
+        "group_size": F.coalesce("group_size", F.count("*").over(whole_range)),
+    }
     for name in carry:
         previous = f"previous_{name}"
         added[previous] = F.when(row_number == 1, F.col(previous)).otherwise(F.lag(name).over(inside))
-    return ranged.join(preceding, range_keys).withColumns(added).drop("_range", "_rows_before")
+    return ranged.join(preceding, range_keys, "left").withColumns(added).drop("_range", "_rows_before")
 
 
 def last_streak_rows(ordered: DataFrame, key: str) -> DataFrame:

@@ -20,7 +20,7 @@ FILTER_FIELD = "item_attributes"
 def attribute_rows(sources: DataFrame) -> DataFrame:
     """One row per attribute whose code and value a new item's feed row both has."""
     entries = (
-        F.when(is_filled(code, value), F.expr(f"struct('{name}' AS attr_name, {code} AS attr_code, {value} AS attr_value)"))
+        F.when(is_filled(code, value), F.expr(f"('{name}' AS attr_name, {code} AS attr_code, {value} AS attr_value)"))
         for name, (code, value) in FEED_ATTRIBUTES.items()
     )
     listed = sources.withColumn("attributes", F.array_compact(F.array(*entries)))

@@ -16,7 +16,7 @@ def fed_days(records: DataFrame) -> DataFrame:
     """Fold all records of a method into one row per weekday.
 
     The last record tells whether the day is on. Switching a day off wipes the times that were entered for it,
-    and switching it on again does not bring them back, so it also matters whether any record did so.
+    and switching it on again does not bring them back, so the last record to do so matters too.
     """
     flags = ", ".join(
         f"struct({day_no} AS day_no, '{day}' AS week_day, {CONVEYORS.fields[day]} AS flag)"
@@ -30,8 +30,8 @@ def fed_days(records: DataFrame) -> DataFrame:
         ["shipment_method", "week_day", "day_no"],
         conveyor="min_by(conveyor, place)",
         enabled="max_by(flag, place) <=> '1'",
-        was_off="bool_or(flag <=> '0')",
-        was_off_after_first="coalesce(max(place) FILTER (WHERE flag = '0') > min(place), false)",
+        first_place="min(place)",
+        last_off="max(place) FILTER (WHERE flag = '0')",
     )
 
 
@@ -53,15 +53,16 @@ def schedule_changes(days: DataFrame, schedule: DataFrame) -> DataFrame:
             {
                 "idx": F.expr("coalesce(length, 0)") + F.row_number().over(in_week),
                 "delivery_time": F.lit(END_OF_DAY),
-                # The first record creates the entry, so only a later one can wipe it.
-                "was_off": F.col("was_off_after_first"),
+                "created_by": F.col("first_place"),
             }
         )
     )
+    # The record that creates an entry does not wipe it, in this run or in a rerun; only a later one does.
+    is_wiped = "coalesce(last_off > created_by, last_off IS NOT NULL)"
     return union_all([schedule.drop("enabled").join(days, day_key), appended]).withColumns(
         {
-            "delivery_time": F.expr(f"IF(was_off, '{END_OF_DAY}', delivery_time)"),
-            "cut_off": F.expr("IF(was_off, 0, cut_off)"),
+            "delivery_time": F.expr(f"IF({is_wiped}, '{END_OF_DAY}', delivery_time)"),
+            "cut_off": F.expr(f"IF({is_wiped}, 0, cut_off)"),
         }
     )
 
@@ -70,6 +71,7 @@ def response_counters(usable: DataFrame, shipping_types: DataFrame) -> DataFrame
     """Per usable carrier response, how many of its records are invalid, add a method or update one."""
     named = CONVEYORS.unwrap(usable).where(is_filled("shipment_method"))
     debuts = summarise(named, ["shipment_method"], response_id="min(response_id)")
+    added = debuts.join(shipping_types, "shipment_method", "left_anti")
     methods = f"{CONVEYORS.key}.ShipmentMethod"
     return tally(
         ["response_id"],
@@ -78,7 +80,7 @@ def response_counters(usable: DataFrame, shipping_types: DataFrame) -> DataFrame
             f"array_size({methods}) AS total_conveyor",
             f"array_size(filter({methods}, name -> coalesce(name, '') = '')) AS count_invalid",
         ),
-        debuts.join(shipping_types, "shipment_method", "left_anti").selectExpr("response_id", "1 AS count_conveyor_add"),
+        added.selectExpr("response_id", "1 AS count_conveyor_add"),
     ).withColumn("count_conveyor_update", F.expr("total_conveyor - count_invalid - count_conveyor_add"))
 
 

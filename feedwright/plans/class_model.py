@@ -11,7 +11,6 @@ from feedwright.functions.text import is_blank
 
 # The model has one weight per class and word, and every task gets a copy. The vocabulary is sized to fit.
 MAX_WEIGHTS = 4_000_000
-SMOOTHING = 0.3
 # Items whose code has a SHA-1 that starts with one of these digits are held out: 3 in 16.
 TEST_DIGITS = ("0", "1", "2")
 
@@ -22,23 +21,31 @@ def examples(items: DataFrame) -> DataFrame:
     split = F.when(is_blank("item_class"), "unlabelled").when(is_held_out, "test").otherwise("train")
     text = "lower(concat_ws(' ', item_name, short_description, full_description))"
     # Every item has the empty word, so that there is a vocabulary even if no item has a text.
-    words = F.expr(rf"array_union(regexp_extract_all({text}, r'[\p{{L}}\p{{N}}]+', 0), array(''))")
+    words = F.expr(rf"array_append(regexp_extract_all({text}, r'[\p{{L}}\p{{N}}]+', 0), '')")
     return items.select("item_code", "item_class", split.alias("split_name"), words.alias("words"))
 
 
 def train(training: DataFrame) -> PipelineModel:
-    """Fit multinomial naive Bayes on which words an item has: one aggregation, with no iterations."""
+    """Fit complement naive Bayes (Rennie et al., 2003) on word counts: one aggregation, with no iterations.
+
+    Most classes have few items. Estimating each from the items of all the others keeps chance words in long
+    descriptions from outvoting the telling ones.
+    """
     indexer = StringIndexer(inputCol="item_class", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     classes = indexer.labels
     vocabulary_size = max(MAX_WEIGHTS // len(classes), 1)
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size).fit(training)
-    bayes = NaiveBayes(smoothing=SMOOTHING).fit(vectorizer.transform(indexer.transform(training)))
+    bayes = NaiveBayes(modelType="complement").fit(vectorizer.transform(indexer.transform(training)))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)
     return PipelineModel([vectorizer, bayes, namer])
 
 
 def predict(model: PipelineModel | None, items: DataFrame) -> DataFrame:
-    """Add ``predicted_class`` and ``confidence`` to ``examples``, without a shuffle; both null without a model."""
+    """Add ``predicted_class`` and ``confidence`` to ``examples``, without a shuffle; both null without a model.
+
+    The confidence is the lead over the second-best class: 0 for a tie, and 1 if no other class comes near.
+    """
     if model is None:
         return items.selectExpr("*", "string(NULL) AS predicted_class", "double(NULL) AS confidence")
-    return model.transform(items).withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
+    scored = model.transform(items).withColumn("ranked", F.sort_array(vector_to_array(F.col("probability")), asc=False))
+    return scored.withColumn("confidence", F.expr("1 - coalesce(get(ranked, 1), 0) / ranked[0]"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.text import is_filled
 from feedwright.operators.lookup import lookup
+from feedwright.operators.sizing import measured
 from feedwright.operators.totals import summarise
 
 
@@ -16,11 +17,11 @@ def pending_classes(
     With ``strict``, a class row without a level group might be any of them and leaves none pending, which is
     what SQL's ``NOT IN`` does.
     """
-    with_levels = summarise(levels.selectExpr("group_type AS class_id", "id_level"), ["class_id"], id_level="min(id_level)")
+    with_levels = summarise(levels, ["group_type"], id_level="min(id_level)")
     pending = (
         level_groups.selectExpr("group_name AS class_id", "title")
         .where(is_filled("class_id"))
-        .join(with_levels, "class_id")
+        .join(with_levels.withColumnRenamed("group_type", "class_id"), "class_id")
         .join(classes, "class_id", "left_anti")
     )
     return pending.where(~classes.where("class_id IS NULL").exists()) if strict else pending
@@ -29,8 +30,8 @@ def pending_classes(
 def class_skus(pending: DataFrame, items: DataFrame) -> DataFrame:
     """One row per pending class and SKU of its items, the null SKU included, with its ``item_count``."""
     classed = items.selectExpr("item_code", "item_class AS class_id", "sku")
-    wanted = pending.select("class_id")
-    members = lookup(classed, wanted, ["class_id"], spread_by="item_code", how="inner", measure_table=True)
+    wanted = measured(pending.select("class_id"))
+    members = lookup(classed, wanted, ["class_id"], spread_by="item_code", how="inner")
     return summarise(members, ["class_id", "sku"], item_count="count(*)")
 
 
@@ -42,4 +43,17 @@ def class_rows(pending: DataFrame, skus: DataFrame) -> DataFrame:
     """
     joined = "replace(array_join(sort_array(collect_list(sku)), ' '), ',', ' ')"
     lists = summarise(skus, ["class_id"], item_count="sum(item_count)", sku_list=f"IF(count(sku) > 0, {joined}, NULL)")
-    return lists.join(pending, "class_id").withColumns({"class_code": F.col("class_id"), "row_name": F.sha1("class_id")})
+    return lists.join(pending, "class_id").selectExpr("*", "class_id AS class_code", "sha1(class_id) AS row_name")
+
+
+def sku_batches(skus: DataFrame, size: int) -> DataFrame:
+    """The distinct SKUs of each class in arrays of about ``size``, which no class is too large for.
+
+    A SKU's batch follows from its hash, so no class is ever sorted or gathered in one task.
+    """
+    known = measured(skus.where("sku IS NOT NULL"))
+    batch_counts = summarise(known, ["class_id"], batches=f"ceil(count(*) / {size})")
+    spread = lookup(known, measured(batch_counts), ["class_id"], spread_by="sku", how="inner")
+    batch_no = F.expr("int(bigint(conv(left(sha1(sku), 12), 16, 10)) % batches + 1)")
+    batched = spread.withColumn("batch_no", batch_no)
+    return summarise(batched, ["class_id", "batch_no"], skus="sort_array(collect_list(sku))")

@@ -13,6 +13,7 @@ from feedwright.functions.text import first_filled, is_blank, is_email, is_fille
 from feedwright.operators.dedupe import first_wins
 from feedwright.operators.keys import new_keys
 from feedwright.operators.lookup import lookup
+from feedwright.operators.sizing import measured
 from feedwright.operators.totals import summarise, tally
 from feedwright.sources.record_lists import LEGACY_CUSTOMERS
 from feedwright.sources.responses import usable_responses
@@ -146,7 +147,7 @@ def run_counters(feed: DataFrame, customers: DataFrame, groups: DataFrame, run:
     table follows from one aggregate per number and the runs need not be replayed.
     """
     this_run = f"struct({', '.join(run)})"
-    listed = _listed_numbers(feed, run)
+    listed = measured(_listed_numbers(feed, run))
     added_in = summarise(listed, ["customer_number"], added_in=f"min({this_run}) FILTER (WHERE named > 0)")
     unstored = added_in.where("customer_number <> ''").join(customers, "customer_number", "left_anti")
     new = lookup(listed, unstored, ["customer_number"], spread_by=run[0], how="inner")

@@ -7,6 +7,7 @@ from feedwright.functions.text import is_email, is_filled
 from feedwright.operators.graph import connected_components
 from feedwright.operators.keys import distinct_keys
 from feedwright.operators.lookup import lookup
+from feedwright.operators.sizing import measured
 from feedwright.operators.totals import summarise, tally
 
 # What clerks enter when a customer has no email. It ties nobody together.
@@ -21,7 +22,7 @@ def item_spellings(feed: DataFrame, items: DataFrame) -> DataFrame:
         feed.selectExpr("id_item AS spelling", "1 AS feed_rows"),
         items.selectExpr("item_code AS spelling", "1 AS stored_rows"),
     )
-    folded = pooled.where(is_filled("spelling")).withColumn("folded_key", F.expr("upper(trim(spelling))"))
+    folded = measured(pooled).where(is_filled("spelling")).withColumn("folded_key", F.expr("upper(trim(spelling))"))
     shared = summarise(folded, ["folded_key"], spellings="count(*)").where("spellings > 1")
     return lookup(folded, shared, ["folded_key"], spread_by="spelling", how="inner").selectExpr(
         "spelling", "folded_key", "spellings", "feed_rows", "stored_rows > 0 AS is_stored"
@@ -47,7 +48,7 @@ def _ties(feed: DataFrame) -> DataFrame:
     """Tie each number to the smallest that shares an email or phone with it: n ties for n numbers, not n²."""
     email = F.when(is_email("email"), F.expr(f"nullif(lower(email), '{PLACEHOLDER_EMAIL}')"))
     phone = F.expr(f"IF(length(digits) >= {MIN_PHONE_DIGITS} AND digits RLIKE '[1-9]', digits, NULL)")
-    contacts = (
+    contacts = measured(
         feed.where(is_filled("customer_number"))
         .withColumn("digits", F.expr("regexp_replace(phone1, '[^0-9]', '')"))
         .select("customer_number", F.explode(F.array(email, phone)).alias("contact"))

@@ -1,5 +1,7 @@
 """Cheap looks at a feed before it is applied. Tasks exchange small sketches instead of keys or prices."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,18 +12,21 @@ from feedwright.sources.responses import REFUSALS, with_failure
 
 # 2**15 registers give distinct counts a standard error of about 0.6%.
 HLL_REGISTER_BITS = 15
+QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # A quantile's rank is off by at most one in this many offers.
 QUANTILE_ACCURACY = 1_000
-# With this many counters, a key's count is off by less than 0.04% of the rows.
-TRACKED_KEYS = 10_000
+# With this many counters, a key's count is off by less than 0.1% of the rows.
+TRACKED_KEYS = 3_000
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+MERGE_GROUPS = 256
 LATE_AFTER = "INTERVAL 1 HOUR"
 HEALTH_KEY = ("endpoint", "hour_start")
 
 
-def nightly_key_counts(feed: DataFrame, key: str) -> DataFrame:
-    """Per night: the exact number of rows, and estimates of the distinct keys of that night and up to it."""
-    sketch = f"hll_sketch_agg(nullif({key}, ''), {HLL_REGISTER_BITS})"
-    nights = summarise(feed, ["feed_name", "run_date"], feed_rows="count(*)", sketch=sketch)
+def nightly_key_counts(keys: DataFrame) -> DataFrame:
+    """Per ``feed_name`` and night: its rows, and estimated distinct ``feed_key`` values of and up to that night."""
+    sketch = f"hll_sketch_agg(nullif(feed_key, ''), {HLL_REGISTER_BITS})"
+    nights = summarise(keys, ["feed_name", "run_date"], feed_rows="count(*)", sketch=sketch)
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("feed_name").orderBy("run_date"))
     return nights.select(
         "feed_name",
@@ -39,23 +44,25 @@ def price_spread(offered: DataFrame) -> DataFrame:
         ["price_list", "run_date"],
         offers="count(*)",
         not_positive="count_if(rate <= 0)",
-        quantiles=f"percentile_approx(rate, array(0.05, 0.5, 0.95), {QUANTILE_ACCURACY})",
+        quantiles=f"percentile_approx(rate, array{tuple(QUANTILES.values())}, {QUANTILE_ACCURACY})",
     )
-    return spread.selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p05", "quantiles[1] AS p50", "quantiles[2] AS p95")
+    named = (f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES))
+    return spread.selectExpr("* EXCEPT (quantiles)", *named)
 
 
-def hot_keys(feed: DataFrame, key: str, share: float = 0.01) -> DataFrame:
-    """The keys that hold at least ``share`` of the keyed rows, from one pass with a frequent-items sketch.
+def hot_keys(keys: DataFrame, share: float = 0.01) -> DataFrame:
+    """Per ``feed_name``, each ``feed_key`` with at least ``share`` of its keyed rows, by a frequent-items sketch.
 
     The sketch never counts too few, so no such key is missed. One that falls just short may be listed too.
     """
-    candidates = f"approx_top_k({key}, {round(2 / share)}, {TRACKED_KEYS})"
-    sketched = summarise(feed.where(is_filled(key)), keyed_rows="count(*)", candidates=candidates)
-    return (
-        sketched.selectExpr("keyed_rows", "inline(candidates) AS (feed_key, estimated_rows)")
-        .where(f"estimated_rows >= {share} * keyed_rows")
-        .drop("keyed_rows")
-    )
+    keyed = keys.where(is_filled("feed_key")).withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+    accumulate = f"approx_top_k_accumulate(feed_key, {TRACKED_KEYS})"
+    combine = f"approx_top_k_combine(sketch, {TRACKED_KEYS})"
+    partial = summarise(keyed, ["feed_name", "merge_group"], keyed_rows="count(*)", sketch=accumulate)
+    merged = summarise(partial, ["feed_name"], keyed_rows="sum(keyed_rows)", sketch=combine)
+    candidates = f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)})) AS (feed_key, estimated_rows)"
+    estimates = merged.selectExpr("feed_name", "keyed_rows", candidates)
+    return estimates.where(f"estimated_rows >= {share} * keyed_rows").drop("keyed_rows")
 
 
 def response_health(responses: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from feedwright.functions.text import or_empty
 from feedwright.operators.dedupe import first_wins
 from feedwright.operators.totals import summarise, tally
 from feedwright.plans.price_lists import currency_lists
-from feedwright.plans.prices import PAIR, offers, upsert_effects
+from feedwright.plans.prices import PAIR, run_offers, upsert_effects
 from feedwright.sources.schemas import RUN
 
 
@@ -28,9 +28,8 @@ def run_counters(
     needed = feed.select(*RUN).distinct().join(currency_lists(setups), "master_name")
     added_lists = first_wins(needed, ["price_list"], RUN).join(price_lists, "price_list", "left_anti")
 
-    # With one offer per pair and run, a window is no longer than the list of runs.
-    run_offers = summarise(offers(feed, setups), [*PAIR, *RUN], rate="min_by(rate, feed_seq)")
-    steps = run_offers.withColumn("previous_rate", F.lag("rate").over(Window.partitionBy(*PAIR).orderBy(*RUN)))
+    previous_rate = F.lag("rate").over(Window.partitionBy(*PAIR).orderBy(*RUN))
+    steps = run_offers(feed, setups).withColumn("previous_rate", previous_rate)
     effects = upsert_effects(steps, prices, spread_by="run_date")
 
     return tally(

@@ -10,6 +10,7 @@ from feedwright.operators.dedupe import first_wins, last_wins
 from feedwright.operators.graph import ancestors
 from feedwright.operators.keys import new_keys
 from feedwright.operators.lookup import lookup
+from feedwright.operators.sizing import measured
 from feedwright.operators.totals import summarise
 from feedwright.sources.schemas import FEED_ORDER, RUN
 
@@ -36,12 +37,21 @@ def item_listings(feed: DataFrame, *columns: str) -> DataFrame:
     return feed.where(is_filled("id_item")).selectExpr("id_item AS item_code", *columns)
 
 
+def new_item_positions(feed: DataFrame, items: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """Every item that is not stored, with the ``order`` columns of its first feed row."""
+    return first_wins(item_listings(feed, *order), ["item_code"], order).join(items, "item_code", "left_anti")
+
+
 def new_item_sources(
     feed: DataFrame, items: DataFrame, fields: Sequence[str] = SOURCE_FIELDS, order: Sequence[str] = FEED_ORDER
 ) -> DataFrame:
-    """The first feed row of every item that is not stored."""
-    firsts = first_wins(item_listings(feed, *order, *fields), ["item_code"], order)
-    return firsts.join(items, "item_code", "left_anti")
+    """The first feed row of every item that is not stored.
+
+    Nearly all rows of a snapshot repeat a stored item. So only ids and positions are shuffled, and the long
+    texts are then fetched for the few rows that count, by a position that is unique and cannot be hot.
+    """
+    positions = measured(new_item_positions(feed, items, order).select(*order))
+    return item_listings(feed, *order, *fields).join(positions, list(order), "left_semi")
 
 
 def item_rows(sources: DataFrame, item_group: Column | None = None) -> DataFrame:
@@ -74,7 +84,7 @@ def final_price_groups(feed: DataFrame) -> DataFrame:
     rows = feed.withColumn("price_group", or_empty("price_group"))
     starts = summarise(rows, group_keys, group_start="min(feed_seq)")
     members = item_listings(rows, *group_keys, "feed_seq")
-    ranked = lookup(members, starts, group_keys, spread_by="feed_seq", how="inner", measure_table=True)
+    ranked = lookup(members, measured(starts), group_keys, spread_by="feed_seq", how="inner")
     final = "max_by(price_group, struct(run_date, master_name, group_start))"
     return summarise(ranked, ["item_code"], price_group=final)
 

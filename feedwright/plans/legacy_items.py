@@ -9,7 +9,7 @@ from feedwright.functions.naming import company_scoped, row_name, unscoped
 from feedwright.functions.text import first_filled, is_blank, is_filled, is_garbled_number, or_empty, to_number
 from feedwright.operators.dedupe import first_wins
 from feedwright.operators.lookup import lookup
-from feedwright.operators.ordering import in_order
+from feedwright.operators.ordering import hot_group_ranges, in_order
 from feedwright.operators.totals import summarise, tally
 from feedwright.plans import items as item_plans
 from feedwright.plans.attributes import ATTRIBUTE_FIELDS
@@ -133,12 +133,11 @@ def new_defaults(listed: DataFrame, defaults: DataFrame) -> DataFrame:
     return missing.selectExpr("*", "NULL AS idx", "'item_defaults' AS parentfield", "'Item' AS parenttype")
 
 
-def response_counters(
-    listed: DataFrame, added_defaults: DataFrame, prices: DataFrame, response_ranges: Column
-) -> DataFrame:
+def response_counters(listed: DataFrame, added_defaults: DataFrame, prices: DataFrame) -> DataFrame:
     """What each response changes if they apply one after another. A hot item may be in every one of them."""
     offered = listed.where("item_code <> '' AND rate IS NOT NULL").select(*PAIR, "response_id", "rate", "is_known")
-    steps = in_order(offered, PAIR, "response_id", response_ranges, carry=["rate"])
+    ranges = hot_group_ranges(offered, PAIR, "response_id")
+    steps = in_order(offered, PAIR, "response_id", ranges, carry=["rate"]).drop("position", "group_size")
     effects = upsert_effects(steps, prices, spread_by="response_id").where("is_known")
     return tally(
         ["response_id"],

@@ -1,6 +1,6 @@
 """Discount levels: one discount per customer group (``id_level``) and item class (``group_type``)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import is_blank, is_filled, to_number
@@ -91,6 +91,18 @@ def new_level_groups(fed: DataFrame, level_groups: DataFrame) -> DataFrame:
     return missing.withColumn("title", F.lit(None))
 
 
+def name_collisions(fed: DataFrame, levels: DataFrame) -> DataFrame:
+    """The different pairs, fed or stored, that run together to the same ``level_key``."""
+    pooled = tally(
+        LEVEL_PAIR,
+        fed.selectExpr(*LEVEL_PAIR, "record_count AS fed_records"),
+        levels.where(is_filled(*LEVEL_PAIR)).selectExpr(*LEVEL_PAIR, "1 AS stored_rows"),
+    ).selectExpr("id_level || group_type AS level_key", "*")
+    # A name can be split in only so many places, so these groups are tiny.
+    sharing = F.count("*").over(Window.partitionBy("level_key"))
+    return pooled.withColumn("pairs", sharing).where("pairs > 1")
+
+
 def group_counters(
     records: DataFrame, customer_groups: DataFrame, levels: DataFrame, level_groups: DataFrame
 ) -> DataFrame:

@@ -1,7 +1,6 @@
 """Order lines, widened with what the synced master data says about them. No line is lost or doubled."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedwright.functions.text import first_filled, is_filled
 from feedwright.functions.time import utc_date
@@ -10,7 +9,7 @@ from feedwright.operators.lookup import lookup
 from feedwright.operators.totals import summarise
 from feedwright.plans.levels import LEVEL_PAIR
 from feedwright.plans.price_lists import applicable_list
-from feedwright.plans.prices import PAIR, current_rates, nightly_rates
+from feedwright.plans.prices import PAIR, current_rates
 
 
 def with_status(lines: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -18,7 +17,8 @@ def with_status(lines: DataFrame, statuses: DataFrame) -> DataFrame:
     known = statuses.where(is_filled("doc_name")).selectExpr(
         "doc_name AS confirm_status", "title AS status_title", "color AS status_color", "true AS is_known"
     )
-    return lookup(lines, known, ["confirm_status"], spread_by="line_id").fillna({"is_known": False})
+    matched = lookup(lines, known, ["confirm_status"], spread_by="line_id").fillna({"is_known": False})
+    return matched.select(*lines.columns, "status_title", "status_color", "is_known")
 
 
 def with_net_price(
@@ -51,14 +51,14 @@ def with_net_price(
 
 
 def with_feed_price(lines: DataFrame, customers: DataFrame, offered: DataFrame) -> DataFrame:
-    """Add the rate that the ERP had last published in the customer's own list on the day of the order."""
-    published = nightly_rates(offered).selectExpr(
-        *PAIR, "run_date AS day", "rate AS feed_rate", "run_date AS price_date"
+    """Add the last of the ``run_offers`` for the item in the customer's own list by the day of the order."""
+    published = offered.selectExpr(
+        *PAIR, "master_name", "run_date AS day", "rate AS feed_rate", "run_date AS price_date"
     )
     dated = _with_customer(lines, customers).withColumns(
         {"price_list": first_filled("default_price_list"), "day": utc_date("ordered_at")}
     )
-    priced = as_of(dated, published, PAIR, "day", spread_by="line_id")
+    priced = as_of(dated, published, PAIR, "day", tie_break="master_name", spread_by="line_id")
     return priced.select(*lines.columns, "price_list", "feed_rate", "price_date")
 
 

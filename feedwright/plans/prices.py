@@ -9,38 +9,36 @@ from pyspark.sql import functions as F
 from feedwright.functions.naming import row_name
 from feedwright.functions.text import is_blank, is_filled, is_garbled_number, to_number
 from feedwright.operators.lookup import lookup
+from feedwright.operators.sizing import measured
 from feedwright.operators.totals import summarise
 from feedwright.plans.items import item_listings
 from feedwright.plans.price_lists import CURRENCIES
 from feedwright.sources.schemas import FEED_ORDER, RUN
 
 PAIR = ("item_code", "price_list")
+PRICE_COLUMNS = tuple(currency.feed_column for currency in CURRENCIES)
 # Of a pair's offers the one that is greatest in these terms wins: the latest run, and in it the first row.
 OFFER_RANK = ("run_date", "master_name", "~feed_seq")
 
 
 def reject_reason() -> Column:
     """Why an item feed row needs attention, else null. Its other prices still count if one is bad."""
-    has_bad_price = reduce(or_, (is_garbled_number(currency.feed_column) for currency in CURRENCIES))
+    has_bad_price = reduce(or_, map(is_garbled_number, PRICE_COLUMNS))
     return F.when(is_blank("id_item"), "blank_id").when(has_bad_price, "bad_price")
 
 
 def offers(feed: DataFrame, setups: DataFrame) -> DataFrame:
     """One row per numeric price of the feed, as the ``rate`` for an ``item_code`` in a ``price_list``."""
-    levels = setups.where(is_filled("price_level")).select("master_name", "price_level")
-    listings = item_listings(feed, *RUN, "feed_seq", "description", *(each.feed_column for each in CURRENCIES))
-    per_currency = (
-        F.struct(
-            F.expr(f"price_level || '{currency.list_suffix}' AS price_list"),
-            to_number(currency.feed_column).alias("rate"),
-        )
-        for currency in CURRENCIES
-    )
-    return (
-        lookup(listings, levels, ["master_name"], spread_by="feed_seq", how="inner")
-        .select("item_code", *RUN, "feed_seq", "description", F.inline(F.array(*per_currency)))
-        .where("rate IS NOT NULL")
-    )
+    return _per_list(_priced_listings(feed, "description"), setups)
+
+
+def run_offers(feed: DataFrame, setups: DataFrame) -> DataFrame:
+    """The ``rate`` that each run offers for a pair: its first. From here on no pair has more rows than runs.
+
+    Rows are reduced while the three prices still share one, and on numbers alone, which Spark does by hashing.
+    """
+    firsts = {name: f"min_by({name}, feed_seq) FILTER (WHERE {name} IS NOT NULL)" for name in PRICE_COLUMNS}
+    return _per_list(summarise(_priced_listings(feed), ["item_code", *RUN], **firsts), setups)
 
 
 def winning_offers(offered: DataFrame, order: tuple[str, ...] = FEED_ORDER) -> DataFrame:
@@ -54,10 +52,10 @@ def winning_offers(offered: DataFrame, order: tuple[str, ...] = FEED_ORDER) -> D
     return folded.selectExpr(*PAIR, "winner.*", "earliest.*")
 
 
-def price_changes(winners: DataFrame, prices: DataFrame) -> DataFrame:
+def price_changes(winners: DataFrame, prices: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """The price rows to write: one for each pair that has none, and every stored one with another rate."""
     fed = winners.select(*PAIR, "rate", "first_name", "first_date")
-    compared = lookup(prices, fed, PAIR, spread_by="price_name", how="right")
+    compared = lookup(prices, fed, PAIR, spread_by="price_name", how="right", census=census)
     return compared.where("NOT price_list_rate <=> rate").withColumns(
         {
             "change": F.expr("IF(price_name IS NULL, 'insert', 'update')"),
@@ -72,37 +70,35 @@ def price_changes(winners: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def upsert_effects(steps: DataFrame, prices: DataFrame, spread_by: str) -> DataFrame:
-    """Add ``rows_added`` and ``rows_updated`` to a pair's successive offers, as if each were upserted in turn.
+    """What a pair's successive offers do if each is upserted in turn, as ``rows_added`` and ``rows_updated``.
 
     ``steps`` has ``rate`` and ``previous_rate``, which is null for a pair's first offer. Only that one meets
     the stored rates. After it, all of the pair's rows hold the previous rate, so nothing has to be replayed.
+    A step can come back as several rows or as none: the figures are meant to be summed.
     """
-    first_rates = steps.where("previous_rate IS NULL").select(*PAIR, "rate")
-    met = lookup(prices, first_rates, PAIR, spread_by="price_name", how="inner")
-    stored = summarise(met, PAIR, stored_rows="count(*)", stale_rows="count_if(NOT price_list_rate <=> rate)")
-    updated = """CASE WHEN previous_rate IS NULL THEN coalesce(stale_rows, 0)
-                      WHEN previous_rate <> rate THEN coalesce(stored_rows, 1) ELSE 0 END"""
-    return lookup(steps, stored, PAIR, spread_by=spread_by).withColumns(
-        {"rows_added": F.expr("int(previous_rate IS NULL AND stored_rows IS NULL)"), "rows_updated": F.expr(updated)}
-    )
-
-
-def nightly_rates(offered: DataFrame) -> DataFrame:
-    """The winning ``rate`` of each pair on each night that offers one."""
-    return summarise(offered, [*PAIR, "run_date"], rate="max_by(rate, struct(master_name, ~feed_seq))")
+    effective = measured(steps.where("NOT rate <=> previous_rate"))
+    stored = prices.select(*PAIR, "price_name", "price_list_rate")
+    firsts = lookup(stored, effective.where("previous_rate IS NULL"), PAIR, spread_by="price_name", how="right")
+    repeated = summarise(stored, PAIR, stored_rows="count(*)").where("stored_rows > 1")
+    laters = lookup(effective.where("previous_rate IS NOT NULL"), repeated, PAIR, spread_by=spread_by)
+    is_stale = "price_name IS NOT NULL AND NOT price_list_rate <=> rate"
+    return firsts.selectExpr(
+        *steps.columns, "int(price_name IS NULL) AS rows_added", f"int({is_stale}) AS rows_updated"
+    ).unionByName(laters.selectExpr(*steps.columns, "0 AS rows_added", "coalesce(stored_rows, 1) AS rows_updated"))
 
 
 def price_history(offered: DataFrame) -> DataFrame:
-    """One version per pair and change of rate. The windows see at most one row per night."""
-    by_night = Window.partitionBy(*PAIR).orderBy("run_date")
-    versions = nightly_rates(offered).withColumn("previous_rate", F.lag("rate").over(by_night))
-    return versions.where("NOT rate <=> previous_rate").select(
+    """One version per pair and change of rate, from ``run_offers``. A night's last run sets its rate."""
+    in_time = Window.partitionBy(*PAIR).orderBy(*RUN)
+    nightly = offered.withColumn("next_date", F.lead("run_date").over(in_time)).where("NOT next_date <=> run_date")
+    versions = nightly.withColumn("previous_rate", F.lag("rate").over(in_time)).where("NOT rate <=> previous_rate")
+    return versions.select(
         *PAIR,
         F.col("run_date").alias("valid_from"),
-        F.lead("run_date").over(by_night).alias("valid_to"),
+        F.lead("run_date").over(in_time).alias("valid_to"),
         F.col("rate").alias("price_list_rate"),
         "previous_rate",
-        F.row_number().over(by_night).alias("version_no"),
+        F.row_number().over(in_time).alias("version_no"),
     )
 
 
@@ -111,3 +107,21 @@ def current_rates(prices: DataFrame) -> DataFrame:
     most_recent_first = "struct(valid_from IS NULL, -unix_date(valid_from), price_name)"
     priced = prices.where(is_filled("item_code")).where("price_list_rate IS NOT NULL")
     return summarise(priced, PAIR, price_list_rate=f"min_by(price_list_rate, {most_recent_first})")
+
+
+def _priced_listings(feed: DataFrame, *columns: str) -> DataFrame:
+    listings = item_listings(feed, *RUN, "feed_seq", *columns, *PRICE_COLUMNS)
+    return listings.withColumns({name: to_number(name) for name in PRICE_COLUMNS})
+
+
+def _per_list(priced: DataFrame, setups: DataFrame) -> DataFrame:
+    """Turn the price columns into one row each, with the ``price_list`` of the row's setup and the ``rate``."""
+    levels = setups.where(is_filled("price_level")).select("master_name", "price_level")
+    spread_by = "feed_seq" if "feed_seq" in priced.columns else "item_code"
+    lists = ", ".join(
+        f"struct(price_level || '{currency.list_suffix}' AS price_list, {currency.feed_column} AS rate)"
+        for currency in CURRENCIES
+    )
+    kept = (name for name in priced.columns if name not in PRICE_COLUMNS)
+    levelled = lookup(priced, levels, ["master_name"], spread_by=spread_by, how="inner")
+    return levelled.selectExpr(*kept, f"inline(array({lists}))").where("rate IS NOT NULL")

@@ -5,34 +5,28 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.naming import label_id
 from feedwright.functions.text import is_filled
-from feedwright.operators.ordering import balanced_ranges, in_batches, in_order
+from feedwright.operators.ordering import hot_group_ranges, in_batches, in_order
 from feedwright.operators.totals import summarise, union_all
 from feedwright.plans.levels import synced_groups
 
 
 def sync_requests(setups: DataFrame, customer_groups: DataFrame) -> DataFrame:
     """For every active setup, the requests for items, the two older feeds and each synced group's levels."""
-    active = _active_setups(setups)
-    stores = _id_objects("warehouse_ids")
+    active = _active_setups(setups).withColumn("customer_group", F.lit(""))
     # Setups are configuration that is kept by hand, so their names fit in one value.
     active_names = active.agg(F.collect_list("master_name")).scalar()
     per_group = synced_groups(customer_groups).withColumn("names", active_names)
 
-    def requests(rows: DataFrame, kind: str, store_ids: str = "array()", **members: str) -> DataFrame:
-        return (
-            rows.withColumn("warehouse_ids", F.expr(f"filter(CAST({store_ids} AS array<string>), id -> id <> '')"))
-            .withColumns({"request_kind": F.lit(kind), "request_body": _json_object(members)})
-            .select("master_name", "request_kind", "customer_group", "warehouse_ids", "request_body")
-        )
-
-    per_setup = active.withColumn("customer_group", F.lit(""))
+    stores = _id_objects("warehouse_ids")
     all_stores = "array(main_store) || coalesce(store_secondary, array())"
+    item_body = {"PriceLevel": "price_level", "Warehouses": stores}
+    legacy_item_body = {"Lista_Precio": "price_level", "Bodegas": stores, "compania": "company"}
     return union_all(
         [
-            requests(per_setup, "items", "array(main_store)", PriceLevel="price_level", Warehouses=stores),
-            requests(per_setup, "legacy_items", all_stores, Lista_Precio="price_level", Bodegas=stores, compania="company"),
-            requests(per_setup, "legacy_customers", compania="company"),
-            requests(per_group.withColumn("master_name", F.explode("names")), "levels", IdLevel="customer_group"),
+            _requests(active, "items", item_body, store_ids="array(main_store)"),
+            _requests(active, "legacy_items", legacy_item_body, store_ids=all_stores),
+            _requests(active, "legacy_customers", {"compania": "company"}),
+            _requests(per_group.withColumn("master_name", F.explode("names")), "levels", {"IdLevel": "customer_group"}),
         ]
     )
 
@@ -45,12 +39,20 @@ def stock_requests(order_lines: DataFrame, setups: DataFrame) -> DataFrame:
 
 def stock_request_batches(order_lines: DataFrame, setups: DataFrame, size: int) -> DataFrame:
     """The stock checks of each order, cut into requests for at most ``size`` items."""
-    ranges = balanced_ranges(order_lines, "line_id")
+    ranges = hot_group_ranges(order_lines, ["order_id"], "line_id")
     lines = in_order(_ordered_items(order_lines), ["order_id"], "line_id", ranges)
     batches = in_batches(lines, ["order_id"], "item_code", size)
     return _as_stock_requests(batches.withColumnRenamed("batch", "item_ids"), setups)
 
 
+def _requests(rows: DataFrame, kind: str, body: dict[str, str], store_ids: str = "array()") -> DataFrame:
+    return (
+        rows.withColumn("warehouse_ids", F.expr(f"filter(CAST({store_ids} AS array<string>), id -> id <> '')"))
+        .withColumns({"request_kind": F.lit(kind), "request_body": _json_object(body)})
+        .select("master_name", "request_kind", "customer_group", "warehouse_ids", "request_body")
+    )
+
+
 def _ordered_items(order_lines: DataFrame) -> DataFrame:
     return order_lines.where(is_filled("item_code")).select("order_id", "line_id", "item_code")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.text import is_filled
 from feedwright.operators.lookup import lookup
 from feedwright.operators.ordering import in_batches, in_order, last_streak_rows
-from feedwright.operators.totals import tally
+from feedwright.operators.totals import summarise, tally
 
 
 def validated_rows(feed: DataFrame, customers: DataFrame, shipping_types: DataFrame) -> DataFrame:
@@ -31,12 +31,13 @@ def validated_rows(feed: DataFrame, customers: DataFrame, shipping_types: DataFr
 
 def sequenced_rows(validated: DataFrame, ranges: Column) -> DataFrame:
     """Number the valid rows and the invalid ones apart, so that an invalid row never breaks a streak."""
-    return in_order(validated, ["is_valid"], "feed_seq", ranges, carry=["customer_number"])
+    return in_order(validated, ["is_valid"], "feed_seq", ranges, carry=["customer_number"]).drop("group_size")
 
 
 def method_rows(sequenced: DataFrame) -> DataFrame:
     """The new methods of each customer that has a streak, as child rows, with the number of its ``streaks``."""
-    return last_streak_rows(sequenced.where("is_valid"), "customer_number")
+    last_streaks = last_streak_rows(sequenced.where("is_valid"), "customer_number")
+    return last_streaks.select("customer_number", "idx", "shipping_method", "feed_seq", "streaks")
 
 
 def error_rows(validated: DataFrame) -> DataFrame:
@@ -63,10 +64,14 @@ def error_messages(sequenced: DataFrame, errors_per_message: int) -> DataFrame:
 
 def sync_counters(sequenced: DataFrame) -> DataFrame:
     """One row with the feed's rows, errors, list replacements, customers touched and rows that survive."""
-    return tally(
-        [],
-        sequenced.selectExpr("1 AS total_items", "int(NOT is_valid) AS error_rows"),
-        method_rows(sequenced).selectExpr(
-            "IF(idx = 1, streaks, 0) AS count_cust_upd", "int(idx = 1) AS customers", "1 AS kept_rows"
-        ),
+    starts = "is_valid AND NOT customer_number <=> previous_customer_number"
+    per_customer = summarise(
+        sequenced,
+        ["customer_number"],
+        total_items="count(*)",
+        error_rows="count_if(NOT is_valid)",
+        count_cust_upd=f"count_if({starts})",
+        customers="max(int(is_valid))",
+        kept_rows=f"max(position) FILTER (WHERE is_valid) - max(position) FILTER (WHERE {starts}) + 1",
     )
+    return tally([], per_customer.drop("customer_number"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from feedwright.functions.text import is_filled, names_where, or_empty, to_number
 from feedwright.operators.dedupe import first_wins
 from feedwright.operators.lookup import lookup
-from feedwright.operators.ordering import balanced_ranges, in_batches, in_order
+from feedwright.operators.ordering import hot_group_ranges, in_batches, in_order
+from feedwright.operators.sizing import measured
 from feedwright.operators.totals import summarise
 from feedwright.plans.items import item_listings
 from feedwright.sources.schemas import FEED_ORDER, RUN
@@ -22,29 +23,29 @@ def conflicts(feed: DataFrame) -> DataFrame:
     """The items that a snapshot lists more than once, with the fields on which their rows disagree."""
     repeated = summarise(
         _comparable(feed, CONFLICT_FIELDS),
-        [*RUN, "id_item"],
+        ["id_item", *RUN],
         row_count="count(*)",
         first_seq="min(feed_seq)",
         last_seq="max(feed_seq)",
         **{name: f"min({name}) <> max({name})" for name in CONFLICT_FIELDS},
     ).where("row_count > 1")
     disagreements = names_where({name: F.col(name) for name in CONFLICT_FIELDS})
-    return repeated.withColumn("conflicts", disagreements).drop(*CONFLICT_FIELDS)
+    return repeated.select(*RUN, "id_item", "row_count", "first_seq", "last_seq", disagreements.alias("conflicts"))
 
 
 def snapshot_changes(feed: DataFrame) -> DataFrame:
     """The items added, removed or changed between each snapshot of a setup and the one before it.
 
-    An item's rows, one per night, are compared with their neighbours in a single window. That shuffles each
-    snapshot once, where joining every snapshot with its predecessor would shuffle it twice.
+    An item's rows, one per night, are compared with their neighbours in a single window. Joining every snapshot
+    with its predecessor instead would shuffle each one a second time.
     """
     by_night = Window.partitionBy("master_name").orderBy("run_date")
     calendar = feed.select(*RUN).distinct().withColumns(
         {"night_before": F.lag("run_date").over(by_night), "night_after": F.lead("run_date").over(by_night)}
     )
-    items = first_wins(_comparable(feed, TRACKED_FIELDS), [*RUN, "id_item"], FEED_ORDER)
+    items = first_wins(_comparable(feed, TRACKED_FIELDS), ["id_item", *RUN], FEED_ORDER)
 
-    history = Window.partitionBy("master_name", "id_item").orderBy("run_date")
+    history = Window.partitionBy("id_item", "master_name").orderBy("run_date")
     differences = {name: F.col(name) != F.lag(name).over(history) for name in TRACKED_FIELDS}
     compared = items.select(
         *RUN,
@@ -53,14 +54,18 @@ def snapshot_changes(feed: DataFrame) -> DataFrame:
         F.lead("run_date").over(history).alias("listed_after"),
         names_where(differences).alias("differing"),
     )
-    events = """array(
-        CASE WHEN NOT listed_before <=> night_before THEN (run_date, night_before, 'added', array())
-             WHEN size(differing) > 0 THEN (run_date, night_before, 'changed', differing AS col4) END,
+    # A row tells of its own night if the item is new or differs, and of the next night if it is gone by then.
+    events = """array_compact(array(
+        CASE WHEN NOT listed_before <=> night_before
+             THEN (run_date, night_before AS previous_date, 'added' AS change, array() AS changed_fields)
+             WHEN size(differing) > 0
+             THEN (run_date, night_before AS previous_date, 'changed' AS change, differing AS changed_fields) END,
         CASE WHEN NOT listed_after <=> night_after
-             THEN (night_after AS run_date, run_date AS night_before, 'removed', array()) END)"""
-    return lookup(compared, calendar, RUN, spread_by="id_item", how="inner", measure_table=True).selectExpr(
-        "master_name", "id_item", f"inline(array_compact({events})) AS (run_date, previous_date, change, changed_fields)"
-    )
+             THEN (night_after AS run_date, run_date AS previous_date, 'removed' AS change, array() AS changed_fields)
+        END))"""
+    dated = lookup(compared, measured(calendar), RUN, spread_by="id_item", how="inner")
+    changes = dated.selectExpr("master_name", "id_item", f"inline({events})")
+    return changes.select("master_name", "run_date", "id_item", "previous_date", "change", "changed_fields")
 
 
 def latest_nights(feed: DataFrame) -> DataFrame:
@@ -72,9 +77,9 @@ def price_group_batches(feed: DataFrame, size: int) -> DataFrame:
     """The items of each price group in each setup's latest snapshot, in feed order and in batches."""
     group = ["master_name", "price_group"]
     listings = item_listings(feed, *RUN, "feed_seq", "coalesce(price_group, '') AS price_group")
-    latest = lookup(listings, latest_nights(feed), RUN, spread_by="feed_seq", how="inner", measure_table=True)
-    members = summarise(latest, [*group, "item_code"], feed_seq="min(feed_seq)")
-    ordered = in_order(members, group, "feed_seq", balanced_ranges(latest, "feed_seq"))
+    latest = lookup(listings, measured(latest_nights(feed)), RUN, spread_by="feed_seq", how="inner")
+    members = measured(summarise(latest, [*group, "item_code"], feed_seq="min(feed_seq)"))
+    ordered = in_order(members, group, "feed_seq", hot_group_ranges(members, group, "feed_seq"))
     batches = in_batches(ordered, [*group, "group_size"], "item_code", size)
     return batches.selectExpr(*group, "batch_no", "batch AS item_codes", "group_size AS member_count")
 
@@ -82,8 +87,8 @@ def price_group_batches(feed: DataFrame, size: int) -> DataFrame:
 def delisted(items: DataFrame, feed: DataFrame, setups: DataFrame, prices: DataFrame) -> DataFrame:
     """The stored items that no active setup's latest snapshot lists, when each was last seen, and its prices."""
     active = latest_nights(feed).join(setups.where("is_active"), "master_name", "left_semi")
-    current = active.withColumn("is_current", F.lit(True))
-    listings = lookup(item_listings(feed, *RUN, "feed_seq"), current, RUN, spread_by="feed_seq", measure_table=True)
+    current = measured(active.withColumn("is_current", F.lit(True)))
+    listings = lookup(item_listings(feed, *RUN, "feed_seq"), current, RUN, spread_by="feed_seq")
     seen = summarise(listings, ["item_code"], last_seen="max(run_date)", is_listed="bool_or(is_current)")
     price_counts = summarise(prices.where(is_filled("item_code")), ["item_code"], price_rows="count(*)")
     return (

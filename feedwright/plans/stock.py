@@ -45,7 +45,7 @@ def with_stock(rows: DataFrame, stock: DataFrame, key: str = "item_code", row_id
     many times, name a ``row_id`` column by which its rows can be spread.
     """
     figures = stock.selectExpr(f"item_code AS {key}", *(f"{name} AS _{name}" for name in FIGURES), "checked_at")
-    widened = lookup(rows, figures, [key], spread_by=row_id or key)
+    widened = lookup(rows, figures, [key], spread_by=row_id) if row_id else rows.join(figures, key, "left")
     own = {name: name if name in rows.columns else "NULL" for name in FIGURES}
     filled = {name: F.expr(f"coalesce({own[name]}, _{name}, 0D)") for name in FIGURES}
     return widened.withColumns(filled).select(*dict.fromkeys([*rows.columns, *FIGURES, "checked_at"]))

@@ -33,6 +33,7 @@ def store_changes(responses: DataFrame, stores: DataFrame) -> DataFrame:
         last_listed="max(response_id)",
     )
     is_deleted = "IF(last_snapshot IS NULL, was_deleted IS TRUE, NOT last_listed <=> last_snapshot)"
+    fed_label = label("store_id", "fed_name")
     is_new = F.expr("is_stored IS NULL")
     return (
         stores.selectExpr("*", "true AS is_stored", "is_deleted AS was_deleted")
@@ -42,7 +43,7 @@ def store_changes(responses: DataFrame, stores: DataFrame) -> DataFrame:
             {
                 "change": F.when(is_new, "insert").otherwise("update"),
                 "store_name": F.when(is_new, F.col("fed_name")).otherwise(F.col("store_name")),
-                "store_description": F.when(is_new, label("store_id", "fed_name")).otherwise(F.col("store_description")),
+                "store_description": F.when(is_new, fed_label).otherwise(F.col("store_description")),
                 "is_deleted": F.expr(is_deleted),
             }
         )

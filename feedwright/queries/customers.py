@@ -29,7 +29,9 @@ def customer_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_customer_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that the older feed creates, with the response, group, address and contact of each."""
     report = jobs.legacy_customer_sync.trial(spark, data_dir)
-    new_groups = report.changes(tables.CUSTOMER_GROUP).selectExpr("customer_group_name AS customer_class", "true AS is_new")
+    new_groups = report.changes(tables.CUSTOMER_GROUP).selectExpr(
+        "customer_group_name AS customer_class", "true AS is_new"
+    )
     return lookup(_inserted_customers(report), new_groups, ["customer_class"], spread_by="customer_number").selectExpr(
         "customer_number",
         "source_id AS response_id",

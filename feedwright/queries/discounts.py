@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.jobs import chains, classify
 from feedwright.jobs import discounts as jobs
-from feedwright.plans import levels
+from feedwright.plans import classes, levels
 from feedwright.sinks import tables
 from feedwright.sources.inputs import Inputs
 
@@ -30,11 +30,26 @@ def level_sync_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.group_counters(records, groups, inputs.discount_levels, tables.LEVEL_GROUP.seed(inputs))
 
 
+def level_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different levels that get the same name, which a storefront that keys levels by name would mix up."""
+    inputs = Inputs(spark, data_dir)
+    records = levels.level_records(inputs.erp_responses, tables.CUSTOMER_GROUP.seed(inputs))
+    return levels.name_collisions(levels.fed_levels(records), inputs.discount_levels)
+
+
 def class_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class rows that are appended: one per level group not yet done, with the SKUs of its items."""
     return jobs.class_sync.trial(spark, data_dir).inserted(tables.ITEM_CLASS)
 
 
+def class_sku_batches(spark: SparkSession, data_dir: str, batch_size: int = 100) -> DataFrame:
+    """The SKUs of the same classes in batches, for classes whose list is too long to be one text."""
+    inputs = Inputs(spark, data_dir)
+    level_groups, done = tables.LEVEL_GROUP.seed(inputs), tables.ITEM_CLASS.seed(inputs)
+    pending = classes.pending_classes(level_groups, inputs.discount_levels, done)
+    return classes.sku_batches(classes.class_skus(pending, inputs.item_master), batch_size)
+
+
 def catalog_class_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class rows that are appended once the item and level syncs have brought new items and groups."""
     appended = chains.catalog_class_refresh.trial(spark, data_dir).changes(tables.ITEM_CLASS)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.jobs import chains, ingest, outputs
-from feedwright.operators.totals import summarise, tagged_union
 from feedwright.plans import requests, snapshots, stores
 from feedwright.sinks import tables
 from feedwright.sources.inputs import Inputs
@@ -41,10 +40,5 @@ def price_group_members(spark: SparkSession, data_dir: str, batch_size: int = 1_
 
 
 def full_master_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every table that a run of all syncs publishes, with its rows and how many of them the run changed."""
-    report = chains.full_master_sync.trial(spark, data_dir)
-    sizes = {
-        name: summarise(report.annotated(tables.BY_NAME[name]), table_rows="count(*)", changed_rows="count_if(is_changed)")
-        for name in sorted(report.snapshot.tables)
-    }
-    return tagged_union("table_name", sizes)
+    """Every table that a run of all syncs publishes, with its number of rows."""
+    return chains.full_master_sync.trial(spark, data_dir).table_sizes()

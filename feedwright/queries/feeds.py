@@ -35,7 +35,7 @@ def approx_feed_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "item": inputs.item_feed.selectExpr("run_date", "id_item AS feed_key"),
         "customer": inputs.customer_feed.selectExpr("run_date", "customer_number AS feed_key"),
     }
-    return feed_profile.nightly_key_counts(tagged_union("feed_name", keys), "feed_key")
+    return feed_profile.nightly_key_counts(tagged_union("feed_name", keys))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +47,12 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catch-all codes: keys that hold at least 1% of a feed's rows."""
     inputs = Inputs(spark, data_dir)
-    return tagged_union(
-        "feed_name",
-        {
-            "item": feed_profile.hot_keys(inputs.item_feed, "id_item"),
-            "customer": feed_profile.hot_keys(inputs.customer_feed, "customer_number"),
-            "shipping": feed_profile.hot_keys(inputs.shipping_feed, "customer_number"),
-        },
-    )
+    keys = {
+        "item": inputs.item_feed.selectExpr("id_item AS feed_key"),
+        "customer": inputs.customer_feed.selectExpr("customer_number AS feed_key"),
+        "shipping": inputs.shipping_feed.selectExpr("customer_number AS feed_key"),
+    }
+    return feed_profile.hot_keys(tagged_union("feed_name", keys))
 
 
 def item_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:

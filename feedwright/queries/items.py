@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.jobs import backlog
+from feedwright.jobs import backlog, export
 from feedwright.jobs import items as jobs
 from feedwright.operators.totals import summarise, tagged_union, tally
 from feedwright.plans import attributes, items, price_lists, units
@@ -68,6 +68,15 @@ def item_sync_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally(["run_date"], no_night, *sizes)
 
 
+def item_master_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All items after the new ones are inserted, nested for the storefront: their units with their factors."""
+    snapshot = jobs.item_insert.trial(spark, data_dir).snapshot
+    exported = export.stored_table(snapshot, Inputs(spark, data_dir), "item_master")
+    return exported.selectExpr(
+        "item_code", "item_name", "stock_uom", "uoms.uom AS units", "uoms.conversion_factor AS conversion_factors"
+    )
+
+
 def item_description_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored item's texts after the description sync, and whether it changed them."""
     synced = jobs.item_description_sync.trial(spark, data_dir).annotated(tables.ITEM)

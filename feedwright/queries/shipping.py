@@ -38,7 +38,8 @@ def conveyor_sync_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_shipping_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's shipping methods after the sync, and how often the feed replaced them."""
-    customers = _with_methods(jobs.customer_shipping_sync.trial(spark, data_dir), Inputs(spark, data_dir).customer_master.select("customer_number"))
+    report = jobs.customer_shipping_sync.trial(spark, data_dir)
+    customers = _with_methods(report, Inputs(spark, data_dir).customer_master.select("customer_number"))
     return customers.selectExpr("customer_number", "shipping_methods", "coalesce(streaks, 0) AS streaks")
 
 
@@ -80,4 +81,6 @@ def _sequenced_feed(inputs: Inputs) -> DataFrame:
 
 def _with_methods(report: RunReport, customers: DataFrame) -> DataFrame:
     methods = report.annotated(tables.CUSTOMER_SHIPPING_METHOD)
-    return with_child_list(customers, methods, "customer_number", "shipping_methods", "shipping_method", streaks="max(streaks)")
+    return with_child_list(
+        customers, methods, "customer_number", "shipping_methods", "shipping_method", streaks="max(streaks)"
+    )

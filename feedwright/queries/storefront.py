@@ -46,8 +46,8 @@ def order_line_stock_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_line_status_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with the title and colour of its confirmation status."""
     inputs = Inputs(spark, data_dir)
-    lines = orders.with_status(inputs.order_lines, inputs.documents("Confirm Status"))
-    return lines.select("line_id", "order_id", "line_number", "confirm_status", "status_title", "status_color", "is_known")
+    lines = inputs.order_lines.select("line_id", "order_id", "line_number", "confirm_status")
+    return orders.with_status(lines, inputs.documents("Confirm Status"))
 
 
 def order_line_net_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,6 @@ def order_line_net_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_line_feed_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with the price that the ERP had published in the customer's list as of the order's day."""
     inputs = Inputs(spark, data_dir)
-    offered = prices.offers(inputs.item_feed, inputs.master_setups)
+    offered = prices.run_offers(inputs.item_feed, inputs.master_setups)
     priced = orders.with_feed_price(inputs.order_lines, inputs.customer_master, offered)
     return priced.select("line_id", "price_list", "feed_rate", "price_date")

@@ -1,4 +1,7 @@
-"""What the streams leave in the target once they have caught up with an input folder."""
+"""What the streams leave in the target once they have caught up with an input folder.
+
+Each function starts from a new scratch target, or else continues the stream in the given ``target_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,34 +16,34 @@ from feedwright.sources.inputs import Inputs
 from feedwright.streaming import customers, items, responses
 
 
-def item_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_insert_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The items that the stream has inserted, with the feed row that each was made from and its row count."""
-    target = items.item_insert_stream.trial(spark, data_dir)
+    target = items.item_insert_stream(spark, data_dir, target_dir)
     inserted = target.read(tables.ITEM_SOURCE).join(target.read(tables.ITEM), "item_code")
     return inserted.selectExpr(
         "item_code", "feed_seq AS first_seq", "item_name", "item_group", "sku", "item_class", "feed_rows"
     )
 
 
-def item_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_price_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The whole price table, with the night of the offer that each rate comes from."""
-    target = items.item_price_stream.trial(spark, data_dir)
+    target = items.item_price_stream(spark, data_dir, target_dir)
     prices = target.read(tables.ITEM_PRICE, Inputs(spark, data_dir))
     dated = lookup(prices, target.read(tables.PRICE_SOURCE), PAIR, spread_by="price_name")
     return dated.selectExpr(*tables.ITEM_PRICE.key, "price_list_rate", "run_date AS synced_on")
 
 
-def item_description_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_description_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Every stored item's texts, with the feed row that they come from."""
-    target = items.item_description_stream.trial(spark, data_dir)
+    target = items.item_description_stream(spark, data_dir, target_dir)
     stored = target.read(tables.ITEM, Inputs(spark, data_dir))
     traced = stored.join(target.read(tables.TEXT_SOURCE), "item_code", "left")
     return traced.selectExpr("item_code", *TEXT_FIELDS, "feed_seq AS source_seq")
 
 
-def customer_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_insert_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The customers, addresses and contacts that the stream has created, with the feed row behind each."""
-    target = customers.customer_insert_stream.trial(spark, data_dir)
+    target = customers.customer_insert_stream(spark, data_dir, target_dir)
     documents = {
         "Customer": target.read(tables.CUSTOMER).selectExpr("customer_number", "customer_name AS label"),
         "Address": target.read(tables.ADDRESS).selectExpr("customer_number", "address_line1 AS label"),
@@ -50,18 +53,17 @@ def customer_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return created.selectExpr("customer_number", "doctype", "label", "feed_seq AS source_seq")
 
 
-def customer_shipping_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_shipping_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The method lists that the stream has replaced, with the first and the last feed row of each."""
-    target = customers.customer_shipping_stream.trial(spark, data_dir)
+    target = customers.customer_shipping_stream(spark, data_dir, target_dir)
     fed = target.read(tables.CUSTOMER_SHIPPING_METHOD).where("feed_seq IS NOT NULL")
-    return child_lists(
-        fed, "customer_number", "shipping_methods", "shipping_method", first_seq="min(feed_seq)", last_seq="max(feed_seq)"
-    )
+    bounds = {"first_seq": "min(feed_seq)", "last_seq": "max(feed_seq)"}
+    return child_lists(fed, "customer_number", "shipping_methods", "shipping_method", **bounds)
 
 
-def level_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_upsert_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The discount levels that the stream has written, with the response and the number of records behind each."""
-    fed = responses.level_upsert_stream.trial(spark, data_dir).read(tables.LEVEL_SOURCE)
+    fed = responses.level_upsert_stream(spark, data_dir, target_dir).read(tables.LEVEL_SOURCE)
     return with_is_new(fed, Inputs(spark, data_dir).discount_levels).selectExpr(
         *LEVEL_PAIR,
         "currency",
@@ -72,11 +74,11 @@ def level_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stock_level_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_level_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The stock table: each item's figures from its latest check."""
-    return responses.stock_level_stream.trial(spark, data_dir).read(tables.STOCK_LEVEL)
+    return responses.stock_level_stream(spark, data_dir, target_dir).read(tables.STOCK_LEVEL)
 
 
-def response_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_health_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The calls to the ERP per endpoint and hour, with their failures by cause and their late landings."""
-    return responses.response_health_stream.trial(spark, data_dir).read(tables.RESPONSE_HEALTH)
+    return responses.response_health_stream(spark, data_dir, target_dir).read(tables.RESPONSE_HEALTH)

@@ -59,6 +59,21 @@ class Table:
         )
 
 
+class Documents:
+    """The seed of a table whose rows the storefront stores among its small documents.
+
+    ``fields`` maps each column of the table to the document field that holds it, or to None if none does.
+    """
+
+    def __init__(self, doctype: str, **fields: str | None) -> None:
+        self.doctype = doctype
+        self.fields = fields
+
+    def __call__(self, inputs: Inputs) -> DataFrame:
+        columns = (f"{field or 'NULL'} AS {column}" for column, field in self.fields.items())
+        return inputs.documents(self.doctype).selectExpr(*columns)
+
+
 @cache
 def _types_of(ddl: str) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(ddl)} if ddl else {}

@@ -4,12 +4,14 @@ The storefront's master data is kept normalised, one table per kind of document
 writes only the rows it changes. The first run that changes such a table copies it from the stored tables.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.naming import row_name
 from feedwright.operators.children import child_rows
-from feedwright.sinks.table import Table
+from feedwright.sinks.table import Documents, Table
 from feedwright.sources import record_lists, schemas
 from feedwright.sources.inputs import Inputs
 from feedwright.sources.record_lists import RecordList
@@ -18,13 +20,10 @@ from feedwright.sources.schemas import RUN
 
 _ITEM_CHILD = "row_name string, item_code string, idx int, parentfield string, parenttype string"
 _RUN = "run_date date, master_name string"
+_RECORD_PLACE = "struct<response_id bigint, position int>"
 
 
-def _documents(doctype: str, *columns: str):
-    return lambda inputs: inputs.documents(doctype).selectExpr(*columns)
-
-
-def _item_children(entries: str, named_by: str):
+def _item_children(entries: str, named_by: str) -> Callable[[Inputs], DataFrame]:
     def seed(inputs: Inputs) -> DataFrame:
         rows = child_rows(inputs.item_master, ["item_code", "'Item' AS parenttype"], entries)
         if "parentfield" not in rows.columns:
@@ -44,26 +43,33 @@ def _record_quarantine(records: RecordList) -> Table:
 
 # The catalogue.
 
-UOM = Table("uom", "uom_name string", ("uom_name",), _documents("UOM", "doc_name AS uom_name"), audited=True)
+UOM = Table("uom", "uom_name string", ("uom_name",), Documents("UOM", uom_name="doc_name"), audited=True)
 ITEM_GROUP = Table(
     "item_group",
     "item_group_name string, is_group boolean, parent_item_group string",
     key=("item_group_name",),
-    seed=_documents("Item Group", "doc_name AS item_group_name", "is_group", "parent_name AS parent_item_group"),
+    seed=Documents("Item Group", item_group_name="doc_name", is_group="is_group", parent_item_group="parent_name"),
     audited=True,
 )
 WAREHOUSE = Table(
     "warehouse",
     "warehouse_name string, title string, company string, is_group boolean, parent_warehouse string",
     key=("warehouse_name",),
-    seed=_documents("Warehouse", "*", "doc_name AS warehouse_name", "parent_name AS parent_warehouse"),
+    seed=Documents(
+        "Warehouse",
+        warehouse_name="doc_name",
+        title="title",
+        company="company",
+        is_group="is_group",
+        parent_warehouse="parent_name",
+    ),
     audited=True,
 )
 PRICE_LIST = Table(
     "price_list",
     "price_list string, currency string, selling boolean, enabled boolean",
     key=("price_list",),
-    seed=_documents("Price List", "doc_name AS price_list", "currency", "NULL AS selling", "NULL AS enabled"),
+    seed=Documents("Price List", price_list="doc_name", currency="currency", selling=None, enabled=None),
     audited=True,
 )
 ITEM = Table(
@@ -119,12 +125,12 @@ CUSTOMER_GROUP = Table(
     "customer_group",
     "customer_group_name string, parent_customer_group string, old_parent string, is_sync boolean",
     key=("customer_group_name",),
-    seed=_documents(
+    seed=Documents(
         "Customer Group",
-        "doc_name AS customer_group_name",
-        "parent_name AS parent_customer_group",
-        "parent_name AS old_parent",
-        "is_sync",
+        customer_group_name="doc_name",
+        parent_customer_group="parent_name",
+        old_parent="parent_name",
+        is_sync="is_sync",
     ),
     audited=True,
 )
@@ -180,21 +186,21 @@ LEVEL_GROUP = Table(
     "level_group",
     "group_name string, title string",
     key=("group_name",),
-    seed=_documents("Level Group", "doc_name AS group_name", "title"),
+    seed=Documents("Level Group", group_name="doc_name", title="title"),
     audited=True,
 )
 ITEM_CLASS = Table(
     "item_class",
     "class_id string, class_code string, title string, sku_list string, id_level string, row_name string",
     key=("row_name",),
-    seed=_documents(
+    seed=Documents(
         "Class Sync",
-        "parent_name AS class_id",
-        "parent_name AS class_code",
-        "title",
-        "NULL AS sku_list",
-        "NULL AS id_level",
-        "doc_name AS row_name",
+        class_id="parent_name",
+        class_code="parent_name",
+        title="title",
+        sku_list=None,
+        id_level=None,
+        row_name="doc_name",
     ),
     audited=True,
     notes="item_count bigint",
@@ -206,8 +212,8 @@ STORE = Table(
     "store",
     "store_id string, store_name string, store_description string, is_deleted boolean",
     key=("store_id",),
-    seed=_documents(
-        "Store", "doc_name AS store_id", "title AS store_name", "description AS store_description", "is_deleted"
+    seed=Documents(
+        "Store", store_id="doc_name", store_name="title", store_description="description", is_deleted="is_deleted"
     ),
     audited=True,
     notes="change string",
@@ -216,15 +222,16 @@ SHIPPING_TYPE = Table(
     "shipping_type",
     "shipment_method string, conveyor string, description string",
     key=("shipment_method",),
-    seed=_documents("Shipping Type", "doc_name AS shipment_method", "conveyor", "description"),
+    seed=Documents("Shipping Type", shipment_method="doc_name", conveyor="conveyor", description="description"),
     audited=True,
 )
 WEEKLY_SCHEDULE = Table(
     "weekly_schedule",
-    "shipment_method string, idx int, week_day string, enabled boolean, delivery_time string, cut_off int",
+    f"""shipment_method string, idx int, week_day string, enabled boolean, delivery_time string, cut_off int,
+        created_by {_RECORD_PLACE}""",
     key=("shipment_method", "idx"),
     seed=lambda inputs: child_rows(
-        inputs.documents("Shipping Type"), ["doc_name AS shipment_method"], "weekly_schedule"
+        inputs.documents("Shipping Type"), ["doc_name AS shipment_method", "NULL AS created_by"], "weekly_schedule"
     ),
 )
 CUSTOMER_SHIPPING_METHOD = Table(
@@ -356,9 +363,8 @@ PRICE_SOURCE = Table(
 CUSTOMER_SOURCE = Table("customer_source", "customer_number string, feed_seq bigint", ("customer_number",))
 LEVEL_SOURCE = Table(
     "level_source",
-    """id_level string, group_type string, level_name string, currency string, discount double,
-       first_at struct<response_id bigint, position int>, last_at struct<response_id bigint, position int>,
-       record_count bigint""",
+    f"""id_level string, group_type string, level_name string, currency string, discount double,
+        first_at {_RECORD_PLACE}, last_at {_RECORD_PLACE}, record_count bigint""",
     key=("id_level", "group_type"),
 )
 SHIPPING_LEDGER = Table(

@@ -41,7 +41,7 @@ class Mode(StrEnum):
 
 
 class Write(NamedTuple):
-    """One folder of a table. The ids of a table's writes sort in the order in which they apply."""
+    """One folder of a table. Its id starts with its turn among the table's writes."""
 
     id: str
     mode: Mode
@@ -68,6 +68,19 @@ class Target:
         entry = self.versions.read(version)
         return Snapshot(self, version, _writes_from_json(entry["tables"]), entry["marks"])
 
+    def obsolete_folders(self, keep_versions: int) -> list[str]:
+        """The folders that only versions before the newest ``keep_versions`` list. Nothing is deleted."""
+        if keep_versions < 1:
+            raise ValueError("The newest version has to be kept.")
+        newest = self.versions.last_number()
+        last_listed = {
+            self.path(name, write): version
+            for version in range(1, newest + 1)
+            for name, writes in self.snapshot(version).tables.items()
+            for write in writes
+        }
+        return sorted(folder for folder, version in last_listed.items() if version <= newest - keep_versions)
+
     def path(self, table_name: str, write: Write | None = None) -> str:
         """The folder of a table, or of one of its writes."""
         return f"{self.folder}/tables/{table_name}" + (f"/write_id={write.id}" if write else "")
@@ -92,6 +105,10 @@ class Snapshot:
             return table.conform(table.seed(inputs)).drop(*table.note_types)
         return self._live_rows(table).drop("write_id", *table.note_types)
 
+    def census(self, table: Table) -> DataFrame:
+        """The table with its superseded rows left in: no join, and good enough for finding hot keys."""
+        return self._scan(table, _with_rows(self.tables.get(table.name, [])))
+
     def changes(self, table: Table) -> DataFrame:
         """The rows that this version inserted into the table or updated in it, with their notes."""
         return self._scan(table, self._own_changes(table)).drop("write_id")
@@ -113,14 +130,19 @@ class Snapshot:
 
     def _live_rows(self, table: Table) -> DataFrame:
         writes = self.tables.get(table.name, [])
-        rows = self._scan(table, [write for write in writes if write.mode != Mode.DELETE])
         superseding = [write for write in writes[1:] if write.supersedes]
         if not superseding:
-            return rows
+            return self._scan(table, _with_rows(writes))
+        last = writes.index(superseding[-1])
+        later = self._scan(table, superseding)
+        if "change" in table.note_types:
+            later = later.where("change IS DISTINCT FROM 'insert'")
+        turn = F.expr("int(substring_index(write_id, '-', 1))")
+        earlier = self._scan(table, _with_rows(writes[:last])).withColumn("turn", turn).alias("earlier")
         same_key = " AND ".join(f"earlier.{name} = later.{name}" for name in table.key)
-        is_superseded = F.expr(f"{same_key} AND earlier.write_id < later.write_id")
-        later = self._scan(table, superseding).alias("later")
-        return rows.alias("earlier").join(later, is_superseded, "left_anti")
+        is_superseded = F.expr(f"{same_key} AND earlier.turn < later.turn")
+        surviving = earlier.join(later.withColumn("turn", turn).alias("later"), is_superseded, "left_anti")
+        return surviving.drop("turn").union(self._scan(table, _with_rows(writes[last:])))
 
     def _scan(self, table: Table, writes: list[Write]) -> DataFrame:
         spark = self.target.spark
@@ -193,5 +215,9 @@ class Draft:
         return cls(base, _writes_from_json(saved["written"]), set(saved["used"]), saved["marks"])
 
 
+def _with_rows(writes: list[Write]) -> list[Write]:
+    return [write for write in writes if write.mode != Mode.DELETE]
+
+
 def _writes_from_json(tables: dict[str, list]) -> dict[str, list[Write]]:
     return {name: [Write(write_id, Mode(mode)) for write_id, mode in writes] for name, writes in tables.items()}

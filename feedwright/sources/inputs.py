@@ -45,14 +45,24 @@ class Inputs:
     discount_levels = _InputTable(schemas.DISCOUNT_LEVELS)
     lookup_docs = _InputTable(schemas.LOOKUP_DOCS)
 
+    @classmethod
+    def schema_of(cls, table: str) -> str:
+        """The declared schema of a table."""
+        return getattr(cls, table).schema
+
+    def path_of(self, table: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{table}.parquet"
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now."""
-        return self.narrow(self.spark.read.schema(_schema_of(table)).parquet(f"{self.folder}/{table}.parquet"))
+        return self.narrow(self.spark.read.schema(self.schema_of(table)).parquet(self.path_of(table)))
 
     def read_stream(self, table: str, max_bytes_per_batch: int) -> DataFrame:
         """The table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(_schema_of(table))
         # A file stream wants a folder or a glob. The braces make a glob, which matches a single file too.
+        # It would also match nothing in silence, so the table is opened first, which fails if it is missing.
+        reader = self.spark.readStream.schema(self.read(table).schema)
         path = f"{self.folder}/{{{table}.parquet}}"
         return self.narrow(reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path))
 
@@ -69,7 +79,3 @@ class Inputs:
         if self.until is not None and "run_date" in rows.columns:
             rows = rows.where(F.col("run_date") <= self.until)
         return rows
-
-
-def _schema_of(table: str) -> str:
-    return getattr(Inputs, table).schema

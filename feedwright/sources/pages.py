@@ -1,39 +1,56 @@
-"""Item snapshots as the ERP client lands them: one JSON envelope per numbered page.
+"""Snapshots as the ERP client lands them: one JSON envelope per numbered page.
 
     <folder>/run_date=2025-03-03/master_name=MS-001/page=1/<any name>.json
 
 The pages of a run count from 1 and may have any size.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import or_empty
-from feedwright.sources.record_lists import ITEMS
+from feedwright.operators.sizing import measured
+from feedwright.operators.totals import summarise
+from feedwright.sources.inputs import Inputs
+from feedwright.sources.record_lists import RecordList
 from feedwright.sources.schemas import RUN
 
-
-def read_item_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per page. A page that cannot be parsed fails the read, since it would shift all later records."""
-    reader = spark.read.schema(f"{ITEMS.json_schema}, run_date date, master_name string, page bigint")
-    pages = reader.json(folder, multiLine=True, mode="FAILFAST", encoding="UTF-8")
-    # A folder name cannot tell the empty text from null.
-    return pages.withColumn("master_name", or_empty("master_name"))
+# feed_seq counts on from this many times the night's number, so that nights can be read separately.
+SEQUENCE_PER_NIGHT = 10**14
+_AMBIGUOUS_PAGE = "raise_error(concat_ws(' ', 'More than one file holds page', page, 'of', master_name, run_date))"
 
 
-def numbered_records(pages: DataFrame) -> DataFrame:
-    """One row per record, with ``record_no``: its position in its run, from 1 and across pages.
+def read_pages(inputs: Inputs, records: RecordList) -> DataFrame:
+    """One row per record in the folder's pages, with its run and the time at which its page ``landed_at``.
 
+    ``record_no`` is a record's position in its run, from 1, and ``feed_seq`` orders the records of all runs.
     Only the page sizes pass through a window. Pages behind one that has not landed yet are left for a later
-    read, so a record's number never changes.
+    read, so a record's number never changes. For the same reason, a page that cannot be parsed fails the read.
     """
-    by_page = Window.partitionBy(*RUN).orderBy("page")
-    sizes = pages.selectExpr(*RUN, "page", f"coalesce(array_size({ITEMS.key}), 0) AS size").distinct()
-    offsets = sizes.select(
+    page = [*RUN, "page"]
+    skimmed = _envelopes(inputs, f"{records.key} array<struct<{next(iter(records.fields))} string>>")
+    size = f"IF(count(*) = 1, coalesce(sum(array_size({records.key})), 0), {_AMBIGUOUS_PAGE})"
+    in_run = Window.partitionBy(*RUN).orderBy("page")
+    in_night = Window.partitionBy("run_date").orderBy("master_name", "page")
+    offsets = (
+        summarise(skimmed, page, size=size)
+        .withColumn("pages_landed", F.row_number().over(in_run))
+        .where("page = pages_landed")
+        .withColumn("before_in_run", F.sum("size").over(in_run) - F.col("size"))
+        .withColumn("before_in_night", F.sum("size").over(in_night) - F.col("size"))
+    )
+    return records.unwrap(_envelopes(inputs, records.json_schema).join(measured(offsets), page)).selectExpr(
+        f"unix_date(run_date) * {SEQUENCE_PER_NIGHT} + before_in_night + position AS feed_seq",
         *RUN,
-        "page",
-        F.row_number().over(by_page).alias("pages_landed"),
-        (F.sum("size").over(by_page) - F.col("size")).alias("records_before"),
-    ).where("page = pages_landed")
-    records = ITEMS.unwrap(pages.join(offsets, [*RUN, "page"]))
-    return records.selectExpr(*RUN, "records_before + position AS record_no", *ITEMS.fields.values())
+        "landed_at",
+        "before_in_run + position AS record_no",
+        *records.fields.values(),
+    )
+
+
+def _envelopes(inputs: Inputs, members: str) -> DataFrame:
+    reader = inputs.spark.read.schema(f"{members}, run_date date, master_name string, page bigint")
+    pages = reader.json(inputs.folder, multiLine=True, mode="FAILFAST")
+    # A folder name cannot tell the empty text from null.
+    described = {"master_name": or_empty("master_name"), "landed_at": F.col("_metadata.file_modification_time")}
+    return inputs.narrow(pages.withColumns(described))

@@ -76,10 +76,10 @@ LEGACY_ITEMS = RecordList(
         **_CATEGORY_FIELDS,
     },
 )
-LEGACY_CUSTOMERS = RecordList(
-    "legacy_customer",
-    endpoint="legacy_customers",
-    key="Customers",
+CUSTOMERS = RecordList(
+    "customer",
+    endpoint="customers",
+    key="CustomersInfo",
     fields={
         "CustomerNumber": "customer_number",
         "CustomerName": "customer_name",
@@ -98,6 +98,13 @@ LEGACY_CUSTOMERS = RecordList(
         "ContactPerson": "contact_person",
     },
 )
+LEGACY_CUSTOMERS = RecordList("legacy_customer", endpoint="legacy_customers", key="Customers", fields=CUSTOMERS.fields)
+SHIPPING_METHODS = RecordList(
+    "shipping",
+    endpoint="shipping",
+    key="Customers",
+    fields={"CustomerNumber": "customer_number", "ShippingMethods": "shipping_method"},
+)
 STOCK = RecordList(
     "stock",
     endpoint="stock",
@@ -157,5 +164,7 @@ CUSTOMER_CLASSES = RecordList(
 )
 
 CONFIG_LISTS = (STORES, PRICE_LEVELS, ORDER_TYPES, CUSTOMER_CLASSES)
-# The lists that arrive as raw responses. The item list is too large for that and arrives in pages.
+# The lists that are too long for one response arrive in pages, and make up these input tables.
+PAGED_FEEDS = {"item_feed": ITEMS, "customer_feed": CUSTOMERS, "shipping_feed": SHIPPING_METHODS}
+# All others arrive as raw responses.
 RESPONSE_LISTS = (STOCK, LEVELS, CONVEYORS, LEGACY_ITEMS, LEGACY_CUSTOMERS, *CONFIG_LISTS)

@@ -1,4 +1,4 @@
-"""Raw ERP responses: drop redeliveries, judge status and body, and parse the record lists."""
+"""Raw ERP responses: drop redeliveries, check status and body, and parse the record lists."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +56,8 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         "outcome": F.expr(f"coalesce(failure, IF({has_list}, 'ok', 'no_list'))"),
         "record_count": F.expr(" + ".join(f"coalesce(array_size({key}), 0L)" for key in own_lists)),
     }
-    judged = with_failure(responses, *RESPONSE_LISTS)
-    return judged.withColumns(own_lists).withColumns(verdict).drop("body", "failure")
+    checked = with_failure(responses, *RESPONSE_LISTS)
+    return checked.withColumns(own_lists).withColumns(verdict).drop("body", "failure")
 
 
 def _with_body(responses: DataFrame, lists: tuple[RecordList, ...]) -> DataFrame:

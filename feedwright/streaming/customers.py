@@ -8,6 +8,7 @@ from feedwright.jobs.run import Run
 from feedwright.jobs.shipping import replace_method_lists
 from feedwright.operators.merge import outranking
 from feedwright.operators.ordering import balanced_ranges
+from feedwright.operators.totals import union_all
 from feedwright.plans import customers, shipping
 from feedwright.sinks import tables
 from feedwright.streaming.stream import stream
@@ -41,14 +42,16 @@ def customer_insert_stream(run: Run, batch: DataFrame) -> None:
 def customer_shipping_stream(run: Run, batch: DataFrame) -> None:
     """Replace customers' shipping methods as the feed arrives, even where late rows extend or split a streak."""
     validated = run.share(shipping.validated_rows(batch, run.read(tables.CUSTOMER), run.read(tables.SHIPPING_TYPE)))
-    ledger = run.read(tables.SHIPPING_LEDGER)
-    fresh = validated.where("is_valid").select(*ledger.columns)
+    fresh = validated.where("is_valid")
     run.insert(tables.SHIPPING_LEDGER, fresh)
     run.insert_missing(tables.SHIPPING_ERROR, shipping.error_rows(validated))
 
-    affected = fresh.unionByName(_unsettled_rows(ledger, fresh)) if run.has(tables.SHIPPING_LEDGER) else fresh
-    sequenced = shipping.sequenced_rows(affected.withColumn("is_valid", F.expr("feed_seq IS NOT NULL")), balanced_ranges(affected, "feed_seq"))
-    replace_method_lists(run, run.share(shipping.method_rows(sequenced)))
+    affected = fresh
+    if run.has(tables.SHIPPING_LEDGER):
+        earlier = _unsettled_rows(run.read(tables.SHIPPING_LEDGER), fresh)
+        affected = union_all([fresh, earlier.withColumn("is_valid", F.lit(True))])
+    sequenced = shipping.sequenced_rows(affected, balanced_ranges(affected, "feed_seq"))
+    replace_method_lists(run, run.share(sequenced))
 
 
 def _unsettled_rows(ledger: DataFrame, fresh: DataFrame) -> DataFrame:

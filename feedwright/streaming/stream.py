@@ -60,15 +60,17 @@ class Stream:
         writer = rows.select(*self.columns).writeStream.foreachBatch(apply).trigger(**trigger)
         return writer.start(checkpointLocation=f"{target_dir}/checkpoints/{self.name}")
 
-    def __call__(self, spark: SparkSession, input_dir: str, target_dir: str, options: Options = Options()) -> Snapshot:
-        """Apply the files that have landed since the last call, and return the newest version."""
+    def __call__(
+        self, spark: SparkSession, input_dir: str, target_dir: str | None = None, options: Options = Options()
+    ) -> Snapshot:
+        """Apply the files that have landed since the last call, and return the newest version.
+
+        Without ``target_dir`` this is a trial: all files are applied to a new scratch target.
+        """
+        target_dir = target_dir or scratch_folder(spark, self.name)
         self.start(spark, input_dir, target_dir, options).awaitTermination()
         return Target(spark, target_dir).snapshot()
 
-    def trial(self, spark: SparkSession, input_dir: str) -> Snapshot:
-        """Apply all files to a new scratch target, to see what they would do to the stored tables."""
-        return self(spark, input_dir, scratch_folder(spark, self.name))
-
     def _apply_once(self, batch: DataFrame, batch_id: int, input_dir: str, target_dir: str, options: Options) -> None:
         """Spark replays a batch that it did not see finish. The mark published with its rows tells if it did."""
         spark = batch.sparkSession
