@@ -74,8 +74,9 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _table(args: argparse.Namespace) -> None:
-    """Read a published table."""
-    _deliver(Target(_spark(args), args.target).snapshot(args.version).read(tables.BY_NAME[args.name]), args.output)
+    """Read a published table, or some of its rows and columns."""
+    rows = Target(_spark(args), args.target).snapshot(args.version).read(tables.BY_NAME[args.name])
+    _deliver(rows.where(args.where).selectExpr(*args.select), args.output)
 
 
 def _log(args: argparse.Namespace) -> None:
@@ -150,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="write all rows to this new folder instead of showing the first ones")
     for command in (table, export):
         command.add_argument("--version", type=int, help="an earlier version of the target")
+    table.add_argument("--where", default="true", help="an SQL condition that the rows must meet")
+    table.add_argument("--select", nargs="+", default=["*"], help="the columns or SQL expressions to return")
     stream.add_argument("--every", help="keep running, and look for new files this often, such as '5 minutes'")
     obsolete.add_argument("--keep", type=int, default=10, help="how many versions must stay readable")
     return parser

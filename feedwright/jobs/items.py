@@ -108,8 +108,7 @@ def apply_item_feed(run: Run, feed: DataFrame, order: tuple[str, ...] = FEED_ORD
     insert_items(run, feed, order)
     add_units(run, feed)
     add_item_groups(run, feed)
-    fed_setups = setups.join(feed.select("master_name").distinct(), "master_name")
-    add_price_lists(run, price_lists.currency_lists(fed_setups))
+    add_price_lists(run, price_lists.currency_lists(price_lists.fed_setups(feed, setups)))
     quarantine_item_rows(run, feed)
     run.count(feed, count_items="count(*)", item_duplicate="count(*) - count(DISTINCT coalesce(id_item, ''))")
 

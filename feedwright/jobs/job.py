@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright.functions.time import as_utc
 from feedwright.jobs.run import Options, Run
 from feedwright.operators.totals import summarise, tagged_union
-from feedwright.session import scratch_folder
+from feedwright.scratch import scratch_folder
 from feedwright.sinks.run_log import LogEntry, RunLog, RunPendingError
 from feedwright.sinks.table import Table
 from feedwright.sinks.tables import BY_NAME

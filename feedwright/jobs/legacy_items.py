@@ -27,8 +27,7 @@ def legacy_item_sync(run: Run) -> None:
     run.insert(tables.ITEM_ATTRIBUTE, attributes.attribute_rows(sources.where("attributes_optional IS NOT TRUE")))
     steps.add_units(run, records)
     _add_groups_and_warehouses(run, records)
-    fed_setups = run.inputs.master_setups.join(records.select("master_name").distinct(), "master_name")
-    steps.add_price_lists(run, price_lists.company_lists(fed_setups))
+    steps.add_price_lists(run, price_lists.company_lists(price_lists.fed_setups(records, run.inputs.master_setups)))
 
     rejected = everything.withColumn("reason", legacy_items.reject_reason()).where("reason IS NOT NULL")
     run.insert_missing(tables.LEGACY_ITEM_QUARANTINE, rejected, rows_quarantined="count(*)")

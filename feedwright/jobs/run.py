@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Self
@@ -11,7 +12,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.operators.sizing import can_broadcast, has_small_sources
 from feedwright.operators.totals import named, summarise
+from feedwright.scratch import scratch_scope
 from feedwright.sinks.table import Table
 from feedwright.sinks.target import Draft, Mode
 from feedwright.sources.inputs import Inputs
@@ -61,16 +64,30 @@ class Run:
         self.draft = draft
         self._settled = draft.preview()
         self._tables: dict[Table, DataFrame] = {}
+        self._focus: DataFrame | None = None
         self._pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
         self._actions: list[Future] = []
         self._shared: list[DataFrame] = []
+        self._clean_up = ExitStack()
 
     def __enter__(self) -> Self:
+        self._clean_up.enter_context(scratch_scope(self.inputs.spark))
+        self._clean_up.callback(self._release)
+        self._clean_up.callback(self._pool.shutdown, cancel_futures=True)
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._pool.shutdown(cancel_futures=True)
-        self._release()
+        self._clean_up.close()
+
+    def focus_on(self, keys: DataFrame) -> None:
+        """Declare that of the tables with the columns of ``keys``, only the rows with these keys matter.
+
+        If the keys are few enough to broadcast, ``read`` then drops all other rows as it scans, so that a
+        small batch does not shuffle a large table.
+        """
+        distinct = keys.distinct()
+        self._focus = distinct if can_broadcast(distinct) else None
+        self._tables.clear()
 
     def has(self, table: Table) -> bool:
         """Whether an earlier run or stage has written the table."""
@@ -81,12 +98,16 @@ class Run:
         """The table as earlier runs and stages left it; before any of them, as the storefront stored it."""
         self.draft.used.add(table.name)
         if table not in self._tables:
-            self._tables[table] = self._settled.read(table, self.inputs)
+            rows = self._settled.read(table, self.inputs)
+            if self._is_in_focus(table) and not has_small_sources(rows):
+                rows = self._settled.read(table, self.inputs, self._focus)
+            self._tables[table] = rows
         return self._tables[table]
 
     def census(self, table: Table, *columns: str) -> DataFrame:
         """Some columns of the table, read as cheaply as possible, for finding its hot keys."""
-        rows = self._settled.census(table) if self.has(table) else self.read(table)
+        is_costly = self.has(table) and not self._is_in_focus(table)
+        rows = self._settled.census(table) if is_costly else self.read(table)
         return rows.select(*columns)
 
     def share(self, rows: DataFrame) -> DataFrame:
@@ -137,6 +158,9 @@ class Run:
         self._settled = self.draft.preview()
         self._tables.clear()
 
+    def _is_in_focus(self, table: Table) -> bool:
+        return self._focus is not None and set(self._focus.columns) <= set(table.column_names)
+
     def _stamped(self, table: Table, rows: DataFrame) -> DataFrame:
         """Fill in the audit columns of new rows. Rows that come from the table keep theirs."""
         if not table.audited:
@@ -153,7 +177,7 @@ class Run:
     def _change(self, table: Table, mode: Mode, rows: DataFrame, counters: dict[str, str]) -> None:
         needs_seed = table.seed is not None and not self.draft.preview().has(table)
         if needs_seed or self.draft.is_fragmented(table):
-            self.replace(table, self.read(table))
+            self.replace(table, self._settled.read(table, self.inputs))
         self._write(table, mode, rows, counters)
 
     def _write(self, table: Table, mode: Mode, rows: DataFrame, counters: dict[str, str]) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedwright.operators.lookup import lookup
 from feedwright.operators.totals import summarise
-from feedwright.session import written_out
+from feedwright.scratch import written_out
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:

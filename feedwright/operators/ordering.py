@@ -10,16 +10,22 @@ from feedwright.operators.sizing import has_small_sources
 from feedwright.operators.skew import hot_key_slices, slice_count
 from feedwright.operators.totals import summarise
 
+PROBES_PER_RANGE = 200
+
 
 def balanced_ranges(rows: DataFrame, order: str) -> Column:
     """An expression that cuts the integer column ``order`` into numbered ranges of about equal size.
 
-    The cuts are quantiles of ``rows``, so gaps and clusters in the sequence do no harm. They are measured
-    once and then fixed, and they serve any subset of ``rows`` too: measure the cheapest frame at hand.
+    The cuts are quantiles of ``rows``, so gaps and clusters in the sequence do no harm. As in Spark's own range
+    partitioning they are estimated from a sample, which decides only how even the ranges are. They are then
+    fixed, and they serve any subset of ``rows`` too: measure the cheapest frame at hand.
     """
-    ranges = slice_count(rows)
-    quantiles = rows.approxQuantile(order, [step / ranges for step in range(1, ranges)], 0.5 / ranges)
-    cuts = sorted(set(quantiles)) or [0.0]
+    row_count = rows.count()
+    ranges = slice_count(rows.sparkSession, row_count)
+    cuts = [0.0]
+    if ranges > 1:
+        probes = rows.select(order).sample(min(PROBES_PER_RANGE * ranges / row_count, 1.0), seed=0)
+        cuts = sorted(set(probes.approxQuantile(order, [step / ranges for step in range(1, ranges)], 0.25 / ranges)))
     cut_array = ", ".join(f"{cut!r}D" for cut in cuts)
     strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
     # A binary search for the number of cuts at or below the value.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from feedwright.session import written_out
+from feedwright.scratch import written_out
 
 
 def can_broadcast(frame: DataFrame) -> bool:

@@ -1,6 +1,6 @@
 """Find the keys that hold too many rows for one task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.session import shuffle_partitions
@@ -10,9 +10,10 @@ MAX_SLICES = 16_384
 MIN_SLICE_ROWS = 1_000
 
 
-def slice_count(rows: DataFrame) -> int:
-    """Into how many equal slices rows have to be cut for every task of a shuffle to get a few."""
-    return min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+def slice_count(spark: SparkSession, row_count: int | None = None) -> int:
+    """Into how many equal slices to cut rows: a few for every task of a shuffle, but none too small to matter."""
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+    return slices if row_count is None else max(min(slices, row_count // MIN_SLICE_ROWS), 1)
 
 
 def hot_key_slices(keys: DataFrame) -> Column | None:
@@ -23,7 +24,8 @@ def hot_key_slices(keys: DataFrame) -> Column | None:
     """
     key_hash = f"xxhash64({', '.join(keys.columns)})"
     counts = keys.selectExpr(f"{key_hash} AS key_hash").groupBy("key_hash").count()
-    slice_rows = F.greatest(counts.agg(F.sum("count")).scalar() / slice_count(keys), F.lit(MIN_SLICE_ROWS))
+    total = counts.agg(F.sum("count")).scalar()
+    slice_rows = F.greatest(total / slice_count(keys.sparkSession), F.lit(MIN_SLICE_ROWS))
     hot = counts.select("key_hash", F.ceil(F.col("count") / slice_rows).alias("slices")).where("slices > 1")
     entries = ", ".join(f"{row.key_hash}L, {row.slices}" for row in hot.collect())
     return F.expr(f"try_element_at(map({entries}), {key_hash})") if entries else None

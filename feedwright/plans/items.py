@@ -99,11 +99,8 @@ def item_updates(items: DataFrame, fed: DataFrame, fields: Sequence[str]) -> Dat
 def group_rollup(groups: DataFrame, items: DataFrame) -> DataFrame:
     """Each item group's depth, whether it lies in a cycle, and how many items it has and has below it."""
     names = groups.selectExpr("item_group_name AS item_group")
-    parents = (
-        groups.selectExpr("item_group_name AS child", "parent_item_group AS item_group")
-        .where(is_filled("item_group"))
-        .join(names, "item_group", "left_semi")
-    )
+    links = groups.selectExpr("item_group_name AS child", "parent_item_group AS item_group")
+    parents = lookup(links.where(is_filled("item_group")), names, ["item_group"], spread_by="child", how="inner")
     paths = ancestors(parents, "child", "item_group")
     direct = summarise(items.where(is_filled("item_group")), ["item_group"], direct_items="count(*)")
 

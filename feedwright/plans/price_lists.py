@@ -32,6 +32,11 @@ def is_complete_setup() -> Column:
     return is_filled("company", "company_abbr", "price_level")
 
 
+def fed_setups(feed: DataFrame, setups: DataFrame) -> DataFrame:
+    """The setups that the feed has rows of."""
+    return setups.join(feed.select("master_name").distinct(), "master_name")
+
+
 def currency_lists(setups: DataFrame) -> DataFrame:
     """One ``price_list`` per currency for every setup that has a price level."""
     lists = ", ".join(

@@ -10,7 +10,7 @@ from feedwright.jobs import backlog, export
 from feedwright.jobs import items as jobs
 from feedwright.operators.totals import summarise, tagged_union, tally
 from feedwright.plans import attributes, items, price_lists, units
-from feedwright.session import scratch_folder
+from feedwright.scratch import scratch_folder
 from feedwright.sinks import tables
 from feedwright.sinks.table import Table
 from feedwright.sinks.target import Target

@@ -99,11 +99,14 @@ class Snapshot:
         """Whether some run has written the table."""
         return table.name in self.tables
 
-    def read(self, table: Table, inputs: Inputs | None = None) -> DataFrame:
-        """The table's rows. If no run has written it, those of its seed in ``inputs``, or else none."""
+    def read(self, table: Table, inputs: Inputs | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table's rows. If no run has written it, those of its seed in ``inputs``, or else none.
+
+        With ``only``, just the rows that match one of its rows in all of its columns.
+        """
         if not self.has(table) and inputs is not None and table.seed is not None:
-            return table.conform(table.seed(inputs)).drop(*table.note_types)
-        return self._live_rows(table).drop("write_id", *table.note_types)
+            return _matching(table.conform(table.seed(inputs)), only).drop(*table.note_types)
+        return self._live_rows(table, only).drop("write_id", *table.note_types)
 
     def census(self, table: Table) -> DataFrame:
         """The table with its superseded rows left in: no join, and good enough for finding hot keys."""
@@ -128,21 +131,26 @@ class Snapshot:
         own = (write for write in self.tables.get(table.name, []) if write not in earlier)
         return [write for write in own if write.mode in (Mode.APPEND, Mode.UPSERT)]
 
-    def _live_rows(self, table: Table) -> DataFrame:
+    def _live_rows(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+        def scan(writes: list[Write]) -> DataFrame:
+            return _matching(self._scan(table, writes), only)
+
         writes = self.tables.get(table.name, [])
         superseding = [write for write in writes[1:] if write.supersedes]
         if not superseding:
-            return self._scan(table, _with_rows(writes))
+            return scan(_with_rows(writes))
+
+        # Rows from the last superseding write on cannot be hidden, and a row noted as an insert hides none.
         last = writes.index(superseding[-1])
-        later = self._scan(table, superseding)
+        turn = F.expr("int(substring_index(write_id, '-', 1))")
+        earlier = scan(_with_rows(writes[:last])).withColumn("turn", turn)
+        later = scan(superseding).withColumn("turn", turn)
         if "change" in table.note_types:
             later = later.where("change IS DISTINCT FROM 'insert'")
-        turn = F.expr("int(substring_index(write_id, '-', 1))")
-        earlier = self._scan(table, _with_rows(writes[:last])).withColumn("turn", turn).alias("earlier")
         same_key = " AND ".join(f"earlier.{name} = later.{name}" for name in table.key)
-        is_superseded = F.expr(f"{same_key} AND earlier.turn < later.turn")
-        surviving = earlier.join(later.withColumn("turn", turn).alias("later"), is_superseded, "left_anti")
-        return surviving.drop("turn").union(self._scan(table, _with_rows(writes[last:])))
+        is_hidden = F.expr(f"{same_key} AND earlier.turn < later.turn")
+        surviving = earlier.alias("earlier").join(later.alias("later"), is_hidden, "left_anti")
+        return surviving.drop("turn").union(scan(_with_rows(writes[last:])))
 
     def _scan(self, table: Table, writes: list[Write]) -> DataFrame:
         spark = self.target.spark
@@ -215,6 +223,10 @@ class Draft:
         return cls(base, _writes_from_json(saved["written"]), set(saved["used"]), saved["marks"])
 
 
+def _matching(rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    return rows if only is None else rows.join(only, only.columns, "left_semi").selectExpr(*rows.columns)
+
+
 def _with_rows(writes: list[Write]) -> list[Write]:
     return [write for write in writes if write.mode != Mode.DELETE]
 

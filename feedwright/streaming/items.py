@@ -6,7 +6,7 @@ from feedwright.jobs import items as steps
 from feedwright.jobs.run import Run
 from feedwright.operators.dedupe import first_wins
 from feedwright.operators.merge import outranking
-from feedwright.plans import items, prices, units
+from feedwright.plans import items, price_lists, prices, units
 from feedwright.sinks import tables
 from feedwright.sources.schemas import FEED_ORDER
 from feedwright.streaming.stream import stream
@@ -15,6 +15,7 @@ from feedwright.streaming.stream import stream
 @stream("item_feed")
 def item_insert_stream(run: Run, batch: DataFrame) -> None:
     """Insert new items as feed pages arrive, and make an item anew when an earlier row of it lands late."""
+    run.focus_on(items.item_listings(batch))
     listings = items.item_listings(batch, *FEED_ORDER, *items.SOURCE_FIELDS)
     applied = run.read(tables.ITEM_SOURCE).toDF("item_code", "applied_seq", "applied_rows")
     stored = run.read(tables.ITEM).selectExpr("item_code", "true AS is_stored")
@@ -36,22 +37,28 @@ def item_insert_stream(run: Run, batch: DataFrame) -> None:
         remade = earliest.where("applied_seq IS NOT NULL")
         run.delete(tables.UOM_CONVERSION, run.read(tables.UOM_CONVERSION).join(remade, "item_code", "left_semi"))
     steps.write_conversions(run, sources)
+    steps.add_units(run, earliest)
+    steps.add_item_groups(run, earliest)
     steps.quarantine_item_rows(run, batch)
 
 
 @stream("item_feed")
 def item_price_stream(run: Run, batch: DataFrame) -> None:
     """Keep the price table current while feed pages arrive. A late page never overwrites a newer price."""
-    best = prices.winning_offers(prices.offers(batch, run.inputs.master_setups))
+    run.focus_on(items.item_listings(batch))
+    setups = run.inputs.master_setups
+    best = prices.winning_offers(prices.offers(batch, setups))
     winners = run.share(outranking(best, run.read(tables.PRICE_SOURCE), prices.PAIR, prices.OFFER_RANK))
     run.upsert(tables.PRICE_SOURCE, winners)
     steps.upsert_prices(run, winners)
+    steps.add_price_lists(run, price_lists.currency_lists(price_lists.fed_setups(winners, setups)))
     steps.quarantine_item_rows(run, batch)
 
 
 @stream("item_feed", "id_item", *FEED_ORDER, *items.TEXT_FIELDS)
 def item_description_stream(run: Run, batch: DataFrame) -> None:
     """Keep the texts of stored items current while feed pages arrive. The last row at the source wins."""
+    run.focus_on(items.item_listings(batch))
     latest = run.share(outranking(items.latest_texts(batch), run.read(tables.TEXT_SOURCE), ["item_code"], FEED_ORDER))
     run.upsert(tables.TEXT_SOURCE, latest)
     steps.update_texts(run, latest)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedwright.jobs import discounts
 from feedwright.jobs.run import Run
 from feedwright.operators.merge import outranking, with_earlier
+from feedwright.operators.sizing import measured
 from feedwright.operators.totals import tally
 from feedwright.plans import feed_profile, levels, stock
 from feedwright.sinks import tables
@@ -33,8 +34,9 @@ def level_upsert_stream(run: Run, batch: DataFrame) -> None:
 @stream("erp_responses")
 def stock_level_stream(run: Run, batch: DataFrame) -> None:
     """Keep the stock table current from the stock checks. An item's latest check replaces its earlier ones."""
-    newer = outranking(stock.latest_stock(batch), run.read(tables.STOCK_LEVEL), ["item_code"], ["response_id"])
-    run.upsert(tables.STOCK_LEVEL, newer)
+    checked = measured(stock.latest_stock(batch))
+    run.focus_on(checked.select("item_code"))
+    run.upsert(tables.STOCK_LEVEL, outranking(checked, run.read(tables.STOCK_LEVEL), ["item_code"], ["response_id"]))
 
 
 @stream("erp_responses", "response_id", "endpoint", "requested_at", "landed_at", "status_code", "response_body")
@@ -51,6 +53,7 @@ def _first_deliveries(run: Run, batch: DataFrame, ledger: Table) -> DataFrame:
     A redelivery can come at any time, so no id can ever be forgotten. They are kept in a table, where they
     cost eight bytes of disk each, and not in executor state.
     """
+    run.focus_on(batch.select("response_id"))
     unseen = run.share(batch.dropDuplicates(["response_id"]).join(run.read(ledger), "response_id", "left_anti"))
     run.insert(ledger, unseen)
     return unseen

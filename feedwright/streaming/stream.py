@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.jobs.run import Options, Run
-from feedwright.session import scratch_folder
+from feedwright.scratch import scratch_folder
 from feedwright.sinks.target import Draft, Snapshot, Target
 
 BatchStep = Callable[[Run, DataFrame], None]

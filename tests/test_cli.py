@@ -37,6 +37,10 @@ def test_run_prints_the_counters_and_table_reads_the_result(folders, target_dir,
     units = pq.read_table(tmp_path / "units").to_pylist()
     assert sorted((unit["uom_name"], unit["creation"]) for unit in units) == [("INQT", NOON), ("KG", NOON)]
 
+    cli.main(["table", "uom", "--target", target_dir, "--where", "uom_name > 'J'", "--select", "lower(uom_name)"])
+    shown = capsys.readouterr().out
+    assert "kg" in shown and "inqt" not in shown
+
 
 def test_a_refused_start_has_its_own_exit_status(spark, folders, target_dir, capsys):
     def stop(_: str) -> None:

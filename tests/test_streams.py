@@ -34,6 +34,12 @@ def stop(*_: object) -> None:
     raise InterruptedError("stopped by the test")
 
 
+@pytest.fixture(autouse=True)
+def small_batches_on_large_tables(monkeypatch):
+    """Have every batch read only its own keys of the target's tables, as it does once those are large."""
+    monkeypatch.setattr("feedwright.jobs.run.has_small_sources", lambda _: False)
+
+
 @pytest.mark.parametrize("name", sorted(STREAMS))
 def test_late_rows_a_restart_and_a_replayed_batch_change_nothing(spark, odd_rows, tmp_path, target_dir, name):
     stream = STREAMS[name]

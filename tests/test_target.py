@@ -4,12 +4,13 @@ import random
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedwright.jobs.run import Options, Run
-from feedwright.session import scratch_folder
+from feedwright.scratch import scratch_folder, scratch_scope, written_out
 from feedwright.sinks import target as target_module
 from feedwright.sinks.journal import EntryTakenError, Journal
 from feedwright.sinks.table import Table
@@ -104,6 +105,30 @@ def test_overlapping_runs_both_publish_unless_they_share_a_table(target):
     assert [rows_of(target.snapshot().read(table)) for table in (SCORES, OTHER)] == [[(1, 1)], [(2, 2)]]
 
 
+def test_a_focused_run_reads_only_its_keys_but_rewrites_the_whole_table(spark, target, monkeypatch):
+    monkeypatch.setattr("feedwright.jobs.run.has_small_sources", lambda _: False)
+    monkeypatch.setattr(target_module, "MAX_SUPERSEDING_WRITES", 2)
+    drafted(target, ("upsert", SCORES, {1: 1, 2: 2, 3: 3})).publish()
+    drafted(target, ("upsert", SCORES, {1: 10, 3: 30})).publish()
+    draft = Draft(target.snapshot())
+    with Run(Inputs(spark, "unused"), draft, NOON, Options()) as run:
+        run.focus_on(spark.sql("SELECT 1 AS id"))
+        run.upsert(SCORES, run.read(SCORES).withColumn("score", F.col("score") + 1))
+        run.settle()
+    assert rows_of(draft.publish().read(SCORES)) == [(1, 11), (2, 2), (3, 30)]
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    def first_file(rows) -> Path:
+        return Path(urlparse(rows.inputFiles()[0]).path)
+
+    outer = first_file(written_out(spark.range(3), "outer"))
+    with scratch_scope(spark):
+        inner = first_file(written_out(spark.range(3), "inner"))
+        assert inner.exists()
+    assert outer.exists() and not inner.parent.exists()
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one():
     def cluster(settings: dict[str, str]) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
