@@ -64,7 +64,7 @@ class Run:
         self.draft = draft
         self._settled = draft.preview()
         self._tables: dict[Table, DataFrame] = {}
-        self._focus: DataFrame | None = None
+        self._focus: dict[Table, DataFrame] = {}
         self._pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
         self._actions: list[Future] = []
         self._shared: list[DataFrame] = []
@@ -79,15 +79,15 @@ class Run:
     def __exit__(self, *error: object) -> None:
         self._clean_up.close()
 
-    def focus_on(self, keys: DataFrame) -> None:
-        """Declare that of the tables with the columns of ``keys``, only the rows with these keys matter.
+    def focus_on(self, keys: DataFrame, *tables: Table) -> None:
+        """Declare, before reading them, that of these tables only the rows with the given keys matter.
 
         If the keys are few enough to broadcast, ``read`` then drops all other rows as it scans, so that a
         small batch does not shuffle a large table.
         """
         distinct = keys.distinct()
-        self._focus = distinct if can_broadcast(distinct) else None
-        self._tables.clear()
+        if can_broadcast(distinct):
+            self._focus |= dict.fromkeys(tables, distinct)
 
     def has(self, table: Table) -> bool:
         """Whether an earlier run or stage has written the table."""
@@ -99,14 +99,14 @@ class Run:
         self.draft.used.add(table.name)
         if table not in self._tables:
             rows = self._settled.read(table, self.inputs)
-            if self._is_in_focus(table) and not has_small_sources(rows):
-                rows = self._settled.read(table, self.inputs, self._focus)
+            if table in self._focus and not has_small_sources(rows):
+                rows = self._settled.read(table, self.inputs, self._focus[table])
             self._tables[table] = rows
         return self._tables[table]
 
     def census(self, table: Table, *columns: str) -> DataFrame:
         """Some columns of the table, read as cheaply as possible, for finding its hot keys."""
-        is_costly = self.has(table) and not self._is_in_focus(table)
+        is_costly = self.has(table) and table not in self._focus
         rows = self._settled.census(table) if is_costly else self.read(table)
         return rows.select(*columns)
 
@@ -158,9 +158,6 @@ class Run:
         self._settled = self.draft.preview()
         self._tables.clear()
 
-    def _is_in_focus(self, table: Table) -> bool:
-        return self._focus is not None and set(self._focus.columns) <= set(table.column_names)
-
     def _stamped(self, table: Table, rows: DataFrame) -> DataFrame:
         """Fill in the audit columns of new rows. Rows that come from the table keep theirs."""
         if not table.audited:

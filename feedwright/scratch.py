@@ -8,6 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.files import FileSystem
+
 _scope_folders: ContextVar[list[str]] = ContextVar("scope_folders")
 
 
@@ -34,8 +36,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_folders.reset(token)
         for folder in own_folders:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            FileSystem(spark, folder).discard(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

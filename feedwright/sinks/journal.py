@@ -1,12 +1,13 @@
-"""A folder of small JSON documents, numbered from 1, on any file system that Spark can reach."""
+"""A folder of small JSON documents, numbered from 1."""
 
 import json
 import uuid
 from bisect import bisect_left
-from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from feedwright.files import FileSystem
+
 
 class EntryTakenError(RuntimeError):
     """Another writer got to this number first."""
@@ -17,33 +18,29 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path_class(folder).getFileSystem(settings)
+        self._files = FileSystem(spark, folder)
 
     def last_number(self) -> int:
         """The number of the newest entry, 0 if there is none. Found by bisection, without listing the folder."""
         absent = 1
-        while self._exists(absent):
+        while not self._is_free(absent):
             absent *= 2
-        return bisect_left(range(absent), True, lo=absent // 2 + 1, key=lambda n: not self._exists(n)) - 1
+        return bisect_left(range(absent), True, lo=absent // 2 + 1, key=self._is_free) - 1
 
     def read(self, number: int) -> dict:
         """The entry with this number."""
-        with closing(self._files.open(self._path(number))) as stream:
-            return json.loads(stream.readAllBytes())
+        return json.loads(self._files.read_bytes(self._path(number)))
 
     def write(self, number: int, entry: dict) -> None:
         """Add the entry, unless its number is taken."""
-        pending = self._path_class(f"{self.folder}/_{uuid.uuid4().hex}.pending")
-        with closing(self._files.create(pending, False)) as stream:
-            stream.write(json.dumps(entry).encode())
-        if self._exists(number) or not self._files.rename(pending, self._path(number)):
-            self._files.delete(pending, False)
+        pending = f"{self.folder}/_{uuid.uuid4().hex}.pending"
+        self._files.create(pending, json.dumps(entry).encode())
+        if not self._files.rename(pending, self._path(number)):
+            self._files.discard(pending)
             raise EntryTakenError(f"Entry {number} of {self.folder} was written by another run.")
 
-    def _exists(self, number: int) -> bool:
-        return self._files.exists(self._path(number))
+    def _is_free(self, number: int) -> bool:
+        return not self._files.is_file(self._path(number))
 
-    def _path(self, number: int):
-        return self._path_class(f"{self.folder}/{number:010d}.json")
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"

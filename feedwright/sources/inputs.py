@@ -1,4 +1,4 @@
-"""The input folder: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The input folder: one Parquet file or folder per table, named ``<table>.parquet``. Folders may be partitioned."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.files import FileSystem
 from feedwright.sources import schemas
 
 
@@ -60,11 +61,13 @@ class Inputs:
 
     def read_stream(self, table: str, max_bytes_per_batch: int) -> DataFrame:
         """The table as a stream of its files, oldest first."""
-        # A file stream wants a folder or a glob. The braces make a glob, which matches a single file too.
-        # It would also match nothing in silence, so the table is opened first, which fails if it is missing.
-        reader = self.spark.readStream.schema(self.read(table).schema)
-        path = f"{self.folder}/{{{table}.parquet}}"
-        return self.narrow(reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path))
+        path = self.path_of(table)
+        if FileSystem(self.spark, path).is_file(path):
+            # A file stream wants a folder or a glob, and the braces make a glob of a single file.
+            path = f"{self.folder}/{{{table}.parquet}}"
+        # By default, Spark passes over a file that is a week older than the newest one it has seen.
+        limits = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
+        return self.narrow(self.spark.readStream.schema(self.schema_of(table)).options(**limits).parquet(path))
 
     def documents(self, doctype: str) -> DataFrame:
         """The small master documents of one type."""

@@ -21,7 +21,7 @@ _CUSTOMER_DETAILS = (tables.ADDRESS, tables.CONTACT, tables.CONTACT_EMAIL, table
 @stream("customer_feed")
 def customer_insert_stream(run: Run, batch: DataFrame) -> None:
     """Create customers with their addresses and contacts as feed pages arrive, each from its earliest row."""
-    run.focus_on(batch.select("customer_number"))
+    run.focus_on(batch.select("customer_number"), tables.CUSTOMER_SOURCE, tables.CUSTOMER)
     applied = run.read(tables.CUSTOMER_SOURCE)
     others = run.read(tables.CUSTOMER).select("customer_number").join(applied, "customer_number", "left_anti")
     candidates = customers.new_customer_sources(batch, others)
@@ -43,7 +43,7 @@ def customer_insert_stream(run: Run, batch: DataFrame) -> None:
 @stream("shipping_feed", "feed_seq", "customer_number", "shipping_method")
 def customer_shipping_stream(run: Run, batch: DataFrame) -> None:
     """Replace customers' shipping methods as the feed arrives, even where late rows extend or split a streak."""
-    run.focus_on(batch.select("customer_number"))
+    run.focus_on(batch.select("customer_number"), tables.CUSTOMER)
     validated = run.share(shipping.validated_rows(batch, run.read(tables.CUSTOMER), run.read(tables.SHIPPING_TYPE)))
     fresh = validated.where("is_valid")
     run.insert(tables.SHIPPING_LEDGER, fresh)
@@ -53,7 +53,7 @@ def customer_shipping_stream(run: Run, batch: DataFrame) -> None:
     if run.has(tables.SHIPPING_LEDGER):
         earlier = _unsettled_rows(run.read(tables.SHIPPING_LEDGER), fresh)
         affected = union_all([fresh, measured(earlier).withColumn("is_valid", F.lit(True))])
-    run.focus_on(affected.select("customer_number"))
+    run.focus_on(affected.select("customer_number"), tables.CUSTOMER_SHIPPING_METHOD)
     sequenced = shipping.sequenced_rows(affected, balanced_ranges(affected, "feed_seq"))
     replace_method_lists(run, run.share(sequenced))
 

@@ -15,7 +15,7 @@ from feedwright.streaming.stream import stream
 @stream("item_feed")
 def item_insert_stream(run: Run, batch: DataFrame) -> None:
     """Insert new items as feed pages arrive, and make an item anew when an earlier row of it lands late."""
-    run.focus_on(items.item_listings(batch))
+    run.focus_on(items.item_listings(batch), tables.ITEM_SOURCE, tables.ITEM, tables.UOM_CONVERSION)
     listings = items.item_listings(batch, *FEED_ORDER, *items.SOURCE_FIELDS)
     applied = run.read(tables.ITEM_SOURCE).toDF("item_code", "applied_seq", "applied_rows")
     stored = run.read(tables.ITEM).selectExpr("item_code", "true AS is_stored")
@@ -45,7 +45,7 @@ def item_insert_stream(run: Run, batch: DataFrame) -> None:
 @stream("item_feed")
 def item_price_stream(run: Run, batch: DataFrame) -> None:
     """Keep the price table current while feed pages arrive. A late page never overwrites a newer price."""
-    run.focus_on(items.item_listings(batch))
+    run.focus_on(items.item_listings(batch), tables.PRICE_SOURCE, tables.ITEM_PRICE)
     setups = run.inputs.master_setups
     best = prices.winning_offers(prices.offers(batch, setups))
     winners = run.share(outranking(best, run.read(tables.PRICE_SOURCE), prices.PAIR, prices.OFFER_RANK))
@@ -58,7 +58,7 @@ def item_price_stream(run: Run, batch: DataFrame) -> None:
 @stream("item_feed", "id_item", *FEED_ORDER, *items.TEXT_FIELDS)
 def item_description_stream(run: Run, batch: DataFrame) -> None:
     """Keep the texts of stored items current while feed pages arrive. The last row at the source wins."""
-    run.focus_on(items.item_listings(batch))
+    run.focus_on(items.item_listings(batch), tables.TEXT_SOURCE, tables.ITEM)
     latest = run.share(outranking(items.latest_texts(batch), run.read(tables.TEXT_SOURCE), ["item_code"], FEED_ORDER))
     run.upsert(tables.TEXT_SOURCE, latest)
     steps.update_texts(run, latest)

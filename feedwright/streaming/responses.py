@@ -35,7 +35,7 @@ def level_upsert_stream(run: Run, batch: DataFrame) -> None:
 def stock_level_stream(run: Run, batch: DataFrame) -> None:
     """Keep the stock table current from the stock checks. An item's latest check replaces its earlier ones."""
     checked = measured(stock.latest_stock(batch))
-    run.focus_on(checked.select("item_code"))
+    run.focus_on(checked.select("item_code"), tables.STOCK_LEVEL)
     run.upsert(tables.STOCK_LEVEL, outranking(checked, run.read(tables.STOCK_LEVEL), ["item_code"], ["response_id"]))
 
 
@@ -53,7 +53,7 @@ def _first_deliveries(run: Run, batch: DataFrame, ledger: Table) -> DataFrame:
     A redelivery can come at any time, so no id can ever be forgotten. They are kept in a table, where they
     cost eight bytes of disk each, and not in executor state.
     """
-    run.focus_on(batch.select("response_id"))
+    run.focus_on(batch.select("response_id"), ledger)
     unseen = run.share(batch.dropDuplicates(["response_id"]).join(run.read(ledger), "response_id", "left_anti"))
     run.insert(ledger, unseen)
     return unseen

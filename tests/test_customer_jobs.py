@@ -118,8 +118,8 @@ def test_a_day_that_was_switched_off_loses_its_times_for_good(spark, tmp_path, t
     )
     report = shipping.conveyor_sync(spark, folder, target_dir)
     assert rows_of(report.table(tables.WEEKLY_SCHEDULE).where("week_day = 'Monday'")) == [
-        ("AIR", 1, "Monday", True, "23:59:59", 0),
-        ("NEW", 1, "Monday", True, "23:59:59", None),
+        ("AIR", 1, "Monday", True, "23:59:59", 0, None),
+        ("NEW", 1, "Monday", True, "23:59:59", None, {"response_id": 1, "position": 3}),
     ]
     assert report.counters == {"conveyor_total": 6, "conveyor_add": 1, "conveyor_update": 3, "rows_quarantined": 2}
 

@@ -1,5 +1,6 @@
 """Streams reach the same result however their rows are spread over batches, stopped and replayed."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -10,10 +11,11 @@ from feedwright.jobs import customers as customer_jobs
 from feedwright.jobs import items as item_jobs
 from feedwright.jobs.discounts import level_sync
 from feedwright.queries.expected import expected_sql
-from feedwright.queries.streams import customer_shipping_stream
+from feedwright.queries.streams import customer_shipping_stream, item_price_stream
 from feedwright.registry import QUERIES, STREAMS
 from feedwright.sinks import tables
 from feedwright.sinks.target import Draft, Target
+from feedwright.sources.inputs import Inputs
 from feedwright.streaming.responses import response_health_stream
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.inputs import document, land, response, rows_of, write_inputs
@@ -84,6 +86,20 @@ def test_late_shipping_rows_extend_and_split_streaks(spark, tmp_path, target_dir
     assert streaks_after({25: "B"}) == [("A", 30, 40, 2), ("B", 25, 25, 1), ("C", 1, 2, 2)]
 
 
+def test_a_file_from_long_ago_is_still_applied(spark, tmp_path, target_dir):
+    folder = write_inputs(tmp_path / "in", erp_responses=[response("stock", {})])
+    response_health_stream(spark, folder, target_dir)
+    land(folder, "erp_responses", [response("stock", {}, response_id=2)])
+    os.utime(Path(folder) / "erp_responses.parquet" / "part-1.parquet", (1, 1))
+    assert rows_of(response_health_stream(spark, folder, target_dir).read(tables.RESPONSE_HEALTH), "calls") == [(2,)]
+
+
+def test_a_feed_may_be_laid_out_by_night(spark, odd_dir, tmp_path):
+    folder = shutil.copytree(odd_dir, tmp_path / "in", ignore=shutil.ignore_patterns("item_feed.parquet"))
+    Inputs(spark, odd_dir).item_feed.write.parquet(f"{folder}/item_feed.parquet", partitionBy="run_date")
+    assert_matches_sql(item_price_stream(spark, str(folder)), expected_sql("item_price_stream"), odd_dir)
+
+
 def test_a_batch_that_was_written_but_not_published_counts_once(spark, tmp_path, target_dir, monkeypatch):
     folder = write_inputs(tmp_path / "in", erp_responses=[response("stock", {})])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):

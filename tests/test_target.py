@@ -112,7 +112,7 @@ def test_a_focused_run_reads_only_its_keys_but_rewrites_the_whole_table(spark, t
     drafted(target, ("upsert", SCORES, {1: 10, 3: 30})).publish()
     draft = Draft(target.snapshot())
     with Run(Inputs(spark, "unused"), draft, NOON, Options()) as run:
-        run.focus_on(spark.sql("SELECT 1 AS id"))
+        run.focus_on(spark.sql("SELECT 1 AS id"), SCORES)
         run.upsert(SCORES, run.read(SCORES).withColumn("score", F.col("score") + 1))
         run.settle()
     assert rows_of(draft.publish().read(SCORES)) == [(1, 11), (2, 2), (3, 30)]
