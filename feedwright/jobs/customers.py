@@ -59,7 +59,7 @@ def customer_rejects(run: Run) -> None:
     feed = run.inputs.customer_feed
     refused = customers.rejected_rows(feed, run.read(tables.CUSTOMER))
     repeated = customers.repeated_rows(feed, _new_customers(run, "master_name"))
-    run.insert_missing(tables.CUSTOMER_QUARANTINE, refused.unionByName(repeated), rows_quarantined="count(*)")
+    run.quarantine(tables.CUSTOMER_QUARANTINE, refused.unionByName(repeated))
 
 
 def add_customer_groups(run: Run, feed: DataFrame, *, is_sync: bool) -> None:
@@ -98,7 +98,7 @@ def _insert_customers(run: Run, feed: DataFrame, order: Sequence[str], quarantin
     stored = run.read(tables.CUSTOMER)
     sources = run.share(customers.new_customer_sources(feed, stored, order))
     run.insert(tables.CUSTOMER, customers.customer_rows(sources), customer_add="count(*)")
-    run.insert_missing(quarantine, customers.rejected_rows(feed, stored, order), rows_quarantined="count(*)")
+    run.quarantine(quarantine, customers.rejected_rows(feed, stored, order))
     run.count(
         customers.number_census(feed, stored),
         customer_total="sum(rows)",

@@ -51,7 +51,7 @@ def upsert_levels(run: Run, fed: DataFrame) -> None:
 
 def quarantine_level_records(run: Run, records: DataFrame) -> None:
     """Keep the level records that are invalid."""
-    run.insert_missing(tables.LEVEL_QUARANTINE, records.where("reason IS NOT NULL"), rows_quarantined="count(*)")
+    run.quarantine(tables.LEVEL_QUARANTINE, records.where("reason IS NOT NULL"))
 
 
 def _add_level_groups(run: Run, fed: DataFrame) -> None:

@@ -22,7 +22,7 @@ def item_feed_file_ingest(run: Run) -> None:
     typed = {name: to_number(name) for name in snapshots.NUMERIC_FIELDS}
     accepted, rejected = records.where("reason IS NULL"), records.where("reason IS NOT NULL")
     run.insert_missing(tables.ITEM_RECORD, accepted.withColumns(typed), records_added="count(*)")
-    run.insert_missing(tables.ITEM_RECORD_QUARANTINE, rejected, rows_quarantined="count(*)")
+    run.quarantine(tables.ITEM_RECORD_QUARANTINE, rejected)
 
 
 @job
@@ -39,7 +39,7 @@ def response_ingest(run: Run) -> None:
     raw_bodies = {name: F.expr(f"IF(outcome = 'ok', NULL, {name})") for name in ("request_body", "response_body")}
     checked = run.share(responses.with_outcome(delivered).withColumns(raw_bodies))
     run.insert(tables.RESPONSE_LOG, checked, responses_added="count(*)", records_added="sum(record_count)")
-    run.insert_missing(tables.RESPONSE_QUARANTINE, checked.where("outcome <> 'ok'"), rows_quarantined="count(*)")
+    run.quarantine(tables.RESPONSE_QUARANTINE, checked.where("outcome <> 'ok'"))
     for records in RESPONSE_LISTS:
         envelopes = checked.selectExpr("response_id", "master_name", records.key)
         run.insert(tables.RESPONSE_RECORDS[records.name], records.unwrap(envelopes))

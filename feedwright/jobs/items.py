@@ -178,4 +178,4 @@ def update_texts(run: Run, texts: DataFrame) -> None:
 def quarantine_item_rows(run: Run, feed: DataFrame) -> None:
     """Keep the feed rows that have no id or a price that is not a number."""
     rejected = feed.withColumn("reason", prices.reject_reason()).where("reason IS NOT NULL")
-    run.insert_missing(tables.ITEM_QUARANTINE, rejected, rows_quarantined="count(*)")
+    run.quarantine(tables.ITEM_QUARANTINE, rejected)

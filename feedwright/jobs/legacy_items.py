@@ -30,7 +30,7 @@ def legacy_item_sync(run: Run) -> None:
     steps.add_price_lists(run, price_lists.company_lists(price_lists.fed_setups(records, run.inputs.master_setups)))
 
     rejected = everything.withColumn("reason", legacy_items.reject_reason()).where("reason IS NOT NULL")
-    run.insert_missing(tables.LEGACY_ITEM_QUARANTINE, rejected, rows_quarantined="count(*)")
+    run.quarantine(tables.LEGACY_ITEM_QUARANTINE, rejected)
 
 
 @job

@@ -1,8 +1,9 @@
 """What a stage works with: the inputs, the tables as earlier stages left them, and ways to change those."""
 
+import uuid
 from collections import Counter
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -12,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.operators.sizing import can_broadcast, has_small_sources
+from feedwright.operators.sizing import can_broadcast, compacted, has_small_sources
 from feedwright.operators.totals import named, summarise
 from feedwright.scratch import scratch_scope
 from feedwright.sinks.table import Table
@@ -68,16 +69,21 @@ class Run:
         self._pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
         self._actions: list[Future] = []
         self._shared: list[DataFrame] = []
+        self._job_tag = uuid.uuid4().hex
         self._clean_up = ExitStack()
 
     def __enter__(self) -> Self:
         self._clean_up.enter_context(scratch_scope(self.inputs.spark))
         self._clean_up.callback(self._release)
-        self._clean_up.callback(self._pool.shutdown, cancel_futures=True)
+        self._clean_up.callback(self._pool.shutdown)
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._clean_up.close()
+        with self._clean_up:
+            if self._actions:
+                # The run has failed, so nobody is waiting for the writes that are still going on.
+                self._pool.shutdown(wait=False, cancel_futures=True)
+                self.inputs.spark.sparkContext.cancelJobsWithTag(self._job_tag)
 
     def focus_on(self, keys: DataFrame, *tables: Table) -> None:
         """Declare, before reading them, that of these tables only the rows with the given keys matter.
@@ -120,6 +126,9 @@ class Run:
             self._shared.append(rows.persist())
         finally:
             settings.set(_COALESCE_CACHED_PLANS, before)
+        if not has_small_sources(rows):
+            # Writes that start together would each compute the partitions that are not cached yet.
+            rows.count()
         return rows
 
     def insert(self, table: Table, rows: DataFrame, /, **counters: str) -> None:
@@ -132,6 +141,10 @@ class Run:
             rows = rows.join(self.read(table), list(table.key), "left_anti")
         self.insert(table, rows, **counters)
 
+    def quarantine(self, table: Table, rejected: DataFrame) -> None:
+        """Keep the rejected rows that are not kept yet, and count them."""
+        self.insert_missing(table, compacted(rejected), rows_quarantined="count(*)")
+
     def upsert(self, table: Table, rows: DataFrame, /, **counters: str) -> None:
         """Write the rows in place of any stored rows with the same keys."""
         self._change(table, Mode.UPSERT, self._stamped(table, rows), counters)
@@ -151,7 +164,7 @@ class Run:
 
     def settle(self) -> None:
         """Wait for everything started so far, and let ``read`` show it."""
-        for action in self._actions:
+        for action in as_completed(self._actions):
             self.counters.update({name: value or 0 for name, value in action.result().items()})
         self._actions.clear()
         self._release()
@@ -190,7 +203,14 @@ class Run:
         self._start(write)
 
     def _start(self, action: Callable[[], dict[str, int]]) -> None:
-        self._actions.append(self._pool.submit(inheritable_thread_target(self.inputs.spark)(action)))
+        spark = self.inputs.spark
+
+        @inheritable_thread_target(spark)
+        def tagged_action() -> dict[str, int]:
+            spark.sparkContext.addJobTag(self._job_tag)
+            return action()
+
+        self._actions.append(self._pool.submit(tagged_action))
 
     def _release(self) -> None:
         while self._shared:

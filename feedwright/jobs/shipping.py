@@ -36,7 +36,7 @@ def conveyor_sync(run: Run) -> None:
     run.insert(tables.SHIPPING_TYPE, carriers.new_shipping_types(days, shipping_types))
 
     rejected = records.where(is_blank("shipment_method")).withColumn("reason", F.lit("blank_method"))
-    run.insert_missing(tables.CONVEYOR_QUARANTINE, rejected, rows_quarantined="count(*)")
+    run.quarantine(tables.CONVEYOR_QUARANTINE, rejected)
     run.count(
         carriers.response_counters(usable, shipping_types),
         conveyor_total="sum(total_conveyor)",
@@ -75,4 +75,4 @@ def _sequenced_feed(run: Run) -> DataFrame:
 
 
 def _write_errors(run: Run, sequenced: DataFrame) -> None:
-    run.insert_missing(tables.SHIPPING_ERROR, shipping.numbered_errors(sequenced), rows_quarantined="count(*)")
+    run.quarantine(tables.SHIPPING_ERROR, shipping.numbered_errors(sequenced))

@@ -26,5 +26,10 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if has_small_sources(summary) else written_out(summary, "measured")
 
 
+def compacted(selection: DataFrame) -> DataFrame:
+    """A few rows out of large tables, moved into well-filled partitions so that they do not become tiny files."""
+    return selection if has_small_sources(selection) else selection.hint("rebalance")
+
+
 def _broadcast_limit(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -10,7 +10,7 @@ from feedwright.operators.dedupe import first_wins, last_wins
 from feedwright.operators.graph import ancestors
 from feedwright.operators.keys import new_keys
 from feedwright.operators.lookup import lookup
-from feedwright.operators.sizing import measured
+from feedwright.operators.sizing import compacted, measured
 from feedwright.operators.totals import summarise
 from feedwright.sources.schemas import FEED_ORDER, RUN
 
@@ -51,7 +51,7 @@ def new_item_sources(
     texts are then fetched for the few rows that count, by a position that is unique and cannot be hot.
     """
     positions = measured(new_item_positions(feed, items, order).select(*order))
-    return item_listings(feed, *order, *fields).join(positions, list(order), "left_semi")
+    return compacted(item_listings(feed, *order, *fields).join(positions, list(order), "left_semi"))
 
 
 def item_rows(sources: DataFrame, item_group: Column | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ def reject_reason() -> Column:
 
 def offers(feed: DataFrame, setups: DataFrame) -> DataFrame:
     """One row per numeric price of the feed, as the ``rate`` for an ``item_code`` in a ``price_list``."""
-    return _per_list(_priced_listings(feed, "description"), setups)
+    return _per_list(_priced_listings(feed, "description"), setups, spread_by="feed_seq")
 
 
 def run_offers(feed: DataFrame, setups: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def run_offers(feed: DataFrame, setups: DataFrame) -> DataFrame:
     Rows are reduced while the three prices still share one, and on numbers alone, which Spark does by hashing.
     """
     firsts = {name: f"min_by({name}, feed_seq) FILTER (WHERE {name} IS NOT NULL)" for name in PRICE_COLUMNS}
-    return _per_list(summarise(_priced_listings(feed), ["item_code", *RUN], **firsts), setups)
+    per_run = summarise(_priced_listings(feed), ["item_code", *RUN], **firsts)
+    return _per_list(per_run, setups, spread_by="item_code")
 
 
 def winning_offers(offered: DataFrame, order: tuple[str, ...] = FEED_ORDER) -> DataFrame:
@@ -114,10 +115,9 @@ def _priced_listings(feed: DataFrame, *columns: str) -> DataFrame:
     return listings.withColumns({name: to_number(name) for name in PRICE_COLUMNS})
 
 
-def _per_list(priced: DataFrame, setups: DataFrame) -> DataFrame:
+def _per_list(priced: DataFrame, setups: DataFrame, spread_by: str) -> DataFrame:
     """Turn the price columns into one row each, with the ``price_list`` of the row's setup and the ``rate``."""
     levels = setups.where(is_filled("price_level")).select("master_name", "price_level")
-    spread_by = "feed_seq" if "feed_seq" in priced.columns else "item_code"
     lists = ", ".join(
         f"struct(price_level || '{currency.list_suffix}' AS price_list, {currency.feed_column} AS rate)"
         for currency in CURRENCIES

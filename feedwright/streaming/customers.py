@@ -27,7 +27,7 @@ def customer_insert_stream(run: Run, batch: DataFrame) -> None:
     candidates = customers.new_customer_sources(batch, others)
     sources = run.share(outranking(candidates, applied, ["customer_number"], rank=["~feed_seq"]))
     run.upsert(tables.CUSTOMER_SOURCE, sources)
-    run.insert_missing(tables.CUSTOMER_QUARANTINE, customers.rejected_rows(batch, others))
+    run.quarantine(tables.CUSTOMER_QUARANTINE, customers.rejected_rows(batch, others))
     run.upsert(tables.CUSTOMER, customers.customer_rows(sources))
 
     remade = sources.where("displaces").select("customer_number")
@@ -47,7 +47,7 @@ def customer_shipping_stream(run: Run, batch: DataFrame) -> None:
     validated = run.share(shipping.validated_rows(batch, run.read(tables.CUSTOMER), run.read(tables.SHIPPING_TYPE)))
     fresh = validated.where("is_valid")
     run.insert(tables.SHIPPING_LEDGER, fresh)
-    run.insert_missing(tables.SHIPPING_ERROR, shipping.error_rows(validated))
+    run.quarantine(tables.SHIPPING_ERROR, shipping.error_rows(validated))
 
     affected = fresh
     if run.has(tables.SHIPPING_LEDGER):

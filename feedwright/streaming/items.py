@@ -44,7 +44,10 @@ def item_insert_stream(run: Run, batch: DataFrame) -> None:
 
 @stream("item_feed")
 def item_price_stream(run: Run, batch: DataFrame) -> None:
-    """Keep the price table current while feed pages arrive. A late page never overwrites a newer price."""
+    """Keep the price table current while feed pages arrive. A late page never overwrites a newer price.
+
+    The name and start date of a new price row come from the batch that brings its first offer, and then stay.
+    """
     run.focus_on(items.item_listings(batch), tables.PRICE_SOURCE, tables.ITEM_PRICE)
     setups = run.inputs.master_setups
     best = prices.winning_offers(prices.offers(batch, setups))

@@ -28,7 +28,7 @@ def level_upsert_stream(run: Run, batch: DataFrame) -> None:
 
     discounts.quarantine_level_records(run, records)
     failed = with_failure(responses).where("failure IS NOT NULL")
-    run.insert_missing(tables.RESPONSE_QUARANTINE, failed.withColumnRenamed("failure", "outcome"))
+    run.quarantine(tables.RESPONSE_QUARANTINE, failed.withColumnRenamed("failure", "outcome"))
 
 
 @stream("erp_responses")

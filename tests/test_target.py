@@ -2,6 +2,7 @@
 
 import random
 import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -86,12 +87,18 @@ def test_nothing_is_visible_before_it_is_published(target):
     assert [rows_of(target.snapshot().read(table)) for table in (SCORES, OTHER)] == [[(1, 1)], [(2, 2)]]
 
 
-def test_a_failed_write_fails_the_stage(spark, target):
+def test_a_failed_write_fails_the_stage_and_cancels_the_other_work(spark, target):
     broken = spark.range(3).withColumn("score", F.expr("IF(id = 2, raise_error('disk on fire'), 0)"))
-    with Run(Inputs(spark, "unused"), Draft(target.snapshot()), NOON, Options()) as run:
-        run.insert(SCORES, broken, rows="count(*)")
-        with pytest.raises(Exception, match="disk on fire"):
+    five_minutes = spark.range(0, 3_000, 1, 1).where("reflect('java.lang.Thread', 'sleep', 100L) IS NOT NULL")
+    start = time.monotonic()
+    with pytest.raises(Exception, match="disk on fire"):
+        with Run(Inputs(spark, "unused"), Draft(target.snapshot()), NOON, Options()) as run:
+            run.count(five_minutes, slept="count(*)")
+            while not spark.sparkContext.statusTracker().getActiveJobsIds():
+                time.sleep(0.05)
+            run.insert(SCORES, broken, rows="count(*)")
             run.settle()
+    assert time.monotonic() - start < 120
 
 
 def test_overlapping_runs_both_publish_unless_they_share_a_table(target):
