@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.operators.lookup import lookup
+from feedwright.operators.ordering import whole_lists
 from feedwright.operators.totals import summarise
 
 
@@ -16,13 +17,13 @@ def child_rows(parents: DataFrame, keep: Sequence[str], entries: str, fields: st
 
 
 def child_lists(children: DataFrame, key: str, name: str, entry: str, **totals: str) -> DataFrame:
-    """One row per parent, with the list ``name`` of the ``entry`` expression and further SQL aggregates.
+    """One row per parent, with the list ``name`` of the ``entry`` expression and the ``totals`` of ``whole_lists``.
 
     Children without an ``idx`` come last. A whole list becomes one value, so this is only for presenting
     lists; the tables keep them as child rows.
     """
-    in_order = f"sort_array(collect_list(struct(idx IS NULL, idx, {entry} AS entry))).entry"
-    return summarise(children, [key], **{name: in_order}, **totals)
+    placed = children.withColumn("idx", F.expr(f"coalesce(idx, {2**63 - 1})"))
+    return whole_lists(placed, key, "idx", entry, **totals).withColumnRenamed("list", name)
 
 
 def with_child_list(

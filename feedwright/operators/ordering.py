@@ -1,4 +1,4 @@
-"""Row numbers, predecessors, streaks and batches over sequences too long for one window partition."""
+"""Row numbers, predecessors, streaks and lists over sequences too long for one task to sort."""
 
 from collections.abc import Sequence
 
@@ -10,51 +10,52 @@ from feedwright.operators.sizing import has_small_sources
 from feedwright.operators.skew import hot_key_slices, slice_count
 from feedwright.operators.totals import summarise
 
-PROBES_PER_RANGE = 200
+PROBES_PER_RANGE = 32
 
 
 def balanced_ranges(rows: DataFrame, order: str) -> Column:
-    """An expression that cuts the integer column ``order`` into numbered ranges of about equal size.
+    """An expression that cuts the column ``order`` into numbered ranges of about equal size.
 
     The cuts are quantiles of ``rows``, so gaps and clusters in the sequence do no harm. As in Spark's own range
-    partitioning they are estimated from a sample, which decides only how even the ranges are. They are then
+    partitioning they come from a few probes per range, which decide only how even the ranges are. They are then
     fixed, and they serve any subset of ``rows`` too: measure the cheapest frame at hand.
     """
     row_count = rows.count()
     ranges = slice_count(rows.sparkSession, row_count)
-    cuts = [0.0]
-    if ranges > 1:
-        probes = rows.select(order).sample(min(PROBES_PER_RANGE * ranges / row_count, 1.0), seed=0)
-        cuts = sorted(set(probes.approxQuantile(order, [step / ranges for step in range(1, ranges)], 0.25 / ranges)))
-    cut_array = ", ".join(f"{cut!r}D" for cut in cuts)
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+    if ranges == 1:
+        return F.lit(0)
+    probed = rows.select(order).dropna().sample(min(PROBES_PER_RANGE * ranges / row_count, 1.0), seed=0)
+    probes = sorted(value for (value,) in probed.collect())
+    cuts = sorted(set(probes[:: max(len(probes) // ranges, 1)]))
+
     # A binary search for the number of cuts at or below the value.
-    return F.expr(
-        f"aggregate(array({strides}), 0, (passed, stride) -> "
-        f"IF({order} >= get(array({cut_array}), passed + stride - 1), passed + stride, passed))"
-    )
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.col(order) >= F.get(F.lit(cuts), passed + stride - 1), passed + stride).otherwise(passed)
+
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance) if cuts else F.lit(0)
 
 
-def hot_group_ranges(rows: DataFrame, within: Sequence[str], order: str) -> Column:
-    """``balanced_ranges`` for the rows of hot groups and null for all others: for groups that are mostly small."""
+def hot_group_ranges(rows: DataFrame, within: Sequence[str], order: str) -> Column | None:
+    """``balanced_ranges`` for the rows of hot groups and null for all others; None if no group is hot."""
     hot_slices = None if has_small_sources(rows) else hot_key_slices(rows.select(*within))
     if hot_slices is None:
-        return F.expr("int(NULL)")
+        return None
     is_hot = hot_slices.isNotNull()
     return F.when(is_hot, balanced_ranges(rows.where(is_hot), order))
 
 
 def in_order(
-    rows: DataFrame, within: Sequence[str], order: str, ranges: Column, carry: Sequence[str] = ()
+    rows: DataFrame, within: Sequence[str], order: str, ranges: Column | None, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's ``position`` from 1, its ``group_size``, and ``previous_<name>`` for each ``carry`` column.
 
     This is ``row_number``, ``count`` and ``lag`` for groups of any size. Rows are windowed per group and
     range, and a second window, over one summary row per range, tells each range what precedes it. A group
-    whose range is null is windowed whole. ``order`` must be unique in a group, and ``within`` never null.
+    without ranges is windowed whole. ``order`` must be unique in a group, and ``within`` never null.
     """
     range_keys = [*within, "_range"]
-    ranged = rows.withColumn("_range", ranges)
+    ranged = rows.withColumn("_range", F.expr("int(NULL)") if ranges is None else ranges)
     last_values = {name: f"max_by({name}, {order})" for name in carry}
     summaries = summarise(ranged.where("_range IS NOT NULL"), range_keys, _rows="count(*)", **last_values)
     across = Window.partitionBy(*within).orderBy("_range")
@@ -98,5 +99,22 @@ def in_batches(ordered: DataFrame, within: Sequence[str], value: str, size: int)
     if size < 1:
         raise ValueError("A batch must hold at least one value.")
     numbered = ordered.withColumn("batch_no", F.expr(f"CAST((position - 1) DIV {size} + 1 AS INT)"))
-    batch = f"sort_array(collect_list(struct(position, {value}))).{value}"
-    return summarise(numbered, [*within, "batch_no"], batch=batch)
+    return summarise(numbered, [*within, "batch_no"], batch=_sorted_list(value, "position"))
+
+
+def whole_lists(rows: DataFrame, key: str, order: str, value: str, **totals: str) -> DataFrame:
+    """Per key, the ``list`` of the ``value`` expression in ``order``, for results that have to be one value.
+
+    A hot group is sorted in ranges by many tasks, and its last task only strings the pieces together.
+    ``totals`` maps further columns to ``"min"``, ``"max"`` or ``"sum"``.
+    """
+    folded = {name: f"{function}({name})" for name, function in totals.items()}
+    ranges = hot_group_ranges(rows, [key], order)
+    if ranges is None:
+        return summarise(rows, [key], list=_sorted_list(value, order), **folded)
+    pieces = summarise(rows.withColumn("_range", ranges), [key, "_range"], list=_sorted_list(value, order), **folded)
+    return summarise(pieces, [key], list=f"flatten({_sorted_list('list', '_range')})", **folded)
+
+
+def _sorted_list(value: str, order: str) -> str:
+    return f"sort_array(collect_list(struct({order}, {value} AS entry))).entry"

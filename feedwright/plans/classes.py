@@ -1,10 +1,10 @@
 """The class table, which tells the storefront the SKUs that the discounts of each level group apply to."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedwright.functions.text import is_filled
 from feedwright.operators.lookup import lookup
+from feedwright.operators.ordering import hot_group_ranges, in_batches, in_order, whole_lists
 from feedwright.operators.sizing import measured
 from feedwright.operators.totals import summarise
 
@@ -32,28 +32,23 @@ def class_skus(pending: DataFrame, items: DataFrame) -> DataFrame:
     classed = items.selectExpr("item_code", "item_class AS class_id", "sku")
     wanted = measured(pending.select("class_id"))
     members = lookup(classed, wanted, ["class_id"], spread_by="item_code", how="inner")
-    return summarise(members, ["class_id", "sku"], item_count="count(*)")
+    return measured(summarise(members, ["class_id", "sku"], item_count="count(*)"))
 
 
 def class_rows(pending: DataFrame, skus: DataFrame) -> DataFrame:
-    """One row per pending class that has items, with all of their SKUs in one text.
-
-    The storefront splits the text on spaces and cannot take commas. Only distinct SKUs reach the task that
-    joins them, so it handles no more than it writes.
-    """
-    joined = "replace(array_join(sort_array(collect_list(sku)), ' '), ',', ' ')"
-    lists = summarise(skus, ["class_id"], item_count="sum(item_count)", sku_list=f"IF(count(sku) > 0, {joined}, NULL)")
-    return lists.join(pending, "class_id").selectExpr("*", "class_id AS class_code", "sha1(class_id) AS row_name")
+    """One row per pending class that has items, with all of their SKUs in one text that has no commas."""
+    lists = whole_lists(skus, "class_id", order="sku", value="sku", item_count="sum")
+    return lists.join(pending, "class_id").selectExpr(
+        *pending.columns,
+        "item_count",
+        "IF(element_at(list, -1) IS NULL, NULL, replace(array_join(list, ' '), ',', ' ')) AS sku_list",
+        "class_id AS class_code",
+        "sha1(class_id) AS row_name",
+    )
 
 
 def sku_batches(skus: DataFrame, size: int) -> DataFrame:
-    """The distinct SKUs of each class in arrays of about ``size``, which no class is too large for.
-
-    A SKU's batch follows from its hash, so no class is ever sorted or gathered in one task.
-    """
-    known = measured(skus.where("sku IS NOT NULL"))
-    batch_counts = summarise(known, ["class_id"], batches=f"ceil(count(*) / {size})")
-    spread = lookup(known, measured(batch_counts), ["class_id"], spread_by="sku", how="inner")
-    batch_no = F.expr("int(bigint(conv(left(sha1(sku), 12), 16, 10)) % batches + 1)")
-    batched = spread.withColumn("batch_no", batch_no)
-    return summarise(batched, ["class_id", "batch_no"], skus="sort_array(collect_list(sku))")
+    """The distinct SKUs of each class in order, in arrays of at most ``size``, which no class is too large for."""
+    known = skus.where("sku IS NOT NULL")
+    ordered = in_order(known, ["class_id"], "sku", hot_group_ranges(known, ["class_id"], "sku"))
+    return in_batches(ordered, ["class_id"], "sku", size).withColumnRenamed("batch", "skus")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.naming import label_id
 from feedwright.functions.text import is_filled
-from feedwright.operators.ordering import hot_group_ranges, in_batches, in_order
-from feedwright.operators.totals import summarise, union_all
+from feedwright.operators.ordering import hot_group_ranges, in_batches, in_order, whole_lists
+from feedwright.operators.totals import union_all
 from feedwright.plans.levels import synced_groups
 
 
@@ -33,8 +33,8 @@ def sync_requests(setups: DataFrame, customer_groups: DataFrame) -> DataFrame:
 
 def stock_requests(order_lines: DataFrame, setups: DataFrame) -> DataFrame:
     """One stock check per order. For orders too large for one request, see ``stock_request_batches``."""
-    item_ids = "sort_array(collect_list(struct(line_id, item_code))).item_code"
-    return _as_stock_requests(summarise(_ordered_items(order_lines), ["order_id"], item_ids=item_ids), setups)
+    orders = whole_lists(_ordered_items(order_lines), "order_id", "line_id", "item_code")
+    return _as_stock_requests(orders.withColumnRenamed("list", "item_ids"), setups)
 
 
 def stock_request_batches(order_lines: DataFrame, setups: DataFrame, size: int) -> DataFrame:

@@ -81,6 +81,4 @@ def _sequenced_feed(inputs: Inputs) -> DataFrame:
 
 def _with_methods(report: RunReport, customers: DataFrame) -> DataFrame:
     methods = report.annotated(tables.CUSTOMER_SHIPPING_METHOD)
-    return with_child_list(
-        customers, methods, "customer_number", "shipping_methods", "shipping_method", streaks="max(streaks)"
-    )
+    return with_child_list(customers, methods, "customer_number", "shipping_methods", "shipping_method", streaks="max")

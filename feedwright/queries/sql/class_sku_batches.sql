@@ -5,6 +5,6 @@ WITH skus AS (
       AND doc_name IN (SELECT group_type FROM discount_levels)
       AND NOT EXISTS (SELECT 1 FROM lookup_docs c WHERE c.doctype = 'Class Sync' AND c.parent_name = g.doc_name)
 )
-SELECT class_id, (('0x' || sha1(sku)[:12])::BIGINT % batches + 1)::INT AS batch_no, list(sku ORDER BY sku) AS skus
-FROM (SELECT *, ceil(count(*) OVER (PARTITION BY class_id) / 100)::BIGINT AS batches FROM skus)
+SELECT class_id, batch_no, list(sku ORDER BY sku) AS skus
+FROM (SELECT *, ceil(row_number() OVER (PARTITION BY class_id ORDER BY sku) / 100)::INT AS batch_no FROM skus)
 GROUP BY ALL

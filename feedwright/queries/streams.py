@@ -57,8 +57,8 @@ def customer_shipping_stream(spark: SparkSession, data_dir: str, target_dir: str
     """The method lists that the stream has replaced, with the first and the last feed row of each."""
     target = customers.customer_shipping_stream(spark, data_dir, target_dir)
     fed = target.read(tables.CUSTOMER_SHIPPING_METHOD).where("feed_seq IS NOT NULL")
-    bounds = {"first_seq": "min(feed_seq)", "last_seq": "max(feed_seq)"}
-    return child_lists(fed, "customer_number", "shipping_methods", "shipping_method", **bounds)
+    rows = fed.selectExpr("*", "feed_seq AS first_seq", "feed_seq AS last_seq")
+    return child_lists(rows, "customer_number", "shipping_methods", "shipping_method", first_seq="min", last_seq="max")
 
 
 def level_upsert_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

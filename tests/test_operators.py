@@ -12,7 +12,14 @@ from feedwright.operators.asof import as_of
 from feedwright.operators.dedupe import first_wins, last_wins
 from feedwright.operators.lookup import lookup
 from feedwright.operators.merge import outranking
-from feedwright.operators.ordering import balanced_ranges, hot_group_ranges, in_batches, in_order, last_streak_rows
+from feedwright.operators.ordering import (
+    balanced_ranges,
+    hot_group_ranges,
+    in_batches,
+    in_order,
+    last_streak_rows,
+    whole_lists,
+)
 from feedwright.operators.skew import hot_key_slices
 from tests.compare import assert_same_rows
 from tests.inputs import rows_of
@@ -117,6 +124,13 @@ def test_batches_keep_the_order_and_only_the_last_is_short(spark):
         in_batches(ordered, ["key"], "id", 0)
 
 
+def test_a_hot_list_is_put_together_from_its_pieces_in_code_point_order(spark, as_if_large):
+    words = {"hot": ["", "it's", "ｚ", "🌹", "Z", *map(str, range(900))], "cold": ["b", "a"]}
+    rows = spark.createDataFrame([(key, word, 1) for key in words for word in words[key]], ["key", "word", "copies"])
+    lists = whole_lists(rows, "key", "word", "word", copies="sum")
+    assert rows_of(lists) == [(key, sorted(words[key]), len(words[key])) for key in ("cold", "hot")]
+
+
 def test_as_of_takes_the_latest_version_up_to_and_including_the_day(spark):
     versions = spark.createDataFrame(
         [("a", 2, "S1", 10), ("a", 2, "S2", 11), ("a", 5, "S1", None), ("a", 6, "S1", 12), (None, 1, "S1", 13)],
