@@ -104,16 +104,13 @@ class Run:
         """The table as earlier runs and stages left it; before any of them, as the storefront stored it."""
         self.draft.used.add(table.name)
         if table not in self._tables:
-            rows = self._settled.read(table, self.inputs)
-            if table in self._focus and not has_small_sources(rows):
-                rows = self._settled.read(table, self.inputs, self._focus[table])
-            self._tables[table] = rows
+            is_narrowed = table in self._focus and not has_small_sources(self._settled.census(table, self.inputs))
+            self._tables[table] = self._settled.read(table, self.inputs, self._focus[table] if is_narrowed else None)
         return self._tables[table]
 
     def census(self, table: Table, *columns: str) -> DataFrame:
         """Some columns of the table, read as cheaply as possible, for finding its hot keys."""
-        is_costly = self.has(table) and table not in self._focus
-        rows = self._settled.census(table) if is_costly else self.read(table)
+        rows = self.read(table) if table in self._focus else self._settled.census(table, self.inputs)
         return rows.select(*columns)
 
     def share(self, rows: DataFrame) -> DataFrame:

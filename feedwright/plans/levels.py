@@ -7,6 +7,7 @@ from feedwright.functions.text import is_blank, is_filled, to_number
 from feedwright.operators.dedupe import first_wins
 from feedwright.operators.keys import new_keys
 from feedwright.operators.lookup import lookup
+from feedwright.operators.sizing import measured
 from feedwright.operators.totals import summarise, tally
 from feedwright.sources.record_lists import LEVELS
 from feedwright.sources.responses import RECORD_ORDER, usable_responses
@@ -107,15 +108,15 @@ def group_counters(
     records: DataFrame, customer_groups: DataFrame, levels: DataFrame, level_groups: DataFrame
 ) -> DataFrame:
     """Per synced customer group, how many of its records are invalid, create a level or update one."""
-    valid = records.where("reason IS NULL").select(*LEVEL_PAIR, *RECORD_ORDER, "customer_group")
-    pair_firsts = first_wins(valid, LEVEL_PAIR, RECORD_ORDER)
+    parsed = measured(records.select(*LEVEL_PAIR, *RECORD_ORDER, "customer_group", "reason"))
+    pair_firsts = first_wins(parsed.where("reason IS NULL"), LEVEL_PAIR, RECORD_ORDER)
     created = with_is_new(pair_firsts, levels).where("is_new")
     group_firsts = first_wins(pair_firsts, ["group_type"], RECORD_ORDER)
     groups_created = group_firsts.join(level_groups, F.expr("group_type = group_name"), "left_anti")
     return tally(
         ["customer_group"],
         synced_groups(customer_groups),
-        records.selectExpr("customer_group", "1 AS total_records", "int(reason IS NOT NULL) AS count_invalid"),
+        parsed.selectExpr("customer_group", "1 AS total_records", "int(reason IS NOT NULL) AS count_invalid"),
         created.selectExpr("customer_group", "1 AS count_created"),
         groups_created.selectExpr("customer_group", "1 AS count_group_created"),
     ).selectExpr(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.naming import label
 from feedwright.functions.text import is_filled
 from feedwright.operators.dedupe import last_wins
+from feedwright.operators.sizing import measured
 from feedwright.operators.totals import summarise, union_all
 from feedwright.sources.record_lists import CONFIG_LISTS, CUSTOMER_CLASSES, ORDER_TYPES, PRICE_LEVELS, STORES
 from feedwright.sources.responses import usable_responses
@@ -26,19 +27,22 @@ def store_changes(responses: DataFrame, stores: DataFrame) -> DataFrame:
     response does not list it. A failed response is no snapshot and deletes nothing.
     """
     snapshots = usable_responses(responses, STORES).where(f"{STORES.key} IS NOT NULL")
-    fed = summarise(
-        STORES.unwrap(snapshots).where(is_filled("store_id")),
-        ["store_id"],
-        fed_name="min_by(store_name, struct(response_id, position))",
-        last_listed="max(response_id)",
+    # One null record more makes even an empty snapshot leave a trace, so the bodies need no second pass.
+    listed = measured(
+        summarise(
+            STORES.unwrap(snapshots.withColumn(STORES.key, F.expr(f"{STORES.key} || array(NULL)"))),
+            ["store_id"],
+            fed_name="min_by(store_name, struct(response_id, position))",
+            last_listed="max(response_id)",
+        )
     )
     is_deleted = "IF(last_snapshot IS NULL, was_deleted IS TRUE, NOT last_listed <=> last_snapshot)"
     fed_label = label("store_id", "fed_name")
     is_new = F.expr("is_stored IS NULL")
     return (
         stores.selectExpr("*", "true AS is_stored", "is_deleted AS was_deleted")
-        .join(fed, "store_id", "full")
-        .withColumn("last_snapshot", snapshots.agg(F.max("response_id")).scalar())
+        .join(listed.where(is_filled("store_id")), "store_id", "full")
+        .withColumn("last_snapshot", listed.agg(F.max("last_listed")).scalar())
         .withColumns(
             {
                 "change": F.when(is_new, "insert").otherwise("update"),

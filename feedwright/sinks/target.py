@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.operators.sizing import measured
 from feedwright.sinks.journal import EntryTakenError, Journal
 from feedwright.sinks.table import Table
 from feedwright.sources.inputs import Inputs
@@ -108,9 +109,9 @@ class Snapshot:
             return _matching(table.conform(table.seed(inputs)), only).drop(*table.note_types)
         return self._live_rows(table, only).drop("write_id", *table.note_types)
 
-    def census(self, table: Table) -> DataFrame:
-        """The table with its superseded rows left in: no join, and good enough for finding hot keys."""
-        return self._scan(table, _with_rows(self.tables.get(table.name, [])))
+    def census(self, table: Table, inputs: Inputs | None = None) -> DataFrame:
+        """The table with its superseded rows left in: no join, and good enough for finding sizes and hot keys."""
+        return self._scan(table, _with_rows(self.tables[table.name])) if self.has(table) else self.read(table, inputs)
 
     def changes(self, table: Table) -> DataFrame:
         """The rows that this version inserted into the table or updated in it, with their notes."""
@@ -147,6 +148,8 @@ class Snapshot:
         later = scan(superseding).withColumn("turn", turn)
         if "change" in table.note_types:
             later = later.where("change IS DISTINCT FROM 'insert'")
+        # The keys that hide rows are often few enough to broadcast even where their writes are large.
+        later = measured(later.selectExpr(*table.key, "turn"))
         same_key = " AND ".join(f"earlier.{name} = later.{name}" for name in table.key)
         is_hidden = F.expr(f"{same_key} AND earlier.turn < later.turn")
         surviving = earlier.alias("earlier").join(later.alias("later"), is_hidden, "left_anti")

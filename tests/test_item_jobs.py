@@ -7,6 +7,7 @@ import pytest
 
 from feedwright.jobs import items, legacy_items
 from feedwright.jobs.job import RunReport
+from feedwright.jobs.maintenance import compact_tables
 from feedwright.jobs.run import Options
 from feedwright.sinks import tables
 from feedwright.sinks.run_log import read_run_log
@@ -99,6 +100,14 @@ def test_the_run_is_logged_with_its_counters(synced):
     }
 
 
+def test_compaction_keeps_the_rows_and_leaves_one_folder(spark, synced, input_dir):
+    compacted = compact_tables(spark, input_dir, synced.snapshot.target.folder)
+    for table in (tables.ITEM_PRICE, tables.UOM_CONVERSION):
+        assert rows_of(compacted.table(table)) == rows_of(synced.table(table))
+        assert len(compacted.snapshot.tables[table.name]) == 1
+    assert compacted.snapshot.tables[tables.ITEM.name] == synced.snapshot.tables[tables.ITEM.name]
+
+
 def test_the_nightly_job_applies_only_runs_that_it_has_not_logged(spark, tmp_path, target_dir):
     folder = write_inputs(tmp_path / "in", item_feed=FEED, **STORED)
     assert items.nightly_item_sync(spark, folder, target_dir).counters["runs"] == 1
