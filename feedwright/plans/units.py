@@ -48,7 +48,7 @@ def conversion_rows(sources: DataFrame) -> DataFrame:
     base = "2 AS idx, stock_uom AS uom, 1D AS conversion_factor"
     conversions = (
         sources.withColumn("pack_size", to_number("mul_cant"))
-        .selectExpr("item_code", f"inline(array(struct({pack}), struct({base})))")
+        .selectExpr("item_code", "NULL AS created_in", f"inline(array(struct({pack}), struct({base})))")
         .where(f"idx = 1 OR upper(uom) <> '{PACK_UNIT}'")
     )
     return _as_item_children(conversions)
@@ -64,7 +64,8 @@ def pack_factor_changes(feed: DataFrame, conversions: DataFrame) -> DataFrame:
 
     An existing conversion follows the item's last pack size. A missing one is created by the first run that
     has a size above 1, with that run's last such size, and from the next run on it exists. One aggregation
-    finds both candidates, so the runs need not be replayed one by one.
+    finds both candidates, so the runs need not be replayed one by one. The row remembers the run that it was
+    ``created_in``, so that a rerun does not take that run for a later one.
     """
     sizes = (
         feed.where(is_filled("id_item"))
@@ -80,10 +81,13 @@ def pack_factor_changes(feed: DataFrame, conversions: DataFrame) -> DataFrame:
     )
     # Each item's pack conversion or, failing that, any other, along with the length of its list.
     stored = first_wins(conversions, ["item_code"], [f"NOT uom <=> '{PACK_UNIT}'", "idx"], length="max(idx)")
-    new_factor = "IF(has_pack OR latest.run > creating.run, latest.pack_size, creating.pack_size)"
+    new_factor = """CASE WHEN coalesce(latest.run > created_in, has_pack) THEN latest.pack_size
+                         WHEN has_pack THEN conversion_factor
+                         ELSE creating.pack_size END"""
     changes = (
         fed.join(stored, "item_code", "left")
         .withColumn("has_pack", F.expr(f"uom <=> '{PACK_UNIT}'"))
+        .withColumn("created_in", F.expr("IF(has_pack, created_in, creating.run)"))
         .withColumns(
             {
                 "change": F.expr("IF(has_pack, 'update', 'insert')"),

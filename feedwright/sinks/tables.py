@@ -23,9 +23,9 @@ _RUN = "run_date date, master_name string"
 _RECORD_PLACE = "struct<response_id bigint, position int>"
 
 
-def _item_children(entries: str, named_by: str) -> Callable[[Inputs], DataFrame]:
+def _item_children(entries: str, *further: str, named_by: str) -> Callable[[Inputs], DataFrame]:
     def seed(inputs: Inputs) -> DataFrame:
-        rows = child_rows(inputs.item_master, ["item_code", "'Item' AS parenttype"], entries)
+        rows = child_rows(inputs.item_master, ["item_code", "'Item' AS parenttype", *further], entries)
         if "parentfield" not in rows.columns:
             rows = rows.withColumn("parentfield", F.lit(entries))
         return rows.withColumn("row_name", row_name("item_code", named_by))
@@ -84,9 +84,9 @@ ITEM = Table(
 )
 UOM_CONVERSION = Table(
     "uom_conversion",
-    f"{_ITEM_CHILD}, uom string, conversion_factor double",
+    f"{_ITEM_CHILD}, uom string, conversion_factor double, created_in struct<{_RUN}>",
     key=("item_code", "idx"),
-    seed=_item_children("uoms", named_by="uom"),
+    seed=_item_children("uoms", "NULL AS created_in", named_by="uom"),
     audited=True,
     notes="change string, old_factor double",
 )

@@ -8,7 +8,7 @@ import pytest
 from feedwright import cli
 from feedwright.jobs.items import uom_sync
 from feedwright.registry import JOBS, QUERIES, STREAMS
-from tests.inputs import NOON, write_inputs
+from tests.inputs import NIGHT, NOON, write_inputs
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +42,29 @@ def test_run_prints_the_counters_and_table_reads_the_result(folders, target_dir,
     assert "kg" in shown and "inqt" not in shown
 
 
+def test_a_backlog_and_a_stream_share_a_target_that_can_then_be_exported(folders, target_dir, tmp_path, capsys):
+    assert cli.main(["backlog", *folders]) == 0
+    assert json.loads(capsys.readouterr().out)["night"] == NIGHT.isoformat()
+    assert cli.main(["stream", "item_description_stream", *folders]) == 0
+
+    assert cli.main(["export", *folders, "--version", "2", "--output", str(tmp_path / "next")]) == 0
+    documents = pq.read_table(tmp_path / "next" / "lookup_docs.parquet")
+    assert sorted(documents["doc_name"].to_pylist()) == ["BOX", "INQT", "KG"]
+
+    assert cli.main(["run", "compact_tables", *folders]) == 0
+    assert cli.main(["obsolete", "--target", target_dir, "--keep", "1"]) == 0
+    assert f"{target_dir}/tables/item/" in capsys.readouterr().out
+
+
+def test_a_query_runs_on_converted_pages(tmp_path, capsys):
+    page = tmp_path / "pages" / f"run_date={NIGHT}" / "master_name=S1" / "page=1"
+    page.mkdir(parents=True)
+    (page / "page.json").write_text(json.dumps({"ItemsInfo": [{"IdItem": "twice", "Price": 1}, {"IdItem": "twice"}]}))
+    assert cli.main(["convert", "item_feed", "--pages", str(tmp_path / "pages"), "--input", str(tmp_path / "in")]) == 0
+    assert cli.main(["query", "item_feed_conflicts", "--input", str(tmp_path / "in")]) == 0
+    assert "[price]" in capsys.readouterr().out
+
+
 def test_a_refused_start_has_its_own_exit_status(spark, folders, target_dir, capsys):
     def stop(_: str) -> None:
         raise InterruptedError

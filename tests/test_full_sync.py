@@ -58,6 +58,7 @@ def test_an_export_seeds_a_new_target_with_the_same_master_data(spark, synced, o
     # The stored tables have no place for these.
     unexported = {
         tables.PRICE_LIST: {"selling", "enabled"},
+        tables.UOM_CONVERSION: {"created_in"},
         tables.ITEM_ATTRIBUTE: {"row_name"},
         tables.ITEM_DEFAULT: {"row_name", "idx"},
         tables.ITEM_CLASS: {"sku_list", "id_level"},

@@ -139,6 +139,19 @@ def test_a_pack_factor_written_ahead_of_its_item_is_not_doubled(spark, input_dir
     ]
 
 
+def test_a_created_pack_factor_follows_later_runs_but_not_a_rerun_of_its_own(spark, tmp_path, target_dir):
+    folder = write_inputs(tmp_path / "in", item_feed=[{"id_item": "a", "mul_cant": size} for size in ("6", "1")])
+
+    def factors_after_sync() -> list[tuple]:
+        report = items.pack_factor_upsert(spark, folder, target_dir)
+        return rows_of(report.table(tables.UOM_CONVERSION), "conversion_factor")
+
+    assert factors_after_sync() == [(6,)]
+    assert factors_after_sync() == [(6,)]
+    land(folder, "item_feed", [{"feed_seq": 3, "master_name": "S2", "id_item": "a", "mul_cant": "0.5"}])
+    assert factors_after_sync() == [(0.5,)]
+
+
 def test_the_older_feed_creates_all_that_a_company_item_needs(spark, tmp_path, target_dir):
     records = [
         {"IdArticulo": "new", "Clase": "Roses", "Bodega": "North", "Precio": 0, "MulCant": 6, "UndBase": "kg"}
