@@ -85,5 +85,5 @@ class Restaurants:
         slack = np.exp(low)
         mean = -odds * np.expm1(self.discount * low) / self.discount
         variance_lost = customers * slack / (1 - self.discount * (1 - slack))
-        trials = np.ceil(mean / (variance_lost / mean).clip(1e-6, 1))
-        return np.minimum(1 + random.binomial(trials.astype(np.int64), mean / trials), customers)
+        trials = np.round(mean / (variance_lost / mean).clip(1e-6, 1)).clip(1).astype(np.int64)
+        return np.minimum(1 + random.binomial(trials, np.minimum(mean / trials, 1)), customers)
