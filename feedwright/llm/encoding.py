@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -101,14 +102,22 @@ class ByteLevelEncoder(Encoder):
             self._pieces = self._pieces[: MAX_REMEMBERED_PIECES // 2]
             self._piece_offsets = self._piece_offsets[: len(self._pieces) + 1]
             self._piece_ids = self._piece_ids[: self._piece_offsets[-1]]
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces, new = coded.dictionary, coded.dictionary[known:]
-        ids = np.array(self._encode_each(new.cast(pa.large_string())), np.uint32)
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), np.cumsum(byte_lengths(new)))
+        coded = pieces.dictionary_encode()
+        # Probing the batch's few pieces with the many remembered ones keeps the hash table small.
+        in_batch = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
+        numbers, remembered = np.full(len(coded.dictionary), -1), np.flatnonzero(in_batch >= 0)
+        numbers[in_batch[remembered]] = remembered
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._pieces) + np.arange(len(new))
+        self._remember(coded.dictionary.take(new))
+        return numbers[coded.indices.to_numpy()]
+
+    def _remember(self, pieces: pa.Array) -> None:
+        ids = np.array(self._encode_each(pieces.cast(pa.large_string())), np.uint32)
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), np.cumsum(byte_lengths(pieces)))
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
         self._piece_offsets = np.concatenate([self._piece_offsets, len(self._piece_ids) + ends])
         self._piece_ids = np.concatenate([self._piece_ids, ids])
-        return coded.indices.to_numpy()[known:]
 
     def _encode_each(self, pieces: pa.Array) -> list[int]:
         texts, ids = pieces.to_numpy(zero_copy_only=False).tolist(), []

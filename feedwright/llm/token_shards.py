@@ -21,10 +21,12 @@ from feedwright.llm.arrays import as_binary, as_lists, bounded_slices, offsets_o
 from feedwright.llm.encoding import encoder_for, shipped_tokenizer
 from feedwright.llm.frames import identified_texts
 from feedwright.llm.wavelet import BitPlane, WaveletMatrix
+from feedwright.session import shuffle_partitions
 
 SHARD = """offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths array<bigint>,
     planes array<binary>, ranks array<binary>"""
 PART = "part int, part_start bigint"
+INPUT_BYTES_PER_PART = 40 << 20
 POSITIONS_PER_STEP = 1 << 16
 
 Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -69,11 +71,13 @@ def write_token_shards(
             offset += len(ids)
 
     order = ["doc_id", F.xxhash64("text")]
-    ordered = identified_texts(documents).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = identified_texts(documents).repartitionByRange(
+        _part_count(documents), *order
+    ).sortWithinPartitions(*order)
     shards = ordered.mapInArrow(build, SHARD).withColumn("part", F.spark_partition_id())
     shards.write.options(maxRecordsPerFile=1, compression="zstd").parquet(f"{folder}/shards")
 
-    # There is one row per shuffle partition, however large the corpus is.
+    # There is at most one row per shuffle partition, however large the corpus is.
     parts = _read_shards(documents.sparkSession, folder).groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     parts.selectExpr("part", "sum(tokens) OVER (ORDER BY part) - tokens AS part_start").write.parquet(f"{folder}/parts")
     return TokenShards(documents.sparkSession, folder)
@@ -156,6 +160,14 @@ class _Shard:
         return cls(row["start"].as_py(), row["doc_ids"].values.to_numpy(), doc_offsets, matrix)
 
 
+def _part_count(documents: DataFrame) -> int:
+    """A task encodes each of its distinct words once, so tasks get plenty of text as long as all cores stay busy."""
+    spark, input_bytes = documents.sparkSession, documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return min(
+        max(input_bytes // INPUT_BYTES_PER_PART, spark.sparkContext.defaultParallelism), shuffle_partitions(spark)
+    )
+
+
 def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{SHARD}, part int").parquet(f"{folder}/shards")
 
