@@ -20,6 +20,17 @@ def identified_texts(documents: DataFrame, *others: str) -> DataFrame:
     return texts.where("doc_id IS NOT NULL")
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[None]:
     """A block of several written steps, whose disk use does not add up.
@@ -27,13 +38,8 @@ def working_tables(spark: SparkSession) -> Iterator[None]:
     The shuffle files of a step go as soon as it is written, and the tables of ``written_out`` go at the end of
     the block. Pass the block's result through ``lasting``.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        with scratch_scope(spark):
-            yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    with setting(spark, SHUFFLE_CLEANUP, "true"), scratch_scope(spark):
+        yield
 
 
 def lasting(rows: DataFrame, label: str) -> DataFrame:

@@ -19,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.llm.frames import identified_texts, lasting, working_tables
+from feedwright.llm.frames import identified_texts, lasting, setting, working_tables
 from feedwright.operators.lookup import lookup
 from feedwright.scratch import written_out
 
@@ -105,7 +105,7 @@ class Sanitisation:
             holders = written_out(_distinct_holders(self._texts), "holders")
             mentions = written_out(_mentions(holders), "mentions")
             surroundings = _surroundings(mentions, context_chars)
-            near = written_out(_terms_near_entities(holders, surroundings, context_chars), "near-terms")
+            near = _terms_near_entities(holders, surroundings, context_chars)
             disclosures = _disclosures(self._texts, mentions, near, min_texts, generalise)
             self.disclosures = lasting(disclosures.where(F.col("disclosure") > max_disclosure), "disclosures")
             replacements = written_out(_replacements(near, self.disclosures, generalise), "replacements")
@@ -196,8 +196,11 @@ def _beside_mentions(terms: DataFrame, surroundings: DataFrame, reach: int) -> D
 
 
 def _terms_near_entities(holders: DataFrame, surroundings: DataFrame, reach: int) -> DataFrame:
-    near = _beside_mentions(_terms(holders), surroundings, reach).where(F.col("distance").between(0, reach))
-    return near.select("text_key", "copies", "entity", "term").distinct()
+    # The terms are partitioned by text already. With the mentions partitioned alike, the join moves no term.
+    with setting(holders.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        beside = _beside_mentions(_terms(holders), surroundings.repartition("text_key"), reach)
+        near = beside.where(F.col("distance").between(0, reach)).select("text_key", "copies", "entity", "term")
+        return written_out(near.distinct(), "near-terms")
 
 
 def _disclosures(
