@@ -80,4 +80,7 @@ def bounded_slices(sizes: np.ndarray, limit: int = TEXT_BYTES_PER_STEP) -> Itera
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_PER_STEP) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``limit`` bytes of ``text``, which bounds a task's working memory."""
     for batch in batches:
-        yield from (batch[rows] for rows in bounded_slices(byte_lengths(batch["text"]), limit))
+        for rows in bounded_slices(byte_lengths(batch["text"]), limit):
+            yield batch[rows]
+            # Arrow would otherwise keep all that it has freed, in a worker process that outlives the task.
+            pa.default_memory_pool().release_unused()

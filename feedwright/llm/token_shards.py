@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedwright.llm.arrays import as_binary, as_lists, bounded_slices, offsets_of, small_batches
 from feedwright.llm.encoding import encoder_for, shipped_tokenizer
-from feedwright.llm.frames import identified_texts
+from feedwright.llm.frames import identified_texts, setting
 from feedwright.llm.wavelet import BitPlane, WaveletMatrix
 from feedwright.session import shuffle_partitions
 
@@ -27,6 +27,7 @@ SHARD = """offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths ar
     planes array<binary>, ranks array<binary>"""
 PART = "part int, part_start bigint"
 INPUT_BYTES_PER_PART = 40 << 20
+TEXT_BYTES_PER_BATCH = 3 << 20
 POSITIONS_PER_STEP = 1 << 16
 
 Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -75,7 +76,8 @@ def write_token_shards(
         _part_count(documents), *order
     ).sortWithinPartitions(*order)
     shards = ordered.mapInArrow(build, SHARD).withColumn("part", F.spark_partition_id())
-    shards.write.options(maxRecordsPerFile=1, compression="zstd").parquet(f"{folder}/shards")
+    with setting(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES_PER_BATCH)):
+        shards.write.options(maxRecordsPerFile=1, compression="zstd").parquet(f"{folder}/shards")
 
     # There is at most one row per shuffle partition, however large the corpus is.
     parts = _read_shards(documents.sparkSession, folder).groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
@@ -97,13 +99,15 @@ class TokenShards:
         """``doc_id``, ``start``, ``n_tokens`` and ``ids``: an array or, if ``packed``, little-endian 32-bit words."""
 
         def decode(shard: _Shard) -> Iterator[dict]:
-            ids, lengths = shard.matrix.values(), np.diff(shard.doc_offsets)
-            if packed:
-                ids = as_binary(ids.astype("<u4"), 4 * shard.doc_offsets).cast(pa.binary())
-            else:
-                ids = as_lists(ids.astype(np.int32), lengths)
-            starts = shard.start + shard.doc_offsets[:-1]
-            yield {"doc_id": shard.doc_ids, "start": starts, "n_tokens": lengths, "ids": ids}
+            values, lengths = shard.matrix.values(), np.diff(shard.doc_offsets)
+            for rows in bounded_slices(lengths, POSITIONS_PER_STEP):
+                ids = values[shard.doc_offsets[rows.start] : shard.doc_offsets[rows.stop]]
+                if packed:
+                    ids = as_binary(ids.astype("<u4"), 4 * offsets_of(lengths[rows])).cast(pa.binary())
+                else:
+                    ids = as_lists(ids.astype(np.int32), lengths[rows])
+                starts = shard.start + shard.doc_offsets[rows]
+                yield {"doc_id": shard.doc_ids[rows], "start": starts, "n_tokens": lengths[rows], "ids": ids}
 
         schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
         return _ask_each(self._shards, decode, schema)

@@ -5,6 +5,7 @@ further plane holds the next bit, after the values have been stably reordered so
 before come first. A position is followed from plane to plane by counting bits.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,7 @@ import numpy as np
 BLOCK_BITS = 512
 BLOCK_WORDS = BLOCK_BITS // 64
 SELECTS_PER_STEP = 8192
+VALUES_PER_STEP = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -85,16 +87,20 @@ class WaveletMatrix:
         for shift in reversed(range(largest.bit_length())):
             bits = values & (1 << shift) != 0
             planes.append(BitPlane.of(bits))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
+            reordered = np.empty_like(values)
+            for step, chosen, destination in _moves(bits, planes[-1].zeros):
+                reordered[destination] = values[step].take(chosen)
+            values = reordered
         return cls(planes)
 
     def values(self) -> np.ndarray:
         """The whole sequence, by undoing the reorderings from the last plane to the first."""
         values = np.zeros(self.planes[0].length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, reordered, values = plane.bits(), values, np.empty_like(values)
-            values[np.flatnonzero(~bits)] = reordered[: plane.zeros]
-            values[np.flatnonzero(bits)] = reordered[plane.zeros :] | (1 << shift)
+            reordered, values = values, np.empty_like(values)
+            reordered[plane.zeros :] |= 1 << shift
+            for step, chosen, origin in _moves(plane.bits(), plane.zeros):
+                values[step][chosen] = reordered[origin]
         return values
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -128,3 +134,13 @@ class WaveletMatrix:
         for level, plane in enumerate(self.planes, start=1):
             bounds = plane.follow(value >> (len(self.planes) - level) & 1, bounds)
         return range(*bounds)
+
+
+def _moves(bits: np.ndarray, zeros: int) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """A plane's reordering in steps that fit the cache: a stretch, some positions in it, and where those go."""
+    filled = [0, zeros]
+    for start in range(0, len(bits), VALUES_PER_STEP):
+        step = slice(start, start + VALUES_PER_STEP)
+        for bit, chosen in enumerate(map(np.flatnonzero, (~bits[step], bits[step]))):
+            yield step, chosen, slice(filled[bit], filled[bit] + len(chosen))
+            filled[bit] += len(chosen)
