@@ -2,14 +2,14 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import is_blank
 
-# The model has one weight per class and word, and every task gets a copy. The vocabulary is sized to fit.
+# Every task gets a copy of the model. Words are hashed into as many buckets as fit, so that none is left out.
 MAX_WEIGHTS = 4_000_000
 # Items whose code has a SHA-1 that starts with one of these digits are held out: 3 in 16.
 TEST_DIGITS = ("0", "1", "2")
@@ -20,8 +20,7 @@ def examples(items: DataFrame) -> DataFrame:
     is_held_out = F.expr("left(sha1(item_code), 1)").isin(*TEST_DIGITS)
     split = F.when(is_blank("item_class"), "unlabelled").when(is_held_out, "test").otherwise("train")
     text = "lower(concat_ws(' ', item_name, short_description, full_description))"
-    # Every item has the empty word, so that there is a vocabulary even if no item has a text.
-    words = F.expr(rf"array_append(regexp_extract_all({text}, r'[\p{{L}}\p{{N}}]+', 0), '')")
+    words = F.expr(rf"regexp_extract_all({text}, r'[\p{{L}}\p{{N}}]+', 0)")
     return items.select("item_code", "item_class", split.alias("split_name"), words.alias("words"))
 
 
@@ -33,8 +32,7 @@ def train(training: DataFrame) -> PipelineModel:
     """
     indexer = StringIndexer(inputCol="item_class", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     classes = indexer.labels
-    vocabulary_size = max(MAX_WEIGHTS // len(classes), 1)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size).fit(training)
+    vectorizer = HashingTF(inputCol="words", outputCol="features", numFeatures=max(MAX_WEIGHTS // len(classes), 1))
     bayes = NaiveBayes(modelType="complement").fit(vectorizer.transform(indexer.transform(training)))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)
     return PipelineModel([vectorizer, bayes, namer])

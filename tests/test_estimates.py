@@ -117,3 +117,12 @@ def test_predictions_without_texts_or_anything_to_learn_from(spark, tmp_path, it
     stored = [{"item_code": code, "item_class": item_class} for code in "ABC"]
     predictions = item_class_prediction(spark, write_inputs(tmp_path, item_master=stored))
     assert rows_of(predictions, "predicted_class", "confidence") == [prediction] * 3
+
+
+def test_a_rare_word_counts_however_small_the_model_must_be(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedwright.plans.class_model.MAX_WEIGHTS", 2 * 64)
+    common = " ".join(f"word{number}" for number in range(100))
+    names = {f"{name}{number}": name for name in ("rose", "vase") for number in range(16)}
+    stored = [{"item_code": code, "item_class": name, "item_name": f"{common} {name}"} for code, name in names.items()]
+    predictions = item_class_prediction(spark, write_inputs(tmp_path, item_master=stored))
+    assert dict(rows_of(predictions, "item_code", "predicted_class")) == names
