@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"""
@@ -11,28 +12,35 @@ def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> Data
     """Add ``<name>_is_object``, and the struct ``name`` with the declared ``fields`` of the column ``text``.
 
     ``from_json`` alone overlooks anything after the first value, and reports a member of an unexpected type
-    just as it reports broken syntax. So the text is parsed inside a wrapper that only closes after exactly
-    one value, and the rare text that is reported gets a second parse that looks at nothing but its syntax.
-    A member of an unexpected type is null.
+    just as it reports broken syntax. So the text is parsed as the first entry of a list whose second entry is
+    a seal: the text's own hash, which the text cannot forge. The rare text that is reported gets a second parse
+    that looks at nothing but its syntax. A member of an unexpected type is null.
     """
     # The generator keeps the optimiser from copying the parse into every filter on its result.
     parsed = rows.withColumn("_parsed", F.expr(f"explode(array({_parse(text, fields)}))"))
-    has_sound_syntax = f"exists(array({_parse(text, '')}), bare -> {_is_one_object('bare')})"
-    is_object = f"coalesce({_is_one_object('_parsed')} OR {has_sound_syntax}, false)"
+    has_sound_syntax = f"exists(array({_parse(text, '')}), bare -> {_is_one_object('bare', text)})"
+    is_object = f"coalesce({_is_one_object('_parsed', text)} OR {has_sound_syntax}, false)"
+    members = StructType.fromDDL(fields).names if fields else []
+    unsealed = ", ".join(f"'{member}', get(_parsed.wrapped, 0).`{member}`" for member in members)
     return (
         parsed.withColumn(f"{name}_is_object", F.expr(is_object))
-        .withColumn(name, F.expr(f"IF({name}_is_object, get(_parsed.wrapped, 0), NULL)"))
+        .withColumn(name, F.expr(f"IF({name}_is_object, named_struct({unsealed}), NULL)"))
         .drop("_parsed")
     )
 
 
 def _parse(text: str, fields: str) -> str:
-    wrapper = f"""concat('{{"wrapped":[', {text}, '],"closed":true}}')"""
-    return f"from_json({wrapper}, 'wrapped array<struct<{fields}>>, closed boolean, corrupt string', {_STRICT})"
+    wrapper = f"""concat('{{"wrapped":[', {text}, ',{{"_seal":"', {_seal(text)}, '"}}]}}')"""
+    entry = ", ".join(filter(None, [fields, "_seal string"]))
+    return f"from_json({wrapper}, 'wrapped array<struct<{entry}>>, corrupt string', {_STRICT})"
 
 
-def _is_one_object(parsed: str) -> str:
+def _seal(text: str) -> str:
+    return f"string(xxhash64({text}))"
+
+
+def _is_one_object(parsed: str, text: str) -> str:
     return (
-        f"({parsed}.corrupt IS NULL AND {parsed}.closed "
-        f"AND size({parsed}.wrapped) = 1 AND get({parsed}.wrapped, 0) IS NOT NULL)"
+        f"({parsed}.corrupt IS NULL AND size({parsed}.wrapped) = 2 "
+        f"AND get({parsed}.wrapped, 0) IS NOT NULL AND get({parsed}.wrapped, 1)._seal = {_seal(text)})"
     )
