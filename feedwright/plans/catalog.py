@@ -1,13 +1,13 @@
 """The catalogue that the storefront sells from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.plans.prices import current_rates
 from feedwright.plans.stock import with_stock
 from feedwright.plans.units import pack_conversions
 
-MAX_FOLDER_NAME = 64
+MAX_READABLE_NAME = 64
 
 
 def sellable_items(items: DataFrame, conversions: DataFrame, prices: DataFrame, stock: DataFrame) -> DataFrame:
@@ -22,5 +22,16 @@ def sellable_items(items: DataFrame, conversions: DataFrame, prices: DataFrame,
         .join(packs, "item_code", "left")
         .selectExpr("item_code", "item_name", "item_group", "coalesce(conversion_factor, 1D) AS pack_factor")
     )
-    folder = F.expr(f"left(regexp_replace(price_list, '[^A-Za-z0-9-]', '_'), {MAX_FOLDER_NAME})")
-    return with_stock(enabled, stock).join(current_rates(prices), "item_code").withColumn("list_folder", folder)
+    priced = with_stock(enabled, stock).join(current_rates(prices), "item_code")
+    return priced.withColumn("list_folder", list_folder(F.col("price_list")))
+
+
+def list_folder(price_list: Column) -> Column:
+    """The folder of a list: a readable form of its name, and a hash that tells similar names apart."""
+    readable = F.substring(F.regexp_replace(price_list, "[^A-Za-z0-9-]", "_"), 1, MAX_READABLE_NAME)
+    return F.concat(readable, F.lit("-"), F.hex(F.xxhash64(price_list)))
+
+
+def one_list(catalog: DataFrame, price_list: str) -> DataFrame:
+    """The published catalogue of one price list, read from that list's folder alone."""
+    return catalog.where((F.col("list_folder") == list_folder(F.lit(price_list))) & (F.col("price_list") == price_list))
