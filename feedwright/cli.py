@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright.jobs.backlog import item_backlog
 from feedwright.jobs.export import export_master_data
 from feedwright.jobs.ingest import convert_pages
+from feedwright.jobs.quotes import quote_orders
 from feedwright.jobs.run import Options
 from feedwright.registry import JOBS, QUERIES, STREAMS
 from feedwright.session import build_session
@@ -90,9 +91,16 @@ def _convert(args: argparse.Namespace) -> None:
 
 
 def _export(args: argparse.Namespace) -> None:
-    """Write the synced master data in the layout of the stored tables."""
+    """Export the synced master data in the layout of the stored tables, and print the new export's folder."""
     spark = _spark(args)
-    export_master_data(Target(spark, args.target).snapshot(args.version), Inputs(spark, args.input), args.output)
+    print(export_master_data(Target(spark, args.target).snapshot(args.version), Inputs(spark, args.input), args.output))
+
+
+def _quote(args: argparse.Namespace) -> None:
+    """Check, price and stock the input folder's order lines against the published master data."""
+    inputs = Inputs(_spark(args), args.input)
+    snapshot = Target(inputs.spark, args.target).snapshot(args.version)
+    _deliver(quote_orders(snapshot, inputs, inputs.order_lines), args.output)
 
 
 def _obsolete(args: argparse.Namespace) -> None:
@@ -140,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     log = add(_log, "target")
     convert = add(_convert, "pages", "input", names=PAGED_FEEDS)
     export = add(_export, "input", "target", "output")
+    quote = add(_quote, "input", "target")
     obsolete = add(_obsolete, "target")
 
     for command in (run, backlog, stream, convert):
@@ -147,9 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, backlog):
         command.add_argument("--run-at", type=datetime.fromisoformat, help="the run timestamp, by default now")
         command.add_argument("--restart", action="store_true", help="take over from a run that has stopped")
-    for command in (query, table, log):
+    for command in (query, table, log, quote):
         command.add_argument("--output", help="write all rows to this new folder instead of showing the first ones")
-    for command in (table, export):
+    for command in (table, export, quote):
         command.add_argument("--version", type=int, help="an earlier version of the target")
     table.add_argument("--where", default="true", help="an SQL condition that the rows must meet")
     table.add_argument("--select", nargs="+", default=["*"], help="the columns or SQL expressions to return")
@@ -162,6 +171,9 @@ def _add_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--setup", help="use only the feed rows of this setup")
     command.add_argument("--since", type=date.fromisoformat, help="the first night of the nightly feeds to use")
     command.add_argument("--until", type=date.fromisoformat, help="the last night of the nightly feeds to use")
+    command.add_argument("--landed-before", type=datetime.fromisoformat, help="leave out what has landed since")
+    command.add_argument("--pages-dir", help="ingest the JSON files in <folder>/<feed> instead of feed_pages")
+    command.add_argument("--from-pages", action="store_true", help="sync customers or methods from ingested pages")
     command.add_argument("--user", help="the owner of inserted rows")
     command.add_argument("--address-suffix", help="how the names of generated addresses end")
     command.add_argument("--contact-suffix", help="how the names of generated contacts end")

@@ -16,6 +16,10 @@ class FileSystem:
         """Whether the path exists and is not a folder."""
         return self._files.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def read_bytes(self, path: str) -> bytes:
         """The content of a small file."""
         with closing(self._files.open(self._path(path))) as stream:

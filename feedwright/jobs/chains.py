@@ -24,6 +24,15 @@ catalog_class_refresh = chain(
     class_sync,
 )
 
+order_data_refresh = chain(
+    "order_data_refresh",
+    "Sync items, customers, discount levels and stock: all that quoting an order needs.",
+    item_sync,
+    customer_sync,
+    level_sync,
+    stock_level_sync,
+)
+
 full_master_sync = chain(
     "full_master_sync",
     "Run every sync in the order of their dependencies, and publish all master data together.",

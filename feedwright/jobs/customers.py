@@ -5,28 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feedwright.jobs.job import job
+from feedwright.jobs.pages import feed_table
 from feedwright.jobs.run import Run
+from feedwright.operators.dedupe import rows_at
+from feedwright.operators.merge import outranking
 from feedwright.plans import customers
 from feedwright.sinks import tables
 from feedwright.sinks.table import Table
 from feedwright.sources.responses import RECORD_ORDER
 from feedwright.sources.schemas import FEED_ORDER
 
+# The tables whose rows a customer's source row makes, each keyed first by the customer's number.
+_CUSTOMER_DETAILS = (tables.ADDRESS, tables.CONTACT, tables.CONTACT_EMAIL, tables.LINK)
+
 
 @job
 def customer_sync(run: Run) -> None:
     """Insert the feed's new customers with their groups, addresses, contacts, contact emails and links."""
-    feed = run.inputs.customer_feed
-    _insert_customers(run, feed, FEED_ORDER, tables.CUSTOMER_QUARANTINE)
+    feed = feed_table(run, "customer_feed")
+    _insert_customers(run, feed, FEED_ORDER)
+    run.quarantine(tables.CUSTOMER_QUARANTINE, customers.rejected_rows(feed, run.read(tables.CUSTOMER)))
     add_customer_groups(run, feed, is_sync=True)
 
 
 @job
 def legacy_customer_sync(run: Run) -> None:
     """Insert the new customers of the older per-company feed. Its new groups get no discount levels."""
-    records = run.share(customers.legacy_customer_records(run.inputs.erp_responses))
-    _insert_customers(run, records, RECORD_ORDER, tables.LEGACY_CUSTOMER_QUARANTINE)
-    add_customer_groups(run, records, is_sync=False)
+    _insert_customers(run, checked_legacy_records(run, run.inputs.erp_responses), RECORD_ORDER)
 
 
 @job
@@ -62,6 +67,37 @@ def customer_rejects(run: Run) -> None:
     run.quarantine(tables.CUSTOMER_QUARANTINE, refused.unionByName(repeated))
 
 
+def checked_legacy_records(run: Run, responses: DataFrame) -> DataFrame:
+    """The older feed's records, after adding their groups and quarantining all without a number or a name."""
+    records = run.share(customers.legacy_customer_records(responses))
+    run.quarantine(tables.LEGACY_CUSTOMER_QUARANTINE, customers.unnamed_rows(records))
+    add_customer_groups(run, records, is_sync=False)
+    return records
+
+
+def foreign_customers(run: Run, origins: Table) -> DataFrame:
+    """The stored customers that the feed behind ``origins`` has not made."""
+    return run.read(tables.CUSTOMER).select("customer_number").join(run.read(origins), "customer_number", "left_anti")
+
+
+def merge_customers(run: Run, feed: DataFrame, order: Sequence[str], origins: Table) -> None:
+    """Insert new customers from a part of their feed, and make one anew if this part has an earlier row for them.
+
+    ``origins`` keeps the position of the row that each of the feed's own customers was made from.
+    """
+    candidates = customers.new_customer_positions(feed, foreign_customers(run, origins), order)
+    earliest = run.share(outranking(candidates, run.read(origins), ["customer_number"], order, lowest_wins=True))
+    run.upsert(origins, earliest, customer_add="count_if(NOT displaces)", customer_remade="count_if(displaces)")
+    sources = run.share(rows_at(feed, earliest, order))
+    run.upsert(tables.CUSTOMER, customers.customer_rows(sources))
+
+    remade = earliest.where("displaces").select("customer_number")
+    if run.has(origins) and not remade.isEmpty():
+        for table in _CUSTOMER_DETAILS:
+            run.delete(table, run.read(table).join(remade.toDF(table.key[0]), table.key[0], "left_semi"))
+    _write_details(run, sources)
+
+
 def add_customer_groups(run: Run, feed: DataFrame, *, is_sync: bool) -> None:
     """Append the feed's missing customer groups."""
     missing = customers.new_customer_groups(feed, run.read(tables.CUSTOMER_GROUP), is_sync=is_sync)
@@ -94,11 +130,10 @@ def _new_customers(run: Run, *fields: str) -> DataFrame:
     return customers.new_customer_sources(feed, run.read(tables.CUSTOMER))
 
 
-def _insert_customers(run: Run, feed: DataFrame, order: Sequence[str], quarantine: Table) -> None:
+def _insert_customers(run: Run, feed: DataFrame, order: Sequence[str]) -> None:
     stored = run.read(tables.CUSTOMER)
     sources = run.share(customers.new_customer_sources(feed, stored, order))
     run.insert(tables.CUSTOMER, customers.customer_rows(sources), customer_add="count(*)")
-    run.quarantine(quarantine, customers.rejected_rows(feed, stored, order))
     run.count(
         customers.number_census(feed, stored),
         customer_total="sum(rows)",
@@ -106,6 +141,10 @@ def _insert_customers(run: Run, feed: DataFrame, order: Sequence[str], quarantin
         customer_repeat="sum(rows - 1)",
         customer_invalid="sum(IF(is_new, rows - named, int(customer_number = '')))",
     )
+    _write_details(run, sources)
+
+
+def _write_details(run: Run, sources: DataFrame) -> None:
     write_addresses(run, sources)
     write_contacts(run, sources)
     write_links(run, sources)

@@ -11,7 +11,12 @@ from feedwright.sinks import tables
 @job
 def level_sync(run: Run) -> None:
     """Upsert the discount levels fetched for each synced customer group, and add the missing level groups."""
-    records = run.share(levels.level_records(run.inputs.erp_responses, run.read(tables.CUSTOMER_GROUP)))
+    apply_levels(run, run.inputs.erp_responses)
+
+
+def apply_levels(run: Run, responses: DataFrame) -> None:
+    """The level sync over some responses."""
+    records = run.share(levels.level_records(responses, run.read(tables.CUSTOMER_GROUP)))
     fed = levels.fed_levels(records)
     upsert_levels(run, fed)
     quarantine_level_records(run, records)

@@ -1,12 +1,15 @@
 """Put a target's master data back into the storefront's own layout, with child rows nested in their parents."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.operators.children import with_child_list
 from feedwright.operators.totals import union_all
 from feedwright.sinks import tables
+from feedwright.sinks.journal import Journal
 from feedwright.sinks.table import Documents, Table
 from feedwright.sinks.target import Snapshot
 from feedwright.sources.inputs import Inputs
@@ -28,13 +31,34 @@ _CHILD_LISTS = {
     tables.SHIPPING_TYPE: {"weekly_schedule": tables.WEEKLY_SCHEDULE},
 }
 STORED_TABLES = (*_ORIGINS, "lookup_docs")
+# The stored tables have no place for these, or for some of their fields, so they are exported as they are.
+FURTHER_TABLES = (
+    tables.ADDRESS, tables.CONTACT, tables.CONTACT_EMAIL, tables.LINK, tables.ITEM_CLASS, tables.PRICE_LIST
+)
+
+
+def export_master_data(snapshot: Snapshot, inputs: Inputs, output_dir: str) -> str:
+    """Export all master data as of one version, and return the folder that holds it in the layout of an input folder.
+
+    Each export gets a new folder in ``output_dir``, and becomes the ``current_export`` once all of it is written.
+    """
+    name = f"export-{uuid.uuid4().hex}"
+    output = Inputs(inputs.spark, f"{output_dir}/{name}")
+    for stored in STORED_TABLES:
+        stored_table(snapshot, inputs, stored).write.parquet(output.path_of(stored))
+    for table in FURTHER_TABLES:
+        snapshot.read(table, inputs).write.parquet(output.path_of(table.name))
+    exports = Journal(inputs.spark, f"{output_dir}/versions")
+    exports.write(exports.last_number() + 1, {"folder": name, "target_version": snapshot.version})
+    return output.folder
 
 
-def export_master_data(snapshot: Snapshot, inputs: Inputs, output_dir: str) -> None:
-    """Write all stored tables as of one version to a folder that has none yet, such as the next input folder."""
-    output = Inputs(inputs.spark, output_dir)
-    for name in STORED_TABLES:
-        stored_table(snapshot, inputs, name).write.parquet(output.path_of(name))
+def current_export(spark: SparkSession, output_dir: str) -> str:
+    """The folder of the newest complete export."""
+    exports = Journal(spark, f"{output_dir}/versions")
+    if not (newest := exports.last_number()):
+        raise LookupError(f"{output_dir} holds no export yet.")
+    return f"{output_dir}/{exports.read(newest)['folder']}"
 
 
 def stored_table(snapshot: Snapshot, inputs: Inputs, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The jobs that land what the ERP sent: raw JSON goes in, and typed, ordered tables come out."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,6 +9,7 @@ from feedwright.jobs.job import job
 from feedwright.jobs.run import Options, Run
 from feedwright.plans import prices, snapshots
 from feedwright.sinks import tables
+from feedwright.sinks.table import Table
 from feedwright.sources import pages, responses
 from feedwright.sources.inputs import Inputs
 from feedwright.sources.record_lists import ITEMS, PAGED_FEEDS, RESPONSE_LISTS
@@ -21,8 +22,8 @@ def item_feed_file_ingest(run: Run) -> None:
     records = pages.read_pages(run.inputs, ITEMS).withColumn("reason", prices.reject_reason())
     typed = {name: to_number(name) for name in snapshots.NUMERIC_FIELDS}
     accepted, rejected = records.where("reason IS NULL"), records.where("reason IS NOT NULL")
-    run.insert_missing(tables.ITEM_RECORD, accepted.withColumns(typed), records_added="count(*)")
-    run.quarantine(tables.ITEM_RECORD_QUARANTINE, rejected)
+    _merge_numbered(run, tables.ITEM_RECORD, accepted.withColumns(typed), "records_added")
+    _merge_numbered(run, tables.ITEM_RECORD_QUARANTINE, rejected, "rows_quarantined")
 
 
 @job
@@ -50,3 +51,10 @@ def convert_pages(spark: SparkSession, feed: str, pages_dir: str, input_dir: str
     records = pages.read_pages(options.inputs(spark, pages_dir), PAGED_FEEDS[feed])
     columns = StructType.fromDDL(Inputs.schema_of(feed)).names
     records.select(*columns).write.parquet(Inputs(spark, input_dir).path_of(feed))
+
+
+def _merge_numbered(run: Run, table: Table, records: DataFrame, counter: str) -> None:
+    """Write the records that are new, and those whose number a late page has moved."""
+    stored = run.read(table).selectExpr(*table.key, "record_no AS stored_no")
+    changed = records.join(stored, list(table.key), "left").where("NOT record_no <=> stored_no")
+    run.upsert(table, changed, **{counter: "count_if(stored_no IS NULL)"})

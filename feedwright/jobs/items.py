@@ -1,16 +1,27 @@
 """The jobs on the nightly item feed, and the steps that they share with the older feed and the streams."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.jobs.job import job
 from feedwright.jobs.run import Run
+from feedwright.operators.dedupe import first_wins
 from feedwright.operators.lookup import lookup
+from feedwright.operators.merge import outranking
 from feedwright.plans import attributes, item_runs, items, price_lists, prices, units
 from feedwright.sinks import tables
-from feedwright.sources.schemas import FEED_ORDER, RUN
+from feedwright.sinks.table import Table
+from feedwright.sources.schemas import FEED_ORDER, RUN, RUN_ORDER
+
+
+class Origins(NamedTuple):
+    """The tables that remember which feed row each item and each price comes from."""
+
+    items: Table
+    prices: Table
 
 
 @job
@@ -21,7 +32,11 @@ def item_sync(run: Run) -> None:
 
 @job
 def nightly_item_sync(run: Run) -> None:
-    """Apply every run of the active setups that is not logged yet, in order, and log each one's counters."""
+    """Apply every run of the active setups that is not logged yet, in order, and log each one's counters.
+
+    A run that lands after later ones leaves items and prices as if it had come in its turn. Its counters compare it
+    with the tables as it finds them.
+    """
     setups = run.inputs.master_setups
     active = setups.where("is_active").select("master_name")
     feed = lookup(run.inputs.item_feed, active, ["master_name"], spread_by="feed_seq", how="inner")
@@ -29,14 +44,15 @@ def nightly_item_sync(run: Run) -> None:
         logged = run.read(tables.ITEM_RUN_LOG).select(*RUN)
         feed = lookup(feed, logged, RUN, spread_by="feed_seq", how="left_anti")
 
+    digest = run.share(prices.run_digest(feed))
     counters = item_runs.run_counters(
-        feed, setups, run.read(tables.ITEM), run.read(tables.PRICE_LIST), run.read(tables.ITEM_PRICE)
+        digest, setups, run.read(tables.ITEM), run.read(tables.PRICE_LIST), run.read(tables.ITEM_PRICE)
     )
     completed = counters.withColumn("sync_date", F.lit(run.run_at)).selectExpr(
         "*", "price_lists_created > 0 AS is_price_list_new", "true AS is_sync", "true AS is_complete"
     )
     run.insert(tables.ITEM_RUN_LOG, completed, runs="count(*)")
-    apply_item_feed(run, feed, order=(*RUN, *FEED_ORDER))
+    apply_item_feed(run, feed, Origins(tables.NIGHTLY_ITEM_SOURCE, tables.PRICE_SOURCE), digest=digest)
 
 
 @job
@@ -44,7 +60,8 @@ def item_description_sync(run: Run) -> None:
     """Refresh the texts of stored items from their last feed row, along with units and pack factors."""
     feed = run.inputs.item_feed
     upsert_pack_factors(run, feed)
-    update_texts(run, items.latest_texts(feed))
+    of_stored_items = items.last_positions(feed).join(run.read(tables.ITEM), "item_code", "left_semi")
+    update_texts(run, items.texts_at(feed, of_stored_items))
     add_units(run, feed)
 
 
@@ -90,9 +107,7 @@ def item_insert(run: Run) -> None:
 @job
 def item_price_upsert(run: Run) -> None:
     """Spread the feed's three prices over their lists: insert the missing ones and update the changed ones."""
-    feed = run.inputs.item_feed
-    upsert_prices(run, prices.winning_offers(prices.offers(feed, run.inputs.master_setups)))
-    quarantine_item_rows(run, feed)
+    apply_prices(run, run.inputs.item_feed)
 
 
 @job
@@ -101,16 +116,45 @@ def pack_factor_upsert(run: Run) -> None:
     upsert_pack_factors(run, run.inputs.item_feed)
 
 
-def apply_item_feed(run: Run, feed: DataFrame, order: tuple[str, ...] = FEED_ORDER) -> None:
-    """The whole item sync over some rows of the feed. The first row in ``order`` describes what is new."""
-    setups = run.inputs.master_setups
-    upsert_prices(run, prices.winning_offers(prices.offers(feed, setups), order))
-    insert_items(run, feed, order)
-    add_units(run, feed)
-    add_item_groups(run, feed)
-    add_price_lists(run, price_lists.currency_lists(price_lists.fed_setups(feed, setups)))
-    quarantine_item_rows(run, feed)
-    run.count(feed, count_items="count(*)", item_duplicate="count(*) - count(DISTINCT coalesce(id_item, ''))")
+def apply_item_feed(
+    run: Run,
+    feed: DataFrame,
+    origins: Origins | None = None,
+    quarantine: Table = tables.ITEM_QUARANTINE,
+    digest: DataFrame | None = None,
+) -> None:
+    """The whole item sync over some rows of the feed, in three scans of which only one reads the texts.
+
+    The first row in feed order describes what is new. With ``origins`` the rows are a part of the feed: the first
+    row of the first run counts, and the tables end up the same in whatever order the parts arrive.
+    """
+    labels = run.share(feed.select("master_name", "base_unit", "warehouse").distinct())
+    add_units(run, labels)
+    add_item_groups(run, labels)
+    add_price_lists(run, price_lists.currency_lists(price_lists.fed_setups(labels, run.inputs.master_setups)))
+
+    digest = run.share(prices.run_digest(feed)) if digest is None else digest
+    run.count(digest, count_items="sum(rows)", item_duplicate="sum(rows) - count(DISTINCT item_code)")
+    order = RUN_ORDER if origins else FEED_ORDER
+    changes = _price_changes(run, digest, order, origins and origins.prices)
+    rows = run.share(prices.telling_rows(feed, changes, _debuts(run, digest, order, origins and origins.items)))
+    run.quarantine(quarantine, rows.where("reason IS NOT NULL"))
+    write_prices(run, prices.with_first_offer(changes, rows))
+
+    sources = units.with_stock_uom(
+        items.item_listings(rows.where("is_debut"), *items.SOURCE_FIELDS), run.read(tables.UOM)
+    )
+    write_items = run.upsert if origins else run.insert
+    write_items(tables.ITEM, items.item_rows(sources), item_add="count(*)", item_price_add="count(*)")
+    write_conversions(run, sources)
+
+
+def apply_prices(run: Run, feed: DataFrame, origins: Table | None = None) -> None:
+    """The price part of ``apply_item_feed``, with its quarantine."""
+    changes = _price_changes(run, prices.run_digest(feed), FEED_ORDER, origins)
+    rows = run.share(prices.telling_rows(feed, changes))
+    run.quarantine(tables.ITEM_QUARANTINE, rows.where("reason IS NOT NULL"))
+    write_prices(run, prices.with_first_offer(changes, rows))
 
 
 def add_units(run: Run, feed: DataFrame) -> None:
@@ -148,12 +192,21 @@ def write_conversions(run: Run, sources: DataFrame) -> None:
     run.upsert(tables.UOM_CONVERSION, units.conversion_rows(sources))
 
 
-def upsert_prices(run: Run, winners: DataFrame) -> None:
-    """Merge the winning offers into the price table."""
-    table = tables.ITEM_PRICE
+def remove_conversions(run: Run, remade: DataFrame) -> None:
+    """Delete the conversions of items that are about to be made anew."""
+    run.delete(tables.UOM_CONVERSION, run.read(tables.UOM_CONVERSION).join(remade, "item_code", "left_semi"))
+
+
+def compared_prices(run: Run, winners: DataFrame) -> DataFrame:
+    """What the winning offers change in the price table."""
+    return prices.price_changes(winners, run.read(tables.ITEM_PRICE), run.census(tables.ITEM_PRICE, *prices.PAIR))
+
+
+def write_prices(run: Run, changes: DataFrame) -> None:
+    """Merge ``compared_prices`` that have their ``first_name`` and ``first_date`` into the price table."""
     run.upsert(
-        table,
-        prices.price_changes(winners, run.read(table), run.census(table, *prices.PAIR)),
+        tables.ITEM_PRICE,
+        prices.with_names(changes),
         price_rows_added="count_if(change = 'insert')",
         item_price_update="count_if(change = 'update')",
     )
@@ -179,3 +232,29 @@ def quarantine_item_rows(run: Run, feed: DataFrame) -> None:
     """Keep the feed rows that have no id or a price that is not a number."""
     rejected = feed.withColumn("reason", prices.reject_reason()).where("reason IS NOT NULL")
     run.quarantine(tables.ITEM_QUARANTINE, rejected)
+
+
+def _price_changes(run: Run, digest: DataFrame, order: Sequence[str], origins: Table | None) -> DataFrame:
+    winners = prices.winning_offers(digest, run.inputs.master_setups, order)
+    if origins is None:
+        return run.share(compared_prices(run, winners))
+    merged = run.share(prices.merged_offers(winners, run.read(origins), order))
+    changes = run.share(compared_prices(run, merged))
+    run.upsert(origins, prices.remembered_offers(merged, changes))
+    return changes
+
+
+def _debuts(run: Run, digest: DataFrame, order: Sequence[str], origins: Table | None) -> DataFrame:
+    """The first position of each item that is new, or that was made from a later row than this one."""
+    firsts = first_wins(digest.where("item_code <> ''").select("item_code", *order), ["item_code"], order)
+    stored = run.read(tables.ITEM).select("item_code")
+    if origins is None:
+        return firsts.join(stored, "item_code", "left_anti")
+    applied = run.read(origins)
+    candidates = firsts.join(stored.join(applied, "item_code", "left_anti"), "item_code", "left_anti")
+    debuts = run.share(outranking(candidates, applied, ["item_code"], order, lowest_wins=True))
+    # An item that is made anew is written like a new one, but it has been counted before.
+    run.upsert(origins, debuts, item_add="-count_if(displaces)", item_price_add="-count_if(displaces)")
+    if run.has(origins):
+        remove_conversions(run, debuts.where("displaces"))
+    return debuts

@@ -13,7 +13,12 @@ from feedwright.sources.responses import RECORD_ORDER
 @job
 def legacy_item_sync(run: Run) -> None:
     """Insert the older feed's items with all that they need, upsert company prices, and note what changed."""
-    everything = run.share(_all_records(run))
+    apply_legacy_items(run, run.inputs.erp_responses)
+
+
+def apply_legacy_items(run: Run, responses: DataFrame) -> None:
+    """The whole sync of the older item feed over some responses."""
+    everything = run.share(legacy_items.legacy_records(responses, run.inputs.master_setups))
     records = everything.where("has_complete_setup")
     _upsert_prices(run, records)
 
@@ -24,7 +29,7 @@ def legacy_item_sync(run: Run) -> None:
     _write_notes(run, records, listed, defaults)
 
     steps.write_conversions(run, sources)
-    run.insert(tables.ITEM_ATTRIBUTE, attributes.attribute_rows(sources.where("attributes_optional IS NOT TRUE")))
+    _write_attributes(run, sources)
     steps.add_units(run, records)
     _add_groups_and_warehouses(run, records)
     steps.add_price_lists(run, price_lists.company_lists(price_lists.fed_setups(records, run.inputs.master_setups)))
@@ -61,12 +66,21 @@ def legacy_item_run_notes(run: Run) -> None:
     _write_notes(run, records, *_listings_and_defaults(run, records, _new_items(run, records)))
 
 
-def _all_records(run: Run) -> DataFrame:
-    return legacy_items.legacy_records(run.inputs.erp_responses, run.inputs.master_setups)
+@job
+def legacy_item_attribute_rows(run: Run) -> None:
+    """Write the attribute rows of the items that the next sync of the older feed will insert."""
+    fields = ("attributes_optional", *attributes.ATTRIBUTE_FIELDS)
+    records = run.share(_usable_records(run).select(*RECORD_ORDER, "id_item", *fields))
+    _write_attributes(run, items.new_item_sources(records, run.read(tables.ITEM), fields, RECORD_ORDER))
 
 
 def _usable_records(run: Run) -> DataFrame:
-    return _all_records(run).where("has_complete_setup")
+    return legacy_items.legacy_records(run.inputs.erp_responses, run.inputs.master_setups).where("has_complete_setup")
+
+
+def _write_attributes(run: Run, sources: DataFrame) -> None:
+    rows = attributes.attribute_rows(sources.where("attributes_optional IS NOT TRUE"))
+    run.upsert(tables.ITEM_ATTRIBUTE, rows)
 
 
 def _new_items(run: Run, records: DataFrame) -> DataFrame:
@@ -83,7 +97,7 @@ def _insert_defaults(run: Run, defaults: DataFrame) -> None:
 
 
 def _upsert_prices(run: Run, records: DataFrame) -> None:
-    steps.upsert_prices(run, legacy_items.winning_offers(records, run.run_at.date()))
+    steps.write_prices(run, steps.compared_prices(run, legacy_items.winning_offers(records, run.run_at.date())))
 
 
 def _add_groups_and_warehouses(run: Run, records: DataFrame) -> None:

@@ -10,5 +10,4 @@ def compact_tables(run: Run) -> None:
     """Rewrite the tables that hold superseded rows, so that reading them is a plain scan again."""
     for name, writes in run.draft.base.tables.items():
         if any(write.supersedes for write in writes[1:]):
-            table = tables.BY_NAME[name]
-            run.replace(table, run.read(table), rows_rewritten="count(*)")
+            run.rewrite(tables.BY_NAME[name], rows_rewritten="count(*)")

@@ -7,13 +7,15 @@ from concurrent.futures import Future, ThreadPoolExecutor, as_completed
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cache
 from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.operators.sizing import can_broadcast, compacted, has_small_sources
+from feedwright.operators.keys import Narrowing, narrowing_to
+from feedwright.operators.sizing import compacted, has_small_sources
 from feedwright.operators.totals import named, summarise
 from feedwright.scratch import scratch_scope
 from feedwright.sinks.table import Table
@@ -31,6 +33,9 @@ class Options:
     Attributes:
         setup: use only the feed rows of this setup.
         since, until: the first and the last night to use of the nightly feeds.
+        landed_before: use only the rows that landed before this moment.
+        pages_dir: take pages from the JSON files in ``<pages_dir>/<feed>`` instead of the table ``feed_pages``.
+        from_pages: have the customer and shipping syncs read the target's ingested pages instead of the feed tables.
         user: the owner of inserted rows.
         address_suffix, contact_suffix: how the names of generated addresses and contacts end.
         strict_classes: let a class row without a level group block the class sync, as ``NOT IN`` would.
@@ -39,14 +44,23 @@ class Options:
     setup: str | None = None
     since: date | None = None
     until: date | None = None
+    landed_before: datetime | None = None
+    pages_dir: str | None = None
+    from_pages: bool = False
     user: str = "Administrator"
     address_suffix: str = "- Address ERP Sync"
     contact_suffix: str = "- Contact ERP Sync"
     strict_classes: bool = False
 
+    @property
+    def scope(self) -> dict[str, str]:
+        """The settings that narrow the input, as text."""
+        narrowing = ("setup", "since", "until", "landed_before")
+        return {name: str(value) for name in narrowing if (value := getattr(self, name)) is not None}
+
     def inputs(self, spark: SparkSession, folder: str) -> Inputs:
         """The input folder, narrowed as these settings ask."""
-        return Inputs(spark, folder, self.setup, self.since, self.until)
+        return Inputs(spark, folder, self.setup, self.since, self.until, self.landed_before)
 
 
 class Run:
@@ -65,7 +79,7 @@ class Run:
         self.draft = draft
         self._settled = draft.preview()
         self._tables: dict[Table, DataFrame] = {}
-        self._focus: dict[Table, DataFrame] = {}
+        self._focus: dict[Table, Callable[[], Narrowing]] = {}
         self._pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
         self._actions: list[Future] = []
         self._shared: list[DataFrame] = []
@@ -85,15 +99,18 @@ class Run:
                 self._pool.shutdown(wait=False, cancel_futures=True)
                 self.inputs.spark.sparkContext.cancelJobsWithTag(self._job_tag)
 
+    @property
+    def batch_no(self) -> int:
+        """A number that is greater than that of every earlier run whose rows this one can see."""
+        return self.draft.base.version + 1
+
     def focus_on(self, keys: DataFrame, *tables: Table) -> None:
         """Declare, before reading them, that of these tables only the rows with the given keys matter.
 
-        If the keys are few enough to broadcast, ``read`` then drops all other rows as it scans, so that a
-        small batch does not shuffle a large table.
+        ``read`` then skips most other rows of a large table, so that a small batch neither scans nor shuffles all
+        of it. For that to work, large writes to these tables are sorted by key.
         """
-        distinct = keys.distinct()
-        if can_broadcast(distinct):
-            self._focus |= dict.fromkeys(tables, distinct)
+        self._focus |= dict.fromkeys(tables, cache(lambda: narrowing_to(keys)))
 
     def has(self, table: Table) -> bool:
         """Whether an earlier run or stage has written the table."""
@@ -105,7 +122,7 @@ class Run:
         self.draft.used.add(table.name)
         if table not in self._tables:
             is_narrowed = table in self._focus and not has_small_sources(self._settled.census(table, self.inputs))
-            self._tables[table] = self._settled.read(table, self.inputs, self._focus[table] if is_narrowed else None)
+            self._tables[table] = self._settled.read(table, self.inputs, self._focus[table]() if is_narrowed else None)
         return self._tables[table]
 
     def census(self, table: Table, *columns: str) -> DataFrame:
@@ -154,6 +171,10 @@ class Run:
         """Make the rows the whole table."""
         self._write(table, Mode.REPLACE, rows, counters)
 
+    def rewrite(self, table: Table, /, **counters: str) -> None:
+        """Write the table again as one piece that is sorted by key."""
+        self._write(table, Mode.REPLACE, self._settled.read(table, self.inputs), counters, by_key=True)
+
     def count(self, rows: DataFrame, /, **counters: str) -> None:
         """Add SQL aggregates over rows that are not written to the run's counters."""
         totals = summarise(rows, **counters)
@@ -182,13 +203,27 @@ class Run:
         return rows.withColumns({name: F.when(is_new, new).otherwise(F.col(name)) for name, new in stamps.items()})
 
     def _change(self, table: Table, mode: Mode, rows: DataFrame, counters: dict[str, str]) -> None:
-        needs_seed = table.seed is not None and not self.draft.preview().has(table)
-        if needs_seed or self.draft.is_fragmented(table):
+        if table.seed is not None and not self.draft.preview().has(table):
             self.replace(table, self._settled.read(table, self.inputs))
+        elif self.draft.is_fragmented(table):
+            self._merge_small_writes(table)
         self._write(table, mode, rows, counters)
 
-    def _write(self, table: Table, mode: Mode, rows: DataFrame, counters: dict[str, str]) -> None:
+    def _merge_small_writes(self, table: Table) -> None:
+        untouched = self._settled.large_writes(table)
+        if not untouched:
+            self.rewrite(table)
+            return
+        hidden_keys, rows = self._settled.net_effect(table, untouched)
+        self.draft.keep_writes(table, untouched)
+        if not hidden_keys.isEmpty():
+            self._write(table, Mode.DELETE, hidden_keys, {}, by_key=True)
+        self._write(table, Mode.CARRY, rows, {}, by_key=True)
+
+    def _write(self, table: Table, mode: Mode, rows: DataFrame, counters: dict[str, str], by_key: bool = False) -> None:
         path = self.draft.add_write(table, mode)
+        if by_key or (table in self._focus and not has_small_sources(rows)):
+            rows = rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
 
         def write() -> dict[str, int]:
             observation = Observation()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.text import is_blank
 from feedwright.jobs.job import job
+from feedwright.jobs.pages import feed_table
 from feedwright.jobs.run import Run
 from feedwright.operators.children import surplus_children
 from feedwright.operators.ordering import balanced_ranges
@@ -17,9 +18,14 @@ from feedwright.sources.responses import usable_responses
 @job
 def store_sync(run: Run) -> None:
     """Soft-delete the stores that the ERP no longer lists, revive those that it does, and insert new ones."""
+    apply_stores(run, run.inputs.erp_responses)
+
+
+def apply_stores(run: Run, responses: DataFrame) -> None:
+    """The store sync over some responses."""
     run.upsert(
         tables.STORE,
-        stores.store_changes(run.inputs.erp_responses, run.read(tables.STORE)),
+        stores.store_changes(responses, run.read(tables.STORE)),
         store_add="count_if(change = 'insert')",
         store_update="count_if(change = 'update')",
     )
@@ -28,7 +34,12 @@ def store_sync(run: Run) -> None:
 @job
 def conveyor_sync(run: Run) -> None:
     """Upsert the carriers' shipping types, and fold the feed's weekday flags into their weekly schedules."""
-    usable = run.share(usable_responses(run.inputs.erp_responses, CONVEYORS))
+    apply_conveyors(run, run.inputs.erp_responses)
+
+
+def apply_conveyors(run: Run, responses: DataFrame) -> None:
+    """The carrier sync over some responses."""
+    usable = run.share(usable_responses(responses, CONVEYORS))
     records = CONVEYORS.unwrap(usable)
     days = carriers.fed_days(records)
     shipping_types = run.read(tables.SHIPPING_TYPE)
@@ -50,7 +61,7 @@ def customer_shipping_sync(run: Run) -> None:
     """Replace each customer's shipping methods by their last unbroken stretch in the shipping feed."""
     sequenced = run.share(_sequenced_feed(run))
     _write_errors(run, sequenced)
-    replace_method_lists(run, sequenced)
+    replace_method_lists(run, shipping.method_rows(sequenced))
     run.count(sequenced, shipping_total="count(*)", shipping_errors="count_if(NOT is_valid)")
 
 
@@ -60,16 +71,16 @@ def shipping_rejects(run: Run) -> None:
     _write_errors(run, _sequenced_feed(run))
 
 
-def replace_method_lists(run: Run, sequenced: DataFrame) -> None:
-    """Make the last streak of each customer among the sequenced rows their whole list of methods."""
-    methods = run.share(shipping.method_rows(sequenced))
+def replace_method_lists(run: Run, methods: DataFrame) -> None:
+    """Make these ``method_rows`` the whole lists of their customers."""
+    methods = run.share(methods)
     table = tables.CUSTOMER_SHIPPING_METHOD
     run.upsert(table, methods, list_replacements="sum(IF(idx = 1, streaks, 0))")
     run.delete(table, surplus_children(run.read(table), methods, "customer_number"))
 
 
 def _sequenced_feed(run: Run) -> DataFrame:
-    feed = run.inputs.shipping_feed
+    feed = feed_table(run, "shipping_feed")
     validated = shipping.validated_rows(feed, run.read(tables.CUSTOMER), run.read(tables.SHIPPING_TYPE))
     return shipping.sequenced_rows(validated, balanced_ranges(feed, "feed_seq"))
 

@@ -1,12 +1,13 @@
 """Keep one row per key, chosen by source order.
 
-Both operators are aggregations, so every task reduces its share of a hot key to one row before the shuffle.
+Winners are found by aggregation, so every task reduces its share of a hot key to one row before the shuffle.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from feedwright.operators.sizing import compacted, measured
 from feedwright.operators.totals import summarise
 
 
@@ -20,6 +21,14 @@ def last_wins(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **tota
     return _one_row_per_key("max", rows, keys, order, totals)
 
 
+def rows_at(rows: DataFrame, positions: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows at the given positions, which are unique and so cannot be hot.
+
+    Wide rows are best picked in two steps: find the winners from their keys and positions alone, then fetch them.
+    """
+    return compacted(rows.join(measured(positions.select(*order)), list(order), "left_semi"))
+
+
 def _one_row_per_key(
     pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, str]
 ) -> DataFrame:

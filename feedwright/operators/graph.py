@@ -43,22 +43,43 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return summarise(rewired, ["high", "low"], moved="bool_or(moved)")
 
 
-def ancestors(parents: DataFrame, node: str, parent: str) -> DataFrame:
-    """``node``, ``ancestor`` and the fewest ``steps`` between them, for nodes with at most one parent each.
+def roll_up(nodes: DataFrame, root: object) -> DataFrame:
+    """Add ``depth``, ``in_cycle`` and ``total`` to rows of ``node``, ``parent`` (a node, or null) and ``weight``.
 
-    Every pass doubles the distance covered. A node in a cycle is its own ancestor.
+    ``depth`` is the fewest steps up to ``root``, or null. ``total`` is the weight of the node and of all that lead
+    to it, each counted once. Every pass has one row per node, and doubles the distance of its ``jump``.
     """
-    paths = parents.selectExpr(f"{node} AS node", f"{parent} AS ancestor", "1 AS steps")
-    reach, unfinished = 1, True
-    while unfinished:
-        frontier = paths.where(f"steps = {reach}").selectExpr("node AS start", "ancestor AS node")
-        extended = lookup(frontier, paths, ["node"], spread_by="start", how="inner").selectExpr(
-            "start AS node", "ancestor", f"steps + {reach} AS steps"
-        )
+    start = {"jump": F.col("parent"), "depth": F.when(F.col("node") == root, 0), "least": F.col("node")}
+    state, jumping = _write_pass(nodes.withColumns(start | {"total": F.col("weight")}), "jump IS NOT NULL")
+    reach, jumped_before = 1, 0
+    # Once no jump runs off the top of a tree any more, the others end in cycles. They have to go round those once.
+    while jumping and (jumping != jumped_before or reach < jumping):
+        jumped_before = jumping
+        state, jumping = _write_pass(_doubled(state, reach), "jump IS NOT NULL")
         reach *= 2
-        shortest = summarise(paths.unionByName(extended), ["node", "ancestor"], steps="min(steps)")
-        paths, unfinished = _write_pass(shortest, f"steps = {reach}")
-    return paths
+
+    # A cycle is named after its least node, and all of its nodes have the same total.
+    cycles = state.join(state.selectExpr("jump AS node").distinct(), "node").selectExpr("node", "least AS cycle")
+    leading_in = lookup(state, cycles.toDF("jump", "cycle"), ["jump"], spread_by="node", how="inner")
+    cycle_totals = summarise(leading_in, ["cycle"], cycle_total="sum(weight)")
+    return state.join(lookup(cycles, cycle_totals, ["cycle"], spread_by="node"), "node", "left").selectExpr(
+        *nodes.columns, "depth", "cycle IS NOT NULL AS in_cycle", "coalesce(cycle_total, total) AS total"
+    )
+
+
+def _doubled(state: DataFrame, reach: int) -> DataFrame:
+    """Each node learns what lies beyond its jump, and hands the weight gathered so far up to it."""
+    beyond = state.selectExpr("node AS jump", "struct(jump, depth, least) AS beyond")
+    handed_up = summarise(state, ["jump"], from_below="try_sum(total)").withColumnRenamed("jump", "node")
+    advanced = {
+        "jump": F.col("beyond.jump"),
+        "depth": F.expr(f"coalesce(depth, beyond.depth + {reach})"),
+        "least": F.least("least", "beyond.least"),
+        # Only a total that goes round a cycle can overflow, and that one is never used.
+        "total": F.expr("try_add(total, coalesce(from_below, 0))"),
+    }
+    joined = lookup(state, beyond, ["jump"], spread_by="node").join(handed_up, "node", "left")
+    return joined.withColumns(advanced).select(*state.columns)
 
 
 def _write_pass(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:

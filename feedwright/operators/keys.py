@@ -1,13 +1,18 @@
 """Compare the keys of a feed with those of a stored table. Blank keys match nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import is_filled, or_empty
+from feedwright.operators.sizing import can_broadcast
 from feedwright.operators.totals import summarise
 
+MAX_PUSHED_KEYS = 500
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def fixed_keys(spark: SparkSession, key: str, values: Sequence[str]) -> DataFrame:
     """Keys that count whether or not a feed names them."""
@@ -42,3 +47,19 @@ def key_counters(feed: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         existing_keys="count_if(is_stored)",
         new_keys="count_if(key <> '' AND NOT is_stored)",
     )
+
+
+def narrowing_to(keys: DataFrame) -> Narrowing:
+    """A step that drops, without a shuffle, as many as it can of the rows whose key is not in this one column.
+
+    Few keys go into the scan as a list, and more as their range, so that a table sorted by key is mostly skipped.
+    """
+    (key,) = keys.columns
+    distinct = keys.dropna().distinct()
+    listed = [value for (value,) in distinct.limit(MAX_PUSHED_KEYS + 1).collect()]
+    if len(listed) <= MAX_PUSHED_KEYS:
+        return lambda rows: rows.where(F.col(key).isin(listed))
+    in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    if can_broadcast(distinct):
+        return lambda rows: rows.where(in_range).join(distinct, key, "left_semi").select(*rows.columns)
+    return lambda rows: rows.where(in_range)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def outranking(fresh: DataFrame, applied: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:
-    """The fresh rows whose key has no applied row, or one of lower ``rank``. Both have one row per key.
+def outranking(
+    fresh: DataFrame, applied: DataFrame, keys: Sequence[str], rank: Sequence[str], *, lowest_wins: bool = False
+) -> DataFrame:
+    """The fresh rows whose key has no applied row, or one that loses on ``rank``. Both have one row per key.
 
     ``rank`` is a list of SQL expressions that are compared in turn. ``displaces`` tells the two cases apart.
     """
@@ -15,7 +17,7 @@ def outranking(fresh: DataFrame, applied: DataFrame, keys: Sequence[str], rank:
     incumbents = applied.selectExpr(*keys, f"{ranking} AS _applied_rank")
     return (
         fresh.join(incumbents, list(keys), "left")
-        .where(f"_applied_rank IS NULL OR {ranking} > _applied_rank")
+        .where(f"_applied_rank IS NULL OR {ranking} {'<' if lowest_wins else '>'} _applied_rank")
         .withColumn("displaces", F.expr("_applied_rank IS NOT NULL"))
         .drop("_applied_rank")
     )

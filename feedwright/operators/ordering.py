@@ -11,6 +11,8 @@ from feedwright.operators.skew import hot_key_slices, slice_count
 from feedwright.operators.totals import summarise
 
 PROBES_PER_RANGE = 32
+FIRST_CELL_WIDTH = 1024
+MAX_CELLS = 64
 
 
 def balanced_ranges(rows: DataFrame, order: str) -> Column:
@@ -94,6 +96,33 @@ def last_streak_rows(ordered: DataFrame, key: str) -> DataFrame:
     )
 
 
+def streaks_around(rows: DataFrame, fresh: DataFrame, key: str, order: str, ends: Sequence[int]) -> DataFrame:
+    """Enough of ``rows`` to hold the whole streaks of ``key`` on both sides of every fresh position.
+
+    The integer column ``order``, whose lowest and highest values are ``ends``, is cut into cells. The cells of the
+    fresh rows are taken with their neighbours, as ranges that reach the scan. Cells are widened until they are few
+    and every neighbour has a change of key or the end of the sequence in it.
+    """
+
+    def inside(cells: set[int]) -> str:
+        bounds = ((max(cell * width, ends[0]), min((cell + 1) * width - 1, ends[1])) for cell in sorted(cells))
+        return " OR ".join(f"{order} BETWEEN {low} AND {high}" for low, high in bounds if low <= high) or "false"
+
+    width = FIRST_CELL_WIDTH
+    while width <= (ends[1] - ends[0]) // 2:
+        cell = F.shiftright(order, width.bit_length() - 1)
+        cells = {found for (found,) in fresh.select(cell).distinct().limit(MAX_CELLS + 1).collect()}
+        if len(cells) <= MAX_CELLS:
+            neighbours = {own + side for own in cells for side in (-1, 1)} - cells
+            to_close = {own - 1 for own in cells if own - 1 > ends[0] // width}
+            to_close = (to_close | {own + 1 for own in cells if own + 1 < ends[1] // width}) - cells
+            keys = rows.where(inside(to_close)).groupBy(cell).agg(F.count_distinct(key).alias("keys"))
+            if keys.where("keys > 1").count() == len(to_close):
+                return rows.where(inside(cells | neighbours))
+        width *= 16
+    return rows
+
+
 def in_batches(ordered: DataFrame, within: Sequence[str], value: str, size: int) -> DataFrame:
     """Cut each group of ``in_order`` rows into arrays of at most ``size`` values: ``batch_no``, ``batch``."""
     if size < 1:

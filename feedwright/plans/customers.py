@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.naming import row_name
 from feedwright.functions.text import first_filled, is_blank, is_email, is_filled, or_empty
-from feedwright.operators.dedupe import first_wins
+from feedwright.operators.dedupe import first_wins, rows_at
 from feedwright.operators.keys import new_keys
 from feedwright.operators.lookup import lookup
 from feedwright.operators.sizing import measured
@@ -42,10 +42,15 @@ def named_rows(feed: DataFrame) -> DataFrame:
     return feed.where(is_filled("customer_number", "customer_name"))
 
 
+def new_customer_positions(feed: DataFrame, customers: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """Each customer that is not stored, with the ``order`` columns of their first named row."""
+    firsts = first_wins(named_rows(feed).select("customer_number", *order), ["customer_number"], order)
+    return firsts.join(customers, "customer_number", "left_anti")
+
+
 def new_customer_sources(feed: DataFrame, customers: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """The first named row of each customer that is not stored. ``source_id`` tells which row that was."""
-    firsts = first_wins(named_rows(feed), ["customer_number"], order)
-    return firsts.join(customers, "customer_number", "left_anti").withColumn("source_id", F.col(order[0]))
+    return rows_at(feed, new_customer_positions(feed, customers, order), order).withColumn("source_id", F.col(order[0]))
 
 
 def customer_rows(sources: DataFrame) -> DataFrame:
@@ -124,13 +129,16 @@ def link_rows(sources: DataFrame, address_suffix: str, contact_suffix: str) -> D
     )
 
 
-def rejected_rows(feed: DataFrame, customers: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
-    """The rows that cannot make a customer, with the ``reason``: ``blank_number`` or a new one's ``blank_name``."""
-    unnamed = feed.where(is_blank("customer_number") | is_blank("customer_name"))
+def unnamed_rows(feed: DataFrame) -> DataFrame:
+    """The rows that cannot make a customer, with the ``reason``: ``blank_number`` or ``blank_name``."""
     reason = F.when(is_blank("customer_number"), "blank_number").otherwise("blank_name")
+    return feed.where(is_blank("customer_number") | is_blank("customer_name")).withColumn("reason", reason)
+
+
+def rejected_rows(feed: DataFrame, customers: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """The ``unnamed_rows``, except those of stored customers, who need no name from the feed."""
     stored = customers.where(is_filled("customer_number")).select("customer_number")
-    new = lookup(unnamed, stored, ["customer_number"], spread_by=order[0], how="left_anti")
-    return new.withColumn("reason", reason)
+    return lookup(unnamed_rows(feed), stored, ["customer_number"], spread_by=order[-1], how="left_anti")
 
 
 def repeated_rows(feed: DataFrame, sources: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.text import is_filled
 from feedwright.functions.time import utc_hour
 from feedwright.operators.totals import summarise
-from feedwright.sources.responses import REFUSALS, with_failure
+from feedwright.sources.responses import REFUSALS
 
 # 2**15 registers give distinct counts a standard error of about 0.6%.
 HLL_REGISTER_BITS = 15
@@ -66,10 +66,10 @@ def hot_keys(keys: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def response_health(responses: DataFrame) -> DataFrame:
-    """Per endpoint and hour: the calls, the failures by cause and the late landings among distinct responses."""
+    """Per endpoint and hour: the calls, failures by cause and late landings of responses ``with_failure``."""
     causes = ("no_connection", *REFUSALS.values(), "malformed")
     return summarise(
-        with_failure(responses).withColumn("hour_start", utc_hour("requested_at")),
+        responses.withColumn("hour_start", utc_hour("requested_at")),
         HEALTH_KEY,
         calls="count(*)",
         **{cause: f"count_if(failure = '{cause}')" for cause in causes},

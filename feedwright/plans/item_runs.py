@@ -3,33 +3,31 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.functions.text import or_empty
 from feedwright.operators.dedupe import first_wins
-from feedwright.operators.totals import summarise, tally
+from feedwright.operators.totals import tally
 from feedwright.plans.price_lists import currency_lists
-from feedwright.plans.prices import PAIR, run_offers, upsert_effects
+from feedwright.plans.prices import PAIR, digest_offers, upsert_effects
 from feedwright.sources.schemas import RUN
 
 
 def run_counters(
-    feed: DataFrame, setups: DataFrame, items: DataFrame, price_lists: DataFrame, prices: DataFrame
+    digest: DataFrame, setups: DataFrame, items: DataFrame, price_lists: DataFrame, prices: DataFrame
 ) -> DataFrame:
-    """One row of counters per run of the feed.
+    """One row of counters per run of a feed's ``run_digest``.
 
     The runs are not replayed. Whatever is new is credited to the first run that names it, and a price update
     is an offer that differs from the one before it, so the plan is the same for any number of runs.
     """
-    listed = summarise(feed.withColumn("item_code", or_empty("id_item")), [*RUN, "item_code"], rows="count(*)")
-    sizes = listed.selectExpr(*RUN, "rows AS count_items", "rows - 1 AS item_duplicate")
+    sizes = digest.selectExpr(*RUN, "rows AS count_items", "rows - 1 AS item_duplicate")
 
-    debuts = first_wins(listed, ["item_code"], RUN).where("item_code <> ''")
+    debuts = first_wins(digest.select("item_code", *RUN), ["item_code"], RUN).where("item_code <> ''")
     added_items = debuts.join(items, "item_code", "left_anti")
 
-    needed = feed.select(*RUN).distinct().join(currency_lists(setups), "master_name")
+    needed = digest.select(*RUN).distinct().join(currency_lists(setups), "master_name")
     added_lists = first_wins(needed, ["price_list"], RUN).join(price_lists, "price_list", "left_anti")
 
     previous_rate = F.lag("rate").over(Window.partitionBy(*PAIR).orderBy(*RUN))
-    steps = run_offers(feed, setups).withColumn("previous_rate", previous_rate)
+    steps = digest_offers(digest, setups).drop("feed_seq").withColumn("previous_rate", previous_rate)
     effects = upsert_effects(steps, prices, spread_by="run_date")
 
     return tally(

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import first_filled, is_filled, or_empty
-from feedwright.operators.dedupe import first_wins, last_wins
-from feedwright.operators.graph import ancestors
+from feedwright.operators.dedupe import first_wins, last_wins, rows_at
+from feedwright.operators.graph import roll_up
 from feedwright.operators.keys import new_keys
 from feedwright.operators.lookup import lookup
-from feedwright.operators.sizing import compacted, measured
+from feedwright.operators.sizing import measured
 from feedwright.operators.totals import summarise
 from feedwright.sources.schemas import FEED_ORDER, RUN
 
@@ -48,10 +48,9 @@ def new_item_sources(
     """The first feed row of every item that is not stored.
 
     Nearly all rows of a snapshot repeat a stored item. So only ids and positions are shuffled, and the long
-    texts are then fetched for the few rows that count, by a position that is unique and cannot be hot.
+    texts are then fetched for the few rows that count.
     """
-    positions = measured(new_item_positions(feed, items, order).select(*order))
-    return compacted(item_listings(feed, *order, *fields).join(positions, list(order), "left_semi"))
+    return rows_at(item_listings(feed, *order, *fields), new_item_positions(feed, items, order), order)
 
 
 def item_rows(sources: DataFrame, item_group: Column | None = None) -> DataFrame:
@@ -69,9 +68,14 @@ def new_item_groups(feed: DataFrame, groups: DataFrame, name: str = "warehouse")
     return missing.withColumns({"is_group": F.lit(False), "parent_item_group": F.lit(ROOT_ITEM_GROUP)})
 
 
-def latest_texts(feed: DataFrame) -> DataFrame:
-    """The texts of each item's last feed row."""
-    return last_wins(item_listings(feed, "feed_seq", *TEXT_FIELDS), ["item_code"], FEED_ORDER)
+def last_positions(feed: DataFrame) -> DataFrame:
+    """Each item with the position of its last feed row."""
+    return last_wins(item_listings(feed, *FEED_ORDER), ["item_code"], FEED_ORDER)
+
+
+def texts_at(feed: DataFrame, positions: DataFrame) -> DataFrame:
+    """The item and the texts of the feed rows at these positions."""
+    return rows_at(item_listings(feed, *FEED_ORDER, *TEXT_FIELDS), positions, FEED_ORDER)
 
 
 def final_price_groups(feed: DataFrame) -> DataFrame:
@@ -98,31 +102,15 @@ def item_updates(items: DataFrame, fed: DataFrame, fields: Sequence[str]) -> Dat
 
 def group_rollup(groups: DataFrame, items: DataFrame) -> DataFrame:
     """Each item group's depth, whether it lies in a cycle, and how many items it has and has below it."""
-    names = groups.selectExpr("item_group_name AS item_group")
-    links = groups.selectExpr("item_group_name AS child", "parent_item_group AS item_group")
-    parents = lookup(links.where(is_filled("item_group")), names, ["item_group"], spread_by="child", how="inner")
-    paths = ancestors(parents, "child", "item_group")
-    direct = summarise(items.where(is_filled("item_group")), ["item_group"], direct_items="count(*)")
-
-    upward = summarise(
-        paths.withColumnRenamed("node", "item_group"),
-        ["item_group"],
-        steps_to_root=f"min(steps) FILTER (WHERE ancestor = '{ROOT_ITEM_GROUP}')",
-        in_cycle="bool_or(ancestor = item_group)",
+    known = groups.where(is_filled("item_group_name")).selectExpr(
+        "item_group_name AS parent_item_group", "item_group_name AS parent"
     )
-    descendants = paths.where("node <> ancestor").join(direct.withColumnRenamed("item_group", "node"), "node")
-    downward = summarise(
-        descendants.withColumnRenamed("ancestor", "item_group"), ["item_group"], items_below="sum(direct_items)"
+    direct = summarise(items.where(is_filled("item_group")), ["item_group"], items="count(*)")
+    nodes = (
+        lookup(groups, known, ["parent_item_group"], spread_by="item_group_name")
+        .join(direct, F.expr("item_group = item_group_name"), "left")
+        .selectExpr("item_group_name AS node", "parent", "coalesce(items, 0) AS weight")
     )
-    return (
-        names.join(upward, "item_group", "left")
-        .join(direct, "item_group", "left")
-        .join(downward, "item_group", "left")
-        .selectExpr(
-            "item_group",
-            f"IF(item_group = '{ROOT_ITEM_GROUP}', 0, steps_to_root) AS tree_depth",
-            "coalesce(in_cycle, false) AS in_cycle",
-            "coalesce(direct_items, 0) AS direct_items",
-            "coalesce(direct_items, 0) + coalesce(items_below, 0) AS total_items",
-        )
+    return roll_up(nodes, ROOT_ITEM_GROUP).selectExpr(
+        "node AS item_group", "depth AS tree_depth", "in_cycle", "weight AS direct_items", "total AS total_items"
     )

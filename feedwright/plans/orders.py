@@ -29,9 +29,14 @@ def with_net_price(
     items: DataFrame,
     levels: DataFrame,
 ) -> DataFrame:
-    """Add the customer's ``price_list``, the item's ``list_rate`` in it, the discount and the ``net_amount``."""
+    """Add the customer's ``price_list``, the item's ``list_rate`` in it, the discount and the ``net_amount``.
+
+    ``item_known`` and ``customer_known`` tell whether the two exist.
+    """
     rates = current_rates(prices.where(is_filled("price_list"))).withColumnRenamed("price_list_rate", "list_rate")
-    classes = items.where(is_filled("item_code")).selectExpr("item_code", "item_class AS group_type")
+    classes = items.where(is_filled("item_code")).selectExpr(
+        "item_code", "item_class AS group_type", "true AS has_item"
+    )
     discounts = summarise(
         levels.where(is_filled(*LEVEL_PAIR)), LEVEL_PAIR, discount="min_by(discount_percentage, level_key)"
     )
@@ -43,6 +48,8 @@ def with_net_price(
     priced = lookup(priced, discounts, LEVEL_PAIR, spread_by="line_id")
     return priced.selectExpr(
         *lines.columns,
+        "has_item IS TRUE AS item_known",
+        "has_customer IS TRUE AS customer_known",
         "price_list",
         "list_rate",
         "coalesce(discount, 0D) AS discount_percentage",
@@ -64,6 +71,6 @@ def with_feed_price(lines: DataFrame, customers: DataFrame, offered: DataFrame)
 
 def _with_customer(lines: DataFrame, customers: DataFrame) -> DataFrame:
     terms = customers.where(is_filled("customer_number")).selectExpr(
-        "customer_number", "default_price_list", "customer_group AS id_level"
+        "customer_number", "default_price_list", "customer_group AS id_level", "true AS has_customer"
     )
     return lookup(lines, terms, ["customer_number"], spread_by="line_id")

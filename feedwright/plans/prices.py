@@ -1,5 +1,6 @@
 """Prices: what the item feed offers, which offer wins, and what that changes in the price table."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -7,18 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.naming import row_name
-from feedwright.functions.text import is_blank, is_filled, is_garbled_number, to_number
+from feedwright.functions.text import is_blank, is_filled, is_garbled_number, or_empty, to_number
 from feedwright.operators.lookup import lookup
-from feedwright.operators.sizing import measured
-from feedwright.operators.totals import summarise
+from feedwright.operators.sizing import compacted, measured
+from feedwright.operators.totals import summarise, union_all
 from feedwright.plans.items import item_listings
-from feedwright.plans.price_lists import CURRENCIES
-from feedwright.sources.schemas import FEED_ORDER, RUN
+from feedwright.plans.price_lists import CURRENCIES, Currency
+from feedwright.sources.schemas import FEED_ORDER, RUN, RUN_ORDER
 
 PAIR = ("item_code", "price_list")
 PRICE_COLUMNS = tuple(currency.feed_column for currency in CURRENCIES)
-# Of a pair's offers the one that is greatest in these terms wins: the latest run, and in it the first row.
-OFFER_RANK = ("run_date", "master_name", "~feed_seq")
+# What is remembered of a pair's winning offer: that of the latest run, and in it the first row.
+WINNER = ("rate", *RUN, "feed_seq")
 
 
 def reject_reason() -> Column:
@@ -29,47 +30,139 @@ def reject_reason() -> Column:
 
 def offers(feed: DataFrame, setups: DataFrame) -> DataFrame:
     """One row per numeric price of the feed, as the ``rate`` for an ``item_code`` in a ``price_list``."""
-    return _per_list(_priced_listings(feed, "description"), setups, spread_by="feed_seq")
+    return _per_list(_with_numeric_prices(item_listings(feed, *RUN, "feed_seq", *PRICE_COLUMNS)), setups, "feed_seq")
 
 
-def run_offers(feed: DataFrame, setups: DataFrame) -> DataFrame:
-    """The ``rate`` that each run offers for a pair: its first. From here on no pair has more rows than runs.
+def run_digest(feed: DataFrame) -> DataFrame:
+    """One narrow row per run and ``item_code``, the blank included. From here on no item has more rows than runs.
 
+    It has the item's ``rows``, its first ``feed_seq``, and per currency the first numeric price and its position.
     Rows are reduced while the three prices still share one, and on numbers alone, which Spark does by hashing.
     """
-    firsts = {name: f"min_by({name}, feed_seq) FILTER (WHERE {name} IS NOT NULL)" for name in PRICE_COLUMNS}
-    per_run = summarise(_priced_listings(feed), ["item_code", *RUN], **firsts)
-    return _per_list(per_run, setups, spread_by="item_code")
+    firsts = {}
+    for name in PRICE_COLUMNS:
+        firsts[name] = f"min_by({name}, feed_seq) FILTER (WHERE {name} IS NOT NULL)"
+        firsts[f"{name}_seq"] = f"min(feed_seq) FILTER (WHERE {name} IS NOT NULL)"
+    rows = _with_numeric_prices(feed.withColumn("item_code", or_empty("id_item")))
+    return summarise(rows, ["item_code", *RUN], rows="count(*)", feed_seq="min(feed_seq)", **firsts)
+
+
+def digest_offers(digest: DataFrame, setups: DataFrame) -> DataFrame:
+    """The ``rate`` that each run of a ``run_digest`` offers for a pair, and the ``feed_seq`` of that offer."""
+    listed = digest.where("item_code <> ''").drop("feed_seq")
+    return _per_list(listed, setups, "item_code", with_position=True).select(*PAIR, *WINNER)
+
+
+def run_offers(feed: DataFrame, setups: DataFrame) -> DataFrame:
+    """The ``rate`` that each run offers for a pair: its first."""
+    return digest_offers(run_digest(feed), setups).drop("feed_seq")
 
 
-def winning_offers(offered: DataFrame, order: tuple[str, ...] = FEED_ORDER) -> DataFrame:
-    """Per pair, the winning offer, and the ``first_name`` and ``first_date`` of the first one in ``order``."""
+def winning_offers(digest: DataFrame, setups: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """Per pair, the winning offer, and ``first_at``: the run and position of its first offer in ``order``.
+
+    A run stands as one number here, made of its night and its setup's rank, so that no row has to be sorted.
+    """
+    # Setups are configuration: few enough to be numbered by one task.
+    ranks = setups.selectExpr("master_name", "row_number() OVER (ORDER BY master_name) AS setup_no")
+    offered = lookup(digest_offers(digest, setups), ranks, ["master_name"], spread_by="item_code", how="inner")
+    numbered = offered.withColumn("run_no", F.expr("shiftleft(bigint(unix_date(run_date)), 32) + setup_no"))
+    first_by = "feed_seq" if tuple(order) == FEED_ORDER else "run_no"
+    places = ("run_date", "setup_no", "feed_seq")
     folded = summarise(
-        offered,
+        numbered,
         PAIR,
-        winner=f"max_by(struct(rate, run_date, master_name, feed_seq), struct({', '.join(OFFER_RANK)}))",
-        earliest=f"min_by(struct(description AS first_name, run_date AS first_date), struct({', '.join(order)}))",
+        **{name: f"max_by({name}, run_no)" for name in ("rate", *places)},
+        **{f"first_{name}": f"min_by({name}, {first_by})" for name in places},
+    )
+    for prefix in ("", "first_"):
+        names = ranks.toDF(f"{prefix}master_name", f"{prefix}setup_no")
+        folded = lookup(folded, names, [f"{prefix}setup_no"], spread_by="item_code", how="inner")
+    first_at = ", ".join(f"first_{name} AS {name}" for name in RUN_ORDER)
+    return folded.selectExpr(*PAIR, *WINNER, f"struct({first_at}) AS first_at")
+
+
+def merged_offers(winners: DataFrame, applied: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Merge ``winning_offers`` with the remembered ones, keeping only the pairs for which something changes.
+
+    A remembered ``first_at`` is null unless the feed itself made the pair's price row. Such a row ``is_renamed``
+    when an earlier offer turns up.
+    """
+    remembered = applied.selectExpr(*PAIR, f"struct({', '.join(WINNER)}, first_at) AS applied")
+    # The positions change sides, since the later run wins but within a run the earlier row.
+    wins = "(run_date, master_name, applied.feed_seq) > (applied.run_date, applied.master_name, feed_seq)"
+    fresh_first, applied_first = (
+        ", ".join(f"{at}.{name}" for name in order) for at in ("first_at", "applied.first_at")
+    )
+    compared = winners.join(remembered, list(PAIR), "left").selectExpr(
+        "*",
+        f"applied IS NULL OR {wins} AS wins",
+        "applied.first_at IS NOT NULL AS is_own",
+        f"is_own AND struct({fresh_first}) < struct({applied_first}) AS is_renamed",
+    )
+    return compared.where("wins OR is_renamed").selectExpr(
+        *PAIR,
+        *(f"IF(wins, {name}, applied.{name}) AS {name}" for name in WINNER),
+        "IF(is_own AND NOT is_renamed, applied.first_at, first_at) AS first_at",
+        "is_own",
+        "is_renamed",
+    )
+
+
+def remembered_offers(merged: DataFrame, changes: DataFrame) -> DataFrame:
+    """What later batches need to know of the ``merged_offers``, given the ``price_changes`` that those made."""
+    inserted = changes.where("change = 'insert'").selectExpr(*PAIR, "true AS is_inserted")
+    return merged.join(inserted, list(PAIR), "left").withColumn(
+        "first_at", F.expr("IF(is_own OR is_inserted, first_at, NULL)")
     )
-    return folded.selectExpr(*PAIR, "winner.*", "earliest.*")
 
 
 def price_changes(winners: DataFrame, prices: DataFrame, census: DataFrame | None = None) -> DataFrame:
-    """The price rows to write: one for each pair that has none, and every stored one with another rate."""
-    fed = winners.select(*PAIR, "rate", "first_name", "first_date")
-    compared = lookup(prices, fed, PAIR, spread_by="price_name", how="right", census=census)
-    return compared.where("NOT price_list_rate <=> rate").withColumns(
+    """The price rows to write: one for each pair that has none, and every stored one with another rate.
+
+    A new or renamed row ``needs_name``, which ``with_names`` gives it.
+    """
+    compared = lookup(prices, winners, PAIR, spread_by="price_name", how="right", census=census)
+    is_renamed = F.col("is_renamed") if "is_renamed" in winners.columns else F.lit(False)
+    needs_name = F.col("price_name").isNull() | (is_renamed & (F.col("price_name") == row_name(*PAIR)))
+    changed = compared.withColumn("needs_name", needs_name).where("needs_name OR NOT price_list_rate <=> rate")
+    return changed.withColumns(
         {
             "change": F.expr("IF(price_name IS NULL, 'insert', 'update')"),
             "price_name": F.coalesce("price_name", row_name(*PAIR)),
-            "item_name": F.expr("IF(price_name IS NULL, first_name, item_name)"),
-            "item_description": F.expr("IF(price_name IS NULL, first_name, item_description)"),
-            "valid_from": F.expr("IF(price_name IS NULL, first_date, valid_from)"),
             "old_rate": F.col("price_list_rate"),
             "price_list_rate": F.col("rate"),
         }
     )
 
 
+def with_first_offer(changes: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Add ``first_name`` and ``first_date`` to the price changes that need them, from the rows at ``first_at``."""
+    firsts = feed_rows.selectExpr("feed_seq AS first_seq", "description AS first_name", "run_date AS first_date")
+    named = changes.where("needs_name").join(firsts, F.expr("first_at.feed_seq = first_seq"))
+    return union_all([named, changes.where("NOT needs_name")])
+
+
+def with_names(changes: DataFrame) -> DataFrame:
+    """Give the price changes that need a name the ``first_name`` and ``first_date`` of their pair."""
+    taken = {"item_name": "first_name", "item_description": "first_name", "valid_from": "first_date"}
+    return changes.withColumns({name: F.expr(f"IF(needs_name, {first}, {name})") for name, first in taken.items()})
+
+
+def telling_rows(feed: DataFrame, changes: DataFrame, debuts: DataFrame | None = None) -> DataFrame:
+    """All whole feed rows that a sync needs, in one pass.
+
+    Those are the rows that name a price, the ones at the ``debuts`` of items, marked ``is_debut``, and the
+    rejected ones, which have a ``reason``.
+    """
+    wanted = changes.where("needs_name").selectExpr("first_at.feed_seq", "false AS is_debut")
+    if debuts is not None:
+        wanted = wanted.union(debuts.selectExpr("feed_seq", "true"))
+    positions = measured(summarise(wanted, ["feed_seq"], is_debut="bool_or(is_debut)"))
+    marked = feed.join(positions, "feed_seq", "left").withColumn("reason", reject_reason())
+    return compacted(marked.where("is_debut IS NOT NULL OR reason IS NOT NULL"))
+
+
 def upsert_effects(steps: DataFrame, prices: DataFrame, spread_by: str) -> DataFrame:
     """What a pair's successive offers do if each is upserted in turn, as ``rows_added`` and ``rows_updated``.
 
@@ -110,18 +203,19 @@ def current_rates(prices: DataFrame) -> DataFrame:
     return summarise(priced, PAIR, price_list_rate=f"min_by(price_list_rate, {most_recent_first})")
 
 
-def _priced_listings(feed: DataFrame, *columns: str) -> DataFrame:
-    listings = item_listings(feed, *RUN, "feed_seq", *columns, *PRICE_COLUMNS)
-    return listings.withColumns({name: to_number(name) for name in PRICE_COLUMNS})
+def _with_numeric_prices(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: to_number(name) for name in PRICE_COLUMNS})
 
 
-def _per_list(priced: DataFrame, setups: DataFrame, spread_by: str) -> DataFrame:
+def _per_list(priced: DataFrame, setups: DataFrame, spread_by: str, with_position: bool = False) -> DataFrame:
     """Turn the price columns into one row each, with the ``price_list`` of the row's setup and the ``rate``."""
+
+    def offer(currency: Currency) -> str:
+        position = f", {currency.feed_column}_seq AS feed_seq" if with_position else ""
+        price_list = f"price_level || '{currency.list_suffix}' AS price_list"
+        return f"struct({price_list}, {currency.feed_column} AS rate{position})"
+
     levels = setups.where(is_filled("price_level")).select("master_name", "price_level")
-    lists = ", ".join(
-        f"struct(price_level || '{currency.list_suffix}' AS price_list, {currency.feed_column} AS rate)"
-        for currency in CURRENCIES
-    )
     kept = (name for name in priced.columns if name not in PRICE_COLUMNS)
     levelled = lookup(priced, levels, ["master_name"], spread_by=spread_by, how="inner")
-    return levelled.selectExpr(*kept, f"inline(array({lists}))").where("rate IS NOT NULL")
+    return levelled.selectExpr(*kept, f"inline(array({', '.join(map(offer, CURRENCIES))}))").where("rate IS NOT NULL")

@@ -11,33 +11,52 @@ from feedwright.functions.text import is_filled
 from feedwright.operators.lookup import lookup
 from feedwright.operators.ordering import in_batches, in_order, last_streak_rows
 from feedwright.operators.totals import summarise, tally
+from feedwright.sources.schemas import RUN
 
 
-def validated_rows(feed: DataFrame, customers: DataFrame, shipping_types: DataFrame) -> DataFrame:
+def validated_rows(feed: DataFrame, customers: DataFrame, shipping_types: DataFrame, *keep: str) -> DataFrame:
     """The feed with ``is_valid``, and the ``reason`` if the customer or the method does not exist."""
     known_customers = customers.selectExpr("customer_number", "true AS has_customer")
     known_methods = shipping_types.selectExpr("shipment_method AS shipping_method", "true AS has_method")
-    rows = feed.select("feed_seq", "customer_number", "shipping_method")
+    columns = ["feed_seq", "customer_number", "shipping_method", *keep]
+    rows = feed.select(*columns)
     for key, known in (("shipping_method", known_methods), ("customer_number", known_customers)):
         rows = lookup(rows, known.where(is_filled(key)), [key], spread_by="feed_seq", census=feed.select(key))
     reason = """CASE WHEN has_customer AND has_method THEN NULL
                      WHEN has_customer THEN 'unknown_method'
                      WHEN has_method THEN 'unknown_customer'
                      ELSE 'unknown_both' END"""
-    return rows.selectExpr(
-        "feed_seq", "customer_number", "shipping_method", f"{reason} AS reason", "reason IS NULL AS is_valid"
-    )
+    return rows.selectExpr(*columns, f"{reason} AS reason", "reason IS NULL AS is_valid")
 
 
-def sequenced_rows(validated: DataFrame, ranges: Column) -> DataFrame:
+def sequenced_rows(validated: DataFrame, ranges: Column, *carry: str) -> DataFrame:
     """Number the valid rows and the invalid ones apart, so that an invalid row never breaks a streak."""
-    return in_order(validated, ["is_valid"], "feed_seq", ranges, carry=["customer_number"]).drop("group_size")
+    return in_order(validated, ["is_valid"], "feed_seq", ranges, carry=["customer_number", *carry]).drop("group_size")
+
+
+def sequenced_by_run(validated: DataFrame, ranges: Column) -> DataFrame:
+    """``sequenced_rows`` for a feed of several runs, in which no streak goes on into the next run."""
+    same_run = " AND ".join(f"{name} = previous_{name}" for name in RUN)
+    previous = F.expr(f"IF({same_run}, previous_customer_number, NULL)")
+    return sequenced_rows(validated, ranges, *RUN).withColumn("previous_customer_number", previous)
 
 
-def method_rows(sequenced: DataFrame) -> DataFrame:
+def method_rows(sequenced: DataFrame, *further: str) -> DataFrame:
     """The new methods of each customer that has a streak, as child rows, with the number of its ``streaks``."""
     last_streaks = last_streak_rows(sequenced.where("is_valid"), "customer_number")
-    return last_streaks.select("customer_number", "idx", "shipping_method", "feed_seq", "streaks")
+    return last_streaks.selectExpr("customer_number", "idx", "shipping_method", "feed_seq", "streaks", *further)
+
+
+def overtaking_streaks(methods: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of ``method_rows`` from some stretches of the feed, the lists that have to replace the stored ones.
+
+    Those have a row that ``is_touched`` by a change, and end no earlier than the stored list does.
+    """
+    key = ["customer_number"]
+    touched = summarise(methods, key, last="max(feed_seq)", is_touched="bool_or(is_touched)").where("is_touched")
+    current = touched.join(summarise(stored, key, stored_last="max(feed_seq)"), key, "left")
+    customers = current.where("stored_last IS NULL OR last >= stored_last").select(*key)
+    return lookup(methods, customers, key, spread_by="idx", how="inner")
 
 
 def error_rows(validated: DataFrame) -> DataFrame:

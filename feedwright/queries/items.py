@@ -69,12 +69,9 @@ def item_sync_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_master_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All items after the new ones are inserted, nested for the storefront: their units with their factors."""
+    """All items after the new ones are inserted, in the layout of ``item_master`` but for the time of the change."""
     snapshot = jobs.item_insert.trial(spark, data_dir).snapshot
-    exported = export.stored_table(snapshot, Inputs(spark, data_dir), "item_master")
-    return exported.selectExpr(
-        "item_code", "item_name", "stock_uom", "uoms.uom AS units", "uoms.conversion_factor AS conversion_factors"
-    )
+    return export.stored_table(snapshot, Inputs(spark, data_dir), "item_master").drop("modified")
 
 
 def item_description_sync(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,9 @@ def legacy_item_default_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_item_run_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters and the JSON note of each response of the older feed."""
     return jobs.legacy_item_run_notes.trial(spark, data_dir).inserted(tables.SYNC_NOTE).drop("title")
+
+
+def legacy_item_attribute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attribute rows of the older feed's new items, unless their company treats attributes as optional."""
+    written = jobs.legacy_item_attribute_rows.trial(spark, data_dir).changes(tables.ITEM_ATTRIBUTE)
+    return written.select("item_code", "attr_name", "row_name", "attr_code", "attr_value")

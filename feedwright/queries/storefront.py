@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright.jobs import outputs
+from feedwright.jobs import chains, export, outputs
+from feedwright.jobs.customers import customer_sync
+from feedwright.jobs.discounts import class_sync
+from feedwright.jobs.quotes import QUOTE_COLUMNS, quote_orders
+from feedwright.operators.totals import tagged_union
 from feedwright.plans import attributes, items, orders, prices, stock
+from feedwright.scratch import scratch_folder
 from feedwright.sinks import tables
 from feedwright.sources.inputs import Inputs
 
@@ -70,3 +75,41 @@ def order_line_feed_price(spark: SparkSession, data_dir: str) -> DataFrame:
     offered = prices.run_offers(inputs.item_feed, inputs.master_setups)
     priced = orders.with_feed_price(inputs.order_lines, inputs.customer_master, offered)
     return priced.select("line_id", "price_list", "feed_rate", "price_date")
+
+
+def synced_order_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line checked, priced and stocked from what the item, customer, level and stock syncs publish."""
+    inputs, published = Inputs(spark, data_dir), chains.order_data_refresh.trial(spark, data_dir).snapshot
+    return quote_orders(published, inputs, inputs.order_lines).select("line_id", *QUOTE_COLUMNS)
+
+
+def master_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item, price, level, customer document and class in an export made after the customer and class syncs."""
+    target_dir, output_dir = scratch_folder(spark, "target"), scratch_folder(spark, "export")
+    customer_sync(spark, data_dir, target_dir)
+    export.export_master_data(class_sync(spark, data_dir, target_dir).snapshot, Inputs(spark, data_dir), output_dir)
+    exported = Inputs(spark, export.current_export(spark, output_dir))
+
+    def listed(table: str, name: str, owner: str, content: str, *lists: str) -> DataFrame:
+        child_rows = " + ".join(["0L", *(f"size({entries})" for entries in lists)])
+        rows = spark.read.parquet(exported.path_of(table)).selectExpr(name, owner, content, child_rows)
+        return rows.toDF("doc_name", "belongs_to", "content", "child_rows")
+
+    return tagged_union(
+        "doctype",
+        {
+            "Item": listed(
+                "item_master", "item_code", "item_group", "item_name", "uoms", "item_attributes", "item_defaults"
+            ),
+            "Item Price": listed("item_prices", "price_name", "item_code", "price_list"),
+            "Level": listed("discount_levels", "level_key", "id_level", "group_type"),
+            "Customer": listed(
+                "customer_master", "customer_number", "customer_group", "customer_name", "shipping_methods"
+            ),
+            "Address": listed("address", "address_name", "customer_number", "address_line1"),
+            "Contact": listed("contact", "contact_name", "customer_number", "first_name"),
+            "Contact Email": listed("contact_email", "row_name", "parent_name", "email_id"),
+            "Link": listed("link", "row_name", "parent_name", "link_name"),
+            "Class Sync": listed("item_class", "class_id", "id_level", "sku_list"),
+        },
+    )

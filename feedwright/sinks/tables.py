@@ -5,6 +5,7 @@ writes only the rows it changes. The first run that changes such a table copies
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from feedwright.sources import record_lists, schemas
 from feedwright.sources.inputs import Inputs
 from feedwright.sources.record_lists import RecordList
 from feedwright.sources.responses import RECORD_ORDER
-from feedwright.sources.schemas import RUN
+from feedwright.sources.schemas import PAGE_ORDER, RUN
 
 _ITEM_CHILD = "row_name string, item_code string, idx int, parentfield string, parenttype string"
 _RUN = "run_date date, master_name string"
+_FILE_PLACE = f"{_RUN}, page bigint, position int, record_no bigint"
+_PAGE_PLACE = f"{_RUN}, page_no bigint, page_id bigint, position int"
 _RECORD_PLACE = "struct<response_id bigint, position int>"
 
 
@@ -41,6 +44,37 @@ def _record_quarantine(records: RecordList) -> Table:
     return Table(f"{records.name}_quarantine", f"{_record_columns(records)}, reason string", RECORD_ORDER)
 
 
+def _price_source(name: str, position_type: str) -> Table:
+    place = f"{_RUN}, feed_seq {position_type}"
+    columns = f"item_code string, price_list string, rate double, {place}, first_at struct<{place}>"
+    return Table(name, columns, ("item_code", "price_list"))
+
+
+class PageTables(NamedTuple):
+    """Where the pages of one feed land. ``batch_no`` rises with every call that brings some."""
+
+    log: Table
+    records: Table
+    gaps: Table
+    unreadable: Table
+    rejected: Table
+
+    @classmethod
+    def of(cls, feed: RecordList) -> "PageTables":
+        """The tables for the pages of this list."""
+        page = f"{_RUN}, page_no bigint, page_id bigint, landed_at timestamp, record_count int, batch_no bigint"
+        record, record_key = f"{_PAGE_PLACE}, {feed.schema}", ("page_id", "position")
+        return cls(
+            Table(f"{feed.name}_page", page, ("page_id",)),
+            Table(f"{feed.name}_page_record", f"{record}, batch_no bigint", PAGE_ORDER, partition_by=("run_date",)),
+            Table(
+                f"{feed.name}_page_gap", f"{_RUN}, first_missing bigint, last_missing bigint", (*RUN, "first_missing")
+            ),
+            Table(f"{feed.name}_page_quarantine", f"{schemas.FEED_PAGES}, reason string", ("page_id",)),
+            Table(f"{feed.name}_page_record_quarantine", f"{record}, reason string", record_key),
+        )
+
+
 # The catalogue.
 
 UOM = Table("uom", "uom_name string", ("uom_name",), Documents("UOM", uom_name="doc_name"), audited=True)
@@ -251,11 +285,11 @@ CUSTOMER_SHIPPING_METHOD = Table(
 
 ITEM_RECORD = Table(
     "item_record",
-    f"""{_RUN}, record_no bigint, id_item string, description string, base_unit string, mul_cant double,
+    f"""{_FILE_PLACE}, id_item string, description string, base_unit string, mul_cant double,
         warehouse string, sku string, item_class string, price_group string, full_description string,
         short_description string, categoria string, desc_cat string, sub_categoria string, desc_sub_cat string,
         price double, price_usd double, price_eu double""",
-    key=(*RUN, "record_no"),
+    key=(*RUN, "page", "position"),
     partition_by=("run_date",),
 )
 RESPONSE_LOG = Table(
@@ -267,14 +301,24 @@ RESPONSE_RECORDS = {
     records.name: Table(f"{records.name}_record", _record_columns(records), RECORD_ORDER)
     for records in record_lists.RESPONSE_LISTS
 }
+PARSED_RESPONSE = Table(
+    "parsed_response",
+    f"""response_id bigint, endpoint string, master_name string, requested_at timestamp, request_body string,
+        outcome string, batch_no bigint, {
+            ', '.join(records.json_schema for records in record_lists.MASTER_DATA_LISTS)
+        }""",
+    key=("response_id",),
+    partition_by=("endpoint",),
+)
+PAGES = {records.name: PageTables.of(records) for records in record_lists.PAGED_FEEDS.values()}
 
 # Quarantines: whole rejected rows, each with its reason.
 
 ITEM_QUARANTINE = Table("item_quarantine", f"{schemas.ITEM_FEED}, reason string", ("feed_seq",))
 ITEM_RECORD_QUARANTINE = Table(
     "item_record_quarantine",
-    f"{_RUN}, record_no bigint, {record_lists.ITEMS.schema}, reason string",
-    key=(*RUN, "record_no"),
+    f"{_FILE_PLACE}, {record_lists.ITEMS.schema}, reason string",
+    key=(*RUN, "page", "position"),
 )
 CUSTOMER_QUARANTINE = Table(
     "customer_quarantine", f"{schemas.CUSTOMER_FEED}, reason string", ("feed_seq",), partition_by=("reason",)
@@ -353,12 +397,20 @@ CLASS_PREDICTION = Table(
     key=("item_code",),
 )
 
-# What the streams remember in order to put a late row in its place.
+# What the streams and incremental jobs remember in order to put a late row in its place.
 
 ITEM_SOURCE = Table("item_source", "item_code string, feed_seq bigint, feed_rows bigint", ("item_code",))
 TEXT_SOURCE = Table("text_source", "item_code string, feed_seq bigint", ("item_code",))
-PRICE_SOURCE = Table(
-    "price_source", f"item_code string, price_list string, {_RUN}, feed_seq bigint", ("item_code", "price_list")
+PRICE_SOURCE = _price_source("price_source", "bigint")
+NIGHTLY_ITEM_SOURCE = Table("nightly_item_source", f"item_code string, {_RUN}, feed_seq bigint", ("item_code",))
+PAGE_PRICE_SOURCE = _price_source("page_price_source", f"struct<{_PAGE_PLACE}>")
+PAGE_ITEM_SOURCE = Table(
+    "page_item_source", f"item_code string, {_RUN}, feed_seq struct<{_PAGE_PLACE}>", ("item_code",)
+)
+PAGE_CUSTOMER_SOURCE = Table("page_customer_source", f"customer_number string, {_PAGE_PLACE}", ("customer_number",))
+PAGE_METHOD_SOURCE = Table("page_method_source", f"customer_number string, {_RUN}", ("customer_number",))
+LEGACY_CUSTOMER_SOURCE = Table(
+    "legacy_customer_source", "customer_number string, response_id bigint, position int", ("customer_number",)
 )
 CUSTOMER_SOURCE = Table("customer_source", "customer_number string, feed_seq bigint", ("customer_number",))
 LEVEL_SOURCE = Table(
@@ -373,6 +425,5 @@ SHIPPING_LEDGER = Table(
 LEVEL_RESPONSE_LEDGER = Table("level_response_ledger", "response_id bigint", ("response_id",))
 HEALTH_RESPONSE_LEDGER = Table("health_response_ledger", "response_id bigint", ("response_id",))
 
-BY_NAME = {
-    table.name: table for table in (*globals().values(), *RESPONSE_RECORDS.values()) if isinstance(table, Table)
-}
+_GENERATED = (*RESPONSE_RECORDS.values(), *(table for landing in PAGES.values() for table in landing))
+BY_NAME = {table.name: table for table in (*globals().values(), *_GENERATED) if isinstance(table, Table)}

@@ -7,7 +7,8 @@ A run writes only new folders, and then one small version file that lists the fo
 
 Readers start from a version file, so they never see a run in progress or one that stopped. Since a sync
 changes a small share of a large table, a write holds just the changed rows. A reader drops the rows that a
-later write has superseded, and a table with many such writes is rewritten whole.
+later write has superseded. Once there are many such writes, the small ones are merged with each other; a large
+one is rewritten only when the changes since amount to a real share of it.
 """
 
 import uuid
@@ -19,6 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.files import FileSystem
+from feedwright.operators.keys import Narrowing
 from feedwright.operators.sizing import measured
 from feedwright.sinks.journal import EntryTakenError, Journal
 from feedwright.sinks.table import Table
@@ -26,6 +29,8 @@ from feedwright.sources.inputs import Inputs
 
 MAX_SUPERSEDING_WRITES = 16
 MAX_WRITES = 256
+# A write is merged with the later ones once those have this share of its size.
+MERGE_SHARE = 0.25
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -39,6 +44,8 @@ class Mode(StrEnum):
     APPEND = "append"
     UPSERT = "upsert"
     DELETE = "delete"
+    # Rows taken over from merged writes. They add to the table as an append does, but are no change.
+    CARRY = "carry"
 
 
 class Write(NamedTuple):
@@ -100,10 +107,10 @@ class Snapshot:
         """Whether some run has written the table."""
         return table.name in self.tables
 
-    def read(self, table: Table, inputs: Inputs | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, table: Table, inputs: Inputs | None = None, only: Narrowing | None = None) -> DataFrame:
         """The table's rows. If no run has written it, those of its seed in ``inputs``, or else none.
 
-        With ``only``, just the rows that match one of its rows in all of its columns.
+        ``only`` is applied to every scan, before superseded rows are dropped, and so must go by the key.
         """
         if not self.has(table) and inputs is not None and table.seed is not None:
             return _matching(table.conform(table.seed(inputs)), only).drop(*table.note_types)
@@ -123,6 +130,18 @@ class Snapshot:
         notes = {name: F.when(is_changed, F.col(name)) for name in table.note_types}
         return self._live_rows(table).withColumns({"is_changed": is_changed, **notes}).drop("write_id")
 
+    def large_writes(self, table: Table) -> int:
+        """How many of the table's first writes are each much larger than all later ones together."""
+        files = FileSystem(self.target.spark, self.target.folder)
+        sizes = [files.size(self.target.path(table.name, write)) for write in self.tables[table.name]]
+        return next((turn for turn, size in enumerate(sizes) if sum(sizes[turn + 1 :]) >= MERGE_SHARE * size), 1)
+
+    def net_effect(self, table: Table, skipped_writes: int) -> tuple[DataFrame, DataFrame]:
+        """Of the writes after the skipped ones: the keys that they hide, and their own rows that still count."""
+        writes = self.tables[table.name][skipped_writes:]
+        hiding = _hiding_rows(table, self._scan(table, [write for write in writes if write.supersedes]))
+        return hiding.select(*table.key).distinct(), replace(self, tables={table.name: writes}).read(table)
+
     @cached_property
     def _previous(self) -> "Snapshot":
         return self.target.snapshot(max(self.version - 1, 0))
@@ -132,7 +151,7 @@ class Snapshot:
         own = (write for write in self.tables.get(table.name, []) if write not in earlier)
         return [write for write in own if write.mode in (Mode.APPEND, Mode.UPSERT)]
 
-    def _live_rows(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+    def _live_rows(self, table: Table, only: Narrowing | None = None) -> DataFrame:
         def scan(writes: list[Write]) -> DataFrame:
             return _matching(self._scan(table, writes), only)
 
@@ -141,13 +160,11 @@ class Snapshot:
         if not superseding:
             return scan(_with_rows(writes))
 
-        # Rows from the last superseding write on cannot be hidden, and a row noted as an insert hides none.
+        # Rows from the last superseding write on cannot be hidden.
         last = writes.index(superseding[-1])
         turn = F.expr("int(substring_index(write_id, '-', 1))")
         earlier = scan(_with_rows(writes[:last])).withColumn("turn", turn)
-        later = scan(superseding).withColumn("turn", turn)
-        if "change" in table.note_types:
-            later = later.where("change IS DISTINCT FROM 'insert'")
+        later = _hiding_rows(table, scan(superseding)).withColumn("turn", turn)
         # The keys that hide rows are often few enough to broadcast even where their writes are large.
         later = measured(later.selectExpr(*table.key, "turn"))
         same_key = " AND ".join(f"earlier.{name} = later.{name}" for name in table.key)
@@ -182,12 +199,16 @@ class Draft:
         return replace(self.base, tables=self.base.tables | self.written, marks=self.base.marks | self.marks)
 
     def is_fragmented(self, table: Table) -> bool:
-        """Whether the table has gathered so many writes that it should be rewritten whole."""
+        """Whether the table has gathered so many writes that some should be merged."""
         if table.name in self.written:
             return False
         writes = self.base.tables.get(table.name, [])
         return len(writes) >= MAX_WRITES or sum(write.supersedes for write in writes) >= MAX_SUPERSEDING_WRITES
 
+    def keep_writes(self, table: Table, count: int) -> None:
+        """Go on from just the first writes of the table. The next ones must stand in for the others."""
+        self.written[table.name] = self.base.tables[table.name][:count]
+
     def add_write(self, table: Table, mode: Mode) -> str:
         """Add a write to the table, and return the new folder that its rows must go to."""
         earlier = [] if mode == Mode.REPLACE else self.preview().tables.get(table.name, [])
@@ -226,8 +247,13 @@ class Draft:
         return cls(base, _writes_from_json(saved["written"]), set(saved["used"]), saved["marks"])
 
 
-def _matching(rows: DataFrame, only: DataFrame | None) -> DataFrame:
-    return rows if only is None else rows.join(only, only.columns, "left_semi").selectExpr(*rows.columns)
+def _matching(rows: DataFrame, only: Narrowing | None) -> DataFrame:
+    return rows if only is None else only(rows)
+
+
+def _hiding_rows(table: Table, superseding: DataFrame) -> DataFrame:
+    """A row noted as an insert hides none."""
+    return superseding.where("change IS DISTINCT FROM 'insert'") if "change" in table.note_types else superseding
 
 
 def _with_rows(writes: list[Write]) -> list[Write]:

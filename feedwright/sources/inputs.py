@@ -1,13 +1,14 @@
 """The input folder: one Parquet file or folder per table, named ``<table>.parquet``. Folders may be partitioned."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.files import FileSystem
+from feedwright.functions.time import as_utc
 from feedwright.sources import schemas
 
 
@@ -24,7 +25,7 @@ class Inputs:
     """The tables of an input folder.
 
     ``setup`` narrows the feeds to one setup, and ``since`` and ``until`` give the first and the last night of
-    the nightly feeds. These filters reach the Parquet scan.
+    the nightly feeds. ``landed_before`` leaves out what has landed since. These filters reach the Parquet scan.
     """
 
     spark: SparkSession
@@ -32,11 +33,13 @@ class Inputs:
     setup: str | None = None
     since: date | None = None
     until: date | None = None
+    landed_before: datetime | None = None
 
     item_feed = _InputTable(schemas.ITEM_FEED)
     customer_feed = _InputTable(schemas.CUSTOMER_FEED)
     shipping_feed = _InputTable(schemas.SHIPPING_FEED)
     erp_responses = _InputTable(schemas.ERP_RESPONSES)
+    feed_pages = _InputTable(schemas.FEED_PAGES)
     item_master = _InputTable(schemas.ITEM_MASTER)
     item_prices = _InputTable(schemas.ITEM_PRICES)
     customer_master = _InputTable(schemas.CUSTOMER_MASTER)
@@ -74,11 +77,13 @@ class Inputs:
         return self.lookup_docs.where(F.col("doctype") == doctype)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """Apply ``setup``, ``since`` and ``until`` to rows that have a setup or a night."""
+        """Apply the filters to rows that have a setup, a night or a landing time."""
         if self.setup is not None and "master_name" in rows.columns:
             rows = rows.where(F.col("master_name") == self.setup)
         if self.since is not None and "run_date" in rows.columns:
             rows = rows.where(F.col("run_date") >= self.since)
         if self.until is not None and "run_date" in rows.columns:
             rows = rows.where(F.col("run_date") <= self.until)
+        if self.landed_before is not None and "landed_at" in rows.columns:
+            rows = rows.where(F.col("landed_at") < as_utc(self.landed_before))
         return rows

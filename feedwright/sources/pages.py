@@ -2,7 +2,7 @@
 
     <folder>/run_date=2025-03-03/master_name=MS-001/page=1/<any name>.json
 
-The pages of a run count from 1 and may have any size.
+Page numbers may start anywhere and skip values, and a page may have any size.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -24,8 +24,8 @@ def read_pages(inputs: Inputs, records: RecordList) -> DataFrame:
     """One row per record in the folder's pages, with its run and the time at which its page ``landed_at``.
 
     ``record_no`` is a record's position in its run, from 1, and ``feed_seq`` orders the records of all runs.
-    Only the page sizes pass through a window. Pages behind one that has not landed yet are left for a later
-    read, so a record's number never changes. For the same reason, a page that cannot be parsed fails the read.
+    Every page that has landed counts, so both numbers move up if an earlier page lands later; ``page`` and the
+    ``position`` in it never change. Only the page sizes pass through a window. A broken page fails the read.
     """
     page = [*RUN, "page"]
     skimmed = _envelopes(inputs, f"{records.key} array<struct<{next(iter(records.fields))} string>>")
@@ -34,20 +34,35 @@ def read_pages(inputs: Inputs, records: RecordList) -> DataFrame:
     in_night = Window.partitionBy("run_date").orderBy("master_name", "page")
     offsets = (
         summarise(skimmed, page, size=size)
-        .withColumn("pages_landed", F.row_number().over(in_run))
-        .where("page = pages_landed")
         .withColumn("before_in_run", F.sum("size").over(in_run) - F.col("size"))
         .withColumn("before_in_night", F.sum("size").over(in_night) - F.col("size"))
     )
     return records.unwrap(_envelopes(inputs, records.json_schema).join(measured(offsets), page)).selectExpr(
         f"unix_date(run_date) * {SEQUENCE_PER_NIGHT} + before_in_night + position AS feed_seq",
-        *RUN,
+        *page,
+        "position",
         "landed_at",
         "before_in_run + position AS record_no",
         *records.fields.values(),
     )
 
 
+def page_files(inputs: Inputs, folder: str, records: RecordList) -> DataFrame:
+    """The files of one feed's folder as rows of ``feed_pages``, unparsed. A page's id is a hash of its place."""
+    schema = "value string, run_date date, master_name string, page bigint"
+    files = inputs.spark.read.schema(schema).text(folder, wholetext=True)
+    pages = files.select(
+        F.xxhash64(*RUN, "page", "_metadata.file_name").alias("page_id"),
+        F.lit(records.endpoint).alias("feed"),
+        or_empty("master_name").alias("master_name"),
+        "run_date",
+        F.col("page").alias("page_no"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+    return inputs.narrow(pages)
+
+
 def _envelopes(inputs: Inputs, members: str) -> DataFrame:
     reader = inputs.spark.read.schema(f"{members}, run_date date, master_name string, page bigint")
     pages = reader.json(inputs.folder, multiLine=True, mode="FAILFAST")

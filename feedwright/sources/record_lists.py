@@ -168,3 +168,5 @@ CONFIG_LISTS = (STORES, PRICE_LEVELS, ORDER_TYPES, CUSTOMER_CLASSES)
 PAGED_FEEDS = {"item_feed": ITEMS, "customer_feed": CUSTOMERS, "shipping_feed": SHIPPING_METHODS}
 # All others arrive as raw responses.
 RESPONSE_LISTS = (STOCK, LEVELS, CONVEYORS, LEGACY_ITEMS, LEGACY_CUSTOMERS, *CONFIG_LISTS)
+# Those of them that change master data.
+MASTER_DATA_LISTS = (LEVELS, CONVEYORS, STORES, LEGACY_ITEMS, LEGACY_CUSTOMERS)

@@ -17,11 +17,18 @@ def usable_responses(responses: DataFrame, *lists: RecordList, request: str | No
 
     A response is usable if the call was neither lost nor refused and its body is a JSON object. ``request``
     declares fields of the request body, which are then parsed into the struct ``request``.
+
+    The responses are raw ones, or ones that have been through ``with_outcome``, which are not parsed again.
     """
-    answered = (F.col("endpoint") == lists[0].endpoint) & ~F.col("status_code").isin(*REFUSALS)
-    once = responses.where(answered).dropDuplicates(["response_id"])
-    usable = _with_body(once, lists).where("body_is_object")
-    columns = ["response_id", "master_name", "requested_at", "body.*"]
+    own = responses.where(F.col("endpoint") == lists[0].endpoint)
+    columns = ["response_id", "master_name", "requested_at"]
+    if "outcome" in responses.columns:
+        usable = own.where("outcome IN ('ok', 'no_list')")
+        columns += [each.key for each in lists]
+    else:
+        once = own.where(~F.col("status_code").isin(*REFUSALS)).dropDuplicates(["response_id"])
+        usable = _with_body(once, lists).where("body_is_object")
+        columns.append("body.*")
     if request is None:
         return usable.selectExpr(*columns)
     return with_json_object(usable, "request_body", request, "request").selectExpr(*columns, "request")

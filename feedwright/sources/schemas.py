@@ -20,6 +20,9 @@ ERP_RESPONSES = """
     response_id bigint, endpoint string, master_name string, requested_at timestamp, landed_at timestamp,
     status_code int, request_body string, response_body string
 """
+FEED_PAGES = """
+    page_id bigint, feed string, master_name string, run_date date, page_no bigint, landed_at timestamp, body string
+"""
 
 # Stored tables: what the storefront keeps.
 
@@ -70,3 +73,7 @@ LOOKUP_DOCS = """
 RUN = ("run_date", "master_name")
 # The order of a feed's rows at the source.
 FEED_ORDER = ("feed_seq",)
+# The order of a feed's rows if its runs apply one after another.
+RUN_ORDER = (*RUN, *FEED_ORDER)
+# The order of the records of landed pages.
+PAGE_ORDER = (*RUN, "page_no", "page_id", "position")

@@ -6,37 +6,25 @@ from pyspark.sql import functions as F
 from feedwright.jobs import customers as steps
 from feedwright.jobs.run import Run
 from feedwright.jobs.shipping import replace_method_lists
-from feedwright.operators.merge import outranking
-from feedwright.operators.ordering import balanced_ranges
+from feedwright.operators.ordering import balanced_ranges, streaks_around
 from feedwright.operators.sizing import measured
 from feedwright.operators.totals import union_all
 from feedwright.plans import customers, shipping
 from feedwright.sinks import tables
+from feedwright.sources.schemas import FEED_ORDER
 from feedwright.streaming.stream import stream
 
-# The tables whose rows a customer's source row makes, each keyed first by the customer's number.
-_CUSTOMER_DETAILS = (tables.ADDRESS, tables.CONTACT, tables.CONTACT_EMAIL, tables.LINK)
+# The mark that holds the lowest and the highest position in the shipping ledger.
+_LEDGER_ENDS = "shipping_ledger.ends"
 
 
 @stream("customer_feed")
 def customer_insert_stream(run: Run, batch: DataFrame) -> None:
     """Create customers with their addresses and contacts as feed pages arrive, each from its earliest row."""
     run.focus_on(batch.select("customer_number"), tables.CUSTOMER_SOURCE, tables.CUSTOMER)
-    applied = run.read(tables.CUSTOMER_SOURCE)
-    others = run.read(tables.CUSTOMER).select("customer_number").join(applied, "customer_number", "left_anti")
-    candidates = customers.new_customer_sources(batch, others)
-    sources = run.share(outranking(candidates, applied, ["customer_number"], rank=["~feed_seq"]))
-    run.upsert(tables.CUSTOMER_SOURCE, sources)
-    run.quarantine(tables.CUSTOMER_QUARANTINE, customers.rejected_rows(batch, others))
-    run.upsert(tables.CUSTOMER, customers.customer_rows(sources))
-
-    remade = sources.where("displaces").select("customer_number")
-    if run.has(tables.CUSTOMER_SOURCE) and not remade.isEmpty():
-        for table in _CUSTOMER_DETAILS:
-            run.delete(table, run.read(table).join(remade.toDF(table.key[0]), table.key[0], "left_semi"))
-    steps.write_addresses(run, sources)
-    steps.write_contacts(run, sources)
-    steps.write_links(run, sources)
+    steps.merge_customers(run, batch, FEED_ORDER, tables.CUSTOMER_SOURCE)
+    rejected = customers.rejected_rows(batch, steps.foreign_customers(run, tables.CUSTOMER_SOURCE))
+    run.quarantine(tables.CUSTOMER_QUARANTINE, rejected)
     steps.add_customer_groups(run, batch, is_sync=True)
 
 
@@ -45,28 +33,23 @@ def customer_shipping_stream(run: Run, batch: DataFrame) -> None:
     """Replace customers' shipping methods as the feed arrives, even where late rows extend or split a streak."""
     run.focus_on(batch.select("customer_number"), tables.CUSTOMER)
     validated = run.share(shipping.validated_rows(batch, run.read(tables.CUSTOMER), run.read(tables.SHIPPING_TYPE)))
-    fresh = validated.where("is_valid")
-    run.insert(tables.SHIPPING_LEDGER, fresh)
+    fresh = validated.where("is_valid").withColumn("is_fresh", F.lit(True))
+    run.insert(tables.SHIPPING_LEDGER, fresh.sortWithinPartitions("feed_seq"))
     run.quarantine(tables.SHIPPING_ERROR, shipping.error_rows(validated))
 
-    affected = fresh
-    if run.has(tables.SHIPPING_LEDGER):
-        earlier = _unsettled_rows(run.read(tables.SHIPPING_LEDGER), fresh)
-        affected = union_all([fresh, measured(earlier).withColumn("is_valid", F.lit(True))])
-    run.focus_on(affected.select("customer_number"), tables.CUSTOMER_SHIPPING_METHOD)
-    sequenced = shipping.sequenced_rows(affected, balanced_ranges(affected, "feed_seq"))
-    replace_method_lists(run, run.share(sequenced))
+    nearby = fresh
+    ends = run.draft.base.marks.get(_LEDGER_ENDS) or _ends(run.read(tables.SHIPPING_LEDGER))
+    if ends:
+        earlier = streaks_around(run.read(tables.SHIPPING_LEDGER), fresh, "customer_number", "feed_seq", ends)
+        nearby = union_all([fresh, measured(earlier).selectExpr("*", "true AS is_valid", "false AS is_fresh")])
+    positions = [*ends, *_ends(fresh)]
+    run.draft.marks[_LEDGER_ENDS] = positions and [min(positions), max(positions)]
 
+    run.focus_on(nearby.select("customer_number"), tables.CUSTOMER_SHIPPING_METHOD)
+    sequenced = run.share(shipping.sequenced_rows(nearby, balanced_ranges(nearby, "feed_seq"), "is_fresh"))
+    streaks = run.share(shipping.method_rows(sequenced, "is_fresh OR previous_is_fresh AS is_touched"))
+    replace_method_lists(run, shipping.overtaking_streaks(streaks, run.read(tables.CUSTOMER_SHIPPING_METHOD)))
 
-def _unsettled_rows(ledger: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The earlier valid rows whose streaks the fresh ones can change, so that a batch never sorts the history.
 
-    Those are the rows after the lowest fresh one, and the whole streak just before it, which it may extend.
-    """
-    lowest = fresh.agg(F.min("feed_seq")).first()[0]
-    if lowest is None:
-        return ledger.where(F.lit(False))
-    before = ledger.where(F.col("feed_seq") < lowest)
-    last_customer = before.agg(F.max_by("customer_number", "feed_seq")).scalar()
-    settled = before.where(F.col("customer_number") != last_customer).agg(F.max("feed_seq")).first()[0]
-    return ledger if settled is None else ledger.where(F.col("feed_seq") > settled)
+def _ends(rows: DataFrame) -> list[int]:
+    return [end for end in rows.agg(F.min("feed_seq"), F.max("feed_seq")).first() if end is not None]

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from feedwright.jobs import items as steps
 from feedwright.jobs.run import Run
-from feedwright.operators.dedupe import first_wins
+from feedwright.operators.dedupe import first_wins, rows_at
 from feedwright.operators.merge import outranking
-from feedwright.plans import items, price_lists, prices, units
+from feedwright.plans import items, price_lists, units
 from feedwright.sinks import tables
 from feedwright.sources.schemas import FEED_ORDER
 from feedwright.streaming.stream import stream
@@ -16,7 +16,7 @@ from feedwright.streaming.stream import stream
 def item_insert_stream(run: Run, batch: DataFrame) -> None:
     """Insert new items as feed pages arrive, and make an item anew when an earlier row of it lands late."""
     run.focus_on(items.item_listings(batch), tables.ITEM_SOURCE, tables.ITEM, tables.UOM_CONVERSION)
-    listings = items.item_listings(batch, *FEED_ORDER, *items.SOURCE_FIELDS)
+    listings = items.item_listings(batch, *FEED_ORDER)
     applied = run.read(tables.ITEM_SOURCE).toDF("item_code", "applied_seq", "applied_rows")
     stored = run.read(tables.ITEM).selectExpr("item_code", "true AS is_stored")
     own_items = run.share(
@@ -31,37 +31,29 @@ def item_insert_stream(run: Run, batch: DataFrame) -> None:
     run.upsert(tables.ITEM_SOURCE, positions)
 
     earliest = own_items.where("applied_seq IS NULL OR feed_seq < applied_seq")
-    sources = units.with_stock_uom(earliest, run.read(tables.UOM))
+    whole_rows = rows_at(items.item_listings(batch, *FEED_ORDER, *items.SOURCE_FIELDS), earliest, FEED_ORDER)
+    sources = run.share(units.with_stock_uom(whole_rows, run.read(tables.UOM)))
     run.upsert(tables.ITEM, items.item_rows(sources))
     if run.has(tables.ITEM_SOURCE):
-        remade = earliest.where("applied_seq IS NOT NULL")
-        run.delete(tables.UOM_CONVERSION, run.read(tables.UOM_CONVERSION).join(remade, "item_code", "left_semi"))
+        steps.remove_conversions(run, earliest.where("applied_seq IS NOT NULL"))
     steps.write_conversions(run, sources)
-    steps.add_units(run, earliest)
-    steps.add_item_groups(run, earliest)
+    steps.add_units(run, sources)
+    steps.add_item_groups(run, sources)
     steps.quarantine_item_rows(run, batch)
 
 
 @stream("item_feed")
 def item_price_stream(run: Run, batch: DataFrame) -> None:
-    """Keep the price table current while feed pages arrive. A late page never overwrites a newer price.
-
-    The name and start date of a new price row come from the batch that brings its first offer, and then stay.
-    """
+    """Keep the price table current while feed pages arrive. It ends up the same in whatever order they do."""
     run.focus_on(items.item_listings(batch), tables.PRICE_SOURCE, tables.ITEM_PRICE)
-    setups = run.inputs.master_setups
-    best = prices.winning_offers(prices.offers(batch, setups))
-    winners = run.share(outranking(best, run.read(tables.PRICE_SOURCE), prices.PAIR, prices.OFFER_RANK))
-    run.upsert(tables.PRICE_SOURCE, winners)
-    steps.upsert_prices(run, winners)
-    steps.add_price_lists(run, price_lists.currency_lists(price_lists.fed_setups(winners, setups)))
-    steps.quarantine_item_rows(run, batch)
+    steps.add_price_lists(run, price_lists.currency_lists(price_lists.fed_setups(batch, run.inputs.master_setups)))
+    steps.apply_prices(run, batch, tables.PRICE_SOURCE)
 
 
 @stream("item_feed", "id_item", *FEED_ORDER, *items.TEXT_FIELDS)
 def item_description_stream(run: Run, batch: DataFrame) -> None:
     """Keep the texts of stored items current while feed pages arrive. The last row at the source wins."""
     run.focus_on(items.item_listings(batch), tables.TEXT_SOURCE, tables.ITEM)
-    latest = run.share(outranking(items.latest_texts(batch), run.read(tables.TEXT_SOURCE), ["item_code"], FEED_ORDER))
+    latest = run.share(outranking(items.last_positions(batch), run.read(tables.TEXT_SOURCE), ["item_code"], FEED_ORDER))
     run.upsert(tables.TEXT_SOURCE, latest)
-    steps.update_texts(run, latest)
+    steps.update_texts(run, items.texts_at(batch, latest))

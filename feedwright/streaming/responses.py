@@ -1,7 +1,6 @@
 """The streams on raw ERP responses, which may arrive late and more than once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedwright.jobs import discounts
 from feedwright.jobs.run import Run
@@ -11,16 +10,17 @@ from feedwright.operators.totals import tally
 from feedwright.plans import feed_profile, levels, stock
 from feedwright.sinks import tables
 from feedwright.sinks.table import Table
-from feedwright.sources.record_lists import LEVELS
+from feedwright.sources.record_lists import LEVELS, STOCK
 from feedwright.sources.responses import with_failure
 from feedwright.streaming.stream import stream
 
 
-@stream("erp_responses")
+@stream("erp_responses", where=f"endpoint = '{LEVELS.endpoint}'")
 def level_upsert_stream(run: Run, batch: DataFrame) -> None:
     """Upsert discount levels as their responses arrive. The last record at the source wins."""
-    responses = _first_deliveries(run, batch.where(F.col("endpoint") == LEVELS.endpoint), tables.LEVEL_RESPONSE_LEDGER)
+    responses = _first_deliveries(run, batch, tables.LEVEL_RESPONSE_LEDGER)
     records = run.share(levels.level_records(responses, run.read(tables.CUSTOMER_GROUP)))
+    run.focus_on(records.select("id_level"), tables.LEVEL_SOURCE, tables.DISCOUNT_LEVEL)
     partial = with_earlier(levels.fed_levels(records), run.read(tables.LEVEL_SOURCE), levels.LEVEL_PAIR)
     fed = run.share(levels.fold_levels(partial))
     run.upsert(tables.LEVEL_SOURCE, fed)
@@ -31,7 +31,7 @@ def level_upsert_stream(run: Run, batch: DataFrame) -> None:
     run.quarantine(tables.RESPONSE_QUARANTINE, failed.withColumnRenamed("failure", "outcome"))
 
 
-@stream("erp_responses")
+@stream("erp_responses", where=f"endpoint = '{STOCK.endpoint}'")
 def stock_level_stream(run: Run, batch: DataFrame) -> None:
     """Keep the stock table current from the stock checks. An item's latest check replaces its earlier ones."""
     checked = measured(stock.latest_stock(batch))
@@ -42,7 +42,8 @@ def stock_level_stream(run: Run, batch: DataFrame) -> None:
 @stream("erp_responses", "response_id", "endpoint", "requested_at", "landed_at", "status_code", "response_body")
 def response_health_stream(run: Run, batch: DataFrame) -> None:
     """Watch the ERP connection: count calls, failures by cause and late landings per endpoint and hour."""
-    counts = feed_profile.response_health(_first_deliveries(run, batch, tables.HEALTH_RESPONSE_LEDGER))
+    judged = with_failure(batch).drop("response_body", "body")
+    counts = feed_profile.response_health(_first_deliveries(run, judged, tables.HEALTH_RESPONSE_LEDGER))
     partial = with_earlier(run.share(counts), run.read(tables.RESPONSE_HEALTH), feed_profile.HEALTH_KEY)
     run.upsert(tables.RESPONSE_HEALTH, tally(feed_profile.HEALTH_KEY, partial))
 

@@ -21,14 +21,19 @@ class CheckpointLostError(RuntimeError):
     """The stream's checkpoint is not the one with which the target's batches were applied."""
 
 
+class ScopeChangedError(RuntimeError):
+    """The stream has consumed files under other filters, so rows that it passed over would never be applied."""
+
+
 @dataclass(frozen=True)
 class Stream:
-    """An entry point that follows the files of the input table ``source``, of which it reads ``columns``."""
+    """An entry point that follows the files of the input table ``source``, reading ``columns`` ``where`` it holds."""
 
     name: str
     purpose: str
     source: str
     columns: tuple[str, ...]
+    where: str
     step: BatchStep
 
     def start(
@@ -48,7 +53,11 @@ class Stream:
             every: how often to look for new files, such as ``"5 minutes"``. By default the stream stops once
                 it has applied the files that are there.
             after_batch: called with the number of each batch once it is published.
+
+        Raises:
+            ScopeChangedError: if ``options`` narrow the rows otherwise than for the target's earlier batches.
         """
+        self._check_scope(Target(spark, target_dir).snapshot(), options)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             self._apply_once(batch, batch_id, input_dir, target_dir, options)
@@ -57,7 +66,7 @@ class Stream:
 
         rows = options.inputs(spark, input_dir).read_stream(self.source, max_bytes_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = rows.select(*self.columns).writeStream.foreachBatch(apply).trigger(**trigger)
+        writer = rows.where(self.where).select(*self.columns).writeStream.foreachBatch(apply).trigger(**trigger)
         return writer.start(checkpointLocation=f"{target_dir}/checkpoints/{self.name}")
 
     def __call__(
@@ -76,6 +85,7 @@ class Stream:
         spark = batch.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         draft = Draft(Target(spark, target_dir).snapshot())
+        self._check_scope(draft.base, options)
         if applied := draft.base.marks.get(self.name):
             if applied["query_id"] != query_id:
                 raise CheckpointLostError(f"{self.name} cannot tell which files {target_dir} already holds.")
@@ -85,10 +95,18 @@ class Stream:
         with Run(options.inputs(spark, input_dir), draft, datetime.now(UTC), options) as run:
             self.step(run, batch)
             run.settle()
-        draft.marks[self.name] = {"query_id": query_id, "batch_id": batch_id}
+        draft.marks[self.name] = {"query_id": query_id, "batch_id": batch_id, "scope": options.scope}
         draft.publish()
 
+    def _check_scope(self, snapshot: Snapshot, options: Options) -> None:
+        applied = snapshot.marks.get(self.name)
+        if applied and (scope := applied.get("scope", {})) != options.scope:
+            raise ScopeChangedError(f"{self.name} has filled this target with {scope or 'all rows'}; keep it so.")
+
+
+def stream(source: str, *columns: str, where: str = "true") -> Callable[[BatchStep], Stream]:
+    """Turn a batch step into a stream of the same name over a table, or some of its columns and rows.
 
-def stream(source: str, *columns: str) -> Callable[[BatchStep], Stream]:
-    """Turn a batch step into a stream of the same name over some or, by default, all columns of a table."""
-    return lambda step: Stream(step.__name__, getdoc(step), source, columns or ("*",), step)
+    Filters inside a step do not reach the files, so declare them here.
+    """
+    return lambda step: Stream(step.__name__, getdoc(step), source, columns or ("*",), where, step)

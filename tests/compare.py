@@ -48,6 +48,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
             return f"list of {kind(data_type.value_type)}"
+        if pa.types.is_struct(data_type):
+            return str({field.name: kind(field.type) for field in data_type})
         return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
     return [(field.name, kind(field.type)) for field in table.schema]

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedwright.sources.inputs import Inputs
+from feedwright.sources.record_lists import RecordList
 
 NIGHT = date(2025, 3, 3)
 NOON = datetime(2025, 3, 3, 12, tzinfo=UTC)
@@ -19,6 +20,7 @@ INPUT_TABLES = (
     "customer_feed",
     "shipping_feed",
     "erp_responses",
+    "feed_pages",
     "item_master",
     "item_prices",
     "customer_master",
@@ -42,19 +44,32 @@ def land(folder: Path | str, table: str, rows: list[dict]) -> None:
     """Add one file to a table. Rows without a position, a setup or times get those of a single ordered run."""
     schema = to_arrow_schema(StructType.fromDDL(Inputs.schema_of(table)))
     usual = {"master_name": "S1", "run_date": NIGHT, "landed_at": NOON, "requested_at": NOON}
-    filled = [usual | {"feed_seq": position, "response_id": position} | row for position, row in enumerate(rows, 1)]
+    filled = [
+        usual | {"feed_seq": position, "response_id": position, "page_id": position} | row
+        for position, row in enumerate(rows, 1)
+    ]
     table_folder = Path(folder) / f"{table}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     file_no = len(list(table_folder.iterdir()))
     pq.write_table(pa.Table.from_pylist(filled, schema), table_folder / f"part-{file_no}.parquet")
 
 
+def table(columns: str, *rows: tuple) -> list[dict]:
+    """Rows given as tuples under space-separated column names."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def response(endpoint: str, body: dict, request: dict | None = None, **columns: object) -> dict:
     """A row of erp_responses for a call that went well."""
     bodies = {"response_body": json.dumps(body), "request_body": request and json.dumps(request)}
     return {"endpoint": endpoint, "status_code": 200} | bodies | columns
 
 
+def page(records: RecordList, page_no: int, *entries: dict, **columns: object) -> dict:
+    """A row of feed_pages for a readable page."""
+    return {"feed": records.endpoint, "page_no": page_no, "body": json.dumps({records.key: entries})} | columns
+
+
 def document(doctype: str, doc_name: str, **fields: object) -> dict:
     """A row of lookup_docs."""
     return {"doctype": doctype, "doc_name": doc_name} | fields

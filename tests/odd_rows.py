@@ -166,6 +166,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             {"level_key": "the other way", "id_level": "T1", "group_type": "K"},
         ],
         "lookup_docs": _documents(dice),
+        "feed_pages": _pages(dice),
     }
 
 
@@ -260,3 +261,25 @@ def _responses(dice: _Dice) -> list[dict]:
         )
         rows += [row] * dice.choice([1, 1, 1, 2, 3])
     return dice.sample(rows, len(rows))
+
+
+def _pages(dice: _Dice) -> list[dict]:
+    """Pages of all feeds, of which about half land before noon on 12 March. Some come twice or share a number."""
+    pages = []
+    for page_id, records in enumerate([*record_lists.PAGED_FEEDS.values()] * 30):
+        entries = []
+        for _ in range(dice.randint(0, 8)):
+            entry = {field: dice.choice(POOLS.get(column, TEXTS)) for field, column in records.fields.items()}
+            entries += [entry] * dice.choice([1, 1, 2])
+        pages.append(
+            {
+                "page_id": page_id,
+                "feed": records.endpoint,
+                "master_name": dice.choice(SETUPS[:3]),
+                "run_date": dice.choice(NIGHTS[:2]),
+                "page_no": dice.choice([0, 1, 2, 7, 10**15]),
+                "landed_at": datetime(2025, 3, 12, dice.randrange(24), tzinfo=UTC),
+                "body": json.dumps({records.key: entries}) if dice.random() < 0.9 else dice.choice(BROKEN_BODIES),
+            }
+        )
+    return pages + dice.sample(pages, 9)

@@ -48,7 +48,7 @@ def test_a_backlog_and_a_stream_share_a_target_that_can_then_be_exported(folders
     assert cli.main(["stream", "item_description_stream", *folders]) == 0
 
     assert cli.main(["export", *folders, "--version", "2", "--output", str(tmp_path / "next")]) == 0
-    documents = pq.read_table(tmp_path / "next" / "lookup_docs.parquet")
+    documents = pq.read_table(f"{capsys.readouterr().out.strip()}/lookup_docs.parquet")
     assert sorted(documents["doc_name"].to_pylist()) == ["BOX", "INQT", "KG"]
 
     assert cli.main(["run", "compact_tables", *folders]) == 0

@@ -48,6 +48,8 @@ def test_one_feed_row_makes_a_customer_and_all_that_belongs_to_it(spark, tmp_pat
     assert rows_of(report.table(quarantine), "customer_number", "reason") == [
         ("", "blank_number"),
         ("C1", "blank_name"),
+        # Only the older feed also quarantines the nameless rows of stored customers.
+        *([("stored", "blank_name")] if is_legacy else []),
         ("C2", "blank_name"),
     ]
     assert report.counters == {

@@ -54,6 +54,7 @@ def test_a_rerun_changes_no_table(spark, synced, odd_dir):
 
 
 def test_an_export_seeds_a_new_target_with_the_same_master_data(spark, synced, odd_dir, tmp_path):
+    export.export_master_data(synced.snapshot.target.snapshot(0), Inputs(spark, odd_dir), str(tmp_path))
     export.export_master_data(synced.snapshot, Inputs(spark, odd_dir), str(tmp_path))
     # The stored tables have no place for these.
     unexported = {
@@ -65,7 +66,9 @@ def test_an_export_seeds_a_new_target_with_the_same_master_data(spark, synced, o
         tables.WEEKLY_SCHEDULE: {"created_by"},
         tables.CUSTOMER_SHIPPING_METHOD: {"feed_seq"},
     }
-    exported = Inputs(spark, str(tmp_path))
+    exported = Inputs(spark, export.current_export(spark, str(tmp_path)))
+    for table in export.FURTHER_TABLES:
+        assert_same_rows(spark.read.parquet(exported.path_of(table.name)), synced.table(table))
     for table in (table for table in tables.BY_NAME.values() if table.seed):
         columns = [name for name in table.column_names if name not in unexported.get(table, ())]
         assert_same_rows(table.seed(exported).select(*columns), synced.table(table).select(*columns))

@@ -1,4 +1,4 @@
-"""Connected components and ancestors, against walks through the same graphs in Python."""
+"""Connected components and roll-ups, against walks through the same graphs in Python."""
 
 import random
 import re
@@ -7,7 +7,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from feedwright.operators.graph import ancestors, connected_components
+from feedwright.operators.graph import connected_components, roll_up
 from feedwright.queries.feeds import customer_duplicate_clusters
 from tests.inputs import rows_of
 
@@ -35,17 +35,36 @@ def test_components_of_a_shuffled_chain_a_star_and_a_tangle(spark, as_if_large):
     assert rows_of(found) == sorted((node, min(cluster)) for node, cluster in clusters.items() if node != min(cluster))
 
 
-def test_ancestors_along_a_deep_chain_and_around_cycles(spark):
-    parent_of = {node: node - 1 for node in range(1, 21)} | {30: 31, 31: 32, 32: 30, 33: 30, 40: 40}
-    expected = []
-    for node in parent_of:
-        path = [parent_of[node]]
-        while path[-1] in parent_of and parent_of[path[-1]] not in path:
+def test_a_roll_up_equals_walking_up_from_every_node(spark, as_if_large):
+    dice = random.Random(4)
+    parent_of = {node: node - 1 for node in range(1, 21)} | {0: 5, 30: 31, 31: 32, 32: 30, 33: 30, 40: 40, 41: None}
+    parent_of |= {node: dice.choice([*parent_of, *range(50, 120)]) for node in range(50, 120)}
+    paths = {node: [node] for node in parent_of}
+    for path in paths.values():
+        while parent_of[path[-1]] not in (None, *path):
             path.append(parent_of[path[-1]])
-        expected += [(node, ancestor, steps) for steps, ancestor in enumerate(path, 1)]
 
-    parents = spark.createDataFrame(list(parent_of.items()), "child int, parent int")
-    assert rows_of(ancestors(parents, "child", "parent")) == sorted(expected)
+    nodes = spark.createDataFrame(
+        [(*link, link[0] % 4) for link in parent_of.items()], "node int, parent int, weight long"
+    )
+    assert rows_of(roll_up(nodes, 0), "node", "depth", "in_cycle", "total") == [
+        (
+            node,
+            path.index(0) if 0 in path else None,
+            parent_of[path[-1]] == node,
+            sum(other % 4 for other in paths if node in paths[other]),
+        )
+        for node, path in sorted(paths.items())
+    ]
+
+
+def test_a_long_chain_and_a_long_cycle_roll_up_without_their_pairs(spark):
+    length = 20_000
+    parent = f"CASE id WHEN 0 THEN NULL WHEN {length} THEN {2 * length - 1} ELSE id - 1 END AS parent"
+    rolled = roll_up(spark.range(2 * length).selectExpr("id AS node", parent, "1L AS weight"), 0)
+    chain = [(node, node, False, length - node) for node in range(length)]
+    cycle = [(node, None, True, length) for node in range(length, 2 * length)]
+    assert rows_of(rolled, "node", "depth", "in_cycle", "total") == chain + cycle
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])

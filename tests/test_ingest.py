@@ -29,6 +29,7 @@ def test_only_one_whole_json_object_is_well_formed(spark):
     objects = ["{}", ' {"a":\n[1]} ', '{"a": "no list"}', '{"a": [1], "a": [2]}', '{"other": {"deep": [null]}}']
     others = [None, "", "null", "5", '"{}"', "[{}]", "{} x", "{}}", "{},{}", '{"a":[1]', '{"a":[1,]}', "{'a':1}"]
     others += ['{"b":NaN}', '{"b":01}', '{"b":"line\nbreak"}', r'{"b":"\q"}', "{a:1}", "<html></html>"]
+    others += ['{"a":[7]}],"x":[1', '{"a":[7]}],"closed":true} junk', '{"a":[7]},{"_seal":"0"}]} junk', "{},", " "]
     texts = spark.createDataFrame([(text,) for text in objects + others], "text string")
     verdicts = dict(rows_of(with_json_object(texts, "text", "a array<int>", "body"), "text", "body_is_object"))
     assert verdicts == dict.fromkeys(objects, True) | dict.fromkeys(others, False)
@@ -53,15 +54,23 @@ def test_a_feed_comes_back_from_its_pages_unchanged_and_in_order(spark, odd_rows
     assert len({row[0] for row in converted}) == len(rows)
 
 
-def test_pages_wait_behind_a_gap_and_are_never_read_twice(spark, tmp_path, target_dir):
+@pytest.mark.parametrize("numbers", [(0, 1, 2), (1, 3, 4), (0, 2, 10**12)])
+def test_every_page_counts_wherever_the_numbers_start_or_skip(spark, tmp_path, numbers):
+    for number in numbers:
+        write_page(tmp_path, number, item_page({"IdItem": str(number)}))
+    records = item_feed_file_ingest.trial(spark, str(tmp_path)).table(tables.ITEM_RECORD)
+    assert rows_of(records, "record_no", "bigint(id_item)") == list(enumerate(numbers, 1))
+
+
+def test_a_page_that_fills_a_gap_renumbers_the_later_ones_and_doubles_none(spark, tmp_path, target_dir):
     pages = tmp_path / "pages"
     write_page(pages, 1, item_page({"IdItem": "a", "Price": 2.5, "Sku": "花"}, None, {"IdItem": "b", "PriceEU": "1,5"}))
     write_page(pages, 3, item_page({"IdItem": "d"}))
-    assert item_feed_file_ingest(spark, str(pages), target_dir).counters == {"records_added": 1, "rows_quarantined": 2}
+    assert item_feed_file_ingest(spark, str(pages), target_dir).counters == {"records_added": 2, "rows_quarantined": 2}
 
     write_page(pages, 2, item_page({"IdItem": "c", "Price": " 7 "}))
     report = item_feed_file_ingest(spark, str(pages), target_dir)
-    assert report.counters == {"records_added": 2, "rows_quarantined": 0}
+    assert report.counters == {"records_added": 1, "rows_quarantined": 0}
     assert rows_of(report.table(tables.ITEM_RECORD), "record_no", "id_item", "price", "sku") == [
         (1, "a", 2.5, "花"),
         (4, "c", 7.0, None),

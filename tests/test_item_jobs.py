@@ -121,6 +121,19 @@ def test_the_nightly_job_applies_only_runs_that_it_has_not_logged(spark, tmp_pat
     assert rows_of(report.table(tables.ITEM), "item_code") == [("new",), ("old",)]
 
 
+def test_a_night_that_lands_late_rolls_no_price_back_but_names_what_it_listed_first(spark, tmp_path, target_dir):
+    later = {"feed_seq": 9, "run_date": NIGHT + timedelta(days=1), "id_item": "x", "description": "new", "price": "200"}
+    folder = write_inputs(tmp_path / "in", item_feed=[later], **STORED)
+    items.nightly_item_sync(spark, folder, target_dir)
+    land(folder, "item_feed", [{"id_item": "x", "description": "old", "price": "100"}])
+    report = items.nightly_item_sync(spark, folder, target_dir)
+
+    prices = report.table(tables.ITEM_PRICE).where("item_code = 'x'")
+    assert rows_of(prices, "price_list_rate", "item_name", "valid_from") == [(200, "old", NIGHT)]
+    assert rows_of(report.table(tables.ITEM).where("item_code = 'x'"), "item_name") == [("old",)]
+    assert report.counters["item_add"] == 0
+
+
 def test_text_and_price_group_syncs_leave_the_other_columns_alone(spark, input_dir, target_dir):
     items.item_description_sync(spark, input_dir, target_dir)
     report = items.item_price_group_sync(spark, input_dir, target_dir)

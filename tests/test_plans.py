@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from feedwright.plans import items, prices, stock
+from feedwright.jobs import items as item_jobs
+from feedwright.jobs import outputs
+from feedwright.jobs.run import Run
+from feedwright.plans import catalog, customers, items, prices, stock
 from feedwright.queries import feeds, shipping, storefront
+from feedwright.sinks import tables
 from feedwright.sources.inputs import Inputs
 from feedwright.sources.record_lists import STOCK
 from feedwright.sources.responses import usable_responses
-from tests.inputs import NIGHT, rows_of
+from tests.inputs import NIGHT, rows_of, write_inputs
 from tests.scale import session_settings
 
 
@@ -46,6 +50,52 @@ def test_the_texts_of_new_items_are_fetched_without_being_shuffled(inputs):
     assert "full_description" not in plan[plan.index("Exchange") :]
 
 
+def test_winners_are_picked_without_their_texts_or_addresses(inputs):
+    texts = plan_of(items.texts_at(inputs.item_feed, items.last_positions(inputs.item_feed)))
+    assert "description" not in texts[texts.index("Exchange") :]
+    sources = plan_of(customers.new_customer_sources(inputs.customer_feed, inputs.customer_master))
+    assert "address1" not in sources[sources.index("Exchange") :] and "Sort" not in sources
+
+
+def test_winning_offers_are_found_without_sorting_them(inputs):
+    plan = plan_of(prices.winning_offers(prices.run_digest(inputs.item_feed), inputs.master_setups))
+    assert "description" not in plan and not re.search(r"SortAggregate|Sort \[item_code", plan)
+
+
+@pytest.mark.parametrize("job", [item_jobs.item_sync, item_jobs.nightly_item_sync], ids=lambda job: job.name)
+def test_an_item_sync_scans_the_feed_three_times_and_its_texts_once(spark, odd_dir, monkeypatch, job):
+    scans = []
+
+    def watch(method: str, rows_at: int) -> None:
+        original = getattr(Run, method)
+
+        def watched(run, *arguments, **named):
+            leaves = arguments[rows_at].select("*")._jdf.queryExecution().sparkPlan().collectLeaves()
+            sources = (leaves.apply(index) for index in range(leaves.size()))
+            files = (leaf for leaf in sources if leaf.nodeName().startswith("Scan parquet"))
+            scans.extend(
+                leaf.requiredSchema().simpleString() for leaf in files if "item_feed" in leaf.relation().inputFiles()[0]
+            )
+            return original(run, *arguments, **named)
+
+        monkeypatch.setattr(Run, method, watched)
+
+    for method, rows_at in (("share", 0), ("count", 0), ("_write", 2)):
+        watch(method, rows_at)
+    job.trial(spark, odd_dir)
+    assert sorted("description" in columns for columns in scans) == [False, False, True]
+
+
+def test_one_list_of_the_catalogue_is_read_from_its_own_folder(spark, tmp_path):
+    lists = ["A USD", "A_USD", "花", "草", ""]
+    stored = [{"price_name": name, "item_code": "a", "price_list": name, "price_list_rate": 1.0} for name in lists]
+    folder = write_inputs(tmp_path, item_master=[{"item_code": "a"}], item_prices=stored)
+    published = outputs.storefront_catalog.trial(spark, folder).table(tables.CATALOG)
+    assert len(set(rows_of(published, "list_folder"))) == len(lists)
+    assert rows_of(catalog.one_list(published, "A USD"), "price_list") == [("A USD",)]
+    assert re.search(r"PartitionFilters: \[[^]]*= A_USD-", plan_of(catalog.one_list(published, "A USD")))
+
+
 def test_a_response_body_is_parsed_with_its_schema_once(inputs):
     plan = plan_of(STOCK.unwrap(usable_responses(inputs.erp_responses, STOCK)).where("quantity <> ''"))
     assert plan.count("StructField(QuantityDis") == 1

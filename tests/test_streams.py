@@ -1,6 +1,7 @@
 """Streams reach the same result however their rows are spread over batches, stopped and replayed."""
 
 import os
+import random
 import shutil
 from pathlib import Path
 
@@ -10,6 +11,8 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from feedwright.jobs import customers as customer_jobs
 from feedwright.jobs import items as item_jobs
 from feedwright.jobs.discounts import level_sync
+from feedwright.jobs.run import Options
+from feedwright.operators import ordering
 from feedwright.queries.expected import expected_sql
 from feedwright.queries.streams import customer_shipping_stream, item_price_stream
 from feedwright.registry import QUERIES, STREAMS
@@ -17,6 +20,7 @@ from feedwright.sinks import tables
 from feedwright.sinks.target import Draft, Target
 from feedwright.sources.inputs import Inputs
 from feedwright.streaming.responses import response_health_stream
+from feedwright.streaming.stream import ScopeChangedError
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.inputs import document, land, response, rows_of, write_inputs
 
@@ -24,6 +28,7 @@ PAGES = 3
 # Tables that a stream must leave just as a batch job over all rows does.
 BATCH_TWINS = {
     "item_insert_stream": (item_jobs.item_sync, ["item", "uom_conversion", "item_quarantine"]),
+    "item_price_stream": (item_jobs.item_sync, ["item_price", "item_quarantine"]),
     "customer_insert_stream": (
         customer_jobs.customer_sync,
         ["customer", "customer_group", "address", "contact", "contact_email", "link", "customer_quarantine"],
@@ -86,6 +91,51 @@ def test_late_shipping_rows_extend_and_split_streaks(spark, tmp_path, target_dir
     assert streaks_after({25: "B"}) == [("A", 30, 40, 2), ("B", 25, 25, 1), ("C", 1, 2, 2)]
 
 
+def test_scattered_late_shipping_rows_give_the_lists_of_the_whole_feed(spark, tmp_path, target_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "FIRST_CELL_WIDTH", 16)
+    dice, customers = random.Random(2), [f"C{number}" for number in range(150)]
+    owners = [owner for owner in dice.choices(customers, k=400) for _ in range(dice.randint(1, 4))]
+    stored = {"customer_master": [{"customer_number": number} for number in customers]}
+    folder = write_inputs(tmp_path / "in", lookup_docs=[document("Shipping Type", "AIR")], **stored)
+    late = [(2 * at + 1, dice.choice([owners[at], "C1"])) for at in dice.sample(range(len(owners)), 24)]
+    for rows in ([(2 * at, owner) for at, owner in enumerate(owners)], late[:12], late[12:]):
+        land(
+            folder,
+            "shipping_feed",
+            [{"feed_seq": seq, "customer_number": owner, "shipping_method": "AIR"} for seq, owner in rows],
+        )
+        lists = customer_shipping_stream(spark, folder, target_dir)
+    assert_matches_sql(lists, expected_sql("customer_shipping_stream"), folder)
+
+
+def test_a_late_row_needs_only_the_streaks_near_it(spark):
+    rows = spark.range(1_000_000).selectExpr("id AS seq", "IF(id BETWEEN 500000 AND 509999, -1, id DIV 3) AS owner")
+    near = ordering.streaks_around(rows, spark.sql("SELECT 5000L AS seq"), "owner", "seq", [0, 999_999])
+    assert rows_of(near, "min(seq)", "max(seq)") == [(3072, 6143)]
+    near = ordering.streaks_around(rows, spark.sql("SELECT 505000L AS seq"), "owner", "seq", [0, 999_999])
+    assert near.where("owner = -1").count() == 10_000 and near.count() < 50_000
+
+
+def test_a_narrowed_stream_refuses_other_filters_instead_of_losing_their_rows(spark, tmp_path, target_dir):
+    folder = write_inputs(
+        tmp_path / "in", erp_responses=[response("stock", {}, master_name=name) for name in ("S1", "S2")]
+    )
+    response_health_stream(spark, folder, target_dir, Options(setup="S1"))
+    for options in (Options(setup="S2"), Options()):
+        with pytest.raises(ScopeChangedError, match="S1"):
+            response_health_stream(spark, folder, target_dir, options)
+    assert response_health_stream(spark, folder, target_dir, Options(setup="S1", user="someone")).version == 1
+
+
+@pytest.mark.parametrize(("name", "endpoint"), [("level_upsert_stream", "levels"), ("stock_level_stream", "stock")])
+def test_the_endpoint_filter_reaches_the_scan(spark, tmp_path, target_dir, name, endpoint):
+    query = STREAMS[name].start(
+        spark, write_inputs(tmp_path / "in", erp_responses=[response("config", {})]), target_dir
+    )
+    query.awaitTermination()
+    assert f"EqualTo(endpoint,{endpoint})" in query._jsq.explainInternal(False)
+
+
 def test_a_file_from_long_ago_is_still_applied(spark, tmp_path, target_dir):
     folder = write_inputs(tmp_path / "in", erp_responses=[response("stock", {})])
     response_health_stream(spark, folder, target_dir)

@@ -125,6 +125,41 @@ def test_a_focused_run_reads_only_its_keys_but_rewrites_the_whole_table(spark, t
     assert rows_of(draft.publish().read(SCORES)) == [(1, 11), (2, 2), (3, 30)]
 
 
+def publish_large_table(target: Target) -> None:
+    draft = Draft(target.snapshot())
+    with Run(Inputs(target.spark, "unused"), draft, NOON, Options()) as run:
+        rows = target.spark.range(1_500_000).selectExpr("id * 7919 % 1500000 AS id", "hash(id) AS score")
+        run.focus_on(rows.select("id"), SCORES)
+        run.upsert(SCORES, rows)
+        run.settle()
+    draft.publish()
+
+
+def test_ten_keys_read_a_small_share_of_a_large_table(spark, target, monkeypatch):
+    monkeypatch.setattr("feedwright.jobs.run.has_small_sources", lambda _: False)
+    publish_large_table(target)
+    with Run(Inputs(spark, "unused"), Draft(target.snapshot()), NOON, Options()) as run:
+        run.focus_on(spark.range(0, 1_500_000, 150_000), SCORES)
+        rows = run.read(SCORES)
+        assert len(rows.collect()) == 10
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 250_000
+
+
+def test_forty_small_batches_never_rewrite_the_base(target):
+    publish_large_table(target)
+    (base,) = target.snapshot().tables[SCORES.name]
+    expected = dict(rows_of(target.snapshot().read(SCORES).where("id < 30")))
+    for step in range(40):
+        method, scores = "delete" if step % 3 == 0 else "upsert", {step * 7 % 23: step}
+        snapshot = drafted(target, (method, SCORES, scores)).publish()
+        expected = {id_: score for id_, score in (expected | scores).items() if method == "upsert" or id_ not in scores}
+        assert snapshot.tables[SCORES.name][0] == base and len(snapshot.tables[SCORES.name]) < 20
+        if step in (16, 29):
+            assert rows_of(snapshot.changes(SCORES)) == list(scores.items())
+    assert rows_of(snapshot.read(SCORES).where("id < 30")) == sorted(expected.items())
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     def first_file(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)
