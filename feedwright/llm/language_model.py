@@ -11,6 +11,7 @@ drawn. A pair that occurs once always has one table, so it takes no part. The ro
 evenly, as its mean is. A token's probability is the average of its predictive probabilities over the samples.
 """
 
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,7 +25,7 @@ from feedwright.llm.frames import identified_texts, lasting, working_tables
 from feedwright.llm.parcels import pack
 from feedwright.llm.seating import Restaurants
 from feedwright.llm.word_pairs import CountedCorpus, InformedChunk, RepeatedPairs
-from feedwright.scratch import written_out
+from feedwright.scratch import scratch_scope, written_out
 
 # A customer who joins a table saves one. Sums of savings give table counts without visiting the single pairs.
 TILE_SEATING = "tile bigint, parcel binary, savings array<struct<word bigint, as_context bigint, as_dish bigint>>"
@@ -92,7 +93,11 @@ def score_documents(documents: DataFrame, learn_from: Column, sampler: Sampler |
         corpus = CountedCorpus(identified_texts(flagged, "learned"))
         counted = corpus.vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)", "count_if(count = 1)")
         totals = _Totals(*counted.first())
-        word_facts, pair_facts, roots = _sampled_facts(corpus, totals, sampler)
+        whole_job = copy_context()
+        # The sweeps' own tables go before the scoring starts. Only the facts stay until the job ends.
+        with scratch_scope(documents.sparkSession):
+            *facts, roots = _sampled_facts(corpus, totals, sampler)
+            word_facts, pair_facts = (whole_job.run(written_out, table, "sampled-facts") for table in facts)
         scores = corpus.map_chunks(word_facts, pair_facts, lambda chunk: _scores(chunk, totals, roots, sampler), SCORES)
         added = {
             "train_tokens": F.lit(totals.tokens).cast("bigint"),
