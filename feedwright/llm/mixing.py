@@ -3,8 +3,8 @@
 Every source gets a share of the word budget in proportion to its weight. A source that would need more than
 ``max_epochs`` passes is clamped there, and its excess goes to the others by weight, until all targets are feasible.
 A target of 2.4 epochs takes every document twice, and once more those that come first in a seeded order and hold
-0.4 of the source's words. The plan is one row per source, so applying it shuffles no text while that table can
-be broadcast.
+0.4 of the source's words; one last document is chosen to close the gap. The plan is one row per source, so applying
+it shuffles no text while that table can be broadcast.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -69,7 +69,7 @@ class Mix:
     def _with_copies(self, documents: DataFrame) -> DataFrame:
         drawn = documents.select(F.struct("*").alias("row"), *_source_and_draw(self.seed))
         planned = lookup(drawn, self.sources, ["source_key"], spread_by="draw", how="inner")
-        return planned.withColumn("copies", F.expr("whole_epochs + int(draw <= last_draw)"))
+        return planned.withColumn("copies", F.expr("whole_epochs + int(draw < cut_draw OR draw <=> closing_draw)"))
 
 
 def plan_mix(
@@ -77,8 +77,8 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``budget_share`` times all words of ``documents`` (``doc_id``, ``text``, ``source``).
 
-    Documents stay whole, so a source misses its target by at most half of one document. The result depends on
-    the seed, but not on the order or partitioning of the rows.
+    Documents stay whole, so a source misses its target by at most half of one document, and mostly by far less.
+    The result depends on the seed, but not on the order or partitioning of the rows.
 
     Null is a source like any other, and a null or empty text has size 0. A source without words or without a
     positive weight gets nothing. If the caps add up to less than the budget, every source stops at its cap. Rows
@@ -96,14 +96,16 @@ def plan_mix(
         words, most_documents = sources.agg(F.sum("source_size"), F.max("documents")).first()
         targets = sources.withColumn("target", _water_filled(sources, budget_share * (words or 0)))
         targets = targets.withColumn("whole_epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
-        plan = targets.join(_last_draws(sized, targets, most_documents or 0), "source_key", "left").selectExpr(
+        fractions = _with_closing_draw(sized, _cuts(sized, targets, most_documents or 0))
+        plan = targets.join(fractions, "source_key", "left").selectExpr(
             "source_key",
             "IF(source_key = '1', NULL, substring(source_key, 2)) AS source",
             "source_size",
             "weight",
             "target",
             "whole_epochs",
-            "coalesce(last_draw, -1) AS last_draw",
+            "coalesce(cut_draw, 0) AS cut_draw",
+            "closing_draw",
         )
         return Mix(lasting(plan, "mix"), seed)
 
@@ -132,8 +134,8 @@ def _water_filled(sources: DataFrame, budget: float) -> Column:
         level = raised
 
 
-def _last_draws(sized: DataFrame, targets: DataFrame, most_documents: int) -> DataFrame:
-    """Per source, the ``last_draw`` that its fractional epoch takes.
+def _cuts(sized: DataFrame, targets: DataFrame, most_documents: int) -> DataFrame:
+    """Per source, the ``cut_draw`` at which its fractional epoch runs out, and the ``gap`` in words left before it.
 
     This is a weighted quantile, found without sorting a source: each level sums the words under the next bits of
     the draws, and goes on only inside the bucket in which the words run out.
@@ -152,4 +154,12 @@ def _last_draws(sized: DataFrame, targets: DataFrame, most_documents: int) -> Da
             .withColumn("wanted", F.col("wanted") - (F.sum("size").over(in_source) - F.col("size")))
         )
         search = written_out(buckets.where("wanted > 0 AND wanted <= size"), "quantile")
-    return search.selectExpr("source_key", "IF(2 * wanted >= size, bucket, bucket - 1) AS last_draw")
+    return search.selectExpr("source_key", "bucket AS cut_draw", "wanted AS gap")
+
+
+def _with_closing_draw(sized: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add the draw, from the cut on, whose size is nearest to the gap. It is null if taking none comes nearer."""
+    later = lookup(sized, cuts, ["source_key"], spread_by="draw", how="inner").where("draw >= cut_draw")
+    draws = later.groupBy(*cuts.columns, "draw").agg(F.expr("abs(sum(size) - gap) AS miss"))
+    closing = F.expr("min_by(draw, struct(miss, draw)) FILTER (WHERE miss < gap) AS closing_draw")
+    return draws.groupBy("source_key", "cut_draw").agg(closing)

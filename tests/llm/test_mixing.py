@@ -57,6 +57,7 @@ def test_a_hot_source_is_cut_at_the_same_place_in_any_partitioning(spark):
 def test_sample_table(spark, sample_dir):
     shares = source_mix(spark, sample_dir).collect()
     assert_near_targets(shares)
+    assert sum(row.taken for row in shares) == pytest.approx(sum(row.size for row in shares), rel=0.01)
     assert sum({row.source: row.target for row in shares}.values()) == pytest.approx(sum(row.size for row in shares))
 
 
