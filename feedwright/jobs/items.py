@@ -44,7 +44,7 @@ def nightly_item_sync(run: Run) -> None:
         logged = run.read(tables.ITEM_RUN_LOG).select(*RUN)
         feed = lookup(feed, logged, RUN, spread_by="feed_seq", how="left_anti")
 
-    digest = run.share(prices.run_digest(feed))
+    digest = run.share(prices.item_digest(feed))
     counters = item_runs.run_counters(
         digest, setups, run.read(tables.ITEM), run.read(tables.PRICE_LIST), run.read(tables.ITEM_PRICE)
     )
@@ -128,12 +128,13 @@ def apply_item_feed(
     The first row in feed order describes what is new. With ``origins`` the rows are a part of the feed: the first
     row of the first run counts, and the tables end up the same in whatever order the parts arrive.
     """
+    run.seed(tables.ITEM, tables.ITEM_PRICE, tables.UOM_CONVERSION)
     labels = run.share(feed.select("master_name", "base_unit", "warehouse").distinct())
     add_units(run, labels)
     add_item_groups(run, labels)
     add_price_lists(run, price_lists.currency_lists(price_lists.fed_setups(labels, run.inputs.master_setups)))
 
-    digest = run.share(prices.run_digest(feed)) if digest is None else digest
+    digest = run.share(prices.item_digest(feed)) if digest is None else digest
     run.count(digest, count_items="sum(rows)", item_duplicate="sum(rows) - count(DISTINCT item_code)")
     order = RUN_ORDER if origins else FEED_ORDER
     changes = _price_changes(run, digest, order, origins and origins.prices)
@@ -151,7 +152,8 @@ def apply_item_feed(
 
 def apply_prices(run: Run, feed: DataFrame, origins: Table | None = None) -> None:
     """The price part of ``apply_item_feed``, with its quarantine."""
-    changes = _price_changes(run, prices.run_digest(feed), FEED_ORDER, origins)
+    run.seed(tables.ITEM_PRICE)
+    changes = _price_changes(run, prices.item_digest(feed), FEED_ORDER, origins)
     rows = run.share(prices.telling_rows(feed, changes))
     run.quarantine(tables.ITEM_QUARANTINE, rows.where("reason IS NOT NULL"))
     write_prices(run, prices.with_first_offer(changes, rows))

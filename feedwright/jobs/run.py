@@ -145,6 +145,12 @@ class Run:
             rows.count()
         return rows
 
+    def seed(self, *tables: Table) -> None:
+        """Start copying these tables from the stored ones, unless that is done. Their first change does so anyway."""
+        for table in tables:
+            if table.seed is not None and not self.draft.preview().has(table):
+                self.replace(table, self._settled.read(table, self.inputs))
+
     def insert(self, table: Table, rows: DataFrame, /, **counters: str) -> None:
         """Append rows whose keys the table lacks."""
         self._change(table, Mode.APPEND, self._stamped(table, rows), counters)
@@ -203,9 +209,8 @@ class Run:
         return rows.withColumns({name: F.when(is_new, new).otherwise(F.col(name)) for name, new in stamps.items()})
 
     def _change(self, table: Table, mode: Mode, rows: DataFrame, counters: dict[str, str]) -> None:
-        if table.seed is not None and not self.draft.preview().has(table):
-            self.replace(table, self._settled.read(table, self.inputs))
-        elif self.draft.is_fragmented(table):
+        self.seed(table)
+        if self.draft.is_fragmented(table):
             self._merge_small_writes(table)
         self._write(table, mode, rows, counters)
 

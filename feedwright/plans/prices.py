@@ -14,6 +14,7 @@ from feedwright.operators.sizing import compacted, measured
 from feedwright.operators.totals import summarise, union_all
 from feedwright.plans.items import item_listings
 from feedwright.plans.price_lists import CURRENCIES, Currency
+from feedwright.session import shuffle_partitions
 from feedwright.sources.schemas import FEED_ORDER, RUN, RUN_ORDER
 
 PAIR = ("item_code", "price_list")
@@ -47,6 +48,11 @@ def run_digest(feed: DataFrame) -> DataFrame:
     return summarise(rows, ["item_code", *RUN], rows="count(*)", feed_seq="min(feed_seq)", **firsts)
 
 
+def item_digest(feed: DataFrame) -> DataFrame:
+    """The ``run_digest`` with each item's rows together, so that whatever follows per item or pair is local."""
+    return run_digest(feed).repartition(shuffle_partitions(feed.sparkSession), "item_code")
+
+
 def digest_offers(digest: DataFrame, setups: DataFrame) -> DataFrame:
     """The ``rate`` that each run of a ``run_digest`` offers for a pair, and the ``feed_seq`` of that offer."""
     listed = digest.where("item_code <> ''").drop("feed_seq")
