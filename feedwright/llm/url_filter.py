@@ -4,7 +4,6 @@ The features are hashed character n-grams of the host and of the path. Spark com
 over the labelled URLs, and only vectors with one number per hash bucket travel to and from the optimiser.
 """
 
-import json
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -141,7 +140,7 @@ def minimise(
     history: list[tuple[np.ndarray, np.ndarray]] = []
     while len(history) < iterations and np.linalg.norm(gradient) > 1e-5:
         step = -_inverse_curvature_times(gradient, history)
-        while (trial := objective(point + step))[0] > value + 1e-4 * gradient @ step + 1e-12:
+        while (trial := objective(point + step))[0] > value + 1e-4 * gradient @ step + 1e-9:
             step /= 2
         history.append((step, trial[1] - gradient))
         point, (value, gradient) = point + step, trial
@@ -168,7 +167,8 @@ def _feature_value() -> Column:
 
 def _margin(weights: np.ndarray) -> Column:
     # Spark folds the text into one array constant, which is far quicker to plan than a literal for each weight.
-    table = F.from_json(F.lit(json.dumps(weights[:-1].tolist())), "array<double>")
+    # It is repeated in every description of the plan, so single precision halves what those take.
+    table = F.from_json(F.lit(f"[{','.join(map(str, weights[:-1].astype(np.float32)))}]"), "array<float>")
     total = F.aggregate("buckets", F.lit(0.0), lambda so_far, bucket: so_far + F.get(table, bucket))
     return total * _feature_value() + float(weights[-1])
 
