@@ -23,6 +23,8 @@ from feedwright.scratch import written_out
 LOWEST_SCORE, HIGHEST_SCORE, STEPS_PER_UNIT = -1, 2, 1000
 # A statistic that hardly varies in training must not make a slightly different text look remote.
 LEAST_SPREAD = 0.02
+# The statistics take a 64-bit number per byte, so the steps are smaller than elsewhere.
+TEXT_BYTES_PER_STEP = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class QualityModel:
         """The probability of label 1, from the text alone. A null text scores as the empty one does."""
 
         def probability(texts: pa.Array) -> pa.Array:
-            ridge = self.features(_statistics_in_steps(texts)) @ self.weights
+            ridge = np.hstack([self.features(statistics) @ self.weights for statistics in _statistics_in_steps(texts)])
             return pa.array(np.interp(ridge, self.ridge_scores, self.probabilities))
 
         return F.arrow_udf(probability, "double")(text)
@@ -108,7 +110,7 @@ def isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The statistics are taken before the join, so that no text is shuffled."""
-    describe = F.arrow_udf(lambda texts: rows_as_lists(_statistics_in_steps(texts)), "array<double>")
+    describe = F.arrow_udf(lambda texts: rows_as_lists(np.vstack(_statistics_in_steps(texts))), "array<double>")
     described = identified_texts(documents).select("doc_id", describe("text").alias("statistics"))
     usable = labels.selectExpr("doc_id", "double(quality) AS quality").where("quality IN (0, 1)")
     return described.join(usable.groupBy("doc_id").agg(F.avg("quality").alias("label")), "doc_id").drop("doc_id")
@@ -131,6 +133,6 @@ def _calibration(
     return steps / STEPS_PER_UNIT, isotonic(shares, counts).clip(0, 1)
 
 
-def _statistics_in_steps(texts: pa.Array) -> np.ndarray:
-    steps = [text_statistics(texts[rows]) for rows in bounded_slices(byte_lengths(texts))]
-    return np.vstack([np.zeros((0, len(STATISTICS))), *steps])
+def _statistics_in_steps(texts: pa.Array) -> list[np.ndarray]:
+    steps = [text_statistics(texts[rows]) for rows in bounded_slices(byte_lengths(texts), TEXT_BYTES_PER_STEP)]
+    return steps or [np.zeros((0, len(STATISTICS)))]
