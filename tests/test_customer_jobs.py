@@ -48,9 +48,9 @@ def test_one_feed_row_makes_a_customer_and_all_that_belongs_to_it(spark, tmp_pat
     assert rows_of(report.table(quarantine), "customer_number", "reason") == [
         ("", "blank_number"),
         ("C1", "blank_name"),
+        ("C2", "blank_name"),
         # Only the older feed also quarantines the nameless rows of stored customers.
         *([("stored", "blank_name")] if is_legacy else []),
-        ("C2", "blank_name"),
     ]
     assert report.counters == {
         "customer_total": 6,
@@ -59,7 +59,7 @@ def test_one_feed_row_makes_a_customer_and_all_that_belongs_to_it(spark, tmp_pat
         "customer_repeat": 2,
         "customer_invalid": 3,
         "customer_group_add": 1,
-        "rows_quarantined": 3,
+        "rows_quarantined": 4 if is_legacy else 3,
     }
 
 
