@@ -27,6 +27,7 @@ SHARD = """offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths ar
     planes array<binary>, ranks array<binary>"""
 PART = "part int, part_start bigint"
 INPUT_BYTES_PER_PART = 40 << 20
+UNKNOWN_SIZE = (1 << 63) - 1
 TEXT_BYTES_PER_BATCH = 3 << 20
 POSITIONS_PER_STEP = 1 << 16
 
@@ -72,14 +73,12 @@ def write_token_shards(
             offset += len(ids)
 
     order = ["doc_id", F.xxhash64("text")]
-    ordered = identified_texts(documents).repartitionByRange(
-        _part_count(documents), *order
-    ).sortWithinPartitions(*order)
-    shards = ordered.mapInArrow(build, SHARD).withColumn("part", F.spark_partition_id())
+    ranges = identified_texts(documents).repartitionByRange(part_count(documents), *order)
+    shards = ranges.sortWithinPartitions(*order).mapInArrow(build, SHARD).withColumn("part", F.spark_partition_id())
     with setting(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES_PER_BATCH)):
         shards.write.options(maxRecordsPerFile=1, compression="zstd").parquet(f"{folder}/shards")
 
-    # There is at most one row per shuffle partition, however large the corpus is.
+    # The window sees only one number per writing task.
     parts = _read_shards(documents.sparkSession, folder).groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     parts.selectExpr("part", "sum(tokens) OVER (ORDER BY part) - tokens AS part_start").write.parquet(f"{folder}/parts")
     return TokenShards(documents.sparkSession, folder)
@@ -91,9 +90,7 @@ class TokenShards:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         parts = spark.read.schema(PART).parquet(f"{folder}/parts")
-        self._shards = _read_shards(spark, folder).join(parts, "part").withColumn(
-            "start", F.expr("part_start + offset")
-        )
+        self._shards = _read_shards(spark, folder).join(parts, "part").selectExpr("*", "part_start + offset AS start")
 
     def documents(self, packed: bool = False) -> DataFrame:
         """``doc_id``, ``start``, ``n_tokens`` and ``ids``: an array or, if ``packed``, little-endian 32-bit words."""
@@ -164,12 +161,17 @@ class _Shard:
         return cls(row["start"].as_py(), row["doc_ids"].values.to_numpy(), doc_offsets, matrix)
 
 
-def _part_count(documents: DataFrame) -> int:
-    """A task encodes each of its distinct words once, so tasks get plenty of text as long as all cores stay busy."""
-    spark, input_bytes = documents.sparkSession, documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return min(
-        max(input_bytes // INPUT_BYTES_PER_PART, spark.sparkContext.defaultParallelism), shuffle_partitions(spark)
-    )
+def part_count(documents: DataFrame, bytes_per_part: int = INPUT_BYTES_PER_PART) -> int:
+    """The number of writing tasks: one per ``bytes_per_part`` of the tables read, and at least one per core.
+
+    A task encodes each of its distinct words once, so it should get plenty of text, but no more than it can sort in
+    memory. Only where Spark does not know a table's size does the session's number of shuffle partitions decide.
+    """
+    spark, sources = documents.sparkSession, documents._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    if input_bytes >= UNKNOWN_SIZE:
+        return shuffle_partitions(spark)
+    return max(input_bytes // bytes_per_part, spark.sparkContext.defaultParallelism)
 
 
 def _read_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,9 @@ from feedwright.llm import encoding
 from feedwright.llm.encoding import DEFAULT_TOKENIZER, ByteLevelEncoder, Encoder, encoder_for
 from feedwright.llm.queries import read_table, sentence_token_counts, token_shard_checksums
 from feedwright.llm.token_counts import field_token_counts, lines, section_token_counts
-from feedwright.llm.token_shards import TokenShards, write_token_shards
+from feedwright.llm.token_shards import TokenShards, part_count, write_token_shards
 from feedwright.llm.wavelet import WaveletMatrix
+from feedwright.session import shuffle_partitions
 from tests.llm.samples import ODD_ROWS, documents, prose
 
 # Made-up text is strung together from the characters on which a tokenizer's word boundaries turn.
@@ -124,6 +125,14 @@ def test_shards_answer_access_count_and_lookup(spark, tokenizer, tmp_path):
     assert sorted(shards.occurrences(stop).collect()) == stops
 
 
+def test_the_number_of_writing_tasks_grows_with_the_input(spark, sample_dir, odd_documents):
+    table = read_table(spark, sample_dir, "documents")
+    tasks = part_count(table, bytes_per_part=1000)
+    assert tasks > 10 * shuffle_partitions(spark)
+    assert part_count(table.join(table.select("doc_id"), "doc_id"), bytes_per_part=1000) <= 2 * tasks + 1
+    assert part_count(odd_documents) <= max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def test_odd_rows_survive_the_round_trip(odd_documents, no_documents, tokenizer, tmp_path):
     found = write_token_shards(odd_documents, str(tmp_path / "odd"), tokens_per_shard=300).documents().collect()
     expected = [(doc_id, [*ids_of(tokenizer, text), 0]) for doc_id, text, _ in ODD_ROWS if doc_id is not None]
