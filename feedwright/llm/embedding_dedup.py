@@ -4,7 +4,8 @@ After Böhm, Braunmüller, Krebs and Kriegel, "Epsilon Grid Order" (2001). Unit
 within epsilon = sqrt(2 - 2c) of each other, and so do their projections on the leading principal axes. The vectors
 are sorted by their cells in a grid of that width. Two intervals of this sequence are joined by joining their parts,
 unless their bounding boxes are more than epsilon apart. Spark does the recursion down to blocks, and a task
-continues it inside each pair of blocks.
+continues it inside each pair of blocks. A block is shuffled once for each of its partners, so blocks are as large
+as a task's memory and the number of cores allow.
 
 The join is exact. How much it skips depends on the data: vectors that spread less than epsilon along every axis
 leave no interval provably distant, and the work then grows with the square of a label's size.
@@ -12,7 +13,7 @@ leave no interval provably distant, and the work then grows with the square of a
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,17 +35,20 @@ BLOCK = "family string, number bigint, low array<double>, high array<double>, me
 MAX_AXIS_LENGTH = 1024
 ROUNDING_MARGIN = 1e-6
 BITS_PER_LEVEL = 4
-LEAF_SIZE = 128
+LEAF_SIZE = 256
+BYTES_PER_BLOCK = 16 << 20
+BLOCKS_PER_CORE = 2
 
 
 def embedding_groups(
-    vectors: DataFrame, min_cosine: float = 0.93, grid_dimensions: int = 12, block_size: int = 2048
+    vectors: DataFrame, min_cosine: float = 0.93, grid_dimensions: int = 12, block_size: int | None = None
 ) -> DataFrame:
     """Per ``vec_id`` of ``vectors`` (``vec_id``, ``embedding``, ``label``): ``n_links`` and ``component_id``.
 
     Two vectors link if they have the same label and length, and a cosine of at least ``min_cosine`` in double
     precision. A component is named after its smallest ``vec_id``. Exact copies are compared once, and tasks return
-    counts and spanning links, never all pairs.
+    counts and spanning links, never all pairs. ``grid_dimensions`` and ``block_size``, which by default follows
+    from the data, affect only the cost.
 
     A vector links with nothing if it has no label, is null, empty or zero, or has a null or non-finite component.
     Rows without an id are left out. Of rows that share an id, the greatest by label and embedding counts. An
@@ -88,32 +92,39 @@ def _with_point_keys(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _grid_order_join(points: DataFrame, min_cosine: float, grid_dimensions: int, block_size: int) -> DataFrame:
+def _grid_order_join(points: DataFrame, min_cosine: float, grid_dimensions: int, block_size: int | None) -> DataFrame:
     """For each pair of blocks and linked ``node`` in it: its ``links`` there, and a ``root`` that it reaches."""
     epsilon = math.sqrt(2 - 2 * min_cosine) + ROUNDING_MARGIN
-    axes = _principal_axes(points, grid_dimensions)
+    count, length = points.selectExpr("count(*)", "coalesce(max(size(unit)), 1)").first()
+    block_size = block_size or vectors_per_block(count, length, points.sparkSession.sparkContext.defaultParallelism)
+    axes = _principal_axes(points, min(length, MAX_AXIS_LENGTH), grid_dimensions)
     blocks = _sorted_blocks(points, axes, epsilon, block_size)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one, other in zip(batch["one"], batch["other"], strict=True):
-                left = _Block(one.as_py(), axes)
-                right = _Block(other.as_py(), axes) if other.is_valid else left
+                right = _Block(other.as_py(), axes)
+                left = _Block(one.as_py(), axes) if one.is_valid else right
                 yield _links_between(left, right, min_cosine, epsilon)
 
     # A pair is a few bytes but much work, so the number of tasks must not follow from the size of the pairs.
     tasks = shuffle_partitions(points.sparkSession)
-    pairs = close_blocks(blocks, axes.shape[1], epsilon)
-    for side in ("a", "b"):
-        members = blocks.selectExpr(f"block AS {side}", f"members AS members_{side}")
-        pairs = pairs.repartition(tasks, side).join(members, side)
-    loaded = pairs.selectExpr("members_a AS one", "IF(a = b, NULL, members_b) AS other")
-    return loaded.mapInArrow(compare, "node bigint, links bigint, root bigint")
 
+    def with_members(pairs: DataFrame, side: str) -> DataFrame:
+        return pairs.repartition(tasks, side).join(blocks.selectExpr(f"block AS {side}", "members"), side)
 
-def _principal_axes(points: DataFrame, count: int) -> np.ndarray:
-    """Orthonormal columns along which the unit vectors vary most."""
-    length = min(points.agg(F.max(F.size("unit"))).first()[0] or 1, MAX_AXIS_LENGTH)
+    pairs = with_members(close_blocks(blocks, axes.shape[1], epsilon), "a")
+    pairs = with_members(pairs.selectExpr("b", "IF(a = b, NULL, members) AS one"), "b")
+    return pairs.selectExpr("one", "members AS other").mapInArrow(compare, "node bigint, links bigint, root bigint")
+
+
+def vectors_per_block(count: int, length: int, cores: int) -> int:
+    """The most vectors of this length that fit ``BYTES_PER_BLOCK`` and still leave every core some blocks."""
+    return max(min(BYTES_PER_BLOCK // (8 * (length + 2)), count // (BLOCKS_PER_CORE * cores)), LEAF_SIZE)
+
+
+def _principal_axes(points: DataFrame, length: int, count: int) -> np.ndarray:
+    """Orthonormal columns along which the first ``length`` components of the unit vectors vary most."""
 
     def with_constant(batch: pa.RecordBatch) -> np.ndarray:
         return np.column_stack([np.ones(len(batch)), lists_as_rows(batch["unit"], length)])
@@ -148,10 +159,20 @@ def _sorted_blocks(points: DataFrame, axes: np.ndarray, epsilon: float, block_si
 
 
 def _runs_of_one_family(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        offsets = offsets_of(run_lengths(batch["family"].to_numpy(zero_copy_only=False))).tolist()
-        for start, stop in pairwise(offsets):
-            yield from (batch[first : min(first + limit, stop)] for first in range(start, stop, limit))
+    """The same rows, cut after ``limit`` of them and where the family changes, wherever the batches ended."""
+    pieces = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(offsets_of(run_lengths(batch["family"].to_numpy(zero_copy_only=False))).tolist())
+    )
+    for _, of_family in groupby(pieces, lambda piece: piece["family"][0].as_py()):
+        rest: list[pa.RecordBatch] = []
+        for piece in of_family:
+            rows = pa.concat_batches([*rest, piece])
+            runs = [rows[first : first + limit] for first in range(0, len(rows), limit)]
+            yield from runs[:-1]
+            rest = runs[-1:]
+        yield from rest
 
 
 def close_blocks(blocks: DataFrame, dimensions: int, epsilon: float) -> DataFrame:
@@ -188,7 +209,16 @@ class _Block:
         rows = pa.ipc.open_stream(packed).read_next_batch()
         self.nodes, self.copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         self.units = rows["unit"].flatten().to_numpy().reshape(len(rows), -1)
+        self.rough_units = self.units.astype(np.float32)
         self.places = self.units[:, : len(axes)] @ axes[: self.units.shape[1]]
+        self._boxes: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+
+    def box(self, interval: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and highest places in an interval, worked out once however many others it meets."""
+        key = interval.start, interval.stop
+        if key not in self._boxes:
+            self._boxes[key] = self.places[interval].min(axis=0), self.places[interval].max(axis=0)
+        return self._boxes[key]
 
     @staticmethod
     def packed(rows: pa.RecordBatch) -> bytes:
@@ -202,7 +232,11 @@ def _links_between(left: _Block, right: _Block, min_cosine: float, epsilon: floa
     shift = 0 if left is right else len(left.nodes)
     nodes = np.concatenate([left.nodes[:shift], right.nodes])
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    # Single precision is off by less than this margin, and so rules out most intervals at half the cost.
+    rough_cosine = min_cosine - (left.units.shape[1] + 2) * float(np.finfo(np.float32).eps)
     for a, b in _close_intervals(left, right, slice(0, len(left.nodes)), slice(0, len(right.nodes)), epsilon):
+        if (left.rough_units[a] @ right.rough_units[b].T).max() < rough_cosine:
+            continue
         linked = left.units[a] @ right.units[b].T >= min_cosine
         if left is right and a == b:
             linked = np.triu(linked, 1)
@@ -216,11 +250,11 @@ def _links_between(left: _Block, right: _Block, min_cosine: float, epsilon: floa
 
 def _close_intervals(left: _Block, right: _Block, a: slice, b: slice, epsilon: float) -> Iterator[tuple[slice, slice]]:
     """The pairs of short intervals inside ``a`` and ``b`` that are not provably distant."""
-    ours, theirs = left.places[a], right.places[b]
-    gaps = np.maximum(ours.min(axis=0) - theirs.max(axis=0), theirs.min(axis=0) - ours.max(axis=0))
-    if np.linalg.norm(gaps[gaps > 0]) > epsilon:
+    (our_low, our_high), (their_low, their_high) = left.box(a), right.box(b)
+    gaps = np.maximum(np.maximum(our_low - their_high, their_low - our_high), 0)
+    if gaps @ gaps > epsilon**2:
         return
-    if max(len(ours), len(theirs)) <= LEAF_SIZE:
+    if max(a.stop - a.start, b.stop - b.start) <= LEAF_SIZE:
         yield a, b
         return
     for first in _halves(a):

@@ -5,8 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from feedwright.llm.embedding_dedup import close_blocks, embedding_groups
+from feedwright.llm.embedding_dedup import BYTES_PER_BLOCK, close_blocks, embedding_groups, vectors_per_block
 from feedwright.llm.expected import EMBEDDING_DUPLICATES_SQL
+from feedwright.llm.frames import setting
 from feedwright.llm.queries import embedding_duplicates
 from tests.compare import assert_matches_sql
 from tests.llm.samples import components, with_clashes
@@ -31,6 +32,25 @@ def test_equals_all_pairs(spark, dimensions, min_cosine, block_size):
     assert sorted(found.collect()) == brute_force(rows, min_cosine)
 
 
+def test_links_at_the_threshold_are_exact_in_blocks_made_of_several_batches(spark):
+    # The two vectors of each plane lie nearer to the threshold than single precision can tell.
+    chance, rows = np.random.default_rng(0), []
+    for plane in range(60):
+        one, across = np.linalg.qr(chance.normal(size=(64, 2))).Q.T
+        cosine = 0.93 + (1e-11 if plane % 2 else -1e-11)
+        other = cosine * one + np.sqrt(1 - cosine**2) * across
+        rows += [(2 * plane, one.tolist(), plane // 2), (2 * plane + 1, other.tolist(), plane // 2)]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        found = sorted(embedding_groups(spark.createDataFrame(rows, VECTOR)).collect())
+    assert found == brute_force(rows, 0.93) and sum(row.n_links for row in found) == 60
+
+
+def test_blocks_grow_with_the_data_up_to_a_fixed_size():
+    assert vectors_per_block(160_000, 64, cores=8) == 10_000
+    for length in (64, 1024):
+        assert BYTES_PER_BLOCK / 2 < 8 * length * vectors_per_block(10**10, length, cores=8000) <= BYTES_PER_BLOCK
+
+
 def test_distant_blocks_are_never_paired(spark):
     rows = [("f", 3 * at, [float(at)], [at + 0.5]) for at in range(100)]
     blocks = spark.createDataFrame(rows, "family string, block bigint, low array<double>, high array<double>")
