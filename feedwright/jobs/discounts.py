@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 
 from feedwright.jobs.job import job
 from feedwright.jobs.run import Run
+from feedwright.operators.merge import with_earlier
 from feedwright.plans import classes, levels
 from feedwright.sinks import tables
+from feedwright.sinks.table import Table
 
 
 @job
@@ -14,11 +16,11 @@ def level_sync(run: Run) -> None:
     apply_levels(run, run.inputs.erp_responses)
 
 
-def apply_levels(run: Run, responses: DataFrame) -> None:
-    """The level sync over some responses."""
+def apply_levels(run: Run, responses: DataFrame, origins: Table | None = None) -> None:
+    """The level sync over some responses. With ``origins``, they may be older than those applied before."""
     records = run.share(levels.level_records(responses, run.read(tables.CUSTOMER_GROUP)))
     fed = levels.fed_levels(records)
-    upsert_levels(run, fed)
+    upsert_levels(run, fed if origins is None else folded_with_earlier(run, fed, origins))
     quarantine_level_records(run, records)
     run.count(records, level_total="count(*)")
     run.count(
@@ -48,6 +50,13 @@ def class_sync(run: Run) -> None:
     run.insert(tables.ITEM_CLASS, rows, class_add="count(*)")
 
 
+def folded_with_earlier(run: Run, fed: DataFrame, origins: Table) -> DataFrame:
+    """The fed levels merged with what ``origins`` remembers of their pairs, which then remembers the result."""
+    folded = run.share(levels.fold_levels(with_earlier(fed, run.read(origins), levels.LEVEL_PAIR)))
+    run.upsert(origins, folded)
+    return folded
+
+
 def upsert_levels(run: Run, fed: DataFrame) -> None:
     """Merge fed levels into the level table, and add their missing groups."""
     run.upsert(tables.DISCOUNT_LEVEL, levels.level_changes(fed, run.read(tables.DISCOUNT_LEVEL)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedwright.jobs.job import job
 from feedwright.jobs.run import Run
-from feedwright.operators.dedupe import first_wins
+from feedwright.operators.dedupe import first_wins, rows_at
 from feedwright.operators.lookup import lookup
 from feedwright.operators.merge import outranking
 from feedwright.plans import attributes, item_runs, items, price_lists, prices, units
@@ -138,7 +138,7 @@ def apply_item_feed(
     run.count(digest, count_items="sum(rows)", item_duplicate="sum(rows) - count(DISTINCT item_code)")
     order = RUN_ORDER if origins else FEED_ORDER
     changes = _price_changes(run, digest, order, origins and origins.prices)
-    rows = run.share(prices.telling_rows(feed, changes, _debuts(run, digest, order, origins and origins.items)))
+    rows = run.share(prices.telling_rows(feed, changes, item_debuts(run, digest, order, origins and origins.items)))
     run.quarantine(quarantine, rows.where("reason IS NOT NULL"))
     write_prices(run, prices.with_first_offer(changes, rows))
 
@@ -176,15 +176,18 @@ def add_price_lists(run: Run, needed: DataFrame) -> None:
     run.insert(tables.PRICE_LIST, missing, price_lists_created="count(*)")
 
 
-def shared_item_sources(run: Run, feed: DataFrame, fields: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each new item with its unit resolved, computed once for all tables made from it."""
-    sources = items.new_item_sources(feed, run.read(tables.ITEM), fields, order)
+def shared_item_sources(
+    run: Run, feed: DataFrame, debuts: DataFrame, fields: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The feed rows at ``item_debuts`` with their units resolved, computed once for all tables made from them."""
+    sources = rows_at(items.item_listings(feed, *order, *fields), debuts, order)
     return run.share(units.with_stock_uom(sources, run.read(tables.UOM)))
 
 
 def insert_items(run: Run, feed: DataFrame, order: Sequence[str]) -> None:
     """Append the feed's new items and their conversions."""
-    sources = shared_item_sources(run, feed, items.SOURCE_FIELDS, order)
+    debuts = items.new_item_positions(feed, run.read(tables.ITEM), order)
+    sources = shared_item_sources(run, feed, debuts, items.SOURCE_FIELDS, order)
     run.insert(tables.ITEM, items.item_rows(sources), item_add="count(*)", item_price_add="count(*)")
     write_conversions(run, sources)
 
@@ -236,19 +239,9 @@ def quarantine_item_rows(run: Run, feed: DataFrame) -> None:
     run.quarantine(tables.ITEM_QUARANTINE, rejected)
 
 
-def _price_changes(run: Run, digest: DataFrame, order: Sequence[str], origins: Table | None) -> DataFrame:
-    winners = prices.winning_offers(digest, run.inputs.master_setups, order)
-    if origins is None:
-        return run.share(compared_prices(run, winners))
-    merged = run.share(prices.merged_offers(winners, run.read(origins), order))
-    changes = run.share(compared_prices(run, merged))
-    run.upsert(origins, prices.remembered_offers(merged, changes))
-    return changes
-
-
-def _debuts(run: Run, digest: DataFrame, order: Sequence[str], origins: Table | None) -> DataFrame:
+def item_debuts(run: Run, listed: DataFrame, order: Sequence[str], origins: Table | None) -> DataFrame:
     """The first position of each item that is new, or that was made from a later row than this one."""
-    firsts = first_wins(digest.where("item_code <> ''").select("item_code", *order), ["item_code"], order)
+    firsts = first_wins(listed.where("item_code <> ''").select("item_code", *order), ["item_code"], order)
     stored = run.read(tables.ITEM).select("item_code")
     if origins is None:
         return firsts.join(stored, "item_code", "left_anti")
@@ -260,3 +253,13 @@ def _debuts(run: Run, digest: DataFrame, order: Sequence[str], origins: Table |
     if run.has(origins):
         remove_conversions(run, debuts.where("displaces"))
     return debuts
+
+
+def _price_changes(run: Run, digest: DataFrame, order: Sequence[str], origins: Table | None) -> DataFrame:
+    winners = prices.winning_offers(digest, run.inputs.master_setups, order)
+    if origins is None:
+        return run.share(compared_prices(run, winners))
+    merged = run.share(prices.merged_offers(winners, run.read(origins), order))
+    changes = run.share(compared_prices(run, merged))
+    run.upsert(origins, prices.remembered_offers(merged, changes))
+    return changes

@@ -17,7 +17,7 @@ from feedwright.plans.pages import numbered_records
 from feedwright.plans.shipping import method_rows, sequenced_by_run, validated_rows
 from feedwright.sinks import tables
 from feedwright.sinks.table import Table
-from feedwright.sources.record_lists import CUSTOMERS, ITEMS, MASTER_DATA_LISTS, SHIPPING_METHODS
+from feedwright.sources.record_lists import CONVEYORS, CUSTOMERS, ITEMS, MASTER_DATA_LISTS, SHIPPING_METHODS, STORES
 from feedwright.sources.responses import RECORD_ORDER, with_outcome
 from feedwright.sources.schemas import PAGE_ORDER, RUN
 
@@ -84,18 +84,20 @@ def _ingest_responses(run: Run) -> None:
 
 
 def _sync_responses(run: Run) -> None:
-    """The parsed responses after a late one are applied again behind it, so that the last one still wins."""
-    lowest = _take_unsynced(run, tables.PARSED_RESPONSE).agg(F.min("response_id")).first()[0]
-    if lowest is None:
+    """Levels, items, prices and customers remember the response they come from, so only new ones are applied."""
+    fresh = _take_unsynced(run, tables.PARSED_RESPONSE)
+    lowest = dict(fresh.groupBy("endpoint").min("response_id").collect())
+    if not lowest:
         return
-    responses = run.read(tables.PARSED_RESPONSE).where(F.col("response_id") >= lowest)
-    discounts.apply_levels(run, responses)
-    shipping.apply_conveyors(run, responses)
-    shipping.apply_stores(run, responses)
-    legacy_items.apply_legacy_items(run, responses)
-    records = customers.checked_legacy_records(run, responses)
+    discounts.apply_levels(run, fresh, tables.RESPONSE_LEVEL_SOURCE)
+    legacy_items.apply_legacy_items(run, fresh, items.Origins(tables.LEGACY_ITEM_SOURCE, tables.LEGACY_PRICE_SOURCE))
+    records = customers.checked_legacy_records(run, fresh)
     customers.merge_customers(run, records, RECORD_ORDER, tables.LEGACY_CUSTOMER_SOURCE)
 
+    # Carriers and stores are short lists of settings. A late one is followed by its endpoint's newer ones again.
+    for settings, apply in ((CONVEYORS, shipping.apply_conveyors), (STORES, shipping.apply_stores)):
+        apply(run, run.read(tables.PARSED_RESPONSE).where(F.col("response_id") >= F.lit(lowest.get(settings.endpoint))))
+
 
 landed_item_sync = Job(
     "landed_item_sync",

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame
 from feedwright.jobs import items as steps
 from feedwright.jobs.job import job
 from feedwright.jobs.run import Run
+from feedwright.operators.merge import outranking
 from feedwright.plans import attributes, items, legacy_items, price_lists
 from feedwright.sinks import tables
+from feedwright.sinks.table import Table
 from feedwright.sources.responses import RECORD_ORDER
 
 
@@ -16,15 +18,26 @@ def legacy_item_sync(run: Run) -> None:
     apply_legacy_items(run, run.inputs.erp_responses)
 
 
-def apply_legacy_items(run: Run, responses: DataFrame) -> None:
-    """The whole sync of the older item feed over some responses."""
+def apply_legacy_items(run: Run, responses: DataFrame, origins: steps.Origins | None = None) -> None:
+    """The whole sync of the older item feed over some responses.
+
+    With ``origins``, they may be older than those applied before. Such a response overrules no newer price, but it
+    remakes the items that it is the first to name, with their conversions and attributes.
+    """
     everything = run.share(legacy_items.legacy_records(responses, run.inputs.master_setups))
     records = everything.where("has_complete_setup")
-    _upsert_prices(run, records)
-
-    sources = steps.shared_item_sources(run, records, legacy_items.SOURCE_FIELDS, RECORD_ORDER)
-    run.insert(tables.ITEM, legacy_items.item_rows(sources), item_add="count(*)")
-    listed, defaults = _listings_and_defaults(run, records, sources)
+    _upsert_prices(run, records, origins and origins.prices)
+
+    positions = items.item_listings(records, *RECORD_ORDER)
+    debuts = steps.item_debuts(run, positions, RECORD_ORDER, origins and origins.items)
+    sources = steps.shared_item_sources(run, records, debuts, legacy_items.SOURCE_FIELDS, RECORD_ORDER)
+    write_items = run.upsert if origins else run.insert
+    write_items(tables.ITEM, legacy_items.item_rows(sources), item_add="count(*)", item_price_add="count(*)")
+    if origins and run.has(origins.items):
+        outdated = run.read(tables.ITEM_ATTRIBUTE).join(debuts.where("displaces"), "item_code", "left_semi")
+        run.delete(tables.ITEM_ATTRIBUTE, outdated)
+
+    listed, defaults = _listings_and_defaults(run, records, debuts.where("NOT displaces") if origins else sources)
     _insert_defaults(run, defaults)
     _write_notes(run, records, listed, defaults)
 
@@ -96,8 +109,12 @@ def _insert_defaults(run: Run, defaults: DataFrame) -> None:
     run.insert(tables.ITEM_DEFAULT, defaults, item_default_add="count(*)")
 
 
-def _upsert_prices(run: Run, records: DataFrame) -> None:
-    steps.write_prices(run, steps.compared_prices(run, legacy_items.winning_offers(records, run.run_at.date())))
+def _upsert_prices(run: Run, records: DataFrame, origins: Table | None = None) -> None:
+    winners = legacy_items.winning_offers(records, run.run_at.date())
+    if origins is not None:
+        winners = run.share(outranking(winners, run.read(origins), origins.key, ["last_response"]))
+        run.upsert(origins, winners)
+    steps.write_prices(run, steps.compared_prices(run, winners))
 
 
 def _add_groups_and_warehouses(run: Run, records: DataFrame) -> None:

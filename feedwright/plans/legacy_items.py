@@ -92,12 +92,13 @@ def item_rows(sources: DataFrame) -> DataFrame:
 
 
 def winning_offers(records: DataFrame, today: date) -> DataFrame:
-    """Per item and company list, the first rate of the last response that has one, and the first name."""
+    """Per item and company list, the first rate of the ``last_response`` that has one, and the first name."""
     offered = item_plans.item_listings(records, *RECORD_ORDER, "price_list", "rate", "description")
     return summarise(
         offered.where("rate IS NOT NULL"),
         PAIR,
         rate="max_by(rate, struct(response_id, -position))",
+        last_response="max(response_id)",
         first_name="min_by(description, struct(response_id, position))",
     ).withColumn("first_date", F.lit(today))
 

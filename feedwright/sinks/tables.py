@@ -413,12 +413,14 @@ LEGACY_CUSTOMER_SOURCE = Table(
     "legacy_customer_source", "customer_number string, response_id bigint, position int", ("customer_number",)
 )
 CUSTOMER_SOURCE = Table("customer_source", "customer_number string, feed_seq bigint", ("customer_number",))
-LEVEL_SOURCE = Table(
-    "level_source",
-    f"""id_level string, group_type string, level_name string, currency string, discount double,
-        first_at {_RECORD_PLACE}, last_at {_RECORD_PLACE}, record_count bigint""",
-    key=("id_level", "group_type"),
-)
+LEGACY_ITEM_SOURCE = Table("legacy_item_source", "item_code string, response_id bigint, position int", ("item_code",))
+LEGACY_PRICE_SOURCE = Table(
+    "legacy_price_source", "item_code string, price_list string, last_response bigint", ("item_code", "price_list")
+)
+_FOLDED_LEVEL = f"""id_level string, group_type string, level_name string, currency string, discount double,
+    first_at {_RECORD_PLACE}, last_at {_RECORD_PLACE}, record_count bigint"""
+LEVEL_SOURCE = Table("level_source", _FOLDED_LEVEL, key=("id_level", "group_type"))
+RESPONSE_LEVEL_SOURCE = Table("response_level_source", _FOLDED_LEVEL, key=("id_level", "group_type"))
 SHIPPING_LEDGER = Table(
     "shipping_ledger", "feed_seq bigint, customer_number string, shipping_method string", ("feed_seq",)
 )

@@ -21,10 +21,7 @@ def level_upsert_stream(run: Run, batch: DataFrame) -> None:
     responses = _first_deliveries(run, batch, tables.LEVEL_RESPONSE_LEDGER)
     records = run.share(levels.level_records(responses, run.read(tables.CUSTOMER_GROUP)))
     run.focus_on(records.select("id_level"), tables.LEVEL_SOURCE, tables.DISCOUNT_LEVEL)
-    partial = with_earlier(levels.fed_levels(records), run.read(tables.LEVEL_SOURCE), levels.LEVEL_PAIR)
-    fed = run.share(levels.fold_levels(partial))
-    run.upsert(tables.LEVEL_SOURCE, fed)
-    discounts.upsert_levels(run, fed)
+    discounts.upsert_levels(run, discounts.folded_with_earlier(run, levels.fed_levels(records), tables.LEVEL_SOURCE))
 
     discounts.quarantine_level_records(run, records)
     failed = with_failure(responses).where("failure IS NOT NULL")

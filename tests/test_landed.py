@@ -10,11 +10,12 @@ from feedwright.jobs.customers import customer_sync
 from feedwright.jobs.quotes import quote_orders
 from feedwright.jobs.run import Options
 from feedwright.jobs.shipping import customer_shipping_sync
+from feedwright.plans.attributes import ATTRIBUTE_FIELDS
 from feedwright.queries.expected import expected_sql
 from feedwright.queries.landed import FIRST_RESPONSE_CALL, incremental_response_sync
 from feedwright.sinks import tables
 from feedwright.sources.inputs import Inputs
-from feedwright.sources.record_lists import CUSTOMERS, ITEMS, SHIPPING_METHODS
+from feedwright.sources.record_lists import CUSTOMERS, ITEMS, LEGACY_ITEMS, SHIPPING_METHODS
 from tests.compare import assert_matches_sql
 from tests.inputs import NIGHT, document, land, page, response, rows_of, write_inputs
 from tests.test_ingest import write_page
@@ -34,6 +35,11 @@ def level(response_id: int, percentage: int) -> dict:
     return response("levels", {"Levels": [record]}, {"IdLevel": "GOLD"}, response_id=response_id)
 
 
+def legacy_item(response_id: int, **columns: str) -> dict:
+    record = {field: columns[column] for field, column in LEGACY_ITEMS.fields.items() if column in columns}
+    return response(LEGACY_ITEMS.endpoint, {LEGACY_ITEMS.key: [record]}, response_id=response_id, master_name="S1")
+
+
 def methods(*entries: str) -> list[dict]:
     return [dict(zip(SHIPPING_METHODS.fields, entry.split(), strict=True)) for entry in entries]
 
@@ -60,6 +66,25 @@ def test_two_nights_of_pages_and_responses_price_an_order(spark, tmp_path, targe
     assert night([first, newer, late], [level(5, 10), level(3, 50)]) == ([2, 0, 1], [(200, 360)])
 
 
+def test_a_late_response_remakes_its_item_and_no_other_response_is_applied_again(spark, tmp_path, target_dir):
+    setup = {"master_name": "S1", "price_level": "L", "company": "Acme", "company_abbr": "AC", "store_main": "W"}
+    stored = {"master_setups": [setup], "lookup_docs": [document("Customer Group", "GOLD", is_sync=True)]}
+    attributes = dict.fromkeys(ATTRIBUTE_FIELDS, "x")
+    newer = legacy_item(8, id_item="a", description="second", base_unit="KG", price="200", **attributes)
+    folder = write_inputs(tmp_path / "in", erp_responses=[newer, level(9, 10)], **stored)
+    assert landed.incremental_response_sync(spark, folder, target_dir).table(tables.ITEM_ATTRIBUTE).count() == 2
+
+    late = legacy_item(2, id_item="a", description="first", base_unit="BOX", price="100")
+    land(folder, "erp_responses", [late, level(3, 50)])
+    report = landed.incremental_response_sync(spark, folder, target_dir)
+    assert rows_of(report.table(tables.ITEM), "item_name", "stock_uom") == [("first", "BOX")]
+    assert report.table(tables.UOM_CONVERSION).where("uom = 'KG'").isEmpty()
+    assert report.table(tables.ITEM_ATTRIBUTE).isEmpty()
+    assert rows_of(report.table(tables.ITEM_PRICE), "price_list_rate") == [(200,)]
+    assert rows_of(report.table(tables.DISCOUNT_LEVEL), "discount_percentage") == [(10,)]
+    assert (report.counters["item_add"], report.counters["level_total"]) == (0, 1)
+
+
 def test_a_stopped_call_and_a_call_with_nothing_new_double_nothing(spark, tmp_path, target_dir):
     def stop(_: str) -> None:
         raise InterruptedError
