@@ -69,11 +69,21 @@ def simhash_groups(
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """One row, with all of its columns, for each of the ``simhash_groups``: one with the group's smallest id."""
+    """One row, with all of its columns, for each of the ``simhash_groups``: one with the group's smallest id.
+
+    Of rows that share that id, the one whose text has the least hash stays. Only such rows are grouped, so no other
+    text is shuffled as long as Spark can broadcast the ids that go.
+    """
     groups = simhash_groups(documents, shingle_words, max_distance)
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    firsts = rows.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
-    return firsts.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row")).select("row.*")
+    dropped = lasting(groups.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
+    rows = documents.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    firsts = rows.join(dropped, "doc_id", "left_anti")
+    repeated = lasting(firsts.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return firsts.select("row.*")
+    rivals = firsts.join(repeated, "doc_id", "left_semi")
+    chosen = rivals.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    return firsts.join(repeated, "doc_id", "left_anti").unionByName(chosen).select("row.*")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:

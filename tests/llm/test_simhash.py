@@ -70,6 +70,20 @@ def test_odd_rows(odd_documents):
     assert sorted(row.doc_id for row in kept.collect()) == [-3, 3, 4, 5, 7, 2**40]
 
 
+def test_kept_texts_are_not_shuffled(spark, sample_dir):
+    table = read_table(spark, sample_dir, "documents")
+    kept = without_near_duplicates(table)
+    expected = {group for _, _, group in brute_force(table.select("doc_id", "text").collect())}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(expected)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_row_stays_of_those_that_share_an_id(spark):
+    rows = [(1, prose(1, 50)), (1, prose(2, 50)), (2, prose(3, 50)), (3, prose(3, 50)), (3, prose(3, 50)), (None, "a")]
+    assert sorted(row.doc_id for row in without_near_duplicates(documents(spark, rows)).collect()) == [1, 2]
+
+
 def test_tables_without_words(spark, no_documents):
     assert without_near_duplicates(no_documents).isEmpty()
     assert simhash_groups(documents(spark, [(1, None)])).collect() == [(1, 0, 1)]
