@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedwright.llm.arrays import bounded_slices, byte_lengths, lists_as_rows, rows_as_lists
 from feedwright.llm.frames import identified_texts, summed_products, working_tables
 from feedwright.llm.text_statistics import STATISTICS, text_statistics
+from feedwright.operators.sizing import can_broadcast
 from feedwright.scratch import written_out
 
 # Ridge scores are pooled on this grid before calibration, which bounds what is collected to 3,001 rows.
@@ -109,11 +110,17 @@ def isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The statistics are taken before the join, so that no text is shuffled."""
+    """The ``statistics`` and ``label`` of each labelled row, without shuffling a text.
+
+    Labels that Spark can broadcast pick the texts to describe. With more, all texts are described before the join.
+    """
     describe = F.arrow_udf(lambda texts: rows_as_lists(np.vstack(_statistics_in_steps(texts))), "array<double>")
-    described = identified_texts(documents).select("doc_id", describe("text").alias("statistics"))
+    texts, statistics = identified_texts(documents), describe("text").alias("statistics")
     usable = labels.selectExpr("doc_id", "double(quality) AS quality").where("quality IN (0, 1)")
-    return described.join(usable.groupBy("doc_id").agg(F.avg("quality").alias("label")), "doc_id").drop("doc_id")
+    averaged = written_out(usable.groupBy("doc_id").agg(F.avg("quality").alias("label")), "quality-labels")
+    if can_broadcast(averaged):
+        return texts.join(F.broadcast(averaged), "doc_id").select(statistics, "label")
+    return texts.select("doc_id", statistics).join(averaged, "doc_id").drop("doc_id")
 
 
 def _calibration(

@@ -9,6 +9,7 @@ from feedwright.llm.quality import FourierFeatures, fit_quality_model, isotonic
 from feedwright.llm.queries import is_held_out, quality_scores, read_table, standard_quality_model
 from feedwright.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
+from tests.scale import large_data_paths
 
 LABEL = "doc_id bigint, quality int"
 
@@ -72,6 +73,15 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir):
     )
 
 
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, sample_dir):
+    table, labels = read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels")
+    with large_data_paths(spark):
+        shuffled = standard_quality_model(table, labels)
+    broadcast = standard_quality_model(table, labels)
+    assert broadcast.examples == shuffled.examples > 0
+    np.testing.assert_allclose(broadcast.weights, shuffled.weights, atol=1e-8)
+
+
 def test_odd_rows(spark, odd_documents):
     labels = [(-3, 0), (2, 0), (5, 1), (5, 1), (6, None), (7, 0), (None, 1), (99, 1), (3, 7), (2**40, 1)]
     model = fit_quality_model(odd_documents, with_clashes(spark.createDataFrame(labels, LABEL)))
