@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +11,15 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from feedwright.llm.arrays import as_binary, byte_lengths, index_ranges, offsets_of, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_REMEMBERED_PIECES = 1_000_000
 PIECES_PER_CALL = 256
+# A byte-level tokenizer never splits such a word. These Latin and Cyrillic ranges are letters in any Unicode since 5.0.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
 
 
 def shipped_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -59,6 +63,7 @@ class ByteLevelEncoder(Encoder):
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._alphabet = _byte_alphabet()
         self._pieces = pa.array([], pa.large_binary())
         self._piece_ids, self._piece_offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -73,6 +78,7 @@ class ByteLevelEncoder(Encoder):
             and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
             and all(
                 token["content"].isascii()
+                and not token["content"].isalpha()
                 and set(token["content"]).isdisjoint(" \n.,")
                 and not (token["lstrip"] or token["rstrip"] or token["single_word"])
                 for token in definition.get("added_tokens", [])
@@ -108,17 +114,26 @@ class ByteLevelEncoder(Encoder):
         numbers, remembered = np.full(len(coded.dictionary), -1), np.flatnonzero(in_batch >= 0)
         numbers[in_batch[remembered]] = remembered
         new = np.flatnonzero(numbers < 0)
+        texts = coded.dictionary.take(new).cast(pa.large_string())
+        is_word = pc.match_substring_regex(texts, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = self._encode_words(texts.filter(is_word)) + self._encode_each(texts.filter(~is_word))
+        new = np.concatenate([new[is_word], new[~is_word]])
         numbers[new] = len(self._pieces) + np.arange(len(new))
-        self._remember(coded.dictionary.take(new))
+        self._remember(coded.dictionary.take(new), np.array(ids, np.uint32))
         return numbers[coded.indices.to_numpy()]
 
-    def _remember(self, pieces: pa.Array) -> None:
-        ids = np.array(self._encode_each(pieces.cast(pa.large_string())), np.uint32)
+    def _remember(self, pieces: pa.Array, ids: np.ndarray) -> None:
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), np.cumsum(byte_lengths(pieces)))
         self._pieces = pa.concat_arrays([self._pieces, pieces])
         self._piece_offsets = np.concatenate([self._piece_offsets, len(self._piece_ids) + ends])
         self._piece_ids = np.concatenate([self._piece_ids, ids])
 
+    def _encode_words(self, words: pa.Array) -> list[int]:
+        """Plain words go straight to the tokenizer's model, since the steps before it cost more than the merges."""
+        data, offsets = text_bytes(words)
+        spelled, tokenize = self._alphabet[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        return [token.id for start, stop in pairwise(offsets.tolist()) for token in tokenize(spelled[start:stop])]
+
     def _encode_each(self, pieces: pa.Array) -> list[int]:
         texts, ids = pieces.to_numpy(zero_copy_only=False).tolist(), []
         for start in range(0, len(texts), PIECES_PER_CALL):
@@ -132,6 +147,14 @@ def encoder_for(definition: str) -> Encoder:
     return (ByteLevelEncoder if ByteLevelEncoder.suits(json.loads(definition)) else Encoder)(definition)
 
 
+def _byte_alphabet() -> np.ndarray:
+    """The code point that spells each byte: its own if that is in the alphabet, else the next one from 256 on."""
+    codes = np.arange(256, dtype="<u2")
+    unprintable = ~np.isin(codes, list(map(ord, ByteLevel.alphabet())))
+    codes[unprintable] = 256 + np.arange(unprintable.sum())
+    return codes
+
+
 def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The texts' edges, and where a space or line feed follows a visible character, or ``.`` or ``,`` follows a-z."""
     ends_visible = (data > 0x20) & (data < 0x7F)

@@ -57,6 +57,14 @@ def test_encoding_word_by_word_changes_no_id_or_span(tokenizer_dir, monkeypatch)
         np.testing.assert_equal(fast.spans(batch), plain.spans(batch))
 
 
+@pytest.mark.parametrize("added_tokens", [[], ["qzq"]])
+def test_words_with_any_short_character_keep_their_ids(tokenizer, added_tokens):
+    extended = Tokenizer.from_str(tokenizer.to_str())
+    extended.add_tokens(added_tokens)
+    batch = pa.array([f"{chr(code)}a the{chr(code)}s {chr(code) * 3} aqzqa" for code in range(0x800)])
+    np.testing.assert_equal(encoder_for(extended.to_str()).ids(batch), Encoder(extended.to_str()).ids(batch))
+
+
 @pytest.mark.parametrize(
     ("rule", "file"), [("largest", DEFAULT_TOKENIZER), ("first", DEFAULT_TOKENIZER), ("last", "word_bpe_49k.json")]
 )
