@@ -81,13 +81,12 @@ class Sanitisation:
     """The personal data in ``documents`` (``doc_id``, ``text``), and the terms that reveal it.
 
     A term is a run of letters and digits, compared in lower case. It is near an entity if at most ``context_chars``
-    characters lie between them. It counts as revealing if it discloses more than ``max_disclosure`` and is near the
-    entity in at least ``min_texts`` different texts, since a single meeting says nothing. ``generalise`` maps a
-    term to a broader one, or to null if there is none.
+    characters lie between them. It counts as revealing if it discloses more than ``max_disclosure``, however few
+    texts hold the entity. ``generalise`` maps a term to a broader one, or to null if there is none.
 
     A null text counts as empty and has no spans. Rows without an id are left out. Repeated rows each get their own
-    result and each count as a document, but as only one of the ``min_texts``. An entity that is in every document
-    holds no information, so nothing reveals it. An empty table gives no rows.
+    result and each count as a document. An entity that is in every document holds no information, so nothing
+    reveals it. An empty table gives no rows.
     """
 
     def __init__(
@@ -95,7 +94,6 @@ class Sanitisation:
         documents: DataFrame,
         max_disclosure: float = 0.8,
         context_chars: int = 100,
-        min_texts: int = 3,
         generalise: Callable[[Column], Column] = initial,
     ) -> None:
         if context_chars < 1:
@@ -106,7 +104,7 @@ class Sanitisation:
             mentions = written_out(_mentions(holders), "mentions")
             surroundings = _surroundings(mentions, context_chars)
             near = _terms_near_entities(holders, surroundings, context_chars)
-            disclosures = _disclosures(self._texts, mentions, near, min_texts, generalise)
+            disclosures = _disclosures(self._texts, mentions, near, generalise)
             self.disclosures = lasting(disclosures.where(F.col("disclosure") > max_disclosure), "disclosures")
             replacements = written_out(_replacements(near, self.disclosures, generalise), "replacements")
             added = _term_spans(holders, replacements, surroundings, context_chars)
@@ -204,17 +202,11 @@ def _terms_near_entities(holders: DataFrame, surroundings: DataFrame, reach: int
 
 
 def _disclosures(
-    texts: DataFrame, mentions: DataFrame, near: DataFrame, min_texts: int, generalise: Callable[[Column], Column]
+    texts: DataFrame, mentions: DataFrame, near: DataFrame, generalise: Callable[[Column], Column]
 ) -> DataFrame:
     """``entity``, ``form`` (a term or a general form) and the share of the entity's information that it discloses."""
     forms_near = near.withColumn("form", F.explode(F.array_compact(F.array("term", generalise(F.col("term"))))))
-    together = (
-        forms_near.drop("term")
-        .distinct()
-        .groupBy("entity", "form")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= min_texts)
-    )
+    together = forms_near.drop("term").distinct().groupBy("entity", "form").agg(F.sum("copies").alias("with_both"))
     entities = mentions.select("text_key", "copies", "entity").distinct().groupBy("entity")
     entity_counts = entities.agg(F.sum("copies").alias("with_entity"))
 

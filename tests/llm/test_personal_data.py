@@ -57,7 +57,8 @@ def test_patterns_match_like_plain_ones(spark):
 
 def test_very_long_runs_neither_overflow_the_stack_nor_hide_a_match(spark):
     texts = ["1" * 300_000 + " x a@b.co", "a" * 300_000 + " @ 10.0.0.1", "a@" + "b." * 100_000 + "c"]
-    assert [[span.kind for span in row.spans] for row in sanitised(spark, texts)] == [["email"], ["ip"], ["email"]]
+    kinds = [[span.kind for span in row.spans] for row in sanitised(spark, texts)]
+    assert kinds == [["term", "term", "email"], ["term", "ip"], ["email"]]
 
 
 def test_overlapping_spans_are_replaced_once(spark):
@@ -75,23 +76,32 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     rows = sorted(found.documents().collect())
 
     # Many words begin with m, but only one with z. "lonely" never stands near the address.
-    assert rows[0].text == f"the m. and the  <email> note0{far} m. lonely"
-    assert [span.kind for span in rows[0].spans] == ["term", "term", "email", "term"]
+    assert rows[0].text == f"the m. and the  <email> n.{far} m. lonely"
+    assert [span.kind for span in rows[0].spans] == ["term", "term", "email", "term", "term"]
     assert [(row.text, row.spans) for row in rows[3:]] == [(text, []) for text in others]
     disclosures = {row.form: row.disclosure for row in found.disclosures.collect()}
-    assert disclosures == pytest.approx({"marwick": math.log(100 / 4) / math.log(100 / 3), "zyll": 1, "z.": 1})
+    expected = {"marwick": math.log(100 / 4) / math.log(100 / 3), "zyll": 1, "z.": 1}
+    expected |= {f"note{at}": math.log(100 / 6) / math.log(100 / 3) for at in range(3)}
+    assert disclosures == pytest.approx(expected)
 
 
-def test_copies_of_one_text_are_no_evidence(spark):
+def test_a_unique_name_beside_a_one_off_email_is_generalised(spark):
+    others = [f"ask the zoo about note{at}" for at in range(20)]
+    rows = sanitised(spark, ["ask Zyll jo@host.example", *others])
+    assert rows[0].text == "ask z. <email>"
+    assert [(row.text, row.spans) for row in rows[1:]] == [(text, []) for text in others]
+
+
+def test_an_entity_found_only_in_copies_of_one_text_is_protected(spark):
     rows = sanitised(spark, ["Zyll jo@host.example"] * 5 + ["other"] * 20)
-    assert {row.text for row in rows} == {"Zyll <email>", "other"}
+    assert [row.text for row in rows] == [" <email>"] * 5 + ["other"] * 20
 
 
 def test_odd_rows(spark, odd_documents, no_documents):
     expected = [(doc_id, text or "", []) for doc_id, text, _ in ODD_ROWS if doc_id is not None]
     assert sorted(Sanitisation(odd_documents).documents().collect()) == expected
     assert Sanitisation(no_documents).documents().isEmpty()
-    everywhere = Sanitisation(documents(spark, [(1, "to a@b.co")] * 2), min_texts=1).documents()
+    everywhere = Sanitisation(documents(spark, [(1, "to a@b.co")] * 2)).documents()
     assert everywhere.select("doc_id", "text").collect() == [(1, "to <email>")] * 2
 
 
