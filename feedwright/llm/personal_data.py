@@ -6,8 +6,8 @@ Document Redaction and Sanitization" (2016), a term t discloses this share of th
 
     PMI(c, t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
-The probabilities are shares of all documents, and p(c, t) counts those in which t stands near c. A term that
-discloses too much about an entity of its document is generalised throughout that document, or removed if even
+The probabilities are shares of all documents, and p(c, t) counts those that hold both, however far apart. A term
+that discloses too much about an entity of its document is generalised throughout that document, or removed if even
 its general form discloses too much. Documents without a protected entity are left as they are.
 """
 
@@ -26,6 +26,8 @@ from feedwright.scratch import written_out
 TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
 SPANS = "array<struct<start bigint, rank int, kind string, `end` bigint, replacement string, covered bigint>>"
+# Terms meet the mentions that may cover them in stretches of this length. It changes no result.
+CELL_CHARS = 100
 
 
 def _digits(value: Column) -> Column:
@@ -80,9 +82,9 @@ def initial(term: Column) -> Column:
 class Sanitisation:
     """The personal data in ``documents`` (``doc_id``, ``text``), and the terms that reveal it.
 
-    A term is a run of letters and digits, compared in lower case. It is near an entity if at most ``context_chars``
-    characters lie between them. It counts as revealing if it discloses more than ``max_disclosure``, however few
-    texts hold the entity. ``generalise`` maps a term to a broader one, or to null if there is none.
+    A term is a run of letters and digits, compared in lower case. It counts as revealing if it discloses more than
+    ``max_disclosure``, however few texts hold the entity. ``generalise`` maps a term to a broader one, or to null if
+    there is none. ``disclosures`` has every revealing pair: ``entity``, ``form`` and ``disclosure``.
 
     A null text counts as empty and has no spans. Rows without an id are left out. Repeated rows each get their own
     result and each count as a document. An entity that is in every document holds no information, so nothing
@@ -93,21 +95,22 @@ class Sanitisation:
         self,
         documents: DataFrame,
         max_disclosure: float = 0.8,
-        context_chars: int = 100,
         generalise: Callable[[Column], Column] = initial,
     ) -> None:
-        if context_chars < 1:
-            raise ValueError("context_chars must be positive.")
         self._texts = identified_texts(documents)
         with working_tables(documents.sparkSession):
             holders = written_out(_distinct_holders(self._texts), "holders")
             mentions = written_out(_mentions(holders), "mentions")
-            surroundings = _surroundings(mentions, context_chars)
-            near = _terms_near_entities(holders, surroundings, context_chars)
-            disclosures = _disclosures(self._texts, mentions, near, generalise)
-            self.disclosures = lasting(disclosures.where(F.col("disclosure") > max_disclosure), "disclosures")
-            replacements = written_out(_replacements(near, self.disclosures, generalise), "replacements")
-            added = _term_spans(holders, replacements, surroundings, context_chars)
+            total = self._texts.count()
+            entities = lasting(_entities(mentions).where(F.col("with_entity") < total), "entities")
+            cohorts = written_out(_cohorts_by_text(mentions, entities), "cohorts")
+            candidates = _candidates(self._texts, holders, cohorts, total, max_disclosure, generalise)
+            candidates = written_out(candidates, "candidates")
+            revealing = _disclosures(candidates, total).where(F.col("disclosure") > max_disclosure)
+            revealing = lasting(revealing, "disclosures")
+            self.disclosures = revealing.join(entities, "cohort").select("entity", "form", "disclosure")
+            telling = written_out(_telling_forms(candidates, revealing), "telling-forms")
+            added = _term_spans(holders, telling, mentions, generalise)
             self._spans = lasting(_span_lists(mentions.select(*added.columns).unionByName(added)), "spans")
 
     def documents(self) -> DataFrame:
@@ -176,72 +179,100 @@ def _mentions(holders: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, (of_kind(rank, kind) for rank, kind in enumerate(KINDS)))
 
 
-def _surroundings(mentions: DataFrame, reach: int) -> DataFrame:
-    """Each mention once for every ``cell``, or stretch of ``reach`` characters, that it or its context touches."""
-    cells = f"explode(sequence((start - {reach} - 1) DIV {reach}, (`end` + {reach}) DIV {reach})) AS cell"
-    return mentions.selectExpr("text_key", "entity", "start AS mention_start", "`end` AS mention_end", cells)
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Per ``entity``, the number of documents ``with_entity``, and its ``cohort``: a digest of its set of texts.
+
+    The entities of a cohort have the same disclosures and are scored as one, so a list of addresses does not pair
+    each of them with each of its terms.
+    """
+    digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "text_key")) for half in range(2)))
+    by_entity = mentions.select("text_key", "copies", "entity").distinct().groupBy("entity")
+    return by_entity.agg(F.sum("copies").alias("with_entity"), digest.alias("cohort"))
+
+
+def _cohorts_by_text(mentions: DataFrame, entities: DataFrame) -> DataFrame:
+    held = lookup(mentions, entities, ["entity"], spread_by="text_key", how="inner")
+    return held.select("text_key", "cohort", "with_entity").distinct()
 
 
 def _terms(holders: DataFrame) -> DataFrame:
     return _located(holders, TERM).withColumn("term", F.lower("value")).drop("value")
 
 
-def _beside_mentions(terms: DataFrame, surroundings: DataFrame, reach: int) -> DataFrame:
-    """Terms with the mentions around them, and the ``distance`` between the two, which is negative if they overlap."""
-    in_cells = terms.withColumn("cell", F.expr(f"explode(sequence(start DIV {reach}, (`end` - 1) DIV {reach}))"))
-    distance = F.expr("greatest(start - mention_end, mention_start - `end`)")
-    return in_cells.join(surroundings, ["text_key", "cell"]).withColumn("distance", distance)
+def _forms(texts: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
+    """Each row once for every distinct ``form`` of its text: its terms, and the general forms of those."""
+    terms = texts.withColumn("terms", F.transform(F.array_distinct(_matches(TERM)), lambda term: F.lower(term)))
+    forms = F.array_union("terms", F.transform("terms", lambda term: generalise(term)))
+    return terms.withColumn("form", F.explode(forms)).drop("text", "terms")
 
 
-def _terms_near_entities(holders: DataFrame, surroundings: DataFrame, reach: int) -> DataFrame:
-    # The terms are partitioned by text already. With the mentions partitioned alike, the join moves no term.
+def _disclosure(total: int, with_both: Column) -> Column:
+    documents, with_entity = F.lit(float(total)), F.col("with_entity").cast("double")
+    pmi = F.log(documents * with_both / (with_entity * F.col("with_form")))
+    return F.try_divide(pmi, F.log(documents / with_entity))
+
+
+def _candidates(
+    texts: DataFrame,
+    holders: DataFrame,
+    cohorts: DataFrame,
+    total: int,
+    max_disclosure: float,
+    generalise: Callable[[Column], Column],
+) -> DataFrame:
+    """Each text's pairs of a ``cohort`` and a ``form``, except those that cannot be revealing.
+
+    A pair shares at most as many documents as the rarer of the two has, which bounds its disclosure. The bound does
+    not depend on the text, so a pair that stays is counted in full.
+    """
+    may_reveal = _disclosure(total, F.least("with_entity", "with_form")) > max_disclosure
+    form_counts = _forms(texts, generalise).groupBy("form").agg(F.count("*").alias("with_form"))
+    # The bound grows with the entity's count: a form that cannot reveal a text's commonest entity reveals none.
+    commonest = cohorts.groupBy("text_key").agg(F.max("with_entity").alias("with_entity"))
+    forms = _forms(holders.join(commonest, "text_key"), generalise)
+    census = _forms(holders, generalise).select("form")
+    counted = lookup(forms, form_counts, ["form"], spread_by="text_key", how="inner", census=census)
+    return counted.where(may_reveal).drop("with_entity").join(cohorts, "text_key").where(may_reveal)
+
+
+def _disclosures(candidates: DataFrame, total: int) -> DataFrame:
+    """``cohort``, ``form`` and the share of each entity's information that the form discloses."""
+    together = candidates.groupBy("cohort", "form", "with_entity", "with_form").agg(F.sum("copies").alias("with_both"))
+    return together.select("cohort", "form", _disclosure(total, F.col("with_both")).alias("disclosure"))
+
+
+def _telling_forms(candidates: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Per text, each ``form`` in it that reveals any of its entities."""
+    found = lookup(candidates, revealing, ["cohort", "form"], spread_by="text_key", how="inner")
+    return found.select("text_key", "form").distinct()
+
+
+def _telling_terms(holders: DataFrame, telling: DataFrame) -> DataFrame:
+    # The terms are partitioned by text already. With the forms partitioned alike, the join moves no term.
     with setting(holders.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
-        beside = _beside_mentions(_terms(holders), surroundings.repartition("text_key"), reach)
-        near = beside.where(F.col("distance").between(0, reach)).select("text_key", "copies", "entity", "term")
-        return written_out(near.distinct(), "near-terms")
+        wanted = telling.withColumnRenamed("form", "term").repartition("text_key")
+        return written_out(_terms(holders).join(wanted, ["text_key", "term"]), "revealing-terms")
 
 
-def _disclosures(
-    texts: DataFrame, mentions: DataFrame, near: DataFrame, generalise: Callable[[Column], Column]
+def _term_spans(
+    holders: DataFrame, telling: DataFrame, mentions: DataFrame, generalise: Callable[[Column], Column]
 ) -> DataFrame:
-    """``entity``, ``form`` (a term or a general form) and the share of the entity's information that it discloses."""
-    forms_near = near.withColumn("form", F.explode(F.array_compact(F.array("term", generalise(F.col("term"))))))
-    together = forms_near.drop("term").distinct().groupBy("entity", "form").agg(F.sum("copies").alias("with_both"))
-    entities = mentions.select("text_key", "copies", "entity").distinct().groupBy("entity")
-    entity_counts = entities.agg(F.sum("copies").alias("with_entity"))
-
-    # A general form occurs wherever one of its terms does.
-    terms = texts.select(F.transform(F.array_distinct(_matches(TERM)), lambda term: F.lower(term)).alias("terms"))
-    forms = F.array_union("terms", F.transform("terms", lambda term: generalise(term)))
-    form_counts = terms.select(F.explode(forms).alias("form")).groupBy("form").agg(F.count("*").alias("with_form"))
-
-    together = written_out(together, "co-occurrences")
-    counted = lookup(together, entity_counts, ["entity"], spread_by="form")
-    counted = lookup(counted, form_counts, ["form"], spread_by="entity", census=together.select("form"))
-    rarity = F.lit(float(texts.count())) / F.col("with_entity")
-    disclosure = F.try_divide(F.log(rarity * F.col("with_both") / F.col("with_form")), F.log(rarity))
-    return counted.select("entity", "form", disclosure.alias("disclosure"))
-
-
-def _replacements(near: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
-    """Per text and revealing term: its general form or, if that reveals an entity too, the empty text."""
-    terms = revealing.selectExpr("entity", "form AS term")
-    general_forms = revealing.selectExpr("entity", "form AS general", "true AS too_telling")
-    risky = lookup(near, terms, ["entity", "term"], spread_by="text_key", how="inner")
-    risky = risky.withColumn("general", generalise(F.col("term")))
-    judged = lookup(risky, general_forms, ["entity", "general"], spread_by="text_key", census=near.select("entity"))
-    replacement = F.expr("IF(bool_or(too_telling), '', coalesce(min(general), '')) AS replacement")
-    return judged.groupBy("text_key", "term").agg(replacement)
-
-
-def _term_spans(holders: DataFrame, replacements: DataFrame, surroundings: DataFrame, reach: int) -> DataFrame:
-    """Every occurrence of a text's revealing terms, except those that a mention already covers."""
-    affected = holders.join(replacements, "text_key", "left_semi")
-    occurrences = written_out(_terms(affected).join(replacements, ["text_key", "term"]), "revealing-terms")
-    inside = _beside_mentions(occurrences, surroundings, reach).where("start >= mention_start AND `end` <= mention_end")
-    return occurrences.join(inside.select("text_key", "start"), ["text_key", "start"], "left_anti").selectExpr(
-        "text_key", "start", f"{len(KINDS)} AS rank", f"'{TERM_KIND}' AS kind", "`end`", "replacement"
+    """The occurrences of revealing terms, to be replaced by their general form or, if that reveals too, by nothing."""
+    occurrences = _telling_terms(holders, telling)
+    exposed = _outside_mentions(occurrences, mentions).withColumn("form", generalise(F.col("term")))
+    judged = exposed.join(telling.withColumn("too_telling", F.lit(True)), ["text_key", "form"], "left")
+    replacement = "IF(too_telling, '', coalesce(form, '')) AS replacement"
+    return judged.selectExpr("text_key", "start", f"{len(KINDS)} AS rank", f"'{TERM_KIND}' AS kind", "end", replacement)
+
+
+def _outside_mentions(terms: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The terms that no mention covers."""
+    cells = F.expr(f"explode(sequence(start DIV {CELL_CHARS}, (`end` - 1) DIV {CELL_CHARS}))")
+    covers = F.expr(
+        f"""mention.text_key = word.text_key AND mention.cell = word.start DIV {CELL_CHARS}
+        AND mention.start <= word.start AND mention.`end` >= word.`end`"""
     )
+    return terms.alias("word").join(mentions.withColumn("cell", cells).alias("mention"), covers, "left_anti")
 
 
 def _span_lists(spans: DataFrame) -> DataFrame:

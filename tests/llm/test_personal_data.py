@@ -75,16 +75,61 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     found = Sanitisation(documents(spark, list(enumerate(about + others))))
     rows = sorted(found.documents().collect())
 
-    # Many words begin with m, but only one with z. "lonely" never stands near the address.
-    assert rows[0].text == f"the m. and the  <email> n.{far} m. lonely"
-    assert [span.kind for span in rows[0].spans] == ["term", "term", "email", "term", "term"]
+    # Many words begin with m, but only one with z and one with l.
+    assert rows[0].text == f"the m. and the  <email> n.{far} m. "
+    assert [span.kind for span in rows[0].spans] == ["term", "term", "email", "term", "term", "term"]
     assert [(row.text, row.spans) for row in rows[3:]] == [(text, []) for text in others]
     disclosures = {row.form: row.disclosure for row in found.disclosures.collect()}
     expected = {"marwick": math.log(100 / 4) / math.log(100 / 3), "zyll": 1, "z.": 1}
     expected |= {f"note{at}": math.log(100 / 6) / math.log(100 / 3) for at in range(3)}
+    expected |= dict.fromkeys(["lonely", "l.", "jo", "j.", "host", "h.", "example", "e."], 1)
     assert disclosures == pytest.approx(expected)
 
 
+def test_a_name_in_the_heading_goes_with_the_email_in_the_signature(spark):
+    body = " at the zoo" * 50
+    rows = sanitised(spark, [*["Zyll jo@host.example"] * 9, f"Zyll{body} jo@host.example", *[body] * 90])
+    assert [row.text for row in rows] == [*["z. <email>"] * 9, f"z.{body} <email>", *[body] * 90]
+
+
+def test_every_name_in_a_long_address_list_is_generalised(spark):
+    listing = "\n".join(f"Name{at} box{at}@host.example" for at in range(3000))
+    rows = sanitised(spark, [listing, "nothing"])
+    assert [row.text for row in rows] == ["\n".join(["n. <email>"] * 3000), "nothing"]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_result_equals_scoring_every_pair(spark):
+    chance = random.Random(1)
+    words = [f"{letter}{letter}{vowel}" for letter in "bcdfghjklmnpqrstvwxz" for vowel in "aeiou"]
+    people = [f"{word}@host.example" for word in words[::9]] + ["al@home.example al@work.example"]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    drawn = [chance.choices(words, weights, k=30) + chance.sample(people, chance.randrange(3)) for _ in range(40)]
+    texts = [" ".join([*parts, "all@host.example"]) for parts in drawn + drawn[:8]]
+
+    terms = [set(re.findall(r"\w+", text)) for text in texts]
+    forms = [own | {f"{term[0]}." for term in own} for own in terms]
+    entities = [{f"email:{part}" for part in text.split() if "@" in part} for text in texts]
+    revealing = {}
+    for entity, form in {(entity, form) for held, own in zip(entities, forms) for entity in held for form in own}:
+        p_entity = sum(entity in held for held in entities) / len(texts)
+        p_form = sum(form in own for own in forms) / len(texts)
+        p_both = sum(entity in held and form in own for held, own in zip(entities, forms)) / len(texts)
+        if p_entity < 1 and (share := math.log(p_both / p_entity / p_form) / -math.log(p_entity)) > 0.55:
+            revealing[entity, form] = share
+
+    def replaced(part, held):
+        if "@" in part:
+            return "<email>"
+        return next(form for form in (part, f"{part[0]}.", "") if all((one, form) not in revealing for one in held))
+
+    found = Sanitisation(documents(spark, list(enumerate(texts))), max_disclosure=0.55)
+    assert len(revealing) > 50
+    assert {row[:2]: row.disclosure for row in found.disclosures.collect()} == pytest.approx(revealing)
+    expected = [" ".join(replaced(part, held) for part in text.split()) for text, held in zip(texts, entities)]
+    assert [row.text for row in sorted(found.documents().collect())] == expected
+
+
 def test_a_unique_name_beside_a_one_off_email_is_generalised(spark):
     others = [f"ask the zoo about note{at}" for at in range(20)]
     rows = sanitised(spark, ["ask Zyll jo@host.example", *others])
