@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES_PER_STEP = 4 << 20
+# Working on a text takes a few dozen times its size.
+TEXT_BYTES_PER_STEP = 1 << 20
+TEXT_BYTES_PER_RELEASE = 4 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -79,8 +81,19 @@ def bounded_slices(sizes: np.ndarray, limit: int = TEXT_BYTES_PER_STEP) -> Itera
 
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_PER_STEP) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``limit`` bytes of ``text``, which bounds a task's working memory."""
+    since_release = 0
     for batch in batches:
-        for rows in bounded_slices(byte_lengths(batch["text"]), limit):
+        sizes = byte_lengths(batch["text"])
+        for rows in bounded_slices(sizes, limit):
             yield batch[rows]
-            # Arrow would otherwise keep all that it has freed, in a worker process that outlives the task.
-            pa.default_memory_pool().release_unused()
+            since_release += sizes[rows].sum()
+            if since_release >= TEXT_BYTES_PER_RELEASE:
+                release_memory()
+                since_release = 0
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow and the C heap would keep after it is freed, in a worker process that outlives the task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

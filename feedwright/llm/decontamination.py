@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.llm.arrays import as_lists, index_ranges, offsets_of, small_batches
-from feedwright.llm.frames import identified_texts
+from feedwright.llm.frames import identified_texts, text_batches
 from feedwright.llm.words import NOT_ALPHANUMERIC, distinct_hashes, split_words
 from feedwright.operators.lookup import lookup
 from feedwright.scratch import written_out
@@ -54,7 +54,8 @@ class Contamination:
         item_marks = written_out(_item_marks(benchmark, window_words, gram_words), "item-fingerprints")
         widths = sorted(width for (width,) in item_marks.select("window_words").distinct().collect())
         marked = _document_marks(documents, widths or [window_words], gram_words, _bit_set(item_marks, filter_bits))
-        self._marked = written_out(marked, "fingerprints")
+        with text_batches(documents.sparkSession):
+            self._marked = written_out(marked, "fingerprints")
         self._hits = _extended_hits(self._marked.select(*DOCUMENT, F.inline("marks")), item_marks)
 
     def spans(self) -> DataFrame:

@@ -1,13 +1,14 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.llm.arrays import TEXT_BYTES_PER_STEP
 from feedwright.scratch import scratch_folder, scratch_scope
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -31,6 +32,15 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def text_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark hands texts to Python about one step at a time.
+
+    Each batch is held several times over outside the JVM's heap. Spark ends one only after it has passed the limit,
+    so that is set a little below the size of a step.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES_PER_STEP * 7 // 8))
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[None]:
     """A block of several written steps, whose disk use does not add up.

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.arrays import bounded_slices, byte_lengths, lists_as_rows, rows_as_lists
-from feedwright.llm.frames import identified_texts, summed_products, working_tables
+from feedwright.llm.arrays import bounded_slices, byte_lengths, lists_as_rows, release_memory, rows_as_lists
+from feedwright.llm.frames import identified_texts, summed_products, text_batches, working_tables
 from feedwright.llm.text_statistics import STATISTICS, text_statistics
 from feedwright.operators.sizing import can_broadcast
 from feedwright.scratch import written_out
@@ -24,8 +24,6 @@ from feedwright.scratch import written_out
 LOWEST_SCORE, HIGHEST_SCORE, STEPS_PER_UNIT = -1, 2, 1000
 # A statistic that hardly varies in training must not make a slightly different text look remote.
 LEAST_SPREAD = 0.02
-# The statistics take a 64-bit number per byte, so the steps are smaller than elsewhere.
-TEXT_BYTES_PER_STEP = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -83,7 +81,8 @@ def fit_quality_model(
     if ridge <= 0 or bandwidth <= 0:
         raise ValueError("ridge and bandwidth must be positive.")
     with working_tables(documents.sparkSession):
-        examples = written_out(_examples(documents, labels), "quality-examples")
+        with text_batches(documents.sparkSession):
+            examples = written_out(_examples(documents, labels), "quality-examples")
         spreads = examples.agg(*(F.stddev_pop(F.col("statistics")[at]) for at in range(len(STATISTICS)))).first()
         scales = np.array([max(spread or 0, LEAST_SPREAD) for spread in spreads])
         features = FourierFeatures.draw(scales * bandwidth * math.sqrt(len(STATISTICS)), frequencies, seed)
@@ -141,5 +140,6 @@ def _calibration(
 
 
 def _statistics_in_steps(texts: pa.Array) -> list[np.ndarray]:
-    steps = [text_statistics(texts[rows]) for rows in bounded_slices(byte_lengths(texts), TEXT_BYTES_PER_STEP)]
+    steps = [text_statistics(texts[rows]) for rows in bounded_slices(byte_lengths(texts))]
+    release_memory()
     return steps or [np.zeros((0, len(STATISTICS)))]

@@ -26,7 +26,7 @@ from feedwright.llm.arrays import (
     small_batches,
 )
 from feedwright.llm.forest import connect
-from feedwright.llm.frames import identified_texts, lasting, working_tables
+from feedwright.llm.frames import identified_texts, lasting, text_batches, working_tables
 from feedwright.llm.words import split_words
 from feedwright.operators.graph import connected_components
 from feedwright.operators.lookup import lookup
@@ -58,7 +58,8 @@ def simhash_groups(
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}.")
     with working_tables(documents.sparkSession):
         own = fingerprints(documents, shingle_words).groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint"))
-        own = written_out(own, "simhash")
+        with text_batches(documents.sparkSession):
+            own = written_out(own, "simhash")
         distinct = written_out(own.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-simhash")
         components = connected_components(_links(distinct, max_distance, tile_size), "node", "root")
         named = distinct.join(components, "node", "left").selectExpr(

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.arrays import as_binary, as_lists, bounded_slices, offsets_of, small_batches
+from feedwright.llm.arrays import as_binary, as_lists, bounded_slices, offsets_of, release_memory, small_batches
 from feedwright.llm.encoding import encoder_for, shipped_tokenizer
-from feedwright.llm.frames import identified_texts, setting
+from feedwright.llm.frames import identified_texts, text_batches
 from feedwright.llm.wavelet import BitPlane, WaveletMatrix
 from feedwright.session import shuffle_partitions
 
@@ -28,7 +28,6 @@ SHARD = """offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths ar
 PART = "part int, part_start bigint"
 INPUT_BYTES_PER_PART = 40 << 20
 UNKNOWN_SIZE = (1 << 63) - 1
-TEXT_BYTES_PER_BATCH = 3 << 20
 POSITIONS_PER_STEP = 1 << 16
 
 Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -49,33 +48,14 @@ def write_token_shards(
     """
     definition = shipped_tokenizer(documents.sparkSession, tokenizer_path)
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
-        encoder = None
-        for batch in small_batches(batches):
-            encoder = encoder or encoder_for(definition.value)
-            ids, counts = encoder.ids(batch["text"])
-            yield batch["doc_id"].to_numpy().copy(), counts + 1, np.insert(ids, np.cumsum(counts), end_id)
-
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offset = 0
-        for doc_ids, lengths, ids in _regrouped(encoded(batches), tokens_per_shard):
-            planes = WaveletMatrix.of(ids).planes
-            yield pa.record_batch(
-                {
-                    "offset": [offset],
-                    "n_tokens": [len(ids)],
-                    "doc_ids": [doc_ids],
-                    "doc_lengths": [lengths],
-                    "planes": [[plane.blocks.tobytes() for plane in planes]],
-                    "ranks": [[plane.ranks.tobytes() for plane in planes]],
-                }
-            )
-            offset += len(ids)
+        yield from shard_rows(batches, definition.value, end_id, tokens_per_shard)
+        release_memory()
 
     order = ["doc_id", F.xxhash64("text")]
     ranges = identified_texts(documents).repartitionByRange(part_count(documents), *order)
     shards = ranges.sortWithinPartitions(*order).mapInArrow(build, SHARD).withColumn("part", F.spark_partition_id())
-    with setting(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES_PER_BATCH)):
+    with text_batches(documents.sparkSession):
         shards.write.options(maxRecordsPerFile=1, compression="zstd").parquet(f"{folder}/shards")
 
     # The window sees only one number per writing task.
@@ -161,6 +141,32 @@ class _Shard:
         return cls(row["start"].as_py(), row["doc_ids"].values.to_numpy(), doc_offsets, matrix)
 
 
+def shard_rows(
+    batches: Iterable[pa.RecordBatch], definition: str, end_id: int, tokens_per_shard: int
+) -> Iterator[pa.RecordBatch]:
+    """The shards of one task's documents. Nothing of a shard is held while the next one is encoded."""
+    written = 0
+
+    def as_row(group: Encoded) -> pa.RecordBatch:
+        nonlocal written
+        doc_ids, lengths, ids = group
+        offset, written = written, written + len(ids)
+        release_memory()
+        planes = WaveletMatrix.of(ids).planes
+        return pa.record_batch(
+            {
+                "offset": [offset],
+                "n_tokens": [len(ids)],
+                "doc_ids": [doc_ids],
+                "doc_lengths": [lengths],
+                "planes": _as_one_list([plane.blocks for plane in planes]),
+                "ranks": _as_one_list([plane.ranks for plane in planes]),
+            }
+        )
+
+    return map(as_row, _regrouped(_encoded(batches, definition, end_id), tokens_per_shard))
+
+
 def part_count(documents: DataFrame, bytes_per_part: int = INPUT_BYTES_PER_PART) -> int:
     """The number of writing tasks: one per ``bytes_per_part`` of the tables read, and at least one per core.
 
@@ -183,20 +189,44 @@ def _ask_each(shards: DataFrame, question: Callable[[_Shard], Iterator[dict]], s
         for batch in batches:
             for row in batch.to_struct_array():
                 yield from map(pa.record_batch, question(_Shard.of(row)))
+                release_memory()
 
     return shards.mapInArrow(ask, schema)
 
 
+def _encoded(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Encoded]:
+    """Per step, the doc ids, their numbers of tokens, and the tokens in the narrowest type that holds them."""
+    encoder = None
+    for batch in small_batches(batches):
+        encoder = encoder or encoder_for(definition)
+        ids, counts = encoder.ids(batch["text"])
+        ids = np.insert(ids, np.cumsum(counts), end_id)
+        yield batch["doc_id"].to_numpy().copy(), counts + 1, ids.astype(np.min_scalar_type(ids.max()))
+
+
 def _regrouped(steps: Iterable[Encoded], limit: int) -> Iterator[Encoded]:
     """The same doc ids, lengths and tokens in groups of as many whole documents as fit into ``limit`` tokens."""
-    rest: list[Encoded] = []
-    for step in steps:
-        doc_ids, lengths, ids = map(np.concatenate, zip(*rest, step, strict=True))
-        offsets = offsets_of(lengths)
-        groups = [
-            (doc_ids[rows], lengths[rows], ids[offsets[rows.start] : offsets[rows.stop]])
-            for rows in bounded_slices(lengths, limit)
-        ]
-        yield from groups[:-1]
-        rest = groups[-1:]
-    yield from rest
+    waiting: list[Encoded] = []
+
+    def joined() -> Encoded:
+        group = tuple(map(np.concatenate, zip(*waiting, strict=True)))
+        waiting.clear()
+        return group
+
+    room = limit
+    for doc_ids, lengths, ids in steps:
+        offsets, start = offsets_of(lengths), 0
+        while start < len(lengths):
+            if waiting and lengths[start] > room:
+                yield joined()
+                room = limit
+            stop = max(int(np.searchsorted(offsets, offsets[start] + room, "right")) - 1, start + 1)
+            waiting.append((doc_ids[start:stop], lengths[start:stop], ids[offsets[start] : offsets[stop]]))
+            room, start = room - (offsets[stop] - offsets[start]), stop
+    if waiting:
+        yield joined()
+
+
+def _as_one_list(buffers: list[np.ndarray]) -> pa.Array:
+    sizes = np.array([buffer.nbytes for buffer in buffers])
+    return as_lists(as_binary(np.concatenate(buffers), offsets_of(sizes)).cast(pa.binary()), np.array([len(buffers)]))
