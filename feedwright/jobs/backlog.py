@@ -4,13 +4,15 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.jobs.items import apply_item_feed
 from feedwright.jobs.job import RunReport, job
 from feedwright.jobs.run import Options, Run
+from feedwright.operators.totals import tally
 from feedwright.sinks.run_log import RunLog
+from feedwright.sinks.table import Table
 from feedwright.sinks.target import Snapshot, Target
 
 _LAST_NIGHT = "item_night.last_night"
@@ -75,3 +77,22 @@ def published_nights(target: Target) -> dict[date, Snapshot]:
         if night := snapshot.marks.get(_LAST_NIGHT):
             nights.setdefault(date.fromisoformat(night), snapshot)
     return nights
+
+
+def published_sizes(target: Target, table: Table) -> DataFrame:
+    """Per published ``run_date``, the number of ``rows`` in its version of the table.
+
+    A version mostly begins with the writes of the one before, so all such versions are counted in one pass.
+    """
+    nights = published_nights(target)
+    dates = F.lit(list(nights)).cast("array<date>")
+    sizes = [target.spark.range(0, 1, 1, 1).select(F.explode(dates).alias("run_date"), F.lit(0).alias("rows"))]
+    uncounted = {night: snapshot.tables[table.name] for night, snapshot in nights.items() if snapshot.has(table)}
+    while uncounted:
+        last = max(uncounted)
+        turns = {night: len(writes) for night, writes in uncounted.items() if writes == uncounted[last][: len(writes)]}
+        ends = (F.struct(F.lit(night).alias("run_date"), F.lit(count).alias("turns")) for night, count in turns.items())
+        steps = nights[last].growth(table).select("*", F.inline(F.array(*ends)))
+        sizes.append(steps.where("turn < turns").select("run_date", "rows"))
+        uncounted = {night: writes for night, writes in uncounted.items() if night not in turns}
+    return tally(["run_date"], *sizes)

@@ -11,6 +11,7 @@ from feedwright.jobs.run import Run
 from feedwright.operators.dedupe import first_wins, rows_at
 from feedwright.operators.lookup import lookup
 from feedwright.operators.merge import outranking
+from feedwright.operators.sizing import compacted
 from feedwright.plans import attributes, item_runs, items, price_lists, prices, units
 from feedwright.sinks import tables
 from feedwright.sinks.table import Table
@@ -207,6 +208,14 @@ def compared_prices(run: Run, winners: DataFrame) -> DataFrame:
     return prices.price_changes(winners, run.read(tables.ITEM_PRICE), run.census(tables.ITEM_PRICE, *prices.PAIR))
 
 
+def shared_price_changes(run: Run, winners: DataFrame) -> DataFrame:
+    """The ``compared_prices``, computed once. A large price table is shuffled once, to where its items' offers lie."""
+    stored = run.read_by(tables.ITEM_PRICE, "item_code", winners)
+    if stored is None:
+        return run.share(compared_prices(run, winners))
+    return run.share(compacted(prices.price_changes(winners, stored, by_item=True)), keep_partitions=True)
+
+
 def write_prices(run: Run, changes: DataFrame) -> None:
     """Merge ``compared_prices`` that have their ``first_name`` and ``first_date`` into the price table."""
     run.upsert(
@@ -258,8 +267,8 @@ def item_debuts(run: Run, listed: DataFrame, order: Sequence[str], origins: Tabl
 def _price_changes(run: Run, digest: DataFrame, order: Sequence[str], origins: Table | None) -> DataFrame:
     winners = prices.winning_offers(digest, run.inputs.master_setups, order)
     if origins is None:
-        return run.share(compared_prices(run, winners))
+        return shared_price_changes(run, winners)
     merged = run.share(prices.merged_offers(winners, run.read(origins), order))
-    changes = run.share(compared_prices(run, merged))
+    changes = shared_price_changes(run, merged)
     run.upsert(origins, prices.remembered_offers(merged, changes))
     return changes

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 
 from feedwright.scratch import written_out
+from feedwright.session import shuffle_partitions
+
+SOURCE_BYTES_PER_PARTITION = 16 << 20
+UNKNOWN_SIZE = (1 << 63) - 1
 
 
 def can_broadcast(frame: DataFrame) -> bool:
@@ -12,9 +16,15 @@ def can_broadcast(frame: DataFrame) -> bool:
 
 def has_small_sources(frame: DataFrame) -> bool:
     """Whether every table that the frame is computed from is within the same limit."""
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    largest = max(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return largest <= _broadcast_limit(frame)
+    return _largest_source(frame) <= _broadcast_limit(frame)
+
+
+def partitions_for(*frames: DataFrame) -> int | None:
+    """So many partitions that a task can hold its share of any of the frames. None if a source's size is unknown."""
+    largest = max(map(_largest_source, frames))
+    if largest >= UNKNOWN_SIZE:
+        return None
+    return max(largest // SOURCE_BYTES_PER_PARTITION, shuffle_partitions(frames[0].sparkSession))
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -31,5 +41,10 @@ def compacted(selection: DataFrame) -> DataFrame:
     return selection if has_small_sources(selection) else selection.hint("rebalance")
 
 
+def _largest_source(frame: DataFrame) -> int:
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return max(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def _broadcast_limit(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

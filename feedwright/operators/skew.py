@@ -8,6 +8,7 @@ from feedwright.session import shuffle_partitions
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 MIN_SLICE_ROWS = 1_000
+BUCKETS_PER_SLICE = 16
 
 
 def slice_count(spark: SparkSession, row_count: int | None = None) -> int:
@@ -16,6 +17,17 @@ def slice_count(spark: SparkSession, row_count: int | None = None) -> int:
     return slices if row_count is None else max(min(slices, row_count // MIN_SLICE_ROWS), 1)
 
 
+def is_even(keys: DataFrame) -> bool:
+    """Whether it is certain that no key is hot.
+
+    A hot key makes its bucket hot, so a fixed number of buckets is counted, and no key is shuffled.
+    """
+    slices = slice_count(keys.sparkSession)
+    buckets = keys.groupBy(F.pmod(F.xxhash64(*keys.columns), F.lit(slices * BUCKETS_PER_SLICE))).count()
+    fullest, total = buckets.agg(F.max("count"), F.sum("count")).first()
+    return not total or fullest <= max(total / slices, MIN_SLICE_ROWS)
+
+
 def hot_key_slices(keys: DataFrame) -> Column | None:
     """An expression over the columns of ``keys``: how many slices a hot key fills, null for any other key.
 

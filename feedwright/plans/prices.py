@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.naming import row_name
 from feedwright.functions.text import is_blank, is_filled, is_garbled_number, or_empty, to_number
 from feedwright.operators.lookup import lookup
-from feedwright.operators.sizing import compacted, measured
+from feedwright.operators.sizing import compacted, measured, partitions_for
 from feedwright.operators.totals import summarise, union_all
 from feedwright.plans.items import item_listings
 from feedwright.plans.price_lists import CURRENCIES, Currency
@@ -50,7 +50,7 @@ def run_digest(feed: DataFrame) -> DataFrame:
 
 def item_digest(feed: DataFrame) -> DataFrame:
     """The ``run_digest`` with each item's rows together, so that whatever follows per item or pair is local."""
-    return run_digest(feed).repartition(shuffle_partitions(feed.sparkSession), "item_code")
+    return run_digest(feed).repartition(partitions_for(feed) or shuffle_partitions(feed.sparkSession), "item_code")
 
 
 def digest_offers(digest: DataFrame, setups: DataFrame) -> DataFrame:
@@ -123,12 +123,18 @@ def remembered_offers(merged: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def price_changes(winners: DataFrame, prices: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def price_changes(
+    winners: DataFrame, prices: DataFrame, census: DataFrame | None = None, *, by_item: bool = False
+) -> DataFrame:
     """The price rows to write: one for each pair that has none, and every stored one with another rate.
 
-    A new or renamed row ``needs_name``, which ``with_names`` gives it.
+    A new or renamed row ``needs_name``, which ``with_names`` gives it. ``by_item`` declares that the prices are
+    evenly partitioned by item, so finely that a task can hash its share of the winners and need not sort.
     """
-    compared = lookup(prices, winners, PAIR, spread_by="price_name", how="right", census=census)
+    if by_item:
+        compared = prices.join(winners.hint("shuffle_hash"), list(PAIR), "right")
+    else:
+        compared = lookup(prices, winners, PAIR, spread_by="price_name", how="right", census=census)
     is_renamed = F.col("is_renamed") if "is_renamed" in winners.columns else F.lit(False)
     needs_name = F.col("price_name").isNull() | (is_renamed & (F.col("price_name") == row_name(*PAIR)))
     changed = compared.withColumn("needs_name", needs_name).where("needs_name OR NOT price_list_rate <=> rate")

@@ -4,7 +4,6 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedwright.jobs import backlog, export
 from feedwright.jobs import items as jobs
@@ -59,13 +58,11 @@ def item_sync_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         backlog.item_backlog(spark, data_dir, target.folder, before_publish=stop)
     backlog.item_backlog(spark, data_dir, target.folder, restart=True)
 
-    no_night = spark.sql("SELECT date(NULL) AS run_date, 0 AS item_rows, 0 AS price_rows WHERE false")
     sizes = (
-        summarise(snapshot.read(table), **{column: "count(*)"}).withColumn("run_date", F.lit(night))
-        for night, snapshot in backlog.published_nights(target).items()
+        backlog.published_sizes(target, table).withColumnRenamed("rows", column)
         for table, column in ((tables.ITEM, "item_rows"), (tables.ITEM_PRICE, "price_rows"))
     )
-    return tally(["run_date"], no_night, *sizes)
+    return tally(["run_date"], *sizes)
 
 
 def item_master_export(spark: SparkSession, data_dir: str) -> DataFrame:
