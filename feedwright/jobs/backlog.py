@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +11,37 @@ from pyspark.sql import functions as F
 from feedwright.jobs.items import apply_item_feed
 from feedwright.jobs.job import RunReport, job
 from feedwright.jobs.run import Options, Run
+from feedwright.operators.sizing import has_small_sources, measured, source_listing
+from feedwright.operators.skew import MAX_FORESEEN_GROWTH, is_even
 from feedwright.operators.totals import tally
+from feedwright.plans.items import nightly_labels
+from feedwright.scratch import scratch_scope
+from feedwright.sinks import tables
 from feedwright.sinks.run_log import RunLog
 from feedwright.sinks.table import Table
 from feedwright.sinks.target import Snapshot, Target
+from feedwright.sources.inputs import Inputs
 
 _LAST_NIGHT = "item_night.last_night"
 
 
+class BacklogLabels(NamedTuple):
+    """The ``nightly_labels`` of all open nights, and the feed that they were read from."""
+
+    rows: DataFrame
+    feed: DataFrame
+
+    def of_night(self, inputs: Inputs) -> DataFrame | None:
+        """The labels of the night that the inputs are narrowed to. None if files have landed since they were read."""
+        return inputs.narrow(self.rows) if source_listing(inputs.item_feed) == source_listing(self.feed) else None
+
+
 @job
-def item_night(run: Run) -> None:
+def item_night(run: Run, labels: BacklogLabels | None = None, has_even_prices: bool = False) -> None:
     """Apply one night of the item feed. The version that holds its rows also records that it is done."""
-    apply_item_feed(run, run.inputs.item_feed)
+    if has_even_prices:
+        run.declare_even(tables.ITEM_PRICE, "item_code")
+    apply_item_feed(run, run.inputs.item_feed, labels=labels and labels.of_night(run.inputs))
     run.draft.marks[_LAST_NIGHT] = run.options.until.isoformat()
 
 
@@ -43,12 +63,12 @@ def item_backlog(
     if options.setup is not None:
         raise ValueError("A night is marked as done for all setups, so it cannot be applied for just one.")
     target = Target(spark, target_dir)
-    nights = open_nights(spark, input_dir, target, options)
-    if not nights:
-        item_night.close_stopped_run(target, RunLog(target, item_night.name), restart)
+    inputs = options.inputs(spark, input_dir)
+    (stage,) = item_night.stages
 
-    def apply(night: date) -> RunReport:
-        return item_night(
+    def apply(night: date, labels: BacklogLabels, has_even_prices: bool) -> RunReport:
+        prepared = replace(item_night, stages=(lambda run: stage(run, labels, has_even_prices),))
+        return prepared(
             spark,
             input_dir,
             target_dir,
@@ -58,15 +78,24 @@ def item_backlog(
             after_stage=(lambda _: before_publish(night)) if before_publish else None,
         )
 
-    return {night: apply(night) for night in nights}
+    with scratch_scope(spark):
+        feed = _open_rows(inputs, target)
+        labels = BacklogLabels(measured(nightly_labels(feed)), feed)
+        nights = _nights_of(labels.rows)
+        if not nights:
+            item_night.close_stopped_run(target, RunLog(target, item_night.name), restart)
+
+        reports: dict[date, RunReport] = {}
+        for start in range(0, len(nights), MAX_FORESEEN_GROWTH):
+            stretch = nights[start : start + MAX_FORESEEN_GROWTH]
+            has_even_prices = _prices_stay_even(inputs, target, len(stretch))
+            reports |= {night: apply(night, labels, has_even_prices) for night in stretch}
+        return reports
 
 
 def open_nights(spark: SparkSession, input_dir: str, target: Target, options: Options = Options()) -> list[date]:
     """The dates of the feed's nights that come after the last published one."""
-    feed = options.inputs(spark, input_dir).item_feed
-    if last_night := target.snapshot().marks.get(_LAST_NIGHT):
-        feed = feed.where(F.col("run_date") > date.fromisoformat(last_night))
-    return sorted(feed.agg(F.collect_set("run_date")).first()[0])
+    return _nights_of(_open_rows(options.inputs(spark, input_dir), target))
 
 
 def published_nights(target: Target) -> dict[date, Snapshot]:
@@ -96,3 +125,19 @@ def published_sizes(target: Target, table: Table) -> DataFrame:
         sizes.append(steps.where("turn < turns").select("run_date", "rows"))
         uncounted = {night: writes for night, writes in uncounted.items() if night not in turns}
     return tally(["run_date"], *sizes)
+
+
+def _open_rows(inputs: Inputs, target: Target) -> DataFrame:
+    if last_night := target.snapshot().marks.get(_LAST_NIGHT):
+        return inputs.item_feed.where(F.col("run_date") > date.fromisoformat(last_night))
+    return inputs.item_feed
+
+
+def _nights_of(rows: DataFrame) -> list[date]:
+    return sorted(rows.agg(F.collect_set("run_date")).first()[0])
+
+
+def _prices_stay_even(inputs: Inputs, target: Target, nights: int) -> bool:
+    """Whether no item of a large price table gets hot, even if each of the next nights writes all its rows again."""
+    items = target.snapshot().census(tables.ITEM_PRICE, inputs).select("item_code")
+    return not has_small_sources(items) and is_even(items, growth=nights)

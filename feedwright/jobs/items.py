@@ -123,14 +123,16 @@ def apply_item_feed(
     origins: Origins | None = None,
     quarantine: Table = tables.ITEM_QUARANTINE,
     digest: DataFrame | None = None,
+    labels: DataFrame | None = None,
 ) -> None:
     """The whole item sync over some rows of the feed, in three scans of which only one reads the texts.
 
     The first row in feed order describes what is new. With ``origins`` the rows are a part of the feed: the first
     row of the first run counts, and the tables end up the same in whatever order the parts arrive.
+    ``labels`` saves one of the scans: rows that between them hold the feed's values of each of the ``LABEL_FIELDS``.
     """
     run.seed(tables.ITEM, tables.ITEM_PRICE, tables.UOM_CONVERSION)
-    labels = run.share(feed.select("master_name", "base_unit", "warehouse").distinct())
+    labels = run.share(feed.select(*items.LABEL_FIELDS).distinct() if labels is None else labels)
     add_units(run, labels)
     add_item_groups(run, labels)
     add_price_lists(run, price_lists.currency_lists(price_lists.fed_setups(labels, run.inputs.master_setups)))

@@ -82,6 +82,7 @@ class Run:
         self._settled = draft.preview()
         self._tables: dict[Table, DataFrame] = {}
         self._focus: dict[Table, Callable[[], Narrowing]] = {}
+        self._even: set[tuple[Table, str]] = set()
         self._pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
         self._actions: list[Future] = []
         self._shared: list[DataFrame] = []
@@ -114,6 +115,10 @@ class Run:
         """
         self._focus |= dict.fromkeys(tables, cache(lambda: narrowing_to(keys)))
 
+    def declare_even(self, table: Table, column: str) -> None:
+        """Declare that no value of the column is hot, so that ``read_by`` need not count them."""
+        self._even.add((table, column))
+
     def has(self, table: Table) -> bool:
         """Whether an earlier run or stage has written the table."""
         self.draft.used.add(table.name)
@@ -136,7 +141,9 @@ class Run:
         if table in self._focus:
             return None
         values = self.census(table, column)
-        if has_small_sources(values) or not (partitions := partitions_for(values, partner)) or not is_even(values):
+        if has_small_sources(values) or not (partitions := partitions_for(values, partner)):
+            return None
+        if (table, column) not in self._even and not is_even(values):
             return None
         return self._settled.read_by(table, column, partitions, self.inputs)
 

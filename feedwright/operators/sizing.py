@@ -27,6 +27,11 @@ def partitions_for(*frames: DataFrame) -> int | None:
     return max(largest // SOURCE_BYTES_PER_PARTITION, shuffle_partitions(frames[0].sparkSession))
 
 
+def source_listing(frame: DataFrame) -> tuple[set[str], int]:
+    """The files of the frame's one table and their size, as they were when it was opened."""
+    return set(frame.inputFiles()), _largest_source(frame)
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """The same rows, written out first if they come from large tables.
 

@@ -9,6 +9,8 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 MIN_SLICE_ROWS = 1_000
 BUCKETS_PER_SLICE = 16
+# Growth for which ``is_even`` still lets a bucket have twice the average number of rows.
+MAX_FORESEEN_GROWTH = BUCKETS_PER_SLICE // 2
 
 
 def slice_count(spark: SparkSession, row_count: int | None = None) -> int:
@@ -17,15 +19,15 @@ def slice_count(spark: SparkSession, row_count: int | None = None) -> int:
     return slices if row_count is None else max(min(slices, row_count // MIN_SLICE_ROWS), 1)
 
 
-def is_even(keys: DataFrame) -> bool:
-    """Whether it is certain that no key is hot.
+def is_even(keys: DataFrame, growth: int = 1) -> bool:
+    """Whether it is certain that no key is hot, nor would be with ``growth`` times its rows.
 
     A hot key makes its bucket hot, so a fixed number of buckets is counted, and no key is shuffled.
     """
     slices = slice_count(keys.sparkSession)
     buckets = keys.groupBy(F.pmod(F.xxhash64(*keys.columns), F.lit(slices * BUCKETS_PER_SLICE))).count()
     fullest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    return not total or fullest <= max(total / slices, MIN_SLICE_ROWS)
+    return not total or fullest * growth <= max(total / slices, MIN_SLICE_ROWS)
 
 
 def hot_key_slices(keys: DataFrame) -> Column | None:

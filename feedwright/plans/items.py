@@ -19,6 +19,8 @@ ROOT_ITEM_GROUP = "All Item Groups"
 DEFAULT_ITEM_GROUP = "Productos"
 
 TEXT_FIELDS = ("full_description", "short_description")
+# The feed fields that call for a price list, a unit or an item group.
+LABEL_FIELDS = ("master_name", "base_unit", "warehouse")
 # The feed fields that a new item and its conversions are made of.
 SOURCE_FIELDS = (
     "description",
@@ -37,6 +39,15 @@ def item_listings(feed: DataFrame, *columns: str) -> DataFrame:
     return feed.where(is_filled("id_item")).selectExpr("id_item AS item_code", *columns)
 
 
+def nightly_labels(feed: DataFrame) -> DataFrame:
+    """Each value of the ``LABEL_FIELDS`` once per night, in a row whose other labels are null.
+
+    The rows are sorted so that, once they are written, a reader of one night skips most of the others.
+    """
+    labels = feed.groupingSets([("run_date", name) for name in LABEL_FIELDS], "run_date", *LABEL_FIELDS)
+    return labels.count().drop("count").sortWithinPartitions("run_date")
+
+
 def new_item_positions(feed: DataFrame, items: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Every item that is not stored, with the ``order`` columns of its first feed row."""
     return first_wins(item_listings(feed, *order), ["item_code"], order).join(items, "item_code", "left_anti")
