@@ -201,8 +201,9 @@ def write_conversions(run: Run, sources: DataFrame) -> None:
 
 
 def remove_conversions(run: Run, remade: DataFrame) -> None:
-    """Delete the conversions of items that are about to be made anew."""
-    run.delete(tables.UOM_CONVERSION, run.read(tables.UOM_CONVERSION).join(remade, "item_code", "left_semi"))
+    """Delete the conversions of items that are about to be made anew. It does no harm to delete a key twice."""
+    keys = run.census(tables.UOM_CONVERSION, *tables.UOM_CONVERSION.key)
+    run.delete(tables.UOM_CONVERSION, keys.join(remade, "item_code", "left_semi"))
 
 
 def compared_prices(run: Run, winners: DataFrame) -> DataFrame:
@@ -253,12 +254,11 @@ def quarantine_item_rows(run: Run, feed: DataFrame) -> None:
 def item_debuts(run: Run, listed: DataFrame, order: Sequence[str], origins: Table | None) -> DataFrame:
     """The first position of each item that is new, or that was made from a later row than this one."""
     firsts = first_wins(listed.where("item_code <> ''").select("item_code", *order), ["item_code"], order)
-    stored = run.read(tables.ITEM).select("item_code")
     if origins is None:
-        return firsts.join(stored, "item_code", "left_anti")
-    applied = run.read(origins)
-    candidates = firsts.join(stored.join(applied, "item_code", "left_anti"), "item_code", "left_anti")
-    debuts = run.share(outranking(candidates, applied, ["item_code"], order, lowest_wins=True))
+        return firsts.join(run.read(tables.ITEM).select("item_code"), "item_code", "left_anti")
+    earliest = outranking(firsts, run.read_by_key(origins), ["item_code"], order, lowest_wins=True)
+    stored = run.read_by_key(tables.ITEM).selectExpr("item_code AS stored_code")
+    debuts = run.share(earliest.join(stored, F.expr("item_code = stored_code AND NOT displaces"), "left_anti"))
     # An item that is made anew is written like a new one, but it has been counted before.
     run.upsert(origins, debuts, item_add="-count_if(displaces)", item_price_add="-count_if(displaces)")
     if run.has(origins):

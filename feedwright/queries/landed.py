@@ -46,10 +46,10 @@ def landed_item_sync(spark: SparkSession, data_dir: str, first_call: datetime =
     """The published name of every item in the pages, with its published rate in each list that they offer one for."""
     inputs, (_, published) = Inputs(spark, data_dir), _two_calls(landed.landed_item_sync, spark, data_dir, first_call)
     rates = summarise(published.read(tables.ITEM_PRICE), PAIR, price_list_rate="max(price_list_rate)")
-    offered = published.read(tables.PAGE_PRICE_SOURCE).join(rates, list(PAIR))
-    inserted = published.read(tables.PAGE_ITEM_SOURCE).selectExpr("item_code", "true AS is_inserted")
+    offered = published.read_by_key(tables.PAGE_PRICE_SOURCE).join(rates, list(PAIR))
+    inserted = published.read_by_key(tables.PAGE_ITEM_SOURCE).selectExpr("item_code", "true AS is_inserted")
     fed = items.item_listings(published.read(tables.PAGES[ITEMS.name].records)).distinct()
-    named = fed.join(published.read(tables.ITEM, inputs), "item_code").join(inserted, "item_code", "left")
+    named = fed.join(published.read_by_key(tables.ITEM, inputs), "item_code").join(inserted, "item_code", "left")
     return named.join(offered, "item_code", "left").selectExpr(
         "item_code",
         "coalesce(price_list, '') AS price_list",

@@ -17,7 +17,7 @@ from enum import StrEnum
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright.files import FileSystem
@@ -129,6 +129,19 @@ class Snapshot:
         matched = earlier.alias("earlier").join(later.alias("later"), F.expr(_is_hidden(table)), "left")
         return matched.where("later.turn IS NULL").select("earlier.*").drop("turn")
 
+    def read_by_key(self, table: Table, inputs: Inputs | None = None) -> DataFrame:
+        """The rows of ``read`` from one scan, for a join that shuffles and sorts the table by its whole key anyway.
+
+        A table that notes its inserts has few keys that hide rows, and is left to ``read``.
+        """
+        writes = self.tables.get(table.name, [])
+        if not _superseding(writes) or "change" in table.note_types:
+            return self.read(table, inputs)
+        hides = _is_from(_superseding(writes)) & F.expr(" AND ".join(f"{name} IS NOT NULL" for name in table.key))
+        hidden_before = F.max(F.when(hides, F.col("turn")).otherwise(0)).over(Window.partitionBy(*table.key))
+        rows = self._scan(table, writes).selectExpr("*", _TURN).withColumn("hidden_before", hidden_before)
+        return rows.where("turn >= hidden_before").where(_is_from(_with_rows(writes))).select(*table.types)
+
     def growth(self, table: Table) -> DataFrame:
         """Per ``turn`` of the table's writes, how many more ``rows`` the table has after it than before."""
         earlier = self._scan(table, _with_rows(self.tables[table.name])).selectExpr(*table.key, _TURN)
@@ -283,6 +296,10 @@ def _is_hidden(table: Table) -> str:
     return f"{same_key} AND earlier.turn < later.turn"
 
 
+def _is_from(writes: list[Write]) -> Column:
+    return F.col("write_id").isin([write.id for write in writes])
+
+
 def _superseding(writes: list[Write]) -> list[Write]:
     return [write for write in writes[1:] if write.supersedes]
 

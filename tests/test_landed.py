@@ -18,6 +18,7 @@ from feedwright.sources.inputs import Inputs
 from feedwright.sources.record_lists import CUSTOMERS, ITEMS, LEGACY_ITEMS, SHIPPING_METHODS
 from tests.compare import assert_matches_sql
 from tests.inputs import NIGHT, document, land, page, response, rows_of, write_inputs
+from tests.scans import recorded_scans
 from tests.test_ingest import write_page
 
 NEXT_NIGHT = NIGHT + timedelta(days=1)
@@ -85,6 +86,21 @@ def test_a_late_response_remakes_its_item_and_no_other_response_is_applied_again
     assert (report.counters["item_add"], report.counters["level_total"]) == (0, 1)
 
 
+def test_late_pages_remake_an_item_with_one_scan_of_each_item_table(spark, tmp_path, target_dir):
+    folder = write_inputs(tmp_path / "in", item_master=[{"item_code": "stored", "item_name": "kept"}], **STORED)
+    for page_no, name, unit in ((3, "third", "KG"), (2, "second", "BOX"), (1, None, None)):
+        records = [{"IdItem": item, "Description": name, "BaseUnit": unit} for item in ("a", "a", "stored", "", None)]
+        land(folder, "feed_pages", [page(ITEMS, page_no, *records, page_id=page_no)])
+        with recorded_scans() as scans:
+            report = landed.landed_item_sync(spark, folder, target_dir)
+
+    assert rows_of(report.table(tables.ITEM), "item_code", "item_name") == [("a", None), ("stored", "kept")]
+    assert rows_of(report.table(tables.UOM_CONVERSION), "item_code", "uom") == [("a", "INQT")]
+    assert report.counters["item_add"] == 0
+    for table in (tables.ITEM, tables.PAGE_ITEM_SOURCE, tables.UOM_CONVERSION):
+        assert sum(f"/tables/{table.name}/" in scan.paths for scan in scans) == 1
+
+
 def test_a_stopped_call_and_a_call_with_nothing_new_double_nothing(spark, tmp_path, target_dir):
     def stop(_: str) -> None:
         raise InterruptedError

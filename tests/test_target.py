@@ -18,6 +18,7 @@ from feedwright.sinks.table import Table
 from feedwright.sinks.target import ConcurrentChangeError, Draft, Target
 from feedwright.sources.inputs import Inputs
 from tests.inputs import NOON, rows_of
+from tests.scans import recorded_scans
 
 SCORES = Table("scores", "id int, score int", ("id",))
 OTHER = Table("other", "id int, score int", ("id",), partition_by=("id",))
@@ -64,6 +65,27 @@ def test_every_version_equals_the_same_changes_to_a_dictionary(target, monkeypat
     assert len(target.snapshot().tables[SCORES.name]) <= 6
 
 
+def test_one_scan_by_key_gives_the_live_rows_even_of_null_and_repeated_keys(spark, target, as_if_large):
+    draft = Draft(target.snapshot())
+    with Run(Inputs(spark, "unused"), draft, NOON, Options()) as run:
+        for write, values in (
+            (run.insert, "(1, 1), (1, 1), (2, 1), (2, 1), (3, 1), (4, 1), (NULL, 1)"),
+            (run.upsert, "(2, 2), (2, NULL), (5, 2), (NULL, 2)"),
+            (run.delete, "(3, 3), (3, 3), (4, 3), (6, 3), (NULL, 3)"),
+            (run.insert, "(4, 4)"),
+        ):
+            write(SCORES, spark.sql(f"SELECT * FROM VALUES {values} AS t(id, score)"))
+        run.settle()
+    published = draft.publish()
+
+    with recorded_scans() as scans:
+        published.read_by_key(SCORES).collect()
+    assert len(scans) == 1
+    live = [(None, 1), (None, 2), (1, 1), (1, 1), (2, None), (2, 2), (4, 4), (5, 2)]
+    assert rows_of(published.read_by_key(SCORES)) == rows_of(published.read(SCORES)) == live
+    assert published.read_by_key(OTHER).isEmpty()
+
+
 def test_the_kept_versions_need_none_of_the_obsolete_folders(target):
     for score in range(3):
         drafted(target, ("replace", SCORES, {1: score}), ("insert", OTHER, {score: score})).publish()
