Read the JSON pages twice, not three times, in item_feed_file_ingest

Symptom: item_feed_file_ingest read every JSON page three times: for its size, for its accepted records and for its rejected ones.
Evidence: On 0.06 GB of feed the query read 1,694 MB of files in 441 tasks. One whole pass served only to find 22,669 rejected records among 1,166,406.
Fix: The pass that finds the page sizes also sets the rejected records aside, and the quarantine is written from those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1288 -> 1240 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 18.46 -> 12.86 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 5613 -> 5455 s, shuffle 16.58 -> 16.58 GB, spill 0.60 -> 0.15 GB, read 110.84 -> 77.18 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1299 -> 1243 s, shuffle 2.75 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 18.45 -> 12.84 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -19,9 +19,11 @@ from feedwright.sources.record_lists import ITEMS, PAGED_FEEDS, RESPONSE_LISTS
 def item_feed_file_ingest(run: Run) -> None:
     """Read the input folder as pages of JSON item envelopes into a typed feed table and a quarantine."""
     # The pages are parsed once per write. That costs no more than caching a whole feed would, and no memory.
-    records = pages.read_pages(run.inputs, ITEMS).withColumn("reason", prices.reject_reason())
+    reason = prices.reject_reason()
+    sifted = pages.sift_pages(run.inputs, ITEMS, reason.isNotNull())
+    accepted = pages.read_pages(run.inputs, ITEMS, sifted.offsets).where(reason.isNull())
+    rejected = sifted.records.withColumn("reason", reason)
     typed = {name: to_number(name) for name in snapshots.NUMERIC_FIELDS}
-    accepted, rejected = records.where("reason IS NULL"), records.where("reason IS NOT NULL")
     _merge_numbered(run, tables.ITEM_RECORD, accepted.withColumns(typed), "records_added")
     _merge_numbered(run, tables.ITEM_RECORD_QUARANTINE, rejected, "rows_quarantined")
 

@@ -5,7 +5,9 @@
 Page numbers may start anywhere and skip values, and a page may have any size.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import or_empty
@@ -18,33 +20,39 @@ from feedwright.sources.schemas import RUN
 # feed_seq counts on from this many times the night's number, so that nights can be read separately.
 SEQUENCE_PER_NIGHT = 10**14
 _AMBIGUOUS_PAGE = "raise_error(concat_ws(' ', 'More than one file holds page', page, 'of', master_name, run_date))"
+_PAGE = [*RUN, "page"]
+
+
+class SiftedPages(NamedTuple):
+    """Some of the rows of ``read_pages``, and the ``offsets`` by which it numbers all of them."""
 
+    records: DataFrame
+    offsets: DataFrame
 
-def read_pages(inputs: Inputs, records: RecordList) -> DataFrame:
+
+def read_pages(inputs: Inputs, records: RecordList, offsets: DataFrame | None = None) -> DataFrame:
     """One row per record in the folder's pages, with its run and the time at which its page ``landed_at``.
 
     ``record_no`` is a record's position in its run, from 1, and ``feed_seq`` orders the records of all runs.
     Every page that has landed counts, so both numbers move up if an earlier page lands later; ``page`` and the
     ``position`` in it never change. Only the page sizes pass through a window. A broken page fails the read.
+    The sizes take a pass of their own, unless ``sift_pages`` has found the ``offsets``.
     """
-    page = [*RUN, "page"]
-    skimmed = _envelopes(inputs, f"{records.key} array<struct<{next(iter(records.fields))} string>>")
-    size = f"IF(count(*) = 1, coalesce(sum(array_size({records.key})), 0), {_AMBIGUOUS_PAGE})"
-    in_run = Window.partitionBy(*RUN).orderBy("page")
-    in_night = Window.partitionBy("run_date").orderBy("master_name", "page")
-    offsets = (
-        summarise(skimmed, page, size=size)
-        .withColumn("before_in_run", F.sum("size").over(in_run) - F.col("size"))
-        .withColumn("before_in_night", F.sum("size").over(in_night) - F.col("size"))
-    )
-    return records.unwrap(_envelopes(inputs, records.json_schema).join(measured(offsets), page)).selectExpr(
-        f"unix_date(run_date) * {SEQUENCE_PER_NIGHT} + before_in_night + position AS feed_seq",
-        *page,
-        "position",
-        "landed_at",
-        "before_in_run + position AS record_no",
-        *records.fields.values(),
-    )
+    if offsets is None:
+        skimmed = _envelopes(inputs, f"{records.key} array<struct<{next(iter(records.fields))} string>>")
+        offsets = _page_offsets(_with_size(skimmed, records))
+    return _numbered(records.unwrap(_envelopes(inputs, records.json_schema).join(offsets, _PAGE)), records)
+
+
+def sift_pages(inputs: Inputs, records: RecordList, wanted: Column) -> SiftedPages:
+    """Pick out the few records whose fields meet a condition, in the pass that finds the sizes of the pages."""
+    sized = _with_size(_envelopes(inputs, records.json_schema), records)
+    # The first row of a page stands for it, so an empty page needs one too.
+    padded = sized.withColumn(records.key, F.expr(f"IF(size = 0, array(NULL), {records.key})"))
+    marked = records.unwrap(padded).withColumn("is_wanted", wanted & F.expr("size > 0"))
+    kept = measured(marked.where("position = 1 OR is_wanted"))
+    offsets = _page_offsets(kept.where("position = 1"))
+    return SiftedPages(_numbered(kept.where("is_wanted").join(offsets, _PAGE), records), offsets)
 
 
 def page_files(inputs: Inputs, folder: str, records: RecordList) -> DataFrame:
@@ -63,6 +71,32 @@ def page_files(inputs: Inputs, folder: str, records: RecordList) -> DataFrame:
     return inputs.narrow(pages)
 
 
+def _with_size(envelopes: DataFrame, records: RecordList) -> DataFrame:
+    return envelopes.withColumn("size", F.expr(f"coalesce(array_size({records.key}), 0)"))
+
+
+def _page_offsets(sized: DataFrame) -> DataFrame:
+    in_run = Window.partitionBy(*RUN).orderBy("page")
+    in_night = Window.partitionBy("run_date").orderBy("master_name", "page")
+    return measured(
+        summarise(sized, _PAGE, size=f"IF(count(*) = 1, sum(size), {_AMBIGUOUS_PAGE})")
+        .withColumn("before_in_run", F.sum("size").over(in_run) - F.col("size"))
+        .withColumn("before_in_night", F.sum("size").over(in_night) - F.col("size"))
+        .drop("size")
+    )
+
+
+def _numbered(placed: DataFrame, records: RecordList) -> DataFrame:
+    return placed.selectExpr(
+        f"unix_date(run_date) * {SEQUENCE_PER_NIGHT} + before_in_night + position AS feed_seq",
+        *_PAGE,
+        "position",
+        "landed_at",
+        "before_in_run + position AS record_no",
+        *records.fields.values(),
+    )
+
+
 def _envelopes(inputs: Inputs, members: str) -> DataFrame:
     reader = inputs.spark.read.schema(f"{members}, run_date date, master_name string, page bigint")
     pages = reader.json(inputs.folder, multiLine=True, mode="FAILFAST")

@@ -13,6 +13,7 @@ from feedwright.sources.inputs import Inputs
 from feedwright.sources.json_objects import with_json_object
 from feedwright.sources.record_lists import PAGED_FEEDS
 from tests.inputs import NIGHT, land, response, rows_of, write_inputs
+from tests.scans import recorded_scans
 
 
 def write_page(folder: Path, page: int, text: str, run: tuple = (NIGHT, "S1"), name: str = "page.json") -> None:
@@ -92,6 +93,26 @@ def test_a_broken_or_doubled_page_fails_the_run(spark, tmp_path, target_dir, pag
         item_feed_file_ingest(spark, str(tmp_path / "pages"), target_dir)
 
 
+def test_two_passes_number_all_records_around_empty_and_wholly_rejected_pages(spark, tmp_path, target_dir, as_if_large):
+    pages, twice = tmp_path / "pages", {"IdItem": "a", "Price": "1"}
+    texts = [item_page(), item_page(None, {"IdItem": ""}), "{}", '{"ItemsInfo": null}', item_page(None)]
+    texts += [item_page(twice, twice, {"IdItem": "b", "Price": "NaN"})]
+    for number, text in enumerate(texts):
+        write_page(pages, number, text)
+    with recorded_scans() as scans:
+        report = item_feed_file_ingest(spark, str(pages), target_dir)
+
+    assert rows_of(report.table(tables.ITEM_RECORD), "record_no", "id_item", "price") == [(4, "a", 1), (5, "a", 1)]
+    assert rows_of(report.table(tables.ITEM_RECORD_QUARANTINE), "record_no", "id_item", "price", "reason") == [
+        (1, None, None, "blank_id"),
+        (2, "", None, "blank_id"),
+        (3, None, None, "blank_id"),
+        (6, "b", "NaN", "bad_price"),
+    ]
+    assert item_feed_file_ingest(spark, str(pages), target_dir).counters == {"records_added": 0, "rows_quarantined": 0}
+    assert sum(str(pages) in scan.paths for scan in scans) == 2
+
+
 def test_responses_land_once_however_often_they_are_delivered_or_read(spark, tmp_path, target_dir):
     stock = response("stock", {"Items": [{"IdItem": "a", "Quantity": 3}, None]}, response_id=1)
     refused = response("stock", {"Items": [{"IdItem": "secret"}]}, response_id=2, status_code=401)
